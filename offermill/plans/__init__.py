@@ -11,13 +11,13 @@ second opinion for the tests.
 import importlib
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import resources
 
 from pyspark.sql import DataFrame
 
 _SQL = resources.files(__name__) / "sql"
-_SHARED_QUERIES = ("parsed_messages", "flagged_offers", "outbox_records")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -32,9 +32,6 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
 
 
 def equivalent_sql(name: str) -> str:
-    """The statement ``sql/<name>.sql``, with each ``{shared query}`` that it uses written out."""
+    """The statement ``sql/<name>.sql``, in which ``{other}`` stands for ``sql/other.sql``."""
     statement = (_SQL / f"{name}.sql").read_text(encoding="utf-8")
-    for shared in _SHARED_QUERIES:
-        if f"{{{shared}}}" in statement:
-            statement = statement.replace(f"{{{shared}}}", f"({equivalent_sql(shared)})")
-    return statement
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{equivalent_sql(other[1])})", statement)
