@@ -53,9 +53,8 @@ class FaultClassifier:
             .groupBy("symptoms", "data_quality")
             .agg(F.count("*").cast("double").alias("weight"))
         )
-        labels = _frequent_labels(examples)
-        if not labels:
-            examples, labels = _one_normal_example(offers.sparkSession), [NORMAL]
+        labels = _frequent_labels(examples) or [NORMAL]
+        examples = examples.unionByName(_blank_examples(offers.sparkSession, labels[0]))
         place = F.array_position(F.lit(labels), F.col("data_quality")) - 1.0
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
         training = examples.select(_features(), place.alias("label", metadata=classes), "weight")
@@ -125,6 +124,7 @@ def _frequent_labels(examples: DataFrame) -> list[str]:
     return [row[0] for row in totals.orderBy(F.desc("weight"), "data_quality").take(MAX_LABELS)]
 
 
-def _one_normal_example(spark: SparkSession) -> DataFrame:
+def _blank_examples(spark: SparkSession, label: str) -> DataFrame:
+    """Two all but weightless examples without symptoms: a tree cannot be grown from fewer."""
     columns = {"symptoms": "array<boolean>", "data_quality": "string", "weight": "double"}
-    return literal_rows(spark, [([False] * len(_SYMPTOMS), NORMAL, 1.0)], columns)
+    return literal_rows(spark, [([False] * len(_SYMPTOMS), label, 2.0**-10)] * 2, columns)

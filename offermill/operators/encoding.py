@@ -57,11 +57,13 @@ def blank_absent(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def unpack_outbox(outbox: DataFrame) -> DataFrame:
     """Turn an outbox, whose offers are nested and whose envelope may hold nulls, into records."""
-    filled = [
-        f"coalesce({name}, {PLAIN_ENVELOPE[name]}) AS {name}"
-        for name in ("absent_fields", "raw_bytes")
-    ]
-    records = outbox.selectExpr("counter", "offer.*", "payload_kind", *filled)
+    records = outbox.selectExpr(
+        "counter",
+        "offer.*",
+        "payload_kind",
+        "coalesce(array_except(absent_fields, array(NULL)), array()) AS absent_fields",
+        "coalesce(raw_bytes, X'') AS raw_bytes",
+    )
     return blank_absent(records, RECORD_FIELDS)
 
 

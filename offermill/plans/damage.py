@@ -7,7 +7,7 @@ from offermill.faults import injection, rules
 from offermill.faults.ground_truth import account_for_routes, fault_log_lines, read_fault_log
 from offermill.faults.profile import FaultProfile
 from offermill.functions.draws import Draws
-from offermill.functions.labels import is_anomalous, is_gap
+from offermill.functions.labels import is_gap
 from offermill.functions.times import iso_text
 from offermill.operators.encoding import encode_messages, with_envelope
 from offermill.schemas import STORED_OFFER_FIELDS
@@ -162,6 +162,5 @@ def _damaged_records(
 
 def _damaged_payloads(spark: SparkSession, data_dir: str, fault: str) -> DataFrame:
     messages = encode_messages(_damaged_records(spark, data_dir, FaultProfile.built_in(fault)))
-    return messages.select(
-        "counter", "clock", is_anomalous().alias("hit"), F.col("msg_value").alias("payload")
-    )
+    hit = F.col("fault") == fault
+    return messages.select("counter", "clock", hit.alias("hit"), F.col("msg_value").alias("payload"))

@@ -21,7 +21,7 @@ from offermill.sources.replay import Replay, stream_in_batches
 from offermill.sources.tables import read_table, stream_table
 from offermill.sources.topics import KafkaTopic
 from offermill.streaming import analytics, runner, transforms
-from offermill.workspace import new_folder
+from offermill.workspace import cached, new_folder
 
 _LISTING_BUCKETS = 4
 
@@ -50,6 +50,21 @@ def stream_anomaly_feed(spark: SparkSession, data_dir: str, output: str | None =
     return _feed_table(spark, data_dir, ANOMALIES, output)
 
 
+def sink_console(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Print the newest minutes to the console as they close, and keep all of them, uncleaned."""
+    path = output or new_folder(spark, "console")
+    minutes = transforms.minute_stats(_messages(spark, data_dir))
+    table = AppendTable(spark, f"{path}/table", minutes.schema)
+
+    def print_and_keep(rows: DataFrame, batch: runner.Batch) -> None:
+        with cached(rows):
+            table.append(rows, batch.commit_id)
+            analytics.print_minutes(rows, batch)
+
+    runner.await_all(runner.start(minutes, print_and_keep, f"{path}/checkpoint"))
+    return table.read()
+
+
 def stream_fan_out(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Feed all three result tables and the console from one topic; summarize the store."""
     path = output or new_folder(spark, "analytics")

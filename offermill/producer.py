@@ -52,6 +52,12 @@ class Generator:
     seed: int = DEFAULT_SEED
     rules: Mapping[str, Rule] = field(default_factory=offer_rules)
 
+    def at_rate(self, fault_rate: float | None) -> "Generator":
+        """The same recipe with its faults equally likely at one overall rate, if one is given."""
+        if fault_rate is None:
+            return self
+        return replace(self, profile=self.profile.at_rate(fault_rate))
+
     def schedule(self, slots: DataFrame) -> DataFrame:
         """Decide each slot's ``fault``, and the ``origin`` slot whose offer it will carry.
 
@@ -132,8 +138,7 @@ def generate_files(
     """
     if unknown := set(formats) - set(WRITERS):
         raise ValueError(f"unknown format: {', '.join(sorted(unknown))}")
-    if fault_rate is not None:
-        generator = replace(generator, profile=generator.profile.at_rate(fault_rate))
+    generator = generator.at_rate(fault_rate)
     reports = []
     with cached(drop_gaps(generator.schedule(_up_to(slots, count)))) as schedule:
         emitted, records = schedule.count(), generator.records(schedule)

@@ -5,6 +5,7 @@ import logging
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,6 +90,9 @@ class ParquetStore(Store):
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :path",
             args={"path": self._folder.path},
         )
+        location = Folder(self.spark, unquote(self.spark.catalog.getDatabase(self.database).locationUri))
+        if location.qualified() != self._folder:
+            raise RuntimeError(f"database {self.database} lies in {location.path}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) USING parquet"
             " OPTIONS (recursiveFileLookup = true) LOCATION :path",

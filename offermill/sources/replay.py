@@ -41,14 +41,15 @@ class Replay:
 def stream_in_batches(
     spark: SparkSession, data_dir: str, name: str, batches: int, scratch: str
 ) -> DataFrame:
-    """A table as a stream of several micro-batches, in no particular order.
+    """A table as a stream of up to ``batches`` micro-batches, in no particular order.
 
-    A file cannot be split between micro-batches, so only a table of too few files is copied.
+    A folder is read where it lies, a share of its files at a time. A table that is one file cannot
+    be split that way, so it is first copied into several under ``scratch``.
     """
     table = read_table(spark, data_dir, name)
-    if len(table.inputFiles()) < batches:
-        rows_per_file = math.ceil(table.count() / batches)
-        writer = table.write.option("maxRecordsPerFile", rows_per_file)
+    files = table.inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
         Folder(spark, scratch).publish(f"{name}.parquet", writer.parquet)
-        data_dir, table = scratch, read_table(spark, scratch, name)
-    return stream_table(spark, data_dir, name, math.ceil(len(table.inputFiles()) / batches))
+        data_dir, files = scratch, read_table(spark, scratch, name).inputFiles()
+    return stream_table(spark, data_dir, name, max(math.ceil(len(files) / batches), 1))
