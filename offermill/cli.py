@@ -59,14 +59,16 @@ def produce(args: argparse.Namespace) -> None:
         producer.generate_and_publish(slots, generator, topic, args.fault_log)
     else:
         slots = endless_slots(spark, args.per_second)
-        await_all(start_generating(slots, generator, topic, args.checkpoint, args.fault_log, AT_ONCE))
+        query = start_generating(slots, generator, topic, args.checkpoint, args.fault_log, AT_ONCE)
+        await_all(query)
 
 
 def export(args: argparse.Namespace) -> None:
     """Write faulty test offers as files, one folder per format."""
     spark = _session(args)
     slots = counted_slots(spark, args.count, datetime.now(UTC), args.per_second)
-    for report in producer.generate_files(slots, _generator(spark, args), args.folder, args.formats):
+    generator = _generator(spark, args)
+    for report in producer.generate_files(slots, generator, args.folder, args.formats):
         print(f"{report.file_format}: {report.written} written, {report.skipped} skipped")
 
 

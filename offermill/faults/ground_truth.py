@@ -8,7 +8,7 @@ from offermill.functions.json_text import json_object
 from offermill.functions.literals import literal_rows
 from offermill.functions.times import iso_text
 from offermill.operators.encoding import encode_messages, scrub_records, with_envelope
-from offermill.operators.parsing import parse_offers, route_offers
+from offermill.operators.parsing import ROUTES, parse_offers, route_offers
 from offermill.schemas import NORMAL, ddl
 
 LOG_FIELDS = {
@@ -66,7 +66,7 @@ def account_for_routes(damaged: DataFrame, profile: FaultProfile) -> DataFrame:
         .groupBy("fault", _expected_route().alias("expected_route"))
         .agg(
             F.count(route).alias("planted"),
-            *[F.count_if(route == to).alias(f"to_{to}") for to in ("normal", "anomalous", "rejected")],
+            *[F.count_if(route == name).alias(f"to_{name}") for name in ROUTES],
             F.count_if(route != _expected_route()).alias("misrouted"),
         )
     )

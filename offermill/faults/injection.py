@@ -13,7 +13,7 @@ from offermill.functions.draws import Draws
 from offermill.functions.labels import is_gap
 from offermill.functions.literals import literal_array
 from offermill.operators.encoding import PLAIN_ENVELOPE, blank_absent, with_envelope
-from offermill.operators.ordering import Ordering, last_before
+from offermill.operators.ordering import Ordering, first_before, last_before
 from offermill.schemas import NORMAL
 
 
@@ -49,22 +49,26 @@ def copy_last_normal(
     nothing to copy turns normal, and later duplicates may copy it.
     """
     is_copy = F.col("fault_rule") == DUPLICATE_RULE
-    is_normal = F.col("fault") == NORMAL
-    first_id = assigned.where(is_copy | is_normal).agg(F.min(row_id)).first()[0]
-    orphan = is_copy & (F.col(row_id) == F.lit(first_id))
-    settled = assigned.withColumns(
-        {
-            "fault": F.when(orphan, NORMAL).otherwise(F.col("fault")),
-            "fault_rule": F.when(orphan, KEEP).otherwise(F.col("fault_rule")),
-        }
-    )
+    values = F.struct(row_id, *columns)
     linked = Ordering(assigned, [row_id]).running(
-        settled, _source=last_before(F.when(is_normal, F.struct(row_id, *columns)))
+        assigned,
+        _last_normal=last_before(F.when(F.col("fault") == NORMAL, values)),
+        _first_copy=first_before(F.when(is_copy, values)),
+    )
+    # With no normal row before it, a duplicate copies the first one, which has turned normal.
+    source = F.when(is_copy, F.coalesce("_last_normal", "_first_copy"))
+    orphan = is_copy & source.isNull()
+    changes = {
+        "fault": F.when(orphan, NORMAL).otherwise(F.col("fault")),
+        "fault_rule": F.when(orphan, KEEP).otherwise(F.col("fault_rule")),
+        f"source_{row_id}": source[row_id],
+        "_values": F.coalesce(source, values),
+    }
+    return (
+        linked.withColumns(changes)
+        .withColumns({name: F.col("_values")[name] for name in columns})
+        .drop("_last_normal", "_first_copy", "_values")
     )
-    source = F.col("_source")
-    copied = {name: F.when(is_copy, source[name]).otherwise(F.col(name)) for name in columns}
-    copied[f"source_{row_id}"] = F.when(is_copy, source[row_id])
-    return linked.withColumns(copied).drop("_source")
 
 
 def apply_rules(

@@ -58,8 +58,11 @@ def lose_fields(columns: Sequence[str], count: int = FIELDS_LOST) -> Rule:
     """Leave out ``count`` different columns, drawn evenly."""
 
     def rule(draws, schema):
-        lots = [F.struct(draws.bits(f"lose {c}"), F.lit(c).alias("name")) for c in columns]
-        lost = F.slice(F.sort_array(F.array(*lots)), 1, count)["name"]
+        lots = F.transform(
+            F.lit(list(columns)),
+            lambda name: F.struct(F.xxhash64(draws.bits("lost fields"), name), name.alias("name")),
+        )
+        lost = F.slice(F.sort_array(lots), 1, count)["name"]
         return {"absent_fields": F.sort_array(lost)}
 
     return rule
@@ -125,10 +128,11 @@ def append_hostile_text(columns: Sequence[str]) -> Rule:
     def rule(draws, schema):
         if others := [c for c in columns if not isinstance(schema[c].dataType, T.StringType)]:
             raise ValueError(f"cannot append text to {', '.join(others)}: convert to text first")
-        lots = {c: F.when(F.col(c).isNotNull(), draws.bits(f"attack {c}")) for c in columns}
-        winner = F.array_min(F.array(*lots.values()))
+        filled = F.array_compact(F.array(*[F.when(F.isnotnull(c), c) for c in columns]))
+        place = draws.integer("attacked column", 1, F.greatest(F.size(filled), F.lit(1)))
+        target = F.try_element_at(filled, place.cast("int"))
         probe = draws.choice("probe", HOSTILE_TEXTS)
-        return {c: F.concat(c, F.when(lot == winner, probe).otherwise("")) for c, lot in lots.items()}
+        return {c: F.concat(c, F.when(target == c, probe).otherwise("")) for c in columns}
 
     return rule
 

@@ -32,30 +32,22 @@ def is_json_object(text: Column) -> Column:
 def json_object(members: Mapping[str, Column], absent: Column | None = None) -> Column:
     """A JSON object on one line, with nulls written out and non-ASCII left unescaped.
 
-    ``absent`` is an array of keys that a row leaves out altogether. Only rows that name some are
-    assembled member by member; the others take a single ``to_json`` call.
+    ``absent`` is an array of keys that a row leaves out altogether. Only rows that name some take
+    the detour through a map, from which keys can be removed.
     """
-    named = {name: value.alias(name) for name, value in members.items()}
-    whole = F.to_json(F.struct(*named.values()), _KEEP_NULLS)
+    whole = F.struct(*[value.alias(name) for name, value in members.items()])
     if absent is None:
-        return whole
-    present = [
-        F.when(~F.array_contains(absent, name), _inside(F.to_json(F.struct(value), _KEEP_NULLS)))
-        for name, value in named.items()
-    ]
-    partial = F.concat(F.lit("{"), F.concat_ws(",", *present), F.lit("}"))
-    return F.when(F.size(absent) > 0, partial).otherwise(whole)
+        return F.to_json(whole, _KEEP_NULLS)
+    as_map = F.to_variant_object(whole).cast("map<string, variant>")
+    present = F.map_filter(as_map, lambda name, _: ~F.array_contains(absent, name))
+    return F.when(F.size(absent) > 0, F.to_json(present)).otherwise(F.to_json(whole, _KEEP_NULLS))
 
 
 def json_string(text: Column) -> Column:
     """Text as a quoted and escaped JSON string."""
-    return _inside(F.to_json(F.array(text)))
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
 def finite(number: Column) -> Column:
     """The number, or null for NaN and the infinities, which JSON cannot hold."""
     return F.when(F.abs(number) < float("inf"), number)
-
-
-def _inside(bracketed: Column) -> Column:
-    return F.regexp_extract(bracketed, r"(?s)\A.(.*).\z", 1)

@@ -16,6 +16,7 @@ from offermill.workspace import materialize
 # Only the most frequent labels become classes, so that free text in the label does no harm.
 MAX_LABELS = 100
 
+_MAX_DEPTH = 12
 _FIELDS = [name for name in STORED_OFFER_FIELDS if name != "data_quality"]
 _NULL_COUNT = " + ".join(f"int({name} IS NULL)" for name in _FIELDS)
 _LABEL_COLUMNS = {"place": "int", "label": "string"}
@@ -58,7 +59,9 @@ class FaultClassifier:
         place = F.array_position(F.lit(labels), F.col("data_quality")) - 1.0
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
         training = examples.select(_features(), place.alias("label", metadata=classes), "weight")
-        learner = DecisionTreeClassifier(weightCol="weight", impurity="entropy", maxDepth=12, seed=0)
+        learner = DecisionTreeClassifier(
+            weightCol="weight", impurity="entropy", maxDepth=_MAX_DEPTH, seed=0
+        )
         return cls(learner.fit(training.where("label >= 0")), labels)
 
     @classmethod

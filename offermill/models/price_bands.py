@@ -41,7 +41,8 @@ def _clip_in_row(prices: DataFrame) -> DataFrame:
     def within(kept: Column, mean: Column) -> Column:
         variance = weighted_mean(kept, lambda value: F.pow(value - mean, 2))
         return _let(
-            _reach(variance), lambda reach: F.filter(kept, lambda p: F.abs(p["value"] - mean) <= reach)
+            _reach(variance),
+            lambda reach: F.filter(kept, lambda price: F.abs(price["value"] - mean) <= reach),
         )
 
     def one_pass(state: Column, number: Column) -> Column:

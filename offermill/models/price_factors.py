@@ -4,65 +4,69 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.labels import has_good_price
-from offermill.functions.literals import literal_array
 from offermill.functions.times import utc_hour
 from offermill.workspace import cached, materialize
 
-_HOURS = range(24)
+_GRID = ["marketplace", "hour"]
 
 
-def backfit_factors(offers: DataFrame, passes: int = 10) -> DataFrame:
+def backfit_factors(
+    offers: DataFrame, passes: int = 10, max_small_grid: int = 10_000
+) -> DataFrame:
     """Backfit log price as the sum of a product's, a marketplace's and a UTC hour's effect.
 
     Each pass sets the products, then the marketplaces, then the hours to the mean of what the
     other two leave unexplained. Means need only counts and sums, so the offers are read once and
-    the passes work on one cell per product, marketplace and hour. The cells stay partitioned by
-    product throughout; a pass shuffles only their sums per marketplace and hour.
+    the passes work on cells, of which even the busiest product has only 24 per marketplace.
+
+    While the grid of marketplaces and hours is small it is broadcast, and the cells stay where they
+    are. A larger grid is joined to them by shuffling.
     """
-    if passes < 1:
-        raise ValueError("at least one pass is needed")
     cells = (
         offers.where(has_good_price())
         .dropna(subset=["product_id", "marketplace", "event_ts"])
         .groupBy("product_id", "marketplace", utc_hour("event_ts").alias("hour"))
         .agg(F.count("*").alias("offers"), F.sum(F.ln("price_rub")).alias("total"))
+        .repartition("product_id")
     )
-    with cached(cells.repartition("product_id")) as cells:
-        explained, hour_effect = cells.withColumn("market_effect", F.lit(0.0)), F.lit(0.0)
+    with cached(cells):
+        grid = cells.groupBy(*_GRID).agg(
+            F.sum("offers").alias("offers"),
+            F.lit(0.0).alias("market_effect"),
+            F.lit(0.0).alias("hour_effect"),
+        )
+        is_small = grid.count() <= max_small_grid
         for _ in range(passes):
-            grid = materialize(_fit_products_and_markets(explained, hour_effect))
-            hour_effect = _fit_hours(grid)
-            market_effects = grid.select("marketplace", "hour", "market_effect")
-            explained = cells.join(market_effects, ["marketplace", "hour"])
+            grid = materialize(_refit(cells, grid, is_small))
 
-    def factors(kind: str, key: Column, effect: Column) -> DataFrame:
+    def factors(kind: str, key: Column, effect: str) -> DataFrame:
         return grid.groupBy(F.lit(kind).alias("factor_kind"), key.alias("factor_key")).agg(
             F.sum("offers").alias("offers"), F.exp(F.max(effect)).alias("factor")
         )
 
-    by_market = factors("marketplace", F.col("marketplace"), F.col("market_effect"))
-    return by_market.unionByName(factors("hour", F.format_string("%02d", "hour"), hour_effect))
-
+    by_market = factors("marketplace", F.col("marketplace"), "market_effect")
+    return by_market.unionByName(factors("hour", F.format_string("%02d", "hour"), "hour_effect"))
 
-def _fit_products_and_markets(cells: DataFrame, hour_effect: Column) -> DataFrame:
-    """Per marketplace and hour: the ``total`` that products leave, and the new ``market_effect``."""
-
-    def mean_left(effects: str, group: str) -> Column:
-        over = f"OVER (PARTITION BY {group})"
-        return F.expr(f"sum(total - offers * ({effects})) {over} / sum(offers) {over}")
 
+def _refit(cells: DataFrame, grid: DataFrame, is_small: bool) -> DataFrame:
+    """One pass, from the effects of each marketplace and hour to their next values."""
+    effects = grid.drop("offers")
+    sums = (
+        cells.join(F.broadcast(effects) if is_small else effects, _GRID)
+        .withColumn("product_effect", _mean_left("market_effect + hour_effect", "product_id"))
+        .withColumn("total", F.expr("total - offers * product_effect"))
+        .groupBy(*_GRID, "hour_effect")
+        .agg(F.sum("offers").alias("offers"), F.sum("total").alias("total"))
+    )
     return (
-        cells.withColumn("hour_effect", hour_effect)
-        .withColumn("product_effect", mean_left("market_effect + hour_effect", "product_id"))
-        .groupBy("marketplace", "hour", "hour_effect")
-        .agg(F.sum("offers").alias("offers"), F.expr("sum(total - offers * product_effect) AS total"))
-        .withColumn("market_effect", mean_left("hour_effect", "marketplace"))
+        (sums.coalesce(1) if is_small else sums)
+        .withColumn("market_effect", _mean_left("hour_effect", "marketplace"))
+        .withColumn("hour_effect", _mean_left("market_effect", "hour"))
+        .drop("total")
     )
 
 
-def _fit_hours(grid: DataFrame) -> Column:
-    """The 24 new hour effects, as a lookup on ``hour``."""
-    effect = F.expr("sum(total - offers * market_effect) / sum(offers)")
-    effects = dict(grid.groupBy("hour").agg(effect).collect())
-    table = literal_array([[effects.get(hour, 0.0)] for hour in _HOURS], {"effect": "double"})
-    return F.get(table["effect"], "hour")
+def _mean_left(effects: str, group: str) -> Column:
+    """The group's mean log price per offer, less the given effects."""
+    over = f"OVER (PARTITION BY {group})"
+    return F.expr(f"sum(total - offers * ({effects})) {over} / sum(offers) {over}")

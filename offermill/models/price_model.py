@@ -45,7 +45,8 @@ class PriceModel:
 
         Both are null only if the model had nothing to learn from.
         """
-        rows = attach_quartiles(_with_base(offers, self.terms, catalog), self.terms, _effect_levels())
+        based = _with_base(offers, self.terms, catalog)
+        rows = attach_quartiles(based, self.terms, _effect_levels())
         offset = F.col("offset.median")
         log_price = F.col("base") + offset
         for level in ("by_marketplace", "by_hour"):

@@ -14,7 +14,10 @@ from offermill.schemas import Table, quoted
 def sanitize_strings(rows: DataFrame) -> DataFrame:
     """Keep only white space, printable ASCII and Russian letters in every text column."""
     return rows.withColumns(
-        {field.name: storable_text(quoted(field.name)) for field in _fields(rows, T.StringType)}
+        {
+            field.name: storable_text(F.col(quoted(field.name)))
+            for field in _fields(rows, T.StringType)
+        }
     )
 
 

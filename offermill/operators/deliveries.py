@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.times import SECOND, micros_between, period_number, seconds_between
-from offermill.operators.ordering import Ordering, count_before, last_before, min_before
+from offermill.operators.ordering import Ordering, count_before, first_before, last_before
 from offermill.workspace import materialize
 
 
 def delivery_stats(log: DataFrame) -> DataFrame:
-    """Sent and failed records, duration and rates per run. A run lasts a minute at the least
-    as far as ``per_minute`` goes."""
+    """Sent and failed records, duration and rates per run.
+
+    ``per_minute`` is not extrapolated: a shorter run counts as lasting one minute.
+    """
     runs = (
         _entries(log)
         .groupBy("run_id")
@@ -36,7 +38,7 @@ def running_throughput(log: DataFrame, every: int = 100) -> DataFrame:
     progress = Ordering(log, ["sent_at", "counter"], within=["run_id"]).running(
         _entries(log),
         sent_before=count_before(F.col("ok")),
-        started_at=min_before(F.col("sent_at")),
+        started_at=first_before(F.col("sent_at")),
     )
     per_second = _rate("total_sent", seconds_between("started_at", "sent_at"))
     return (
@@ -78,7 +80,9 @@ def outages(log: DataFrame, min_seconds: float = 2) -> DataFrame:
         )
         .where(micros_between("paused_at", "resumed_at") >= shortest)
         .withColumn("pause_seconds", seconds_between("paused_at", "resumed_at"))
-        .select("run_id", "last_counter", "paused_at", "resumed_at", "pause_seconds", "failed_sends")
+        .select(
+            "run_id", "last_counter", "paused_at", "resumed_at", "pause_seconds", "failed_sends"
+        )
     )
 
 

@@ -67,11 +67,11 @@ def unpack_outbox(outbox: DataFrame) -> DataFrame:
     return blank_absent(records, RECORD_FIELDS)
 
 
-def scrub_records(records: DataFrame) -> DataFrame:
-    """Delete ill-formed UTF-8 from all fields and from text payloads; byte payloads stay."""
+def scrub_records(records: DataFrame, fields: Iterable[str] = ("product_name",)) -> DataFrame:
+    """Delete ill-formed UTF-8 from the fields that may hold any, and from text payloads."""
     raw = F.col("raw_bytes")
     scrubbed_raw = F.when(has_kind(TEXT), scrub_utf8(raw).cast("binary")).otherwise(raw)
-    return scrub_text(records, _offer_columns(records)).withColumn("raw_bytes", scrubbed_raw)
+    return scrub_text(records, fields).withColumn("raw_bytes", scrubbed_raw)
 
 
 def scrub_losses(records: DataFrame) -> DataFrame:
@@ -129,12 +129,12 @@ def json_pages(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
             F.sort_array(F.collect_list(F.struct("counter", "item")))["item"].alias("items"),
         )
     )
-    document = F.format_string(
-        '{"count":%s,"generated_at":"%s","records":[%s]}',
+    opening = F.format_string(
+        '{"count":%s,"generated_at":"%s","records":[',
         "record_count",
         iso_text(F.current_timestamp()),
-        F.array_join("items", ","),
     )
+    document = F.concat(opening, F.array_join("items", ","), F.lit("]}"))
     return pages.withColumn("document", document).drop("items")
 
 
@@ -160,14 +160,10 @@ def _as_text(records: DataFrame, name: str, text_form: Column) -> DataFrame:
 
 
 def _record_json(records: DataFrame) -> Column:
-    members = {name: F.col(name) for name in _offer_columns(records)}
+    members = {name: F.col(name) for name in RECORD_FIELDS if name in records.columns}
     members["seller_rating"] = finite(members["seller_rating"])
     return json_object(members, absent=F.col("absent_fields"))
 
 
-def _offer_columns(records: DataFrame) -> list[str]:
-    return [name for name in RECORD_FIELDS if name in records.columns]
-
-
 def _raw_text() -> Column:
     return F.col("raw_bytes").cast("string")

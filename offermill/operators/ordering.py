@@ -12,16 +12,17 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from offermill.functions.literals import literal_array
+from offermill.schemas import quoted
 
 MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
 _MIN_ROWS_PER_SLICE = 1_000
 _SAMPLES_PER_SLICE = 16
-_SLICE = "_slice"
+_KEY, _SLICE = "_sort_key", "_slice"
 
 
 @dataclass(frozen=True)
@@ -55,8 +56,14 @@ def max_before(value: Column) -> Running:
     return Running(value, F.max, lambda value, _: F.max(value), F.greatest)
 
 
-def min_before(value: Column) -> Running:
-    return Running(value, F.min, lambda value, _: F.min(value), F.least)
+def first_before(value: Column) -> Running:
+    """The value of the earliest earlier row in which it is not null."""
+    return Running(
+        value,
+        fold=lambda value: F.first(value, ignorenulls=True),
+        summarize=lambda value, key: F.min_by(value, F.when(value.isNotNull(), key)),
+        merge=F.coalesce,
+    )
 
 
 def last_before(value: Column) -> Running:
@@ -86,6 +93,7 @@ class Ordering:
         slices: int | None = None,
     ):
         self._order_by, self._within = list(order_by), list(within)
+        self._place = [*within, _SLICE]
         types = dict(rows.dtypes)
         parts = [F.xxhash64(*within)] if within else []
         parts += [F.unix_micros(c) if types[c] == "timestamp" else F.col(c) for c in order_by]
@@ -95,20 +103,22 @@ class Ordering:
         self.row_count = keys.count()
         self._cuts = _sample_cuts(keys, self.row_count, slices)
 
-    def slice_number(self) -> Column:
-        """The row's slice, from 0, found by binary search. It never falls along the order."""
-        cuts = F.sort_array(literal_array(self._cuts, self._key_types))
-        key = F.struct(*self._key)
-        steps = [1 << bit for bit in reversed(range(max(len(self._cuts).bit_length(), 1)))]
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= key, passed + step).otherwise(passed)
+    def sliced(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's slice number, from 0. It never falls along the order.
 
-        return F.aggregate(F.lit(steps), F.lit(0), advance)
+        This is a binary search of the cuts, with one projection for each bit of the number.
+        """
+        rows = rows.withColumns({name: F.lit(0), _KEY: F.struct(*self._key)})
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            candidates = literal_array(self._cuts[2**bit - 1 :: 2 ** (bit + 1)], self._key_types)
+            passed = F.when(F.get(candidates, name) <= F.col(_KEY), 1).otherwise(0)
+            rows = rows.withColumn(name, F.col(name) * 2 + passed)
+        return rows.drop(_KEY)
 
     def running(self, rows: DataFrame, **totals: Running) -> DataFrame:
         """Add one column for each running total."""
-        return self._finish(self._with_carry(rows, totals), totals)
+        sliced = self.sliced(rows, _SLICE)
+        return self._accumulate(sliced, self._carry(sliced, totals), totals)
 
     def numbered(self, rows: DataFrame, name: str, first: int | None = None) -> DataFrame:
         """Number the rows from 1.
@@ -116,50 +126,57 @@ class Ordering:
         With ``first``, only so many rows are kept, and later slices are not even shuffled.
         """
         totals = {name: count_before(F.lit(True))}
-        carried = self._with_carry(rows, totals)
-        if first is not None and self._cuts:
-            carried = carried.where(F.coalesce(_carry(name), F.lit(0)) < first)
-        numbered = self._finish(carried, totals).withColumn(name, F.col(name) + 1)
+        sliced = self.sliced(rows, _SLICE)
+        carry = self._carry(sliced, totals)
+        if first is not None and carry is not None:
+            in_reach = F.coalesce(_carried(name), F.lit(0)) < first
+            sliced = self._join(sliced, carry).where(in_reach).select(*sliced.columns)
+        numbered = self._accumulate(sliced, carry, totals).withColumn(name, F.col(name) + 1)
         return numbered if first is None else numbered.where(F.col(name) <= first)
 
-    def _with_carry(self, rows: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
-        """Add each row's slice and its group's totals over all earlier slices."""
-        sliced = rows.withColumn(_SLICE, self.slice_number())
+    def _carry(self, sliced: DataFrame, totals: Mapping[str, Running]) -> DataFrame | None:
+        """What each slice of a group inherits from the group's earlier slices."""
         if not self._cuts:
-            return sliced
-        spanning = sliced
+            return None
         if self._within:
             # Only a group that holds a cut can reach into a second slice.
-            cut_groups = ", ".join({f"{cut[0]}L": None for cut in self._cuts})
-            spanning = sliced.where(f"xxhash64({', '.join(self._within)}) IN ({cut_groups})")
+            cut_groups = ", ".join(dict.fromkeys(f"{cut[0]}L" for cut in self._cuts))
+            group = ", ".join(map(quoted, self._within))
+            sliced = sliced.where(f"xxhash64({group}) IN ({cut_groups})")
         key = F.struct(*self._key)
-        place = [*self._within, _SLICE]
-        summary = spanning.groupBy(*place).agg(
+        summary = sliced.groupBy(*self._place).agg(
             *[total.summarize(total.value, key).alias(name) for name, total in totals.items()]
         )
         earlier_slices = _earlier(self._within, [_SLICE])
         folds = {name: total.fold_summaries or total.fold for name, total in totals.items()}
-        carry = summary.select(
-            *[F.col(column).alias(_carry(column)) for column in place],
-            *[
-                fold(F.col(name)).over(earlier_slices).alias(_carry(name))
-                for name, fold in folds.items()
-            ],
+        carry = summary.withColumns(
+            {name: fold(F.col(name)).over(earlier_slices) for name, fold in folds.items()}
         )
-        same_place = [F.col(column).eqNullSafe(F.col(_carry(column))) for column in place]
+        return carry.toDF(*map(_carried, carry.columns))
+
+    def _accumulate(
+        self, sliced: DataFrame, carry: DataFrame | None, totals: Mapping[str, Running]
+    ) -> DataFrame:
+        earlier_rows = _earlier(self._place, self._order_by)
+        # Shuffling first keeps the values, which often repeat whole rows, out of the shuffle.
+        local = sliced.repartition(*self._place).withColumns(
+            {name: total.fold(total.value).over(earlier_rows) for name, total in totals.items()}
+        )
+        if carry is None:
+            return local.drop(_SLICE)
+        merged = {
+            name: total.merge(F.col(_carried(name)), F.col(name)) for name, total in totals.items()
+        }
+        return self._join(local, carry).withColumns(merged).drop(_SLICE, *carry.columns)
+
+    def _join(self, sliced: DataFrame, carry: DataFrame) -> DataFrame:
+        same_place = [F.col(name).eqNullSafe(F.col(_carried(name))) for name in self._place]
         # The carry has at most 2 * MAX_SLICES rows, however large the table is.
-        return sliced.join(F.broadcast(carry), same_place, "left").drop(*map(_carry, place))
-
-    def _finish(self, carried: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
-        earlier_rows = _earlier([*self._within, _SLICE], self._order_by)
-        columns = {}
-        for name, total in totals.items():
-            local = total.fold(total.value).over(earlier_rows)
-            columns[name] = total.merge(F.col(_carry(name)), local) if self._cuts else local
-        return carried.withColumns(columns).drop(_SLICE, *map(_carry, totals))
+        return sliced.join(F.broadcast(carry), same_place, "left")
 
 
 def _sample_cuts(keys: DataFrame, row_count: int, slices: int | None) -> list[tuple]:
+    """Rising sort keys that cut the rows evenly, from a sample of a fixed size per slice."""
     if slices is None:
         partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         slices = min(partitions * _SLICES_PER_PARTITION, math.ceil(row_count / _MIN_ROWS_PER_SLICE))
@@ -173,10 +190,10 @@ def _sample_cuts(keys: DataFrame, row_count: int, slices: int | None) -> list[tu
     return list(dict.fromkeys(tuple(sample[len(sample) * place // slices]) for place in places))
 
 
-def _earlier(partition_by: Sequence[str], order_by: Sequence[str]):
+def _earlier(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*partition_by).orderBy(*order_by)
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _carry(name: str) -> str:
-    return f"_carry_{name}"
+def _carried(name: str) -> str:
+    return f"_carried_{name}"

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.json_text import FLAWED, is_json_object, read_object
@@ -10,6 +10,8 @@ from offermill.functions.labels import is_anomalous, is_normal
 from offermill.functions.times import parse_iso
 from offermill.schemas import OFFER_FIELDS
 
+ROUTES = ("normal", "anomalous", "rejected")
+
 
 def parse_json(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> DataFrame:
     """Add the typed top-level ``fields`` of a JSON column, and ``defect``. Never fails.
@@ -30,11 +32,12 @@ def parse_json(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> Data
         .when(~is_utf8, "not_utf8")
         .when(~is_json_object(text), "not_json_object")
     )
-    readable = F.col("_defect").isNull()
-    values = [
-        F.when(readable, parse_iso(parsed[name]) if kind == "timestamp" else parsed[name]).alias(name)
-        for name, kind in fields.items()
-    ]
+
+    def value(name: str, kind: str) -> Column:
+        typed = parse_iso(parsed[name]) if kind == "timestamp" else parsed[name]
+        return F.when(F.isnull("_defect"), typed).alias(name)
+
+    values = [value(name, kind) for name, kind in fields.items()]
     # Filters are not pushed through ``inline``. Pushed further, each would parse the text again.
     return (
         rows.withColumn("_parsed", read_object(F.when(is_utf8, text), wire))
@@ -61,7 +64,14 @@ def timed_normal_offers(messages: DataFrame, fields: Iterable[str] = OFFER_FIELD
 
 def anomalous_offers(messages: DataFrame, fields: Iterable[str] = OFFER_FIELDS) -> DataFrame:
     """The messages with any label but ``normal``, parsed."""
-    return parse_offers(messages, [*fields, "data_quality"]).where(is_anomalous())
+    suspects = _might_match(messages, '"data_quality"(?!: ?"normal")')
+    return parse_offers(suspects, [*fields, "data_quality"]).where(is_anomalous())
+
+
+def duplicate_offers(messages: DataFrame, fields: Iterable[str] = OFFER_FIELDS) -> DataFrame:
+    """The messages labelled ``duplicate``, parsed."""
+    suspects = _might_match(messages, '"duplicate"')
+    return parse_offers(suspects, [*fields, "data_quality"]).where("data_quality = 'duplicate'")
 
 
 def route_offers(parsed: DataFrame) -> DataFrame:
@@ -69,3 +79,12 @@ def route_offers(parsed: DataFrame) -> DataFrame:
     route = F.when(is_normal(), "normal").when(is_anomalous(), "anomalous").otherwise("rejected")
     reason = F.coalesce("defect", F.when(F.col("data_quality").isNull(), "no_label"))
     return parsed.withColumns({"route": route, "reason": reason})
+
+
+def _might_match(messages: DataFrame, pattern: str) -> DataFrame:
+    """Rule out messages by their raw text, at a fraction of the cost of parsing them.
+
+    Nothing is lost: a message stays if an escape could hide an ASCII letter from the pattern.
+    """
+    text = F.col("msg_value").cast("string")
+    return messages.where(text.rlike(pattern) | text.contains("\\u00"))

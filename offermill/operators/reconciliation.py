@@ -71,7 +71,7 @@ def reconcile_faults(fault_log: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def fault_rates(messages: DataFrame, profile: FaultProfile) -> DataFrame:
-    """Each label's share of the messages, against the share that the profile leads one to expect."""
+    """Each label's share of the messages, against the share that the profile predicts."""
     seen = parse_offers(messages, ["data_quality"]).selectExpr("data_quality", "1L AS messages")
     expected = literal_rows(
         messages.sparkSession,

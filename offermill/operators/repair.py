@@ -19,7 +19,7 @@ REPAIRABLE = (
 
 
 def dedupe_offers(offers: DataFrame) -> DataFrame:
-    """One row per ``base_id``, the record id without the copy suffix, with its number of ``copies``.
+    """One row per ``base_id``, the record id without the copy suffix, and its count of ``copies``.
 
     An original beats a marked copy, then the earliest arrival wins. Rows without an id all stay.
     The winner is an aggregate, so every task thins out a large group before the shuffle.

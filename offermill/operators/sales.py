@@ -24,7 +24,7 @@ def counted_offers(offers: DataFrame, time: str = "event_ts") -> DataFrame:
 def minute_stats(
     offers: DataFrame, time: str = "event_ts", by: Sequence[str] = ("category", "marketplace")
 ) -> DataFrame:
-    """Transactions, revenue and average price per minute. Without any price, the last two are null."""
+    """Transactions per minute, with their revenue and average price, or null if none has one."""
     return (
         offers.groupBy(F.window(time, "1 minute"), *by)
         .agg(
@@ -99,7 +99,8 @@ def top_products(offers: DataFrame, places: int = 10, time: str = "event_ts") ->
     survives the cut that Spark makes in every task ahead of the shuffle, and needs no join.
     """
     group = ["date", "category"]
-    sold = offers.dropna(subset=[time, "product_id", "price_rub"]).withColumn("date", utc_date(time))
+    dated = offers.withColumn("date", utc_date(time))
+    sold = dated.dropna(subset=[time, "product_id", "price_rub"])
     totals = sold.groupingSets([[*group, "product_id"], group], *group, "product_id").agg(
         F.sum("price_rub").alias("revenue"), F.count("*").alias("transactions")
     )

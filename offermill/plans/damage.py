@@ -95,7 +95,7 @@ def fault_empty_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def custom_fault(spark: SparkSession, data_dir: str, profile: str = "custom") -> DataFrame:
-    """Damage offers by a profile that mixes built-in rules with sold-out stock and kopeck prices."""
+    """Damage offers with rules of our own, sold-out stock and kopeck prices, and built-in ones."""
     known_rules = {
         **rules.offer_rules("event_ts"),
         "zero_stock": rules.set_columns(stock="0"),
@@ -115,7 +115,7 @@ def inject_faults_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "fault_huge_price": rules.inflate("o_totalprice"),
         "fault_future_timestamp": rules.postdate("o_orderdate"),
     }
-    profile = FaultProfile.built_in("extra_quotes", "negative_price", "huge_price", "future_timestamp")
+    profile = FaultProfile.built_in(*[name.removeprefix("fault_") for name in aimed_rules])
     damaged = injection.inject_faults(orders, profile, aimed_rules, Draws(row_id="o_orderkey"))
     return damaged.select(*orders.columns, "data_quality")
 
@@ -149,7 +149,8 @@ def _assigned_slots(spark: SparkSession, data_dir: str, profile: FaultProfile) -
 
 
 def _damaged(offers: DataFrame, fault: str) -> DataFrame:
-    return injection.inject_faults(offers, FaultProfile.built_in(fault), rules.offer_rules("event_ts"))
+    profile = FaultProfile.built_in(fault)
+    return injection.inject_faults(offers, profile, rules.offer_rules("event_ts"))
 
 
 def _damaged_records(
@@ -163,4 +164,6 @@ def _damaged_records(
 def _damaged_payloads(spark: SparkSession, data_dir: str, fault: str) -> DataFrame:
     messages = encode_messages(_damaged_records(spark, data_dir, FaultProfile.built_in(fault)))
     hit = F.col("fault") == fault
-    return messages.select("counter", "clock", hit.alias("hit"), F.col("msg_value").alias("payload"))
+    return messages.withColumn("hit", hit).selectExpr(
+        "counter", "clock", "hit", "msg_value AS payload"
+    )

@@ -108,8 +108,8 @@ def stream_generate_offers(
     path = output or new_folder(spark, "streaming-producer")
     topic, checkpoint = FolderTopic(spark, f"{path}/topic"), f"{path}/checkpoint"
     slots = read_table(spark, data_dir, "offer_slots")
-    block = Ordering(slots, ["counter"], slices=batches).slice_number()
-    replay = Replay(slots, block, f"{path}/slots")
+    sliced = Ordering(slots, ["counter"], slices=batches).sliced(slots, "slice")
+    replay = Replay(sliced, F.col("slice"), f"{path}/slots")
     publisher = SlotPublisher(spark, load_generator(spark, data_dir), topic, checkpoint)
     play(replay, replay.stream(), publisher, checkpoint)
     return topic.read().selectExpr(
@@ -124,7 +124,7 @@ def generate_export_files(
     fault_rate: float = 0.15,
     count: int | None = None,
 ) -> DataFrame:
-    """Make one faulty data set, write it as JSON lines, CSV and Parquet, and count the files' rows."""
+    """Write one faulty data set as JSON lines, CSV and Parquet, and count the files' rows."""
     reports = producer.generate_files(
         read_table(spark, data_dir, "offer_slots"),
         load_generator(spark, data_dir),
@@ -133,7 +133,12 @@ def generate_export_files(
         fault_rate,
         count,
     )
-    columns = {"file_format": "string", "emitted": "bigint", "written": "bigint", "skipped": "bigint"}
+    columns = {
+        "file_format": "string",
+        "emitted": "bigint",
+        "written": "bigint",
+        "skipped": "bigint",
+    }
     return literal_rows(spark, map(astuple, reports), columns)
 
 

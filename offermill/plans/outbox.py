@@ -61,7 +61,10 @@ def export_jsonl(spark: SparkSession, data_dir: str, output: str | None = None)
     shown = {"record_id": "string", "product_name": "string", "price_rub": "bigint"}
     readable, line = F.isnull("defect"), F.col("line")
     return parse_json(files.read_lines(spark, path), "line", shown).select(
-        line, _field_count(F.when(readable, line)), *shown, F.when(~readable, line).alias("raw_text")
+        line,
+        _field_count(F.when(readable, line)),
+        *shown,
+        F.when(~readable, line).alias("raw_text"),
     )
 
 

@@ -14,7 +14,8 @@ WITH objects AS (
                 WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(kind) END AS json_type,
            count(*) AS messages
-    FROM (SELECT field_name, arg_max(kind, place) AS kind FROM members GROUP BY message_id, field_name)
+    FROM (SELECT field_name, arg_max(kind, place) AS kind
+          FROM members GROUP BY message_id, field_name)
     GROUP BY ALL
 ), absent AS (
     SELECT field_name, 'absent' AS json_type,

@@ -8,7 +8,8 @@ WITH entries AS (
 ), log_side AS (
     SELECT fault_type, count(*) AS logged, count(*) FILTER (has_id) AS traceable,
            count(*) FILTER (has_id AND EXISTS (
-               SELECT 1 FROM arrivals a WHERE a.fault_type = e.fault_type AND a.record_id = e.record_id
+               SELECT 1 FROM arrivals a
+               WHERE a.fault_type = e.fault_type AND a.record_id = e.record_id
            )) AS found,
            traceable - found AS lost
     FROM entries e GROUP BY fault_type

@@ -1,5 +1,6 @@
 SELECT 'minute_stats' AS table_name, count(*) AS row_count,
-       coalesce(sum(transactions), 0)::BIGINT AS offers, coalesce(sum(revenue), 0)::DOUBLE AS amount,
+       coalesce(sum(transactions), 0)::BIGINT AS offers,
+       coalesce(sum(revenue), 0)::DOUBLE AS amount,
        min(event_time) AS first_time, max(event_time) AS last_time
 FROM {minute_stats}
 UNION ALL

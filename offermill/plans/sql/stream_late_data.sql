@@ -5,7 +5,8 @@ WITH messages AS (
 ), blocks AS (
     -- What is closed when a block starts was closed by the watermark of the block before it.
     SELECT block,
-           max(max(timestamp)) OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
+           max(max(timestamp))
+               OVER (ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING)
                - INTERVAL 5 MINUTES AS closed_up_to,
            max(max(timestamp)) OVER () - INTERVAL 5 MINUTES AS last_watermark
     FROM messages

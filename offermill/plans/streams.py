@@ -126,9 +126,7 @@ def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = No
     replay = Replay(messages, period_number("broker_ts", 6 * HOUR), f"{path}/topic")
     minutes = fill_numeric_nulls(transforms.minute_stats(replay.stream(), by=()).drop("avg_price"))
     table = AppendTable(spark, f"{path}/table", minutes.schema)
-    reports = runner.play(
-        replay, minutes, lambda rows, batch: table.append(rows, batch.commit_id), f"{path}/checkpoint"
-    )
+    reports = runner.play(replay, minutes, runner.appending_to(table), f"{path}/checkpoint")
     progress = literal_rows(spark, map(astuple, reports), runner.BatchReport.columns)
     progress.write.mode("append").json(f"{path}/progress")
     return table.read()

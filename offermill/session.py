@@ -8,10 +8,8 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike INT96, this type has min/max statistics, which let readers skip sorted files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Lets a task feed a few output partitions at once instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # The JVM only interprets a generated method that is longer, which is several times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site triples the time it takes to build an expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -51,12 +51,12 @@ class DeliveryTable:
             if first is None:
                 return 0
             known = self.read().where(F.col("batch_id").between(first, last))
-            new = arrived.join(known, list(self._KEY), "left_anti")
-            count = new.count()
-            if count:
-                in_order = new.sortWithinPartitions("batch_id", *self._table.sort_by)
-                self._rows.append(in_order, uuid.uuid4().hex)
-            return count
+            with cached(arrived.join(known, list(self._KEY), "left_anti")) as new:
+                count = new.count()
+                if count:
+                    in_order = new.sortWithinPartitions("batch_id", *self._table.sort_by)
+                    self._rows.append(in_order, uuid.uuid4().hex)
+        return count
 
     def read(self) -> DataFrame:
         return self._rows.read()

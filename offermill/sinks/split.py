@@ -6,9 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.folders import Folder
+from offermill.session import default_settings
 
 _OUTPUT = "output"
 
+# By default a task sorts all its rows by partition, so as to keep only one file open.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
+
+def write_partitioned(rows: DataFrame, column: str, path: str) -> None:
+    """Write a Parquet folder for each of the few values of ``column``, with no shuffle or sort."""
+    with default_settings(rows.sparkSession, _OPEN_FILES):
+        rows.write.partitionBy(column).parquet(path)
+
 
 def write_split(
     rows: DataFrame, output: Column, columns: Mapping[str, Sequence[str]], path: str
@@ -24,7 +34,7 @@ def write_split(
         if keepers:
             kept[column] = F.when(F.col(_OUTPUT).isin(keepers), F.col(column))
     labelled = rows.select(*kept, output.alias(_OUTPUT)).withColumns(kept)
-    labelled.write.partitionBy(_OUTPUT).parquet(path)
+    write_partitioned(labelled, _OUTPUT, path)
 
     tables = {}
     for name, wanted in columns.items():

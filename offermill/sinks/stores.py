@@ -90,7 +90,8 @@ class ParquetStore(Store):
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :path",
             args={"path": self._folder.path},
         )
-        location = Folder(self.spark, unquote(self.spark.catalog.getDatabase(self.database).locationUri))
+        database = self.spark.catalog.getDatabase(quoted(self.database))
+        location = Folder(self.spark, unquote(database.locationUri))
         if location.qualified() != self._folder:
             raise RuntimeError(f"database {self.database} lies in {location.path}")
         self.spark.sql(

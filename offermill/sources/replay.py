@@ -1,10 +1,12 @@
 """Stored rows as a stream with chosen micro-batches, to see how a job behaves over time."""
 
 import math
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from offermill.folders import Folder
+from offermill.sinks.split import write_partitioned
 from offermill.sources.tables import read_table, stream_table
 
 
@@ -12,26 +14,24 @@ class Replay:
     """Rows that arrive block by block, in rising order of the whole number ``block``.
 
     All blocks are written in one pass. A block arrives when its folder is moved to where the
-    stream looks, so it may consist of any number of files and is read in parallel.
+    stream looks, so it may consist of any number of files and is read in parallel. A replay
+    opened on the ``path`` of an earlier one goes on where that one stopped.
     """
 
     def __init__(self, rows: DataFrame, block: Column, path: str):
         root = Folder(rows.sparkSession, path)
         self._waiting, self._arrived = root / "waiting", root / "arrived"
         self._schema = rows.schema
-        rows.withColumn("block", block).write.partitionBy("block").parquet(self._waiting.path)
+        in_blocks = rows.withColumn("block", block)
+        root.publish("waiting", partial(write_partitioned, in_blocks, "block"))
         self._arrived.create()
-        self._blocks = sorted(self._waiting.names(), key=lambda name: int(name.split("=")[1]))
-        self._released = 0
-
-    def __len__(self) -> int:
-        return len(self._blocks)
+        names = self._arrived.names() + self._waiting.names()
+        self._blocks = sorted(names, key=lambda name: int(name.removeprefix("block=")))
 
     def release(self, blocks: int) -> None:
         """Let the first ``blocks`` blocks arrive, as far as they have not yet."""
-        for name in self._blocks[self._released : blocks]:
-            (self._waiting / name).move_to(self._arrived / str(self._released))
-            self._released += 1
+        for name in set(self._blocks[:blocks]).intersection(self._waiting.names()):
+            (self._waiting / name).move_to(self._arrived / name)
 
     def stream(self) -> DataFrame:
         reader = self._arrived.spark.readStream.schema(self._schema)

@@ -6,6 +6,7 @@ stream of ``message_id``, ``msg_key``, ``msg_value`` and ``broker_ts``.
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from offermill.folders import Folder
 from offermill.schemas import ddl
+from offermill.sinks.split import write_partitioned
 
 # What a producer may know about a message. Consumers do not see it, but tests of them can.
 HEADERS = {"payload_kind": "string", "clock": "timestamp", "fault": "string"}
@@ -83,8 +85,8 @@ class FolderTopic:
         placed = messages.withColumns(
             {"broker_ts": F.current_timestamp(), "partition": F.pmod(spread, self.partitions)}
         )
-        writer = placed.write.partitionBy("partition")
-        return Folder(self.spark, self.path).publish(commit_id, writer.parquet)
+        write = partial(write_partitioned, placed, "partition")
+        return Folder(self.spark, self.path).publish(commit_id, write)
 
     def read(self) -> DataFrame:
         """All that has been published so far."""

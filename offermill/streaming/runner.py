@@ -24,6 +24,8 @@ _LARGE_STATE = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of state would take a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # On a mounted file system, Spark's default way to rename a file starts several processes.
@@ -70,6 +72,10 @@ class BatchReport:
 Write = Callable[[DataFrame, Batch], object]
 
 
+def appending_to(table: AppendTable) -> Write:
+    return lambda rows, batch: table.append(rows, batch.commit_id)
+
+
 def start(
     result: DataFrame,
     write: Write,
@@ -138,11 +144,8 @@ def drain(
     Table and checkpoint lie under ``path``; calling this again goes on from there.
     """
     table = AppendTable(result.sparkSession, f"{path}/table", result.schema)
-
-    def append(rows: DataFrame, batch: Batch) -> None:
-        table.append(rows, batch.commit_id)
-
-    await_all(start(result, append, f"{path}/checkpoint", mode=mode, large_state=large_state))
+    checkpoint = f"{path}/checkpoint"
+    await_all(start(result, appending_to(table), checkpoint, mode=mode, large_state=large_state))
     return table.read()
 
 

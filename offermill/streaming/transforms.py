@@ -10,9 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.labels import is_normal
+from offermill.functions.text import without_suffix
 from offermill.functions.times import MINUTE, period_number, seconds_between
 from offermill.operators import sales
-from offermill.operators.parsing import normal_offers, parse_offers, timed_normal_offers
+from offermill.operators.parsing import (
+    anomalous_offers,
+    duplicate_offers,
+    normal_offers,
+    parse_offers,
+    timed_normal_offers,
+)
 from offermill.schemas import COPY_SUFFIX, OFFER_FIELDS
 
 # How long a minute and an hour stay open for offers that arrive out of order.
@@ -38,8 +45,8 @@ def hourly_trends(messages: DataFrame, delay: str = HOUR_DELAY) -> DataFrame:
 
 def anomalies(messages: DataFrame) -> DataFrame:
     """The offers labelled as faulty. There is no watermark, so late and future ones pass too."""
-    fields = ["timestamp", "data_quality", "product_name", "price_rub", "category"]
-    return sales.anomaly_feed(parse_offers(messages, fields), "timestamp")
+    offers = anomalous_offers(messages, ["timestamp", "product_name", "price_rub", "category"])
+    return sales.anomaly_feed(offers, "timestamp")
 
 
 def first_sightings(messages: DataFrame, memory: str = HOUR_DELAY) -> DataFrame:
@@ -99,25 +106,26 @@ def duplicate_origins(messages: DataFrame, max_minutes: int = 5, lanes: int = 4)
         F.col("message_id").alias("original_message_id"),
         "record_id",
         F.col("broker_ts").alias("original_at"),
-        F.concat("record_id", F.lit(COPY_SUFFIX)).alias("copy_id"),
         period_number("broker_ts", period).alias("period"),
         F.pmod(F.xxhash64("message_id"), lanes).alias("lane"),
     )
     earliest = period_number(F.timestamp_micros(F.unix_micros("broker_ts") - reach), period)
     copies = (
-        _labelled(messages, "duplicate", ["record_id"])
+        duplicate_offers(messages, ["record_id"])
+        .where(F.col("record_id").endswith(COPY_SUFFIX))
+        .withColumn("wanted_id", without_suffix(F.col("record_id"), COPY_SUFFIX))
         .withColumn("wanted_period", F.explode(F.array(earliest, earliest + 1)))
         .selectExpr(
             "message_id AS copy_message_id",
             "broker_ts AS copy_at",
-            "record_id AS wanted_id",
+            "wanted_id",
             "wanted_period",
             f"explode(sequence(0L, {lanes - 1}L)) AS wanted_lane",
         )
     )
     interval = f"INTERVAL {max_minutes} MINUTES"
     match = F.expr(
-        "wanted_id = copy_id AND wanted_period = period AND wanted_lane = lane"
+        "wanted_id = record_id AND wanted_period = period AND wanted_lane = lane"
         f" AND copy_at >= original_at - {interval} AND copy_at <= original_at + {interval}"
     )
     pairs = copies.withWatermark("copy_at", MINUTE_DELAY).join(
@@ -143,11 +151,3 @@ def newest_listings(rows: DataFrame) -> DataFrame:
 
 def merge_listings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return newest_listings(stored.unionByName(arrived))
-
-
-def _labelled(messages: DataFrame, label: str, fields: Sequence[str]) -> DataFrame:
-    """The offers with a rare label. JSON can spell it only plainly or with ``\\u`` escapes, so
-    messages with neither are dropped without being parsed."""
-    text = F.col("msg_value").cast("string")
-    candidates = messages.where(text.contains(label) | text.contains("\\u"))
-    return parse_offers(candidates, [*fields, "data_quality"]).where(F.col("data_quality") == label)

@@ -28,6 +28,7 @@ TEXTS = [
     *["x'; --", "x' OR 1", "<ScRiPt>", "<ſcript"],
 ]
 BAD_BYTES = [b"\xed\xa0\x80", b"\xff", b"\xc0\xaf", b"\xe2\x82", b"\xf4\x90\x80\x80", b"\x80"]
+OTHER_KINDS = ["text"] * 4 + ["bytes", "Record"]
 PRICES = [None, 0, -1, 1, -(2**31), 2**31 - 1]
 LABELS = [None, "", "Normal", "normal ", "normal\x00", *DEFAULT_WEIGHTS]
 FAR_TIMES = [
@@ -40,6 +41,8 @@ FAR_TIMES = [
 NON_OFFERS = [
     *[None, b"", b" ", b"{}", b" {\n} ", b"null", b"7", b'"normal"', b"[]", b"\xff\xfe{}", b"{"],
     b'[{"data_quality": "normal"}]',
+    b'{"d\\u0061ta_quality": "escaped", "inner": {"data_quality": "normal"}}',
+    b'{"inner": {"data_quality":"normal"}, "data_quality"\n:"spaced"}',
     b'{"data_quality": "normal",}',
     b'{data_quality: "normal"}',
     b'{"data_quality": "normal" "stock": 1}',
@@ -205,7 +208,7 @@ class _Maker:
             rows.append(
                 {
                     "counter": number - 50,
-                    "payload_kind": self.sometimes("record", ["text"] * 4 + ["bytes", "Record"], 0.3),
+                    "payload_kind": self.sometimes("record", OTHER_KINDS, 0.3),
                     "offer": self.sometimes(offer, [None], 0.02),
                     "absent_fields": self.sometimes([], absences, 0.3),
                     "raw_bytes": self.sometimes(damaged(raw), [None]),

@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against brute force or held-out accuracy."""
 
 import math
+import shutil
 import statistics
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from offermill.models.fault_classifier import FaultClassifier
 from offermill.models.holdout import mark_held_out
 from offermill.models.price_bands import clipped_bands
+from offermill.models.price_factors import backfit_factors
 from offermill.models.price_model import PriceModel
 from offermill.models.price_outliers import score_prices
 from offermill.operators.summaries import QUANTILES
@@ -29,7 +31,8 @@ def good_offers(data_dir):
 
 
 def held_out_ids(data_dir) -> set[int]:
-    days = {row["row_id"]: row["received_at"].date() for row in table_rows(data_dir, "offer_archive")}
+    offers = table_rows(data_dir, "offer_archive")
+    days = {row["row_id"]: row["received_at"].date() for row in offers}
     last = max(days.values(), default=None)
     return {row_id for row_id, day in days.items() if last - day <= timedelta(days=1)}
 
@@ -38,7 +41,7 @@ def with_held_out_changed(spark, data_dir, folder, column, value) -> str:
     offers = mark_held_out(read_table(spark, data_dir, "offer_archive"))
     changed = offers.withColumn(column, F.when(F.col("held_out"), value).otherwise(F.col(column)))
     changed.repartition(3).write.parquet(f"{folder}/offer_archive.parquet")
-    read_table(spark, data_dir, "product_catalog").write.parquet(f"{folder}/product_catalog.parquet")
+    shutil.copyfile(f"{data_dir}/product_catalog.parquet", f"{folder}/product_catalog.parquet")
     return str(folder)
 
 
@@ -108,7 +111,10 @@ def test_clipping_at_its_limits(spark, max_prices_in_row):
 
 def backfit(data_dir) -> list[dict]:
     rows = [
-        ((row["product_id"], row["marketplace"], f"{row['event_ts']:%H}"), math.log(row["price_rub"]))
+        (
+            (row["product_id"], row["marketplace"], f"{row['event_ts']:%H}"),
+            math.log(row["price_rub"]),
+        )
         for row in good_offers(data_dir)
         if None not in (row["product_id"], row["marketplace"], row["event_ts"])
     ]
@@ -120,7 +126,7 @@ def backfit(data_dir) -> list[dict]:
             residuals[keys[term]].append(value - others)
         effects[term] = {key: statistics.fmean(values) for key, values in residuals.items()}
     return [
-        {"factor_kind": kind, "factor_key": key, "offers": count, "factor": math.exp(effects[term][key])}
+        dict(factor_kind=kind, factor_key=key, offers=count, factor=math.exp(effects[term][key]))
         for term, kind in [(1, "marketplace"), (2, "hour")]
         for key, count in Counter(keys[term] for keys, _ in rows).items()
     ]
@@ -130,6 +136,11 @@ def test_price_factors_equal_backfitting_row_by_row(spark, data_dir):
     assert_same_rows(rows_of(learning.price_factors(spark, data_dir)), backfit(data_dir))
 
 
+def test_price_factors_with_a_grid_too_large_to_broadcast(spark, awkward_dir):
+    factors = backfit_factors(read_table(spark, awkward_dir, "offer_archive"), max_small_grid=0)
+    assert_same_rows(rows_of(factors), backfit(awkward_dir))
+
+
 def test_every_price_gets_a_finite_score(spark, data_dir):
     scored = by("row_id", rows_of(learning.price_outlier_scores(spark, data_dir)))
     offers = table_rows(data_dir, "offer_archive")
@@ -138,7 +149,8 @@ def test_every_price_gets_a_finite_score(spark, data_dir):
 
 
 def test_scores_need_no_positive_price(spark):
-    offers = frame_of(spark, [(None, None, -5)], "product_id string, category string, price_rub int")
+    schema = "product_id string, category string, price_rub int"
+    offers = frame_of(spark, [(None, None, -5)], schema)
     assert math.isfinite(score_prices(offers).first()["score"])
 
 
@@ -149,7 +161,8 @@ def test_damaged_prices_outscore_normal_ones(spark, typical_dir, fault):
     for row in rows_of(learning.price_outlier_scores(spark, typical_dir)):
         scores[offers[row["row_id"]]["data_quality"]].append(row["score"])
     normal = sorted(scores["normal"])
-    assert statistics.fmean(bisect_left(normal, score) for score in scores[fault]) > 0.98 * len(normal)
+    outscored = statistics.fmean(bisect_left(normal, score) for score in scores[fault])
+    assert outscored > 0.98 * len(normal)
 
 
 def test_every_offer_gets_a_label_seen_in_training(spark, data_dir):
@@ -168,7 +181,8 @@ def test_classifier_beats_always_answering_normal_without_peeking(spark, typical
 
     for line in rows_of(spark.read.json(f"{tmp_path}/job/report")):
         for figure, column in [("precision", "predicted"), ("recall", "data_quality")]:
-            right = [r["predicted"] == r["data_quality"] for r in judged if r[column] == line["label"]]
+            cases = [row for row in judged if row[column] == line["label"]]
+            right = [row["predicted"] == row["data_quality"] for row in cases]
             assert line[figure] == (pytest.approx(statistics.fmean(right)) if right else None)
 
     changed_dir = with_held_out_changed(spark, typical_dir, tmp_path, "data_quality", "other")
@@ -189,7 +203,8 @@ def test_every_labelled_offer_gets_a_positive_price(spark, data_dir):
     rows = by("row_id", rows_of(learning.price_model(spark, data_dir)))
     offers = table_rows(data_dir, "offer_archive")
     assert rows.keys() == {row["row_id"] for row in offers if row["data_quality"] is not None}
-    assert {key for key, row in rows.items() if row["held_out"]} == held_out_ids(data_dir) & set(rows)
+    held_out = held_out_ids(data_dir)
+    assert all(row["held_out"] == (row_id in held_out) for row_id, row in rows.items())
     assert all(0 < row["predicted_price"] < math.inf for row in rows.values())
 
 
@@ -221,6 +236,7 @@ def test_price_model_halves_the_error_of_category_medians(spark, typical_dir, tm
 def test_hidden_revenue_recovers_negated_prices(spark, large_dir):
     offers = table_rows(large_dir, "offer_archive")
     negated = [row["price_rub"] or 0 for row in offers if row["data_quality"] == "negative_price"]
-    days = rows_of(learning.hidden_revenue(spark, large_dir).where("data_quality = 'negative_price'"))
+    hidden = learning.hidden_revenue(spark, large_dir)
+    days = rows_of(hidden.where("data_quality = 'negative_price'"))
     assert sum(day["offers"] for day in days) == len(negated)
     assert sum(day["estimated_revenue"] for day in days) == pytest.approx(-sum(negated), rel=0.05)

@@ -60,7 +60,8 @@ def test_a_large_catalogue_gives_the_same_products_in_any_order(spark):
     slots = spark.range(1, 3001).toDF("counter")
 
     def drawn(products):
-        return by("counter", rows_of(synthesis.attach_product(slots, synthesis.Assortment(products))))
+        assortment = synthesis.Assortment(products)
+        return by("counter", rows_of(synthesis.attach_product(slots, assortment)))
 
     assert len(drawn(catalog)) == 3000
     assert drawn(catalog) == drawn(catalog.repartition(5))
@@ -102,7 +103,8 @@ def test_prices_and_stock_come_from_the_catalogue(spark, data_dir):
 
 def test_price_and_stock_distributions(spark):
     def drawn(operator, column, **values):
-        rows = spark.range(30_000).toDF("counter").withColumns({k: F.lit(v) for k, v in values.items()})
+        constants = {name: F.lit(value) for name, value in values.items()}
+        rows = spark.range(30_000).toDF("counter").withColumns(constants)
         return [row[0] for row in operator(rows).select(column).collect()]
 
     def stock(rows):
@@ -111,11 +113,13 @@ def test_price_and_stock_distributions(spark):
     night = datetime(2025, 1, 1, 5, 59, tzinfo=UTC)
     evening = datetime(2025, 1, 1, 20, tzinfo=UTC)
     price = synthesis.draw_price
-    assert_uniform(drawn(price, "price_rub", price_range=[1000, 1000], clock=night), range(950, 1000))
+    discounted = drawn(price, "price_rub", price_range=[1000, 1000], clock=night)
+    assert_uniform(discounted, range(950, 1000))
     assert_uniform(drawn(price, "price_rub", price_range=[1, 9], clock=evening), range(1, 10))
     assert_uniform(drawn(stock, "stock", stock_range=[3, 7], category="slow"), range(3, 8))
     assert_uniform(drawn(stock, "stock", stock_range=[11, 11], category="fast"), range(1, 12))
-    assert_near(drawn(stock, "stock", stock_range=[2, 2], category="fast").count(1), 30_000 * 10 / 11)
+    scarce = drawn(stock, "stock", stock_range=[2, 2], category="fast")
+    assert_near(scarce.count(1), len(scarce) * 10 / 11)
 
 
 def test_offers_are_complete_and_agree_with_their_parts(spark, data_dir):
@@ -149,7 +153,8 @@ def as_sent(offer: dict) -> dict:
 
 
 def test_producer_sends_each_offer_with_its_fault(spark, data_dir, tmp_path):
-    results = by("counter", rows_of(generation.generate_and_publish(spark, data_dir, str(tmp_path))))
+    published = generation.generate_and_publish(spark, data_dir, str(tmp_path))
+    results = by("counter", rows_of(published))
     offers = by("counter", rows_of(generation.synth_events(spark, data_dir)))
     log = by("counter", rows_of(read_fault_log(spark, f"{tmp_path}/fault_log")))
     assert results.keys() == offers.keys()

@@ -7,7 +7,13 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from offermill.operators.ordering import Ordering, count_before, last_before, max_before, min_before
+from offermill.operators.ordering import (
+    Ordering,
+    count_before,
+    first_before,
+    last_before,
+    max_before,
+)
 from tests.helpers import by, frame_of, rows_of
 
 SCHEMA = "id bigint, owner string, time timestamp, value int"
@@ -39,7 +45,7 @@ def brute_force(events, within):
             "count": len(values),
             "last": values[-1] if values else None,
             "max": max(values, default=None),
-            "min": min(values, default=None),
+            "first": values[0] if values else None,
         }
         if row["value"] is not None:
             values.append(row["value"])
@@ -52,7 +58,7 @@ def running(ordering, frame):
         "count": count_before(value.isNotNull()),
         "last": last_before(value),
         "max": max_before(value),
-        "min": min_before(value),
+        "first": first_before(value),
     }
     return by("id", rows_of(ordering.running(frame, **totals)))
 
@@ -74,8 +80,8 @@ def test_totals_cross_empty_slices(spark, events, within):
 
 def test_a_hot_key_and_a_hot_time_are_split(spark, events):
     frame = frame_of(spark, events, SCHEMA)
-    number = Ordering(frame, ["time", "id"], ["owner"], slices=20).slice_number()
-    sizes = Counter(row[0] for row in frame.select(number).collect())
+    sliced = Ordering(frame, ["time", "id"], ["owner"], slices=20).sliced(frame, "slice")
+    sizes = Counter(row["slice"] for row in rows_of(sliced))
     assert len(sizes) == 20
     assert max(sizes.values()) < 2 * len(events) / 20
 

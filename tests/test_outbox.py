@@ -38,7 +38,8 @@ def payloads(data_dir: str) -> dict:
 
 
 def textual(data_dir: str) -> dict:
-    return {key: value for key, value in payloads(data_dir).items() if isinstance(value, dict | str)}
+    items = payloads(data_dir).items()
+    return {counter: payload for counter, payload in items if isinstance(payload, dict | str)}
 
 
 def assert_encodes(value: bytes | None, payload) -> None:
@@ -63,7 +64,8 @@ def test_topic_holds_every_sendable_record_under_its_key(spark, data_dir):
     for counter, payload in sendable.items():
         message = messages[counter]
         assert_encodes(message["msg_value"], payload)
-        details = [message[name] for name in ("msg_key", "field_count", "product_name", "raw_value")]
+        shown = ("msg_key", "field_count", "product_name", "raw_value")
+        details = [message[name] for name in shown]
         if isinstance(payload, dict):
             key = payload.get("marketplace") or payload.get("product_id") or None
             assert details == [key, len(payload), payload.get("product_name"), None]

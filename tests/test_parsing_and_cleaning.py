@@ -93,7 +93,8 @@ def test_cleaning_works_on_any_table_and_is_idempotent(spark):
 
 
 def test_conforming_matches_by_name_and_fills_omitted_columns(spark):
-    fitted = cleaning.conform(frame_of(spark, [("c", 7)], "category string, product_name int"), ANOMALIES)
+    rows = frame_of(spark, [("c", 7)], "category string, product_name int")
+    fitted = cleaning.conform(rows, ANOMALIES)
     assert dict(fitted.dtypes) == ANOMALIES.columns
     assert tuple(fitted.first()) == (None, None, "7", 0.0, "c")
     with pytest.raises(ValueError, match="prize"):

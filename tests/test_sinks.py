@@ -88,7 +88,9 @@ def test_a_failed_write_publishes_nothing_and_can_be_repeated(spark, tmp_path):
 
 
 @pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_deliveries_are_stored_once_however_they_arrive(spark, awkward_dir, tmp_path, files_per_batch):
+def test_deliveries_are_stored_once_however_they_arrive(
+    spark, awkward_dir, tmp_path, files_per_batch
+):
     offers = stream_table(spark, awkward_dir, "offer_archive", files_per_batch)
     table = store_deliveries(offers, str(tmp_path))
     files = data_files(tmp_path)
@@ -118,7 +120,8 @@ def test_an_upsert_rewrites_only_touched_partitions_and_frees_only_its_own_files
 
 def test_a_second_backfill_leaves_the_same_figures(spark, awkward_dir, tmp_path):
     def backfill():
-        return rows_of(storage.backfill_minute_stats(spark, awkward_dir, str(tmp_path)).drop("origin"))
+        table = storage.backfill_minute_stats(spark, awkward_dir, str(tmp_path))
+        return rows_of(table.drop("origin"))
 
     assert_same_rows(backfill(), backfill())
 

@@ -165,7 +165,8 @@ def test_hourly_trends_are_exact_but_for_the_session_estimate(spark, data_dir):
     assert_matches_sql(trends.drop("unique_sessions"), data_dir, exact_part)
 
     def sessions(rows):
-        keyed = [(repr({**row, "avg_price": 0, "unique_sessions": 0}), row["unique_sessions"]) for row in rows]
+        inexact = {"avg_price": None, "unique_sessions": None}
+        keyed = [(repr(row | inexact), row["unique_sessions"]) for row in rows]
         return [count for _, count in sorted(keyed)]
 
     exact_counts = sessions(run_sql(data_dir, expected).to_pylist())
@@ -176,7 +177,9 @@ def test_hourly_trends_are_exact_but_for_the_session_estimate(spark, data_dir):
 def test_late_data_reports_each_micro_batch(spark, typical_dir, tmp_path):
     streams.stream_late_data(spark, typical_dir, str(tmp_path))
     reports = by("batch", rows_of(spark.read.json(f"{tmp_path}/progress")))
-    blocks = "SELECT count(*) FROM topic_messages GROUP BY epoch_us(broker_ts) // 21600000000 ORDER BY min(broker_ts)"
+    blocks = """
+        SELECT count(*) FROM topic_messages
+        GROUP BY epoch_us(broker_ts) // 21600000000 ORDER BY min(broker_ts)"""
     sizes = run_sql(typical_dir, blocks).column(0).to_pylist()
     assert [reports[batch]["input_rows"] for batch in sorted(reports)] == [*sizes, 0]
     watermarks = [reports[batch]["watermark"] for batch in sorted(reports)]
@@ -186,7 +189,8 @@ def test_late_data_reports_each_micro_batch(spark, typical_dir, tmp_path):
 
 def test_the_application_prints_minutes_and_a_restart_changes_nothing(spark, inbox, capsys):
     long_name = "a category with a name of more than twenty characters"
-    inbox.send(offer("07:00:00", category=long_name), offer("10:00:00"), offer("10:00:00", data_quality=""))
+    anomaly = offer("10:00:00", data_quality="")
+    inbox.send(offer("07:00:00", category=long_name), offer("10:00:00"), anomaly)
     first = rows_of(streams.stream_fan_out(spark, inbox.data_dir, inbox.output))
     assert [row["row_count"] for row in first] == [1, 1, 1]
     assert long_name in capsys.readouterr().out
@@ -197,7 +201,7 @@ def test_the_application_prints_minutes_and_a_restart_changes_nothing(spark, inb
 def test_the_console_job_keeps_every_closed_minute(spark, small_dir, capsys):
     expected = f"""
         FROM ({equivalent_sql("topic_minute_stats")})
-        WHERE event_time <= (SELECT max(event_time) FROM ({equivalent_sql("stream_minute_stats")}))"""
+        WHERE event_time IN (SELECT event_time FROM ({equivalent_sql("stream_minute_stats")}))"""
     assert_matches_sql(streams.sink_console(spark, small_dir), small_dir, expected)
     assert capsys.readouterr().out.count("|2025-03-") == analytics.CONSOLE_ROWS
 
@@ -210,16 +214,18 @@ def test_one_failing_output_stops_the_live_application(spark, small_dir, tmp_pat
             return super().append(table, rows, commit_id)
 
     messages = stream_table(spark, small_dir, "topic_messages")
+    store = FullStore(spark, f"{tmp_path}/store")
     with pytest.raises(StreamingQueryException, match="no space left"):
-        analytics.run_analytics(messages, FullStore(spark, f"{tmp_path}/s"), f"{tmp_path}/c", live=True)
+        analytics.run_analytics(messages, store, f"{tmp_path}/checkpoints", live=True)
     assert not spark.streams.active
 
 
 def test_nothing_starts_unless_all_tables_exist(spark, small_dir, tmp_path):
     store = ParquetStore(spark, f"{tmp_path}/store")
     store.set_up([Table(RESULT_TABLES[-1].name, {"other": "int"}, ("other",))])
+    messages = stream_table(spark, small_dir, "topic_messages")
     with pytest.raises(RuntimeError):
-        analytics.run_analytics(stream_table(spark, small_dir, "topic_messages"), store, f"{tmp_path}/c")
+        analytics.run_analytics(messages, store, f"{tmp_path}/c")
     assert not (tmp_path / "c").exists()
 
 
@@ -241,12 +247,14 @@ def test_a_duplicate_copies_an_offer_from_before_a_crash(spark, small_dir, tmp_p
     duplicate = min(counter for counter, row in whole.items() if row["fault"] == "duplicate")
     block = F.signum(F.col("counter") - duplicate).cast("int")
     replay = Replay(read_table(spark, small_dir, "offer_slots"), block, f"{tmp_path}/slots")
-    generator, topic = generation.load_generator(spark, small_dir), FolderTopic(spark, f"{tmp_path}/t")
+    generator = generation.load_generator(spark, small_dir)
+    topic = FolderTopic(spark, f"{tmp_path}/topic")
     for blocks in (1, 2, 3):
         replay.release(blocks)
         runner.await_all(start_generating(replay.stream(), generator, topic, f"{tmp_path}/c"))
         forget_last_commit(tmp_path / "c")
-    sent = {counter: row["msg_value"] for counter, row in by("counter", rows_of(topic.read())).items()}
+    messages = by("counter", rows_of(topic.read()))
+    sent = {counter: row["msg_value"] for counter, row in messages.items()}
     assert sent == {counter: row["msg_value"] for counter, row in whole.items() if row["published"]}
 
 
