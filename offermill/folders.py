@@ -31,13 +31,13 @@ class Folder:
         if not file_system.mkdirs(path):
             raise OSError(f"cannot create {self.path}")
 
-    def names(self) -> list[str]:
-        """The sorted names inside the folder, without those that Spark hides from readers."""
+    def names(self, pattern: str = "[^_.]*") -> list[str]:
+        """The sorted names inside the folder; by default those that Spark does not hide."""
         file_system, path = self._resolve()
         if not file_system.exists(path):
             return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        matching = file_system.listStatus(path, self._hadoop("GlobFilter")(pattern))
+        return sorted(status.getPath().getName() for status in matching)
 
     def size_of(self, name: str) -> int:
         file_system, path = (self / name)._resolve()
@@ -77,5 +77,8 @@ class Folder:
         file_system.delete(path, True)
 
     def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")

@@ -18,7 +18,7 @@ def parse_json(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> Data
 
     ``defect`` is null for a well-formed UTF-8 JSON object. Otherwise it is ``no_value``,
     ``not_utf8`` or ``not_json_object``, and every field is null. A value that does not fit its
-    type nulls only its own field.
+    type nulls only its own field, and text after the end of the object is ignored.
     """
     text = F.col(payload).cast("string")
     is_utf8 = F.is_valid_utf8(text)

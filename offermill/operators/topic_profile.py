@@ -72,11 +72,13 @@ def _payload_shapes(messages: DataFrame) -> DataFrame:
     """
     text = F.col("msg_value").cast("string")
     marked = F.replace(text, F.lit('"'), F.lit('" '))
-    nested = F.concat(F.lit('{"payload":'), marked, F.lit("}"))
-    parsed = read_object(F.when(F.is_valid_utf8(text), nested), {"payload": "map<string, string>"})
+    # Only a struct can report flaws. Its last member shows that the payload did not end it early.
+    nested = F.concat(F.lit('{"payload":'), marked, F.lit(',"whole":true}'))
+    fields = {"payload": "map<string, string>", "whole": "boolean"}
+    parsed = read_object(F.when(F.is_valid_utf8(text), nested), fields)
     return (
         messages.select(F.inline(F.array(parsed)))
-        .where(F.isnull(FLAWED) & F.isnotnull("payload"))
+        .where(F.isnull(FLAWED) & F.col("whole") & F.isnotnull("payload"))
         .groupBy(
             F.map_keys("payload").alias("keys"),
             F.expr("transform(map_values(payload), value -> left(value, 1))").alias("marks"),

@@ -35,9 +35,9 @@ def write_csv(records: DataFrame, path: str) -> None:
     encoding.csv_lines(records).select(text).write.option("maxRecordsPerFile", 0).text(path)
     # Only the first task writes a file even if it has no rows.
     folder = Folder(records.sparkSession, path)
-    first_file = folder.names()[0]
-    if folder.size_of(first_file) == 0:
-        folder.write_text(first_file, CSV_HEADER + "\n")
+    for name in folder.names("part-00000-*"):
+        if folder.size_of(name) == 0:
+            folder.write_text(name, CSV_HEADER + "\n")
 
 
 def write_parquet(records: DataFrame, path: str) -> None:
@@ -47,8 +47,8 @@ def write_parquet(records: DataFrame, path: str) -> None:
 def write_pages(records: DataFrame, path: str, page_size: int = encoding.PAGE_SIZE) -> None:
     """Write one JSON line per page: its number and counters, and the page as ``document``."""
     pages = encoding.json_pages(records, page_size)
-    template = "{" + ",".join(f'"{name}":%s' for name in pages.columns) + "}"
-    pages.select(F.format_string(template, *pages.columns)).write.text(path)
+    members = [F.concat(F.lit(f'"{name}":'), F.col(name).cast("string")) for name in pages.columns]
+    pages.select(F.concat(F.lit("{"), F.concat_ws(",", *members), F.lit("}"))).write.text(path)
 
 
 WRITERS = {"jsonl": write_jsonl, "csv": write_csv, "parquet": write_parquet, "json": write_pages}

@@ -45,6 +45,8 @@ class Store(ABC):
             count = fitted.count()
             if count:
                 self._write(table, fitted, self._tasks_for(count), commit_id)
+                if log.isEnabledFor(logging.DEBUG):
+                    log.debug("first rows: %s", fitted.orderBy(*table.sort_by).take(2))
         log.info("%s: %d rows in commit %s", table.name, count, commit_id)
         return count
 
