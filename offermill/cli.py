@@ -33,8 +33,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def list_jobs(args: argparse.Namespace) -> None:
     """List the ready-made jobs."""
-    for name, job in sorted(all_jobs().items()):
-        print(f"{name:<28} {job.__doc__.splitlines()[0]}")
+    jobs = sorted(all_jobs().items())
+    print("".join(f"{name:<28} {job.__doc__.splitlines()[0]}\n" for name, job in jobs), end="")
 
 
 def run(args: argparse.Namespace) -> None:
@@ -76,9 +76,9 @@ def consume(args: argparse.Namespace) -> None:
     """Feed minute figures, hourly trends and anomalies from a topic into a store."""
     spark = _session(args)
     if args.store.startswith("jdbc:"):
-        store = JdbcStore(spark, args.store, args.table_options)
+        store = JdbcStore(spark, args.store, args.table_options, rejects=args.rejects)
     else:
-        store = ParquetStore(spark, args.store, args.database)
+        store = ParquetStore(spark, args.store, args.database, rejects=args.rejects)
     run_analytics(_topic(spark, args).stream(), store, args.checkpoint, live=not args.once)
     summarize_store(store).show(truncate=False)
 
@@ -149,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     consuming.add_argument("--checkpoint", required=True, help="the folder to resume from")
     consuming.add_argument("--database", help="the name of a folder store in Spark's catalog")
     consuming.add_argument("--table-options", default="", help="ends each JDBC CREATE TABLE")
+    consuming.add_argument("--rejects", help="a folder for rows that a strict store would refuse")
     consuming.add_argument("--once", action="store_true", help="end after the waiting messages")
 
     loading = command("load", load)

@@ -22,7 +22,7 @@ MAX_SLICES = 32_768
 _SLICES_PER_PARTITION = 4
 _MIN_ROWS_PER_SLICE = 1_000
 _SAMPLES_PER_SLICE = 16
-_KEY, _SLICE = "_sort_key", "_slice"
+_KEY, _SLICE, _TASK = "_sort_key", "_slice", "_task"
 
 
 @dataclass(frozen=True)
@@ -147,19 +147,20 @@ class Ordering:
         summary = sliced.groupBy(*self._place).agg(
             *[total.summarize(total.value, key).alias(name) for name, total in totals.items()]
         )
-        earlier_slices = _earlier(self._within, [_SLICE])
+        earlier_slices = _earlier([_TASK, *self._within], [_SLICE])
         folds = {name: total.fold_summaries or total.fold for name, total in totals.items()}
-        carry = summary.withColumns(
-            {name: fold(F.col(name)).over(earlier_slices) for name, fold in folds.items()}
+        carry = _in_one_task(summary, _TASK).select(
+            *self._place, *[fold(F.col(name)).over(earlier_slices) for name, fold in folds.items()]
         )
-        return carry.toDF(*map(_carried, carry.columns))
+        return carry.toDF(*map(_carried, summary.columns))
 
     def _accumulate(
         self, sliced: DataFrame, carry: DataFrame | None, totals: Mapping[str, Running]
     ) -> DataFrame:
         earlier_rows = _earlier(self._place, self._order_by)
         # Shuffling first keeps the values, which often repeat whole rows, out of the shuffle.
-        local = sliced.repartition(*self._place).withColumns(
+        gathered = sliced.repartition(*self._place) if self._cuts else _in_one_task(sliced, _SLICE)
+        local = gathered.withColumns(
             {name: total.fold(total.value).over(earlier_rows) for name, total in totals.items()}
         )
         if carry is None:
@@ -190,6 +191,14 @@ def _sample_cuts(keys: DataFrame, row_count: int, slices: int | None) -> list[tu
     return list(dict.fromkeys(tuple(sample[len(sample) * place // slices]) for place in places))
 
 
+def _in_one_task(few_rows: DataFrame, name: str) -> DataFrame:
+    """Gather a single slice, or the slice summaries, under a column to partition a window by.
+
+    A window without one would do the same, but warn on every run that it cannot scale.
+    """
+    return few_rows.repartition(1).withColumn(name, F.spark_partition_id())
+
+
 def _earlier(partition_by: Sequence[str], order_by: Sequence[str]) -> WindowSpec:
     window = Window.partitionBy(*partition_by).orderBy(*order_by)
     return window.rowsBetween(Window.unboundedPreceding, -1)

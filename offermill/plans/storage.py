@@ -7,10 +7,10 @@ from offermill.functions.times import DAY, period_number
 from offermill.operators import minute_store, sales
 from offermill.operators.cleaning import clean_for_store
 from offermill.schemas import ANOMALIES, HOURLY_TRENDS, MINUTE_STATS, RESULT_TABLES
-from offermill.sinks import strict
 from offermill.sinks.sorted_files import read_with_positions, write_sorted
 from offermill.sinks.sql_dump import write_inserts
 from offermill.sinks.stores import ParquetStore
+from offermill.sinks.strict import load_strictly
 from offermill.sinks.upserts import UpsertTable
 from offermill.sources.tables import read_table
 from offermill.streaming.analytics import summarize_store
@@ -33,7 +33,7 @@ def sink_row_fallback(spark: SparkSession, data_dir: str, output: str | None = N
     """Load anomalies into a strict table. A refused row is set aside and costs no other row."""
     anomalies = _clean_anomalies(spark, data_dir).withColumn("price", F.expr("double(price)"))
     path = output or new_folder(spark, "strict")
-    tables = strict.load_strictly(anomalies, strict.anomaly_constraints(), path)
+    tables = load_strictly(anomalies, ANOMALIES, path)
     both = tables["stored"].unionByName(tables["rejects"], allowMissingColumns=True)
     return both.selectExpr("row_id", "refused_column IS NULL AS stored", "refused_column")
 

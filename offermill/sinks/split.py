@@ -11,7 +11,7 @@ from offermill.session import default_settings
 _OUTPUT = "output"
 
 # By default a task sorts all its rows by partition, so as to keep only one file open.
-_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 
 
 def write_partitioned(rows: DataFrame, column: str, path: str) -> None:

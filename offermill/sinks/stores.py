@@ -14,19 +14,24 @@ from offermill.functions.literals import literal_rows
 from offermill.operators.cleaning import clean_for_store, conform
 from offermill.schemas import Table, quoted
 from offermill.sinks.sorted_files import range_sorted, write_sorted
+from offermill.sinks.strict import INSERT_BATCH_ROWS, mark_refused
 from offermill.workspace import cached
 
 log = logging.getLogger(__name__)
 
-INSERT_BATCH_ROWS = 1000
 _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 5_000_000
 
 
 class Store(ABC):
-    """A database of append-only result tables."""
+    """A database of append-only result tables.
 
-    def __init__(self, spark: SparkSession):
+    Given a folder for ``rejects``, the store is strict: a row with a null or an out-of-range time
+    goes to ``<rejects>/<table>/<commit>``, where it cannot fail the rows sent with it.
+    """
+
+    def __init__(self, spark: SparkSession, rejects: str | None = None):
         self.spark = spark
+        self._rejects = rejects
 
     def set_up(self, tables: Iterable[Table]) -> None:
         """Create what is absent, and fail unless every table then exists with its columns."""
@@ -42,11 +47,12 @@ class Store(ABC):
         frequent small appends do not scatter tiny files. A failed write raises.
         """
         with cached(conform(clean_for_store(rows), table)) as fitted:
-            count = fitted.count()
+            accepted = self._set_refused_aside(table, fitted, commit_id)
+            count = accepted.count()
             if count:
-                self._write(table, fitted, self._tasks_for(count), commit_id)
+                self._write(table, accepted, self._tasks_for(count), commit_id)
                 if log.isEnabledFor(logging.DEBUG):
-                    log.debug("first rows: %s", fitted.orderBy(*table.sort_by).take(2))
+                    log.debug("first rows: %s", accepted.orderBy(*table.sort_by).take(2))
         log.info("%s: %d rows in commit %s", table.name, count, commit_id)
         return count
 
@@ -63,6 +69,16 @@ class Store(ABC):
     @abstractmethod
     def _write(self, table: Table, rows: DataFrame, tasks: int, commit_id: str) -> None: ...
 
+    def _set_refused_aside(self, table: Table, rows: DataFrame, commit_id: str) -> DataFrame:
+        if self._rejects is None:
+            return rows
+        marked = mark_refused(rows, table)
+        refused = marked.where("refused_column IS NOT NULL")
+        if not refused.isEmpty():
+            folder = Folder(self.spark, self._rejects) / table.name
+            folder.publish(commit_id, refused.write.parquet)
+        return marked.where("refused_column IS NULL").drop("refused_column")
+
     def _tasks_for(self, count: int) -> int:
         available = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         worthwhile = math.ceil(count / _MIN_ROWS_PER_TASK)
@@ -75,8 +91,14 @@ class ParquetStore(Store):
     A commit that is stored already is skipped, so a stream's rows land exactly once.
     """
 
-    def __init__(self, spark: SparkSession, path: str, database: str | None = None):
-        super().__init__(spark)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        database: str | None = None,
+        rejects: str | None = None,
+    ):
+        super().__init__(spark, rejects)
         self._folder = Folder(spark, path).qualified()
         digest = hashlib.sha256(self._folder.path.encode()).hexdigest()
         self.database = database or f"offers_{digest[:12]}"
@@ -128,8 +150,9 @@ class JdbcStore(Store):
         table_options: str = "",
         connections: int = 8,
         options: Mapping[str, str] | None = None,
+        rejects: str | None = None,
     ):
-        super().__init__(spark)
+        super().__init__(spark, rejects)
         self._table_options = table_options
         self._connections = connections
         self._options = {"url": url, "batchsize": INSERT_BATCH_ROWS, **(options or {})}

@@ -1,39 +1,38 @@
 """Loading a table that refuses some rows, without losing the rows sent along with them."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.times import SECOND, period_number
+from offermill.schemas import Table
 from offermill.sinks.split import write_split
-from offermill.sinks.stores import INSERT_BATCH_ROWS
+
+INSERT_BATCH_ROWS = 1000
 
 # A strict store counts seconds from 1970 in 32 unsigned bits, up to 2106-02-07 06:28:15 UTC.
 _LAST_SECOND = 2**32 - 1
 
 
-def anomaly_constraints() -> dict[str, Column]:
-    """What a strict anomalies table demands of each column, in the order it checks them."""
-    return {
-        "timestamp": period_number("timestamp", SECOND).between(0, _LAST_SECOND),
-        "product_name": F.isnotnull("product_name"),
-        "category": F.isnotnull("category"),
-    }
+def mark_refused(rows: DataFrame, table: Table) -> DataFrame:
+    """Add ``refused_column``: the table's first column that is null or a time out of range."""
 
+    def is_fit(name: str) -> Column:
+        if table.columns[name] == "timestamp":
+            return F.isnotnull(name) & period_number(name, SECOND).between(0, _LAST_SECOND)
+        return F.isnotnull(name)
 
-def load_strictly(
-    rows: DataFrame, constraints: Mapping[str, Column], path: str
-) -> dict[str, DataFrame]:
-    """Write rows that meet all constraints to ``stored``, and the others to ``rejects``.
+    failures = [F.when(~is_fit(name), name) for name in table.columns]
+    return rows.withColumn("refused_column", F.coalesce(*failures))
 
-    A reject keeps its values, and ``refused_column`` names the first constraint that it failed.
-    """
-    failures = [F.when(~met.eqNullSafe(True), column) for column, met in constraints.items()]
-    judged = rows.withColumn("refused_column", F.coalesce(*failures))
+
+def load_strictly(rows: DataFrame, table: Table, path: str) -> dict[str, DataFrame]:
+    """Write the rows that a strict table takes to ``stored``, and the others to ``rejects``."""
+    marked = mark_refused(rows, table)
     outcome = F.when(F.isnull("refused_column"), "stored").otherwise("rejects")
-    return write_split(judged, outcome, {"stored": rows.columns, "rejects": judged.columns}, path)
+    return write_split(marked, outcome, {"stored": rows.columns, "rejects": marked.columns}, path)
 
 
 def send_with_fallback(

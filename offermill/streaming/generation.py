@@ -44,7 +44,7 @@ class SlotPublisher:
             carry = self._carries / str(batch.number - 1)
             carried = slots.sparkSession.read.schema(slots.schema).parquet(carry.path)
             due = due.unionByName(carried.withColumn("is_new", F.lit(False)))
-        with cached(self._generator.schedule(due)) as schedule:
+        with cached(due), cached(self._generator.schedule(due)) as schedule:
             new = schedule.where("is_new")
             publish_schedule(new, self._generator, self._topic, self._log_path, batch.commit_id)
             normal = schedule.where(F.col("fault") == NORMAL).select(*slots.columns)

@@ -52,7 +52,11 @@ class Batch:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What a micro-batch did. Spark counts ``late_drops`` after each task has merged its rows."""
+    """What a micro-batch did.
+
+    Spark counts ``late_drops`` after each task has merged the rows of a group, and does not count
+    ``state_rows`` for a query with large state.
+    """
 
     columns: ClassVar[dict[str, str]] = {
         "batch": "bigint",
@@ -94,7 +98,7 @@ def start(
     def write_batch(rows: DataFrame, number: int) -> None:
         write(rows, Batch(number, spark.sparkContext.getLocalProperty("sql.streaming.queryId")))
 
-    writer = result.writeStream.foreachBatch(write_batch).outputMode(mode)
+    writer = result.writeStream.queryName(checkpoint).foreachBatch(write_batch).outputMode(mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     settings = dict(_LARGE_STATE) if large_state else {}
     if Folder(spark, checkpoint).qualified().path.startswith("file:"):
@@ -193,5 +197,5 @@ def _log_progress(query: StreamingQuery, after: int) -> int:
     if finished > after:
         for report in batch_reports(query):
             if after < report.batch <= finished:
-                log.info("query %s: %s", query.id, report)
+                log.info("%s: %s", query.name, report)
     return max(after, finished)

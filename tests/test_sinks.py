@@ -71,6 +71,20 @@ def test_a_parquet_store_skips_replays_and_empty_batches(spark, tmp_path):
     assert len(spark.catalog.listTables("replayed")) == 3
 
 
+def test_a_strict_store_sets_refused_rows_aside(spark, jdbc_url, tmp_path):
+    store = JdbcStore(spark, jdbc_url, rejects=str(tmp_path))
+    store.set_up([ANOMALIES])
+    rows = [
+        (datetime(2025, 1, 1), "kept", "", None, "c"),
+        (datetime(2025, 1, 1), "nameless", None, 1.0, None),
+        (datetime(2107, 1, 1), "far ahead", "n", 1.0, "c"),
+    ]
+    assert store.append(ANOMALIES, frame_of(spark, rows, ANOMALIES.ddl), "7") == 1
+    assert [row["anomaly_type"] for row in rows_of(store.read(ANOMALIES))] == ["kept"]
+    rejects = spark.read.parquet(f"{tmp_path}/anomalies/7").select("anomaly_type", "refused_column")
+    assert dict(rejects.collect()) == {"nameless": "product_name", "far ahead": "timestamp"}
+
+
 def test_a_database_name_cannot_stand_for_two_folders(spark, tmp_path):
     ParquetStore(spark, f"{tmp_path}/a", database="taken").set_up([ANOMALIES])
     with pytest.raises(RuntimeError, match="lies in"):
