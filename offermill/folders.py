@@ -2,7 +2,8 @@
 
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,8 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return replace(self, path=f"{self.path.rstrip('/')}/{name}")
 
     def qualified(self) -> "Folder":
         """The same folder under an absolute path that names its file system."""
@@ -56,8 +57,8 @@ class Folder:
         if target.exists() or not file_system.rename(path, target._resolve()[1]):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def publish(self, name: str, write: Callable[[str], None]) -> bool:
-        """Add the subfolder ``name`` all at once, unless it is there; return whether it was added.
+    def publish(self, name: str, write: Callable[[str], None]) -> "OwnFolder | None":
+        """Add and return the subfolder ``name`` all at once, or do nothing if it is there.
 
         ``write`` fills a hidden folder, which is then renamed. Readers never see half a write,
         and repeating the call after a crash neither doubles nor removes anything. Like stream
@@ -65,16 +66,11 @@ class Folder:
         """
         target = self / name
         if target.exists():
-            return False
+            return None
         staged = self / f"_staged-{uuid.uuid4().hex}"
         write(staged.path)
         staged.move_to(target)
-        return True
-
-    def remove(self) -> None:
-        """Delete the folder. Only for one that ``publish`` has added in this very run."""
-        file_system, path = self._resolve()
-        file_system.delete(path, True)
+        return OwnFolder(self.spark, target.path)
 
     def _resolve(self):
         path = self._hadoop("Path")(self.path)
@@ -82,3 +78,11 @@ class Folder:
 
     def _hadoop(self, class_name: str):
         return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
+class OwnFolder(Folder):
+    """A folder that this run has published. No other kind can be removed."""
+
+    def remove(self) -> None:
+        file_system, path = self._resolve()
+        file_system.delete(path, True)

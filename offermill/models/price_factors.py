@@ -24,7 +24,7 @@ def backfit_factors(
     """
     cells = (
         offers.where(has_good_price())
-        .dropna(subset=["product_id", "marketplace", "event_ts"])
+        .where("product_id IS NOT NULL AND marketplace IS NOT NULL AND event_ts IS NOT NULL")
         .groupBy("product_id", "marketplace", utc_hour("event_ts").alias("hour"))
         .agg(F.count("*").alias("offers"), F.sum(F.ln("price_rub")).alias("total"))
         .repartition("product_id")

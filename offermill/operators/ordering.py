@@ -1,9 +1,9 @@
 """Running totals over an order that is too long for one task.
 
 A window without a partition, or over a key that holds a third of the table, runs in a single
-task. Here the order is cut into slices of about equal size at sampled sort keys, and the window
-runs inside each slice. What the earlier slices contribute comes from a summary of at most two
-rows per slice. The rows are shuffled once, and the result is exactly that of the plain window.
+task. Here the order is cut into slices of about equal size at sampled sort keys, and each slice
+runs the window in a task of its own. What the earlier slices contribute comes from a summary of at
+most two rows per slice. The rows are shuffled once, and the result is that of the plain window.
 
 The cuts are constants in the plan, so a retried task puts every row into the same slice again.
 """
@@ -19,9 +19,8 @@ from offermill.functions.literals import literal_array
 from offermill.schemas import quoted
 
 MAX_SLICES = 32_768
-_SLICES_PER_PARTITION = 4
-_MIN_ROWS_PER_SLICE = 1_000
-_SAMPLES_PER_SLICE = 16
+_MIN_ROWS_PER_SLICE, _MAX_ROWS_PER_SLICE = 1_000, 5_000_000
+_SAMPLES_PER_SLICE = 32
 _KEY, _SLICE, _TASK = "_sort_key", "_slice", "_task"
 
 
@@ -159,7 +158,10 @@ class Ordering:
     ) -> DataFrame:
         earlier_rows = _earlier(self._place, self._order_by)
         # Shuffling first keeps the values, which often repeat whole rows, out of the shuffle.
-        gathered = sliced.repartition(*self._place) if self._cuts else _in_one_task(sliced, _SLICE)
+        if self._cuts:
+            gathered = sliced.repartitionById(len(self._cuts) + 1, _SLICE)
+        else:
+            gathered = _in_one_task(sliced, _SLICE)
         local = gathered.withColumns(
             {name: total.fold(total.value).over(earlier_rows) for name, total in totals.items()}
         )
@@ -180,7 +182,8 @@ def _sample_cuts(keys: DataFrame, row_count: int, slices: int | None) -> list[tu
     """Rising sort keys that cut the rows evenly, from a sample of a fixed size per slice."""
     if slices is None:
         partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = min(partitions * _SLICES_PER_PARTITION, math.ceil(row_count / _MIN_ROWS_PER_SLICE))
+        slices = min(partitions, math.ceil(row_count / _MIN_ROWS_PER_SLICE))
+        slices = max(slices, math.ceil(row_count / _MAX_ROWS_PER_SLICE))
     slices = min(slices, row_count, MAX_SLICES)
     if slices < 2:
         return []

@@ -4,7 +4,7 @@ Two sides are compared by stacking them and counting per key instead of joining
 adds up its own rows first, so an id that is repeated endlessly neither multiplies nor piles up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.faults.ground_truth import EMPTY_RECORD_ID, RAW_PAYLOAD_ID
@@ -121,7 +121,7 @@ def _stretches(numbers: DataFrame) -> DataFrame:
         )
     )
 
-    def places(mask: str):
+    def places(mask: str) -> Column:
         return F.expr(f"filter(sequence(0, 63), place -> getbit({mask}, place) = 1)")
 
     ends = F.arrays_zip(places("firsts").alias("low"), places("lasts").alias("high"))

@@ -1,6 +1,6 @@
 """Winning back stored offers: removing copies, undoing damage and filling in prices."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.labels import has_damaged_price, has_good_price, is_normal
@@ -43,10 +43,10 @@ def repair_offers(offers: DataFrame, catalog: DataFrame) -> DataFrame:
     fault = F.col("data_quality")
     listed = catalog.select("product_id", F.struct("product_name", "category").alias("listed"))
 
-    def mended_text(name: str):
+    def mended_text(name: str) -> Column:
         return F.when(fault == "extra_quotes", unquote(F.col(name)))
 
-    def refilled(name: str):
+    def refilled(name: str) -> Column:
         return F.when(fault == "missing_fields", F.coalesce(name, f"listed.{name}"))
 
     repairs = {
@@ -78,7 +78,7 @@ def fill_prices(offers: DataFrame) -> DataFrame:
     """
     needs_price = has_damaged_price()
     timeline = (
-        offers.dropna(subset=["product_id", "event_ts"])
+        offers.where("product_id IS NOT NULL AND event_ts IS NOT NULL")
         .where(has_good_price() | needs_price)
         .select("row_id", "product_id", "event_ts", "price_rub", needs_price.alias("needs_price"))
     )

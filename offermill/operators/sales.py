@@ -100,7 +100,7 @@ def top_products(offers: DataFrame, places: int = 10, time: str = "event_ts") ->
     """
     group = ["date", "category"]
     dated = offers.withColumn("date", utc_date(time))
-    sold = dated.dropna(subset=[time, "product_id", "price_rub"])
+    sold = dated.where(F.isnotnull(time) & F.isnotnull("product_id") & F.isnotnull("price_rub"))
     totals = sold.groupingSets([[*group, "product_id"], group], *group, "product_id").agg(
         F.sum("price_rub").alias("revenue"), F.count("*").alias("transactions")
     )

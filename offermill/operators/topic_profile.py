@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.aggregates import sum_or_zero
@@ -99,7 +99,7 @@ def lateness_profile(messages: DataFrame, delays: Sequence[int] = DELAY_MINUTES)
     offers = Ordering(messages, arrival).running(offers, newest=max_before(F.col("timestamp")))
     lag = micros_between("timestamp", "newest")
 
-    def at_risk(delay: int):
+    def at_risk(delay: int) -> Column:
         late = lag > delay * MINUTE
         return F.struct(
             F.lit(delay).alias("delay_minutes"),

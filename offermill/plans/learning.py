@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.labels import has_damaged_price
 from offermill.functions.times import utc_date
-from offermill.models.fault_classifier import FaultClassifier, precision_and_recall
+from offermill.models.fault_classifier import MAX_LABELS, FaultClassifier, precision_and_recall
 from offermill.models.holdout import mark_held_out
 from offermill.models.price_bands import clipped_bands
 from offermill.models.price_factors import backfit_factors
@@ -81,4 +81,6 @@ def _predict_prices(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
 
 def _report(figures: DataFrame, path: str) -> None:
     figures.write.json(f"{path}/report")
-    log.info("held-out figures are in %s/report", path)
+    if log.isEnabledFor(logging.INFO):
+        for (line,) in figures.sparkSession.read.text(f"{path}/report").take(MAX_LABELS):
+            log.info("held out: %s", line)

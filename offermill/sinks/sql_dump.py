@@ -30,7 +30,7 @@ def write_inserts(
             F.pmod(F.xxhash64(row_id), lanes).cast("int").alias("lane"),
         )
         .repartitionById(lanes, "lane")
-        .withColumn("place", F.count("*").over(_up_to_here(row_id)) - 1)
+        .withColumn("place", F.row_number().over(Window.partitionBy("lane").orderBy(row_id)) - 1)
         .withColumn("statement_id", F.expr(f"(place div {rows_per_statement}) * {lanes} + lane"))
     )
     opening = f"INSERT INTO {table} ({', '.join(quoted(field.name) for field in fields)}) VALUES "
@@ -38,8 +38,3 @@ def write_inserts(
     statements = rendered.groupBy("lane", "statement_id").agg(statement.alias("statement"))
     statements.select("statement").write.text(path, lineSep=";\n")
     return rendered.select(row_id, "tuple_text", "statement_id")
-
-
-def _up_to_here(row_id: str):
-    in_lane = Window.partitionBy("lane").orderBy(row_id)
-    return in_lane.rowsBetween(Window.unboundedPreceding, Window.currentRow)

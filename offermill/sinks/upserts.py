@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from offermill.folders import Folder
+from offermill.folders import Folder, OwnFolder
 from offermill.workspace import cached
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -26,7 +26,7 @@ class UpsertTable:
         self._folder = Folder(spark, path)
         self._schema = schema
         self._partition = partition
-        self._own_versions: set[str] = set()
+        self._own_versions: dict[str, OwnFolder] = {}
 
     def initialize(self, rows: DataFrame) -> None:
         """Fill the table with ``rows``, unless it has been written before."""
@@ -63,15 +63,15 @@ class UpsertTable:
         version = f"{max(map(int, self._folder.names()), default=0) + 1:012d}"
         placed = rows.select(*self._schema.names).withColumn(_PART, self._partition)
         writer = placed.hint("rebalance", _PART).write.partitionBy(_PART)
-        if not self._folder.publish(version, writer.parquet):
+        published = self._folder.publish(version, writer.parquet)
+        if published is None:
             raise RuntimeError(f"another job is writing to {self._folder.path}")
-        self._own_versions.add(version)
+        self._own_versions[version] = published
 
     def _drop_superseded(self, history: dict[str, list[str]]) -> None:
         """Free what this writer itself has replaced, keeping one version for readers in flight."""
         for part, versions in history.items():
-            for version in self._own_versions.intersection(versions[:-1]):
-                (self._folder / version / part).remove()
-                if not (self._folder / version).names():
-                    (self._folder / version).remove()
-                    self._own_versions.remove(version)
+            for version in self._own_versions.keys() & versions[:-1]:
+                (self._own_versions[version] / part).remove()
+                if not self._own_versions[version].names():
+                    self._own_versions.pop(version).remove()

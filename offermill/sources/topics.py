@@ -86,7 +86,7 @@ class FolderTopic:
             {"broker_ts": F.current_timestamp(), "partition": F.pmod(spread, self.partitions)}
         )
         write = partial(write_partitioned, placed, "partition")
-        return Folder(self.spark, self.path).publish(commit_id, write)
+        return Folder(self.spark, self.path).publish(commit_id, write) is not None
 
     def read(self) -> DataFrame:
         """All that has been published so far."""

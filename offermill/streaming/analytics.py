@@ -4,7 +4,7 @@ from collections.abc import Collection, Mapping
 from contextlib import ExitStack
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,21 +74,20 @@ def start_analytics(
     return queries
 
 
-def newest_minutes(minutes: DataFrame) -> DataFrame:
-    """The rows that the console shows. Spark's console sink would fetch the whole batch."""
-    return minutes.orderBy(F.desc("event_time"), "category", "marketplace").limit(CONSOLE_ROWS)
-
-
 def print_minutes(minutes: DataFrame, batch: Batch) -> None:
-    """Print the newest minutes that a micro-batch closed, with no cell cut short."""
+    """Print the newest minutes that a micro-batch closed, with no cell cut short.
+
+    Spark's console sink shows as few rows, but fetches the whole micro-batch to do so.
+    """
     print(f"Minutes closed in batch {batch.number}")
-    newest_minutes(minutes).show(CONSOLE_ROWS, truncate=False)
+    newest_first = minutes.orderBy(F.desc("event_time"), "category", "marketplace")
+    newest_first.show(CONSOLE_ROWS, truncate=False)
 
 
 def summarize_store(store: Store) -> DataFrame:
     """For each result table: its rows, the offers and money they stand for, and their time span."""
 
-    def summary(table: Table, offers, amount: str, time) -> DataFrame:
+    def summary(table: Table, offers: Column | str, amount: str, time: Column | str) -> DataFrame:
         return store.read(table).select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from offermill.folders import Folder
+from offermill.folders import Folder, OwnFolder
 from offermill.producer import Generator, publish_schedule
 from offermill.schemas import NORMAL
 from offermill.sources.topics import Topic
@@ -35,7 +35,7 @@ class SlotPublisher:
     ):
         self._generator, self._topic, self._log_path = generator, topic, log_path
         self._carries = Folder(spark, checkpoint) / "last_normal"
-        self._own_carries: deque[Folder] = deque()
+        self._own_carries: deque[OwnFolder] = deque()
 
     def __call__(self, slots: DataFrame, batch: Batch) -> None:
         slots = slots.select("counter", "clock")
@@ -51,8 +51,8 @@ class SlotPublisher:
             self._save(normal.orderBy(F.desc("counter")).limit(1), str(batch.number))
 
     def _save(self, last_normal: DataFrame, name: str) -> None:
-        if self._carries.publish(name, last_normal.write.parquet):
-            self._own_carries.append(self._carries / name)
+        if saved := self._carries.publish(name, last_normal.write.parquet):
+            self._own_carries.append(saved)
         if len(self._own_carries) > _CARRIES_KEPT:
             self._own_carries.popleft().remove()
 

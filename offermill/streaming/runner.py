@@ -6,13 +6,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from offermill.folders import Folder
 from offermill.session import default_settings
 from offermill.sinks.appends import AppendTable
 from offermill.sources.replay import Replay
+from offermill.workspace import is_local
 
 log = logging.getLogger(__name__)
 
@@ -100,10 +101,7 @@ def start(
 
     writer = result.writeStream.queryName(checkpoint).foreachBatch(write_batch).outputMode(mode)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    settings = dict(_LARGE_STATE) if large_state else {}
-    if Folder(spark, checkpoint).qualified().path.startswith("file:"):
-        settings |= _MOUNTED_CHECKPOINT
-    with default_settings(spark, settings):
+    with default_settings(spark, _query_settings(spark, checkpoint, large_state)):
         return writer.option("checkpointLocation", checkpoint).start()
 
 
@@ -185,6 +183,16 @@ def batch_reports(query: StreamingQuery) -> list[BatchReport]:
     ]
 
 
+def _query_settings(spark: SparkSession, checkpoint: str, large_state: bool) -> dict[str, str]:
+    settings = dict(_LARGE_STATE) if large_state else {}
+    if Folder(spark, checkpoint).qualified().path.startswith("file:"):
+        settings |= _MOUNTED_CHECKPOINT
+    if is_local(spark):
+        # Spark never merges state partitions, and each of its default 200 writes files per batch.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
+
+
 def _log_progress(query: StreamingQuery, after: int) -> int:
     """Log the micro-batches later than ``after``, and return the number of the last one."""
     if not log.isEnabledFor(logging.INFO):

@@ -1,5 +1,7 @@
 """The commands, end to end."""
 
+from pathlib import Path
+
 import pytest
 
 from offermill.cli import main
@@ -13,6 +15,11 @@ def test_list_describes_every_job(capsys):
     assert described.keys() == all_jobs().keys()
 
 
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_run_saves_a_result(spark, small_dir, tmp_path):
     main(["run", "heavy_keys", small_dir, "--save", f"{tmp_path}/result"])
     assert spark.read.parquet(f"{tmp_path}/result").count() == 3
