@@ -1,11 +1,12 @@
-"""Sales figures. Those that group by a time window work on tables and on streams alike.
+"""Sales figures. An offer counts as one transaction, and its price as revenue.
 
-An offer counts as one transaction, and its price as revenue. ``time`` names the event time.
+``time`` names the event time. Figures per minute and hour work on tables and on streams alike; a
+stream also names its ``watermarked`` column, by which the periods close.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from offermill.functions.aggregates import sum_or_zero
@@ -22,22 +23,25 @@ def counted_offers(offers: DataFrame, time: str = "event_ts") -> DataFrame:
 
 
 def minute_stats(
-    offers: DataFrame, time: str = "event_ts", by: Sequence[str] = ("category", "marketplace")
+    offers: DataFrame,
+    time: str = "event_ts",
+    by: Sequence[str] = ("category", "marketplace"),
+    watermarked: str | None = None,
 ) -> DataFrame:
     """Transactions per minute, with their revenue and average price, or null if none has one."""
-    return (
-        offers.groupBy(F.window(time, "1 minute"), *by)
-        .agg(
-            F.count("*").alias("transactions"),
-            F.sum("price_rub").alias("revenue"),
-            F.avg("price_rub").alias("avg_price"),
-        )
-        .selectExpr("window.start AS event_time", *by, "transactions", "revenue", "avg_price")
+    minutes = _per_period(offers, time, MINUTE, by, watermarked).agg(
+        F.count("*").alias("transactions"),
+        F.sum("price_rub").alias("revenue"),
+        F.avg("price_rub").alias("avg_price"),
     )
+    return minutes.selectExpr("start AS event_time", *by, "transactions", "revenue", "avg_price")
 
 
 def hourly_trends(
-    offers: DataFrame, time: str = "event_ts", session_error: float | None = None
+    offers: DataFrame,
+    time: str = "event_ts",
+    session_error: float | None = None,
+    watermarked: str | None = None,
 ) -> DataFrame:
     """Prices, revenue, transactions and distinct sessions per UTC hour and category.
 
@@ -54,14 +58,11 @@ def hourly_trends(
         "transactions_count": F.count("*"),
         "unique_sessions": sessions,
     }
-    hours = offers.groupBy(F.window(time, "1 hour"), "category").agg(
+    hours = _per_period(offers, time, HOUR, ["category"], watermarked).agg(
         *[figure.alias(name) for name, figure in figures.items()]
     )
     return hours.select(
-        utc_date("window.start").alias("date"),
-        utc_hour("window.start").alias("hour"),
-        "category",
-        *figures,
+        utc_date("start").alias("date"), utc_hour("start").alias("hour"), "category", *figures
     )
 
 
@@ -144,3 +145,10 @@ def delivery_preview(anomalies: DataFrame, places: int = 2) -> DataFrame:
     in_order = Window.partitionBy("batch_id").orderBy(F.asc_nulls_last("timestamp"), "row_id")
     placed = anomalies.withColumn("place", F.row_number().over(in_order))
     return placed.where(F.col("place") <= places)
+
+
+def _per_period(
+    offers: DataFrame, time: str, length: int, by: Sequence[str], watermarked: str | None
+) -> GroupedData:
+    closing = [F.window(watermarked, f"{length} microseconds")] if watermarked else []
+    return offers.groupBy(*closing, period_start(time, length).alias("start"), *by)

@@ -1,10 +1,6 @@
-"""From a stream of messages to streams of results. Each parses only the fields that it needs.
+"""From a stream of messages to streams of results. Each parses only the fields that it needs."""
 
-Watermarks on event time come after the filter on the label. One faulty offer dated ten years ahead
-would otherwise make all later offers late.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +23,21 @@ MINUTE_DELAY, HOUR_DELAY = "5 minutes", "2 hours"
 
 LISTING_KEY = ("product_id", "marketplace")
 
+_STREAM_TIME = "stream_time"
+
 
 def minute_stats(
     messages: DataFrame, by: Sequence[str] = ("category", "marketplace"), delay: str = MINUTE_DELAY
 ) -> DataFrame:
     """Sales figures for each minute, emitted once when it closes and then forgotten."""
-    offers = timed_normal_offers(messages, [*by, "price_rub"]).withWatermark("timestamp", delay)
-    return sales.minute_stats(offers, "timestamp", by)
+    offers = _watermarked_offers(messages, [*by, "price_rub"], delay)
+    return sales.minute_stats(offers, "timestamp", by, watermarked=_STREAM_TIME)
 
 
 def hourly_trends(messages: DataFrame, delay: str = HOUR_DELAY) -> DataFrame:
     """Trends for each hour and category, emitted once when the hour closes and then forgotten."""
-    offers = timed_normal_offers(messages, ["category", "price_rub", "session_id"])
-    offers = offers.withWatermark("timestamp", delay)
-    return sales.hourly_trends(offers, "timestamp", sales.SESSION_ERROR)
+    offers = _watermarked_offers(messages, ["category", "price_rub", "session_id"], delay)
+    return sales.hourly_trends(offers, "timestamp", sales.SESSION_ERROR, watermarked=_STREAM_TIME)
 
 
 def anomalies(messages: DataFrame) -> DataFrame:
@@ -57,13 +54,12 @@ def first_sightings(messages: DataFrame, memory: str = HOUR_DELAY) -> DataFrame:
     an offer is new while its first and last sighting are equal.
     """
     return (
-        timed_normal_offers(messages)
+        _watermarked_offers(messages, OFFER_FIELDS, memory)
         .withColumn("seen_at", F.current_timestamp())
-        .withWatermark("timestamp", memory)
-        .groupBy(*OFFER_FIELDS)
+        .groupBy(_STREAM_TIME, *OFFER_FIELDS)
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
         .where("is_new")
-        .drop("is_new")
+        .select(*OFFER_FIELDS)
     )
 
 
@@ -151,3 +147,15 @@ def newest_listings(rows: DataFrame) -> DataFrame:
 
 def merge_listings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return newest_listings(stored.unionByName(arrived))
+
+
+def _watermarked_offers(messages: DataFrame, fields: Iterable[str], delay: str) -> DataFrame:
+    """The normal offers that have an event time, under a watermark that follows it.
+
+    The watermark comes after the filter on the label: one faulty offer dated ten years ahead would
+    otherwise make all later ones late. It starts at 1970, so it runs on a copy of the time that
+    lies after that; an offer from a reset clock is then not late before anything has arrived.
+    """
+    stream_time = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
+    offers = timed_normal_offers(messages, fields).withColumn(_STREAM_TIME, stream_time)
+    return offers.withWatermark(_STREAM_TIME, delay)

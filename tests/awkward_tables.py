@@ -31,10 +31,13 @@ BAD_BYTES = [b"\xed\xa0\x80", b"\xff", b"\xc0\xaf", b"\xe2\x82", b"\xf4\x90\x80\
 OTHER_KINDS = ["text"] * 4 + ["bytes", "Record"]
 PRICES = [None, 0, -1, 1, -(2**31), 2**31 - 1]
 LABELS = [None, "", "Normal", "normal ", "normal\x00", *DEFAULT_WEIGHTS]
-FAR_TIMES = [
+PAST_TIMES = [
     datetime(1969, 12, 31, 23, 59, 59, 500_000, tzinfo=UTC),
     datetime(1970, 1, 1, tzinfo=UTC),
     datetime(1901, 5, 5, 5, 5, 5, 5, tzinfo=UTC),
+]
+FAR_TIMES = [
+    *PAST_TIMES,
     datetime(2106, 2, 7, 6, 28, 15, 999_999, tzinfo=UTC),
     datetime(2106, 2, 7, 6, 28, 16, tzinfo=UTC),
 ]
@@ -105,7 +108,7 @@ class _Maker:
 
     def wire_offer(self, number, clock):
         offer = self.offer(number, clock)
-        time = offer.pop("event_ts")
+        time = self.sometimes(offer.pop("event_ts"), PAST_TIMES, 0.02)
         zoneless = time and time.replace(tzinfo=None).isoformat()
         offer["timestamp"] = self.sometimes(zoneless, [time and time.isoformat()])
         return offer
