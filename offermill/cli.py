@@ -79,7 +79,8 @@ def consume(args: argparse.Namespace) -> None:
         store = JdbcStore(spark, args.store, args.table_options, rejects=args.rejects)
     else:
         store = ParquetStore(spark, args.store, args.database, rejects=args.rejects)
-    run_analytics(_topic(spark, args).stream(), store, args.checkpoint, live=not args.once)
+    messages = _topic(spark, args).stream()
+    run_analytics(messages, store, args.checkpoint, live=not args.once, landing=args.landing)
     summarize_store(store).show(truncate=False)
 
 
@@ -150,6 +151,7 @@ def _parser() -> argparse.ArgumentParser:
     consuming.add_argument("--database", help="the name of a folder store in Spark's catalog")
     consuming.add_argument("--table-options", default="", help="ends each JDBC CREATE TABLE")
     consuming.add_argument("--rejects", help="a folder for rows that a strict store would refuse")
+    consuming.add_argument("--landing", help="parse the topic only once, into this folder")
     consuming.add_argument("--once", action="store_true", help="end after the waiting messages")
 
     loading = command("load", load)

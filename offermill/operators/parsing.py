@@ -48,7 +48,13 @@ def parse_json(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> Data
 
 
 def parse_offers(messages: DataFrame, fields: Iterable[str] = OFFER_FIELDS) -> DataFrame:
-    """Add offer fields read from ``msg_value``. Name only those needed: the rest are skipped."""
+    """Add offer fields read from ``msg_value``. Name only those needed: the rest are skipped.
+
+    Rows that were parsed before pass as they are. So a topic may be parsed once into a table, on
+    which all that builds on this function runs as well.
+    """
+    if _is_parsed(messages):
+        return messages
     return parse_json(messages, "msg_value", {name: OFFER_FIELDS[name] for name in fields})
 
 
@@ -81,10 +87,16 @@ def route_offers(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({"route": route, "reason": reason})
 
 
+def _is_parsed(messages: DataFrame) -> bool:
+    return "defect" in messages.columns
+
+
 def _might_match(messages: DataFrame, pattern: str) -> DataFrame:
     """Rule out messages by their raw text, at a fraction of the cost of parsing them.
 
     Nothing is lost: a message stays if an escape could hide an ASCII letter from the pattern.
     """
+    if _is_parsed(messages):
+        return messages
     text = F.col("msg_value").cast("string")
     return messages.where(text.rlike(pattern) | text.contains("\\u00"))

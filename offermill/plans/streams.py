@@ -69,7 +69,8 @@ def stream_fan_out(spark: SparkSession, data_dir: str, output: str | None = None
     """Feed all three result tables and the console from one topic; summarize the store."""
     path = output or new_folder(spark, "analytics")
     store = ParquetStore(spark, f"{path}/store")
-    analytics.run_analytics(_messages(spark, data_dir), store, f"{path}/checkpoints")
+    messages = _messages(spark, data_dir)
+    analytics.run_analytics(messages, store, f"{path}/checkpoints", landing=f"{path}/landed")
     return analytics.summarize_store(store)
 
 
@@ -122,8 +123,10 @@ def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = No
     watermark and late drops are written to ``<output>/progress``.
     """
     path = output or new_folder(spark, "late-data")
-    messages = read_table(spark, data_dir, "topic_messages").select("msg_value", "broker_ts")
-    replay = Replay(messages, period_number("broker_ts", 6 * HOUR), f"{path}/topic")
+    fields = ["timestamp", "data_quality", "price_rub"]
+    parsed = parse_offers(read_table(spark, data_dir, "topic_messages"), fields)
+    block = period_number("broker_ts", 6 * HOUR)
+    replay = Replay(parsed.select("broker_ts", "defect", *fields), block, f"{path}/topic")
     minutes = fill_numeric_nulls(transforms.minute_stats(replay.stream(), by=()).drop("avg_price"))
     table = AppendTable(spark, f"{path}/table", minutes.schema)
     reports = runner.play(replay, minutes, runner.appending_to(table), f"{path}/checkpoint")

@@ -2,8 +2,9 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from offermill.folders import Folder
@@ -27,8 +28,14 @@ class AppendTable:
             rows.write.format("noop").mode("append").save()
 
     def read(self) -> DataFrame:
-        reader = self._folder.spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(self._folder.path)
+        return self._load(self._folder.spark.read)
+
+    def stream(self) -> DataFrame:
+        """The table's rows, commit by commit."""
+        return self._load(self._folder.spark.readStream)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        return reader.schema(self._schema).parquet(self._folder.path, recursiveFileLookup=True)
 
 
 class DeliveryTable:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from offermill.folders import Folder
 from offermill.schemas import ddl
+from offermill.sinks.appends import AppendTable
 from offermill.sinks.split import write_partitioned
 
 # What a producer may know about a message. Consumers do not see it, but tests of them can.
@@ -90,13 +91,8 @@ class FolderTopic:
 
     def read(self) -> DataFrame:
         """All that has been published so far."""
-        return self._load(self.spark.read)
+        return AppendTable(self.spark, self.path, self.schema).read()
 
     def stream(self) -> DataFrame:
-        return self._load(self.spark.readStream).selectExpr(
-            "counter AS message_id", "msg_key", "msg_value", "broker_ts"
-        )
-
-    def _load(self, reader) -> DataFrame:
-        Folder(self.spark, self.path).create()
-        return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path)
+        published = AppendTable(self.spark, self.path, self.schema).stream()
+        return published.selectExpr("counter AS message_id", "msg_key", "msg_value", "broker_ts")

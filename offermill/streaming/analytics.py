@@ -1,7 +1,6 @@
 """The analytics application: one topic feeds three stored tables and a console."""
 
 from collections.abc import Collection, Mapping
-from contextlib import ExitStack
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from offermill.functions.aggregates import sum_or_zero
 from offermill.functions.times import hour_start
+from offermill.operators.parsing import parse_offers
 from offermill.schemas import ANOMALIES, HOURLY_TRENDS, MINUTE_STATS, RESULT_TABLES, Table
+from offermill.sinks.appends import AppendTable
 from offermill.sinks.stores import Store
 from offermill.streaming import transforms
-from offermill.streaming.runner import Batch, Write, await_all, start
+from offermill.streaming.runner import Batch, Write, appending_to, await_all, start
 
-CONSOLE = "console"
+CONSOLE, LANDING = "console", "landing"
 CONSOLE_ROWS = 20
 
 OUTPUTS = {
@@ -25,14 +26,26 @@ OUTPUTS = {
     CONSOLE: transforms.minute_stats,
 }
 
-# How often each output fires when the application runs live.
+# How often each query fires when the application runs live.
 LIVE_INTERVALS = {
     MINUTE_STATS.name: "30 seconds",
     HOURLY_TRENDS.name: "5 minutes",
     ANOMALIES.name: "10 seconds",
     CONSOLE: "1 minute",
+    LANDING: "10 seconds",
 }
 
+# All the fields that the outputs read.
+_LANDED_FIELDS = (
+    "timestamp",
+    "data_quality",
+    "category",
+    "marketplace",
+    "price_rub",
+    "session_id",
+    "product_name",
+)
+
 
 def run_analytics(
     messages: DataFrame,
@@ -40,13 +53,14 @@ def run_analytics(
     checkpoints: str,
     live: bool = False,
     outputs: Collection[str] = tuple(OUTPUTS),
+    landing: str | None = None,
 ) -> None:
     """Feed the outputs without end if ``live``, else until the waiting messages are worked off.
 
     If any output fails, the others are stopped and the failure is raised.
     """
     intervals = LIVE_INTERVALS if live else {}
-    await_all(*start_analytics(messages, store, checkpoints, intervals, outputs))
+    await_all(*start_analytics(messages, store, checkpoints, intervals, outputs, landing))
 
 
 def start_analytics(
@@ -55,22 +69,35 @@ def start_analytics(
     checkpoints: str,
     intervals: Mapping[str, str],
     outputs: Collection[str] = tuple(OUTPUTS),
+    landing: str | None = None,
 ) -> list[StreamingQuery]:
     """Set up the store and, only if that succeeds, start one query for each output.
 
-    Each has its own interval and its own checkpoint, so a slow output holds up no other.
+    Each has its own interval and its own checkpoint, so a slow output holds up no other, and each
+    reads and parses the topic for itself. Given a ``landing`` folder, the topic is parsed only
+    once, into a table there that the outputs follow. That halves the work at the price of a table
+    that grows with the topic. The choice must stay the same for as long as the checkpoints live.
     """
     tables = [table for table in RESULT_TABLES if table.name in outputs]
     store.set_up(tables)
     writes = {CONSOLE: print_minutes, **{table.name: _appender(store, table) for table in tables}}
     queries = []
-    with ExitStack() as on_failure:
+    try:
+        if landing is not None:
+            parsed = parse_offers(messages, _LANDED_FIELDS).select("defect", *_LANDED_FIELDS)
+            landed = AppendTable(store.spark, landing, parsed.schema)
+            every = intervals.get(LANDING)
+            queries.append(start(parsed, appending_to(landed), f"{checkpoints}/{LANDING}", every))
+            if every is None:
+                queries[0].awaitTermination()
+            messages = landed.stream()
         for name in outputs:
-            result = OUTPUTS[name](messages)
-            query = start(result, writes[name], f"{checkpoints}/{name}", intervals.get(name))
-            on_failure.callback(query.stop)
-            queries.append(query)
-        on_failure.pop_all()
+            result, checkpoint = OUTPUTS[name](messages), f"{checkpoints}/{name}"
+            queries.append(start(result, writes[name], checkpoint, intervals.get(name)))
+    except BaseException:
+        for query in queries:
+            query.stop()
+        raise
     return queries
 
 

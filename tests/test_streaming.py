@@ -220,6 +220,17 @@ def test_one_failing_output_stops_the_live_application(spark, small_dir, tmp_pat
     assert not spark.streams.active
 
 
+def test_live_outputs_can_follow_a_landed_table(spark, small_dir, tmp_path):
+    messages = stream_table(spark, small_dir, "topic_messages")
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    intervals = dict.fromkeys(analytics.LIVE_INTERVALS, runner.AT_ONCE)
+    checkpoints, landing = f"{tmp_path}/checkpoints", f"{tmp_path}/landed"
+    queries = analytics.start_analytics(messages, store, checkpoints, intervals, landing=landing)
+    runner.catch_up(*queries)
+    expected = equivalent_sql("stream_fan_out")
+    assert_matches_sql(analytics.summarize_store(store), small_dir, expected)
+
+
 def test_nothing_starts_unless_all_tables_exist(spark, small_dir, tmp_path):
     store = ParquetStore(spark, f"{tmp_path}/store")
     store.set_up([Table(RESULT_TABLES[-1].name, {"other": "int"}, ("other",))])
