@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from offermill import producer
 from offermill.functions.draws import DEFAULT_SEED
+from offermill.operators.synthesis import Market
 from offermill.plans import all_jobs
 from offermill.plans.generation import load_generator
 from offermill.session import build_session
@@ -94,7 +95,12 @@ def _session(args: argparse.Namespace) -> SparkSession:
 
 
 def _generator(spark: SparkSession, args: argparse.Namespace) -> producer.Generator:
-    generator = load_generator(spark, args.data_dir, args.profile)
+    if args.tables:
+        generator = load_generator(spark, args.tables, args.profile or "default")
+    elif args.profile:
+        raise SystemExit("--profile needs --tables")
+    else:
+        generator = producer.Generator(Market.default(spark))
     return replace(generator, seed=args.seed).at_rate(args.fault_rate)
 
 
@@ -120,8 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     topic.add_argument("--bootstrap", help="Kafka servers; without them the topic is a folder")
 
     offers = argparse.ArgumentParser(add_help=False)
-    offers.add_argument("data_dir", help="holds product_catalog, pick_lists and fault_profiles")
-    offers.add_argument("--profile", default="default", help="the name of a fault profile")
+    offers.add_argument("--tables", help="your own product_catalog, pick_lists and fault_profiles")
+    offers.add_argument("--profile", help="the name of one of those fault profiles")
     offers.add_argument("--fault-rate", type=float, help="one rate for all faults together")
     offers.add_argument("--seed", type=int, default=DEFAULT_SEED)
     offers.add_argument("--per-second", type=int, default=1000, help="offers per second of clock")

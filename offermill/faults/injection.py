@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offermill.faults.profile import GAP, KEEP, FaultProfile
-from offermill.faults.rules import DUPLICATE_RULE, Rule
+from offermill.faults.profile import DUPLICATE_RULE, GAP, KEEP, FaultProfile
+from offermill.faults.rules import Rule
 from offermill.functions.draws import Draws
 from offermill.functions.labels import is_gap
 from offermill.functions.literals import literal_array
@@ -17,9 +17,9 @@ from offermill.operators.ordering import Ordering, first_before, last_before
 from offermill.schemas import NORMAL
 
 
-def drop_gaps(rows: DataFrame) -> DataFrame:
+def drop_gaps(rows: DataFrame, row_id: str = "counter") -> DataFrame:
     """Drop every thousandth counter. Nothing is renumbered, so each leaves a hole."""
-    return rows.where(~is_gap())
+    return rows.where(~is_gap(row_id))
 
 
 def assign_faults(
@@ -30,7 +30,7 @@ def assign_faults(
     normal, gap = len(outcomes), len(outcomes) + 1
     # Naming the faults in the draw keeps different profiles from hitting the same rows.
     lot = draws.fraction("fault among " + ",".join(name for name, _ in outcomes))
-    place = F.when(is_gap() if gaps else F.lit(False), gap)
+    place = F.when(is_gap(draws.row_id) if gaps else F.lit(False), gap)
     for index, limit in enumerate(accumulate(entry.weight for entry in profile.entries)):
         place = place.when(lot < limit, index)
     table = literal_array(
@@ -112,7 +112,7 @@ def inject_faults(
     and ``uncopied`` columns. Only a profile with duplicates needs a shuffle.
     """
     assigned = assign_faults(rows, profile, draws, gaps)
-    if any(entry.rule == DUPLICATE_RULE for entry in profile.entries):
+    if profile.has_duplicates:
         copied = [name for name in rows.columns if name not in (draws.row_id, *uncopied)]
         assigned = copy_last_normal(assigned, copied, draws.row_id)
     return apply_rules(assigned, profile, rules, draws).drop("fault_rule")

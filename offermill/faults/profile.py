@@ -10,7 +10,9 @@ from offermill.schemas import NORMAL
 from offermill.sources.tables import read_settings
 
 GAP = "data_gap"
-KEEP = "keep"
+
+# The rule that changes nothing, and the one that needs another row.
+KEEP, DUPLICATE_RULE = "keep", "fault_duplicate"
 
 # These replace the whole payload, so no label reaches the consumer.
 UNLABELLED_FAULTS = ("malformed_json", "binary_garbage", "empty_record")
@@ -74,6 +76,10 @@ class FaultProfile:
         """The entries other than ``normal``."""
         return tuple(entry for entry in self.entries if entry.name != NORMAL)
 
+    @property
+    def has_duplicates(self) -> bool:
+        return any(entry.rule == DUPLICATE_RULE and entry.weight > 0 for entry in self.entries)
+
     def at_rate(self, rate: float) -> "FaultProfile":
         """The same faults, equally likely and together hitting the share ``rate`` of all rows."""
         if not 0 <= rate <= 1:

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from offermill.faults.profile import KEEP
+from offermill.faults.profile import DUPLICATE_RULE, KEEP
 from offermill.functions.draws import Draws
 from offermill.functions.times import DAY, iso_text
 from offermill.operators.encoding import BYTES, TEXT
@@ -19,8 +19,6 @@ from offermill.schemas import COPY_SUFFIX, RECORD_FIELDS
 
 Rule = Callable[[Draws, T.StructType], Mapping[str, Column]]
 
-DUPLICATE_RULE = "fault_duplicate"
-
 # How hard the built-in faults strike.
 FIELDS_LOST = 3
 INFLATION_FACTORS = (100, 10_000)
@@ -73,7 +71,7 @@ def null_fields(columns: Sequence[str], absent: Sequence[str] = ()) -> Rule:
 
     def rule(draws, schema):
         nulls = dict.fromkeys(columns, F.lit(None))
-        return {**nulls, "absent_fields": F.lit(sorted(absent))} if absent else nulls
+        return {**nulls, "absent_fields": F.lit(sorted(set(absent)))} if absent else nulls
 
     return rule
 
@@ -193,5 +191,5 @@ def offer_rules(time: str = "timestamp") -> dict[str, Rule]:
         "fault_sql_injection": append_hostile_text(texts),
         "fault_binary_garbage": send_garbage,
         "fault_encoding_problem": garble("product_name"),
-        "fault_empty_record": null_fields([], absent=list({time, *RECORD_FIELDS})),
+        "fault_empty_record": null_fields([], absent=[time, *RECORD_FIELDS]),
     }

@@ -28,8 +28,8 @@ def has_damaged_price() -> Column:
     return F.isnull("price_rub") | mispriced
 
 
-def is_gap() -> Column:
-    return F.col("counter") % GAP_INTERVAL == 0
+def is_gap(counter: str = "counter") -> Column:
+    return F.col(counter) % GAP_INTERVAL == 0
 
 
 def record_id_of(counter: Column) -> Column:

@@ -10,14 +10,15 @@ shuffles otherwise.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.functions.draws import Draws
 from offermill.functions.labels import is_gap, record_id_of
+from offermill.functions.literals import literal_rows
 from offermill.functions.times import SECOND, iso_text, utc_hour
 from offermill.operators.ordering import Ordering
-from offermill.schemas import NORMAL
+from offermill.schemas import CATALOG_FIELDS, NORMAL
 from offermill.sources.tables import read_settings
 
 FORMAT_VERSION = "1.0"
@@ -36,6 +37,16 @@ POOR_SELLER_SHARE = 0.1
 POOR_RATINGS, GOOD_RATINGS = (2.0, 3.5), (4.0, 5.0)
 SESSION_NUMBERS = (10_000, 99_999)
 
+# The market for users who bring none: id, name, category, price range and stock range of each
+# product, then the marketplaces, the regions and the category that sells fast.
+DEFAULT_PRODUCTS = (
+    ("PH_001", "Смартфон", "Электроника", (3000, 10000), (5, 50)),
+    ("TB_001", "Планшет", "Электроника", (5000, 15000), (3, 30)),
+)
+DEFAULT_MARKETPLACES = ("Wildberries", "Ozon", "Яндекс.Маркет", "СберМегаМаркет")
+DEFAULT_REGIONS = ("Москва", "СПб", "Новосибирск")
+DEFAULT_FAST_CATEGORY = "Электроника"
+
 
 @dataclass(frozen=True)
 class Sellers:
@@ -146,6 +157,12 @@ class Market:
     sellers: Sellers
     fast_category: str | None = None
 
+    @classmethod
+    def default(cls, spark: SparkSession) -> "Market":
+        catalog = literal_rows(spark, DEFAULT_PRODUCTS, CATALOG_FIELDS)
+        sellers = Sellers(DEFAULT_MARKETPLACES, DEFAULT_REGIONS)
+        return cls(Assortment(catalog), sellers, DEFAULT_FAST_CATEGORY)
+
 
 def synthesize_offers(slots: DataFrame, market: Market, draws: Draws = Draws()) -> DataFrame:
     """Add a complete offer, labelled ``normal``, to every slot."""

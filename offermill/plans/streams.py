@@ -84,7 +84,7 @@ def stream_live_to_store(
     the job runs until it is stopped. Without one, it follows ``topic_messages`` and ends once it
     has caught up; without a database, it stores Parquet.
     """
-    path = output or spark.conf.get("spark.offermill.output", None) or new_folder(spark, "live")
+    path = output or new_folder(spark, "live")
     checkpoints = f"{path}/checkpoints"
     if url := spark.conf.get("spark.offermill.jdbc.url", None):
         store = JdbcStore(spark, url, spark.conf.get("spark.offermill.jdbc.tableOptions", ""))

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -45,12 +46,12 @@ class ExportReport:
 
 @dataclass(frozen=True)
 class Generator:
-    """A recipe for faulty test records. ``rules`` may add the caller's own to the built-in ones."""
+    """A recipe for faulty test records. The profile may name built-in and ``custom_rules``."""
 
     market: Market
     profile: FaultProfile = FaultProfile.built_in()
     seed: int = DEFAULT_SEED
-    rules: Mapping[str, Rule] = field(default_factory=offer_rules)
+    custom_rules: Mapping[str, Rule] = field(default_factory=dict)
 
     def at_rate(self, fault_rate: float | None) -> "Generator":
         """The same recipe with its faults equally likely at one overall rate, if one is given."""
@@ -66,6 +67,8 @@ class Generator:
         """
         assigned = assign_faults(slots, self.profile, Draws(seed=self.seed), gaps=True)
         own_origin = assigned.withColumn("origin", F.struct("counter", "clock"))
+        if not self.profile.has_duplicates:
+            return own_origin
         return copy_last_normal(own_origin, ["origin"]).drop("source_counter")
 
     def records(self, schedule: DataFrame) -> DataFrame:
@@ -81,9 +84,14 @@ class Generator:
                 "timestamp": iso_text("timestamp"),
             }
         )
-        damaged = apply_rules(with_envelope(offers.drop("slot")), self.profile, self.rules, draws)
+        damaged = apply_rules(with_envelope(offers.drop("slot")), self.profile, self._rules, draws)
         return scrub_records(damaged)
 
+    @cached_property
+    def _rules(self) -> dict[str, Rule]:
+        """Rules that build their expressions once, since a stream needs them for every batch."""
+        return {name: cache(rule) for name, rule in {**offer_rules(), **self.custom_rules}.items()}
+
 
 def publish(records: DataFrame, topic: Topic, commit_id: str | None = None) -> SendReport:
     """Key, encode and send scrubbed records, counting them on the way."""

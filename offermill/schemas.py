@@ -45,6 +45,15 @@ RECORD_FIELDS = {
     "data_quality": "string",
 }
 
+# A product of the catalogue. Each range is its lowest and its highest value.
+CATALOG_FIELDS = {
+    "product_id": "string",
+    "product_name": "string",
+    "category": "string",
+    "price_range": "array<int>",
+    "stock_range": "array<int>",
+}
+
 
 def quoted(name: str) -> str:
     """A column name as a SQL identifier, whatever characters it holds."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from offermill.schemas import RECORD_FIELDS, STORED_OFFER_FIELDS, ddl
+from offermill.schemas import CATALOG_FIELDS, RECORD_FIELDS, STORED_OFFER_FIELDS, ddl
 
 MAX_SETTING_ROWS = 100_000
 
@@ -32,10 +32,7 @@ SCHEMAS = {
         "line_id bigint, event_time timestamp, category string, marketplace string,"
         " transactions bigint, revenue double, avg_price double, anomalies_count bigint"
     ),
-    "product_catalog": (
-        "product_id string, product_name string, category string,"
-        " price_range array<int>, stock_range array<int>"
-    ),
+    "product_catalog": ddl(CATALOG_FIELDS),
     "pick_lists": "pick string, list_name string",
     "fault_profiles": (
         "entry_id bigint, profile_name string, fault_name string, weight double, fault_rule string"

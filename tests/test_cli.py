@@ -27,9 +27,9 @@ def test_run_saves_a_result(spark, small_dir, tmp_path):
         main(["run", "heavy_keys", small_dir, "--output", str(tmp_path)])
 
 
-def test_what_is_produced_can_be_consumed(spark, small_dir, tmp_path):
+def test_what_is_produced_can_be_consumed(spark, tmp_path):
     topic, log = f"--topic={tmp_path}/topic", f"{tmp_path}/log"
-    main(["produce", small_dir, topic, "--count=1500", "--per-second=1", f"--fault-log={log}"])
+    main(["produce", topic, "--count=1500", "--per-second=1", f"--fault-log={log}"])
     store = [f"--store={tmp_path}/store", "--database=consumed", f"--checkpoint={tmp_path}/c"]
     main(["consume", topic, *store, "--once"])
     labelled = "type NOT IN ('data_gap', 'malformed_json', 'binary_garbage', 'empty_record')"
@@ -41,7 +41,7 @@ def test_what_is_produced_can_be_consumed(spark, small_dir, tmp_path):
 
 def test_what_is_exported_can_be_loaded(spark, small_dir, tmp_path, capsys):
     options = ["--count=1001", "--fault-rate=0", "--formats", "jsonl", "json"]
-    main(["export", small_dir, str(tmp_path), *options])
+    main(["export", str(tmp_path), f"--tables={small_dir}", *options])
     assert capsys.readouterr().out.count("1001 written, 0 skipped") == 2
     assert sum(len(file_lines(path)) for path in data_files(tmp_path / "json")) == 2
     main(["load", f"{tmp_path}/jsonl", f"{tmp_path}/table"])

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from offermill import producer
 from offermill.faults.ground_truth import read_fault_log
-from offermill.faults.profile import DEFAULT_WEIGHTS, UNLABELLED_FAULTS
+from offermill.faults.profile import DEFAULT_WEIGHTS, UNLABELLED_FAULTS, Fault, FaultProfile
+from offermill.faults.rules import set_columns
 from offermill.operators import synthesis
 from offermill.plans import generation
 from offermill.sources.slots import counted_slots
@@ -186,6 +187,15 @@ def test_producer_sends_each_offer_with_its_fault(spark, data_dir, tmp_path):
             assert log[counter]["record_id"] == sent["record_id"]
 
 
+def test_a_generator_takes_custom_rules(spark):
+    profile = FaultProfile((Fault("sold_out", 1.0, "zero_stock"),))
+    rules = {"zero_stock": set_columns(stock="0")}
+    generator = producer.Generator(synthesis.Market.default(spark), profile, custom_rules=rules)
+    schedule = generator.schedule(counted_slots(spark, 50, datetime(2025, 1, 1, tzinfo=UTC)))
+    records = generator.records(schedule).select("data_quality", "stock")
+    assert Counter(map(tuple, records.collect())) == {("sold_out", 0): 50}
+
+
 def test_a_count_stops_the_producer_after_so_many_records(spark, typical_dir):
     rows = rows_of(generation.generate_and_publish(spark, typical_dir, count=1200))
     assert Counter(row["published"] for row in rows) == {True: 1200, False: 1}

@@ -7,6 +7,7 @@ import pytest
 
 from offermill.operators import cleaning
 from offermill.operators.parsing import parse_offers, route_offers
+from offermill.operators.topic_profile import field_profile
 from offermill.plans import ingest, quality
 from offermill.schemas import ANOMALIES, OFFER_FIELDS
 from offermill.sources.files import load_jsonl, load_summary
@@ -48,6 +49,16 @@ def test_payloads_get_the_same_verdict_whichever_fields_are_read(spark, fields):
         assert [routed[place][name] for name in fields] == [offer.get(name) for name in fields]
 
 
+def test_the_field_profile_counts_the_last_of_a_repeated_key(spark):
+    payloads = [b'{"a": 1, "a": {"b": 1, "b": 2}}', b'{"a": "1"}', b'{"a": 1}}', b'{"a": 1} junk']
+    messages = frame_of(spark, [[payload] for payload in payloads], "msg_value binary")
+    profile = rows_of(field_profile(messages).where("NOT declared"))
+    assert {tuple(row.values()) for row in profile} == {
+        ("a", "object", False, 1, 0.5),
+        ("a", "string", False, 1, 0.5),
+    }
+
+
 def test_rejects_are_quarantined_with_their_bytes(spark, awkward_dir, tmp_path):
     routes = rows_of(ingest.route_messages(spark, awkward_dir, f"{tmp_path}/routes"))
     messages = by("message_id", table_rows(awkward_dir, "topic_messages"))
