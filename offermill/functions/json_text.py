@@ -7,26 +7,42 @@ from pyspark.sql import functions as F
 
 from offermill.schemas import ddl
 
-FLAWED = "_flawed"
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ERROR, _WHOLE = "_error", "_whole"
+_WHITE_SPACE = " \t\r\n"
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR,
+}
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def read_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse the named top-level fields into a struct.
+    """Parse the named top-level fields into a struct, to be checked with ``is_flawless``.
+
+    Spark ignores whatever follows an object. So a marker goes in before the text's last brace, and
+    is only read if that brace is the one that closes the object.
+    """
+    as_bytes = text.cast("binary")
+    unclosed = F.substring(as_bytes, 1, F.length(as_bytes) - 1).cast("string")
+    marked = F.when(text.endswith("}"), F.concat(unclosed, F.lit(f',"{_WHOLE}":true}}')))
+    schema = ddl({**fields, _WHOLE: "boolean", _ERROR: "string"})
+    return F.from_json(marked.otherwise(text), schema, _STRICT)
+
+
+def is_flawless(parsed: Column) -> Column:
+    """Whether the text was certainly one object whose values all fit. Never null.
 
-    Its extra field ``FLAWED`` is set if the text is broken or if a value does not fit its type.
-    Blank text gives a null struct.
+    An empty object or trailing white space also makes it false; see ``is_json_object``.
     """
-    options = {**_STRICT, "columnNameOfCorruptRecord": FLAWED}
-    return F.from_json(text, ddl({**fields, FLAWED: "string"}), options)
+    return parsed[_WHOLE].isNotNull() & parsed[_ERROR].isNull()
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is a well-formed JSON object. Never null."""
-    flawless = F.struct(F.lit(None).cast("string").alias(FLAWED))
-    return read_object(text, {}).eqNullSafe(flawless)
+    """Whether the text is one well-formed JSON object and nothing more."""
+    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
+    return trimmed.rlike(rf"\A\{{[{_WHITE_SPACE}]*\}}\z") | is_flawless(read_object(trimmed, {}))
 
 
 def json_object(members: Mapping[str, Column], absent: Column | None = None) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offermill.functions.json_text import FLAWED, is_json_object, read_object
+from offermill.functions.json_text import is_flawless, is_json_object, read_object
 from offermill.functions.labels import is_anomalous, is_normal
 from offermill.functions.times import parse_iso
 from offermill.schemas import OFFER_FIELDS
@@ -18,18 +18,17 @@ def parse_json(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> Data
 
     ``defect`` is null for a well-formed UTF-8 JSON object. Otherwise it is ``no_value``,
     ``not_utf8`` or ``not_json_object``, and every field is null. A value that does not fit its
-    type nulls only its own field, and text after the end of the object is ignored.
+    type nulls only its own field.
     """
     text = F.col(payload).cast("string")
-    is_utf8 = F.is_valid_utf8(text)
     # Spark's own reading of times accepts numbers, bare dates and the session's time zone.
     wire = {name: "string" if kind == "timestamp" else kind for name, kind in fields.items()}
     parsed = F.col("_parsed")
     # The parser flags broken text and mistyped values alike; only flagged rows are read twice.
     defect = (
-        F.when(parsed.isNotNull() & parsed[FLAWED].isNull(), None)
-        .when(text.isNull() | (text == ""), "no_value")
-        .when(~is_utf8, "not_utf8")
+        F.when(text.isNull() | (text == ""), "no_value")
+        .when(~F.is_valid_utf8(text), "not_utf8")
+        .when(is_flawless(parsed), None)
         .when(~is_json_object(text), "not_json_object")
     )
 
@@ -40,7 +39,7 @@ def parse_json(rows: DataFrame, payload: str, fields: Mapping[str, str]) -> Data
     values = [value(name, kind) for name, kind in fields.items()]
     # Filters are not pushed through ``inline``. Pushed further, each would parse the text again.
     return (
-        rows.withColumn("_parsed", read_object(F.when(is_utf8, text), wire))
+        rows.withColumn("_parsed", read_object(text, wire))
         .withColumn("_defect", defect)
         .select("*", F.inline(F.array(F.struct(F.col("_defect").alias("defect"), *values))))
         .drop("_parsed", "_defect")

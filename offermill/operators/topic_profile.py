@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.aggregates import sum_or_zero
-from offermill.functions.json_text import FLAWED, read_object
+from offermill.functions.json_text import is_flawless, read_object
 from offermill.functions.times import MINUTE, micros_between, period_start
 from offermill.operators.ordering import Ordering, max_before
 from offermill.operators.parsing import timed_normal_offers
@@ -72,13 +72,15 @@ def _payload_shapes(messages: DataFrame) -> DataFrame:
     """
     text = F.col("msg_value").cast("string")
     marked = F.replace(text, F.lit('"'), F.lit('" '))
-    # Only a struct can report flaws. Its last member shows that the payload did not end it early.
-    nested = F.concat(F.lit('{"payload":'), marked, F.lit(',"whole":true}'))
-    fields = {"payload": "map<string, string>", "whole": "boolean"}
-    parsed = read_object(F.when(F.is_valid_utf8(text), nested), fields)
+    # A map cannot report flaws, but a struct around it can.
+    nested = F.concat(F.lit('{"payload":'), marked, F.lit("}"))
+    parsed = read_object(F.col("nested"), {"payload": "map<string, string>"})
     return (
-        messages.select(F.inline(F.array(parsed)))
-        .where(F.isnull(FLAWED) & F.col("whole") & F.isnotnull("payload"))
+        messages.where(F.is_valid_utf8(text))
+        .select(nested.alias("nested"))
+        .select(F.explode(F.array(parsed)).alias("parsed"))
+        .where(is_flawless(F.col("parsed")) & F.isnotnull("parsed.payload"))
+        .select("parsed.payload")
         .groupBy(
             F.map_keys("payload").alias("keys"),
             F.expr("transform(map_values(payload), value -> left(value, 1))").alias("marks"),

@@ -1,5 +1,7 @@
 """Hand-written cases. The broken payloads are made up for the test."""
 
+import json
+import random
 from datetime import datetime
 from decimal import Decimal
 
@@ -23,8 +25,14 @@ PAYLOADS = [
     (b'{"data_quality": "normal",}', "not_json_object", {}),
     (b"{'data_quality': 'normal'}", "not_json_object", {}),
     (b'{"data_quality": "normal", "category": "x\n, "stock": 2}', "not_json_object", {}),
+    (b'{"data_quality": "normal"} junk', "not_json_object", {}),
+    (b'{"data_quality": "normal"}{"data_quality": "normal"}', "not_json_object", {}),
+    (b'{"data_quality": "normal", "inner": {"a": 1}', "not_json_object", {}),
+    (b'{"data_quality": "normal", "category": "open}', "not_json_object", {}),
+    (b' {"data_quality": "normal"}\r\n', None, {"data_quality": "normal"}),
     (b"{}", "no_label", {}),
-    (b'{"record_id": 5, "DATA_QUALITY": "normal", "_flawed": 1}', "no_label", {"record_id": "5"}),
+    (b"{ } ", "no_label", {}),
+    (b'{"record_id": 5, "DATA_QUALITY": "normal", "_error": 1}', "no_label", {"record_id": "5"}),
     (b'{"data_quality": "", "stock": "1", "price_rub": 1.0}', None, {"data_quality": ""}),
     (
         b'{"price_rub": 2147483648, "stock": -2147483648, "data_quality": "n\\u006frmal"}',
@@ -117,3 +125,27 @@ def test_scrubbing_enters_structs(spark):
     frame = frame_of(spark, rows, "outer struct<inner: struct<name: binary, size: int>>")
     scrubbed = [row["outer"]["inner"] for row in rows_of(cleaning.scrub_text(frame, ["outer"]))]
     assert scrubbed == [{"name": "ab", "size": 1}, None]
+
+
+def test_mutated_payloads_are_readable_exactly_if_python_reads_an_object(spark):
+    draw = random.Random(2)
+    original = r'{"stock": 12, "category": "a\"Ж", "t": [1.5e3, null, {"k": true}], "e": {}}'
+
+    def mutated() -> str:
+        characters = list(original)
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(characters) + 1)
+            noise = draw.choices('{}[]",:\\ \n0.-e', k=draw.randint(0, 2))
+            characters[place : place + draw.choice([0, 1, 1, 99])] = noise
+        return "".join(characters)
+
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    texts = sorted({mutated() for _ in range(30_000)})
+    parsed = parse_offers(frame_of(spark, [[text] for text in texts], "msg_value string"))
+    readable = {row["msg_value"] for row in rows_of(parsed.where("defect IS NULL"))}
+    assert readable == set(filter(is_object, texts))
