@@ -10,8 +10,6 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM only interprets a generated method that is longer, which is several times slower.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streams and iterative models run the same plans over and over; keep their compiled code.
-    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site triples the time it takes to build an expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
