@@ -23,6 +23,11 @@ class Folder:
         file_system, path = self._resolve()
         return Folder(self.spark, file_system.makeQualified(path).toString())
 
+    def uri(self) -> str:
+        """The folder as an escaped URI, for libraries other than Hadoop."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -45,10 +50,13 @@ class Folder:
         return file_system.getFileStatus(path).getLen()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         file_system, path = (self / name)._resolve()
         stream = file_system.create(path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

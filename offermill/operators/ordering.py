@@ -51,6 +51,16 @@ def count_before(condition: Column) -> Running:
     )
 
 
+def sum_before(value: Column) -> Running:
+    """The sum over the earlier rows, null if none of them has a value."""
+    return Running(
+        value,
+        fold=F.sum,
+        summarize=lambda value, _: F.sum(value),
+        merge=lambda earlier, later: F.coalesce(earlier + later, earlier, later),
+    )
+
+
 def max_before(value: Column) -> Running:
     return Running(value, F.max, lambda value, _: F.max(value), F.greatest)
 
