@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 KEY = ["doc_key", "text_hash"]
 NO_ID = 2**63 - 1
 
-# Words are the runs between these characters: the space, and tab to carriage return.
-SPACE, NON_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
+# What separates words. In Spark's patterns it is just the space, and tab to carriage return.
+SPACE, NON_SPACE = r"\s", r"\S"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,6 +45,11 @@ def _share(part: str, whole: str) -> Column:
     return F.try_divide(part, whole)
 
 
+def _vocabulary_growth() -> Column:
+    """The exponent of Heaps' law. Unlike the share of distinct words, it suits every length."""
+    return F.try_divide(F.log("n_distinct_words"), F.log("n_words"))
+
+
 RULES = (
     Rule("symbols", lambda: _share("n_symbols", "n_words"), 0.05, 0.2),
     Rule("few_letters", lambda: 1 - _share("n_letters", "word_chars"), 0.08, 0.11),
@@ -52,7 +57,8 @@ RULES = (
     Rule("capitals", lambda: _share("n_capitals", "n_letters"), 0.15, 0.4),
     Rule("odd_word_length", lambda: F.abs(_share("word_chars", "n_words") - 5.5), 1.5, 2.2),
     Rule("few_short_words", lambda: 1 - _share("n_short_words", "n_words"), 0.85, 0.92),
-    Rule("few_distinct_words", lambda: 1 - F.log("n_distinct_words") / F.log1p("n_words"), 0.12, 0.15),
+    Rule("few_distinct_words", lambda: 1 - _vocabulary_growth(), 0.12, 0.15),
+    Rule("echoes", lambda: _share("n_echoes", "n_words"), 0.1, 0.3),
     Rule("repeated_lines", lambda: _share("n_dup_lines", "n_lines"), 0.1, 0.3),
     Rule("repeated_phrases", lambda: _share("n_repeat_words", "n_words"), 0.1, 0.3),
 )
@@ -62,6 +68,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
     """For each row, doc_id and these counts over its whole text; all are 0 if it is null or empty.
 
     - n_words, n_distinct_words and word_chars, the code points in words;
+    - n_echoes: words that equal the one before;
     - n_plain_words: letters with at most one mark after them; n_short_words: 2 or 3 characters;
     - n_symbols (``#*$%&|<>``), n_letters and n_capitals;
     - n_lines that have a word, and n_dup_lines, those of them that equal an earlier one;
@@ -86,6 +93,7 @@ def text_signals(docs: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeats(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_echoes": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
         "n_plain_words": F.regexp_count(text, F.lit(plain_word)),
         "n_short_words": F.size(F.filter(words, lambda word: F.length(word).between(2, 3))),
         "n_letters": characters(r"\p{L}"),
@@ -180,9 +188,9 @@ def _words_in_repeats(words: Column) -> Column:
             return F.struct(text.alias("text"), start.alias("start"))
 
         n_windows = F.size(words) - WINDOW_WORDS + 1
-        starts = F.sequence(F.lit(1), n_windows)
-        hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, WINDOW_WORDS)))
-        in_repeats = spans.let(F.sort_array(F.transform(starts, window)), repeated)
+        hashes = F.slice(_window_hashes(words), 1, n_windows)
+        windows = F.sort_array(F.transform(F.sequence(F.lit(1), n_windows), window))
+        in_repeats = spans.let(windows, repeated)
         return (
             F.when(n_windows < 2, 0)
             .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
@@ -190,3 +198,13 @@ def _words_in_repeats(words: Column) -> Column:
         )
 
     return spans.let(words, count)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of the eight words from each word on, by doubling the window three times."""
+
+    def doubled(hashes: Column, width: Column) -> Column:
+        return F.transform(hashes, lambda own, i: F.xxhash64(own, F.get(hashes, i + width)))
+
+    single = F.transform(words, lambda word: F.xxhash64(word))
+    return F.aggregate(F.lit([1, 2, 4]), single, doubled)

@@ -3,16 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offermill.llm import spans
 from offermill.llm.documents import doc_id, read_documents, whole_text
+from offermill.llm.jaccard_join import JaccardJoin
 from offermill.llm.language_id import LanguageProfiles
 from offermill.llm.packing import Packer
+from offermill.llm.passage_dedup import PassageDedup
+from offermill.llm.piece_model import PieceModel
 from offermill.llm.quality_rules import assess_quality
 from offermill.llm.secret_scan import KNOWN_SHAPES, RandomnessModel, labelled_samples, scan_secrets
+from offermill.llm.sentence_pieces import encode_documents
+from offermill.llm.suffix_dedup import SuffixDedup
 from offermill.llm.token_files import read_token_files, write_token_files
 from offermill.llm.tokenizing import TextEncoder, tokenizer_path
 from offermill.workspace import new_folder
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component and links, at a Jaccard similarity of 0.8 on five-word shingles."""
+    return JaccardJoin().classes(read_documents(spark, data_dir))
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest of known shapes."""
     docs = read_documents(spark, data_dir)
@@ -45,6 +56,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sentence_piece_ids(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = PieceModel.from_file(tokenizer_path("piece_bpe_32k.model", tokenizer_dir))
+    coded = encode_documents(read_documents(spark, data_dir), model)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", "lossless")
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -56,6 +76,22 @@ def packed_pieces(
     )
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 or more words that earlier documents have."""
+    return (
+        PassageDedup()
+        .report(read_documents(spark, data_dir))
+        .select(
+            "doc_id",
+            spans.covered(F.col("removed")).alias("n_removed_words"),
+            F.size("removed").cast("long").alias("n_spans"),
+            "removed",
+            "source_ids",
+            "text",
+        )
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is worth keeping, with its basic counts and its probability."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -72,3 +108,18 @@ def stored_token_ids(
     write_token_files(read_documents(spark, data_dir), encoder, output)
     stored = read_token_files(spark, output)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when all repeated strings of 400 bytes go, and a digest of the rest."""
+    return (
+        SuffixDedup()
+        .deduplicate(read_documents(spark, data_dir))
+        .select(
+            "doc_id",
+            "n_bytes",
+            spans.covered(F.col("removed")).alias("n_removed"),
+            F.size("removed").cast("long").alias("n_spans"),
+            F.sha2("kept", 256).alias("kept_sha256"),
+        )
+    )

@@ -5,10 +5,12 @@ one on random strings and one on ordinary identifiers, and a long token is a sec
 explains it far better than the second. Scanning is one pass over the texts, with no shuffle.
 """
 
+import codecs
 import json
 import math
 import string
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
@@ -21,7 +23,7 @@ from offermill.llm.documents import doc_id, keyed, rewritten, whole_text
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
 KINDS = ("assign", "access", "hex", "random")
 
-_TOKEN = "[A-Za-z0-9+/_-]"
+_IN_TOKEN = r"\w+/-"
 _START = len(ALPHABET)
 
 
@@ -33,46 +35,43 @@ class Pattern:
     regex: str
     min_length: int
 
-    def values(self, text: Column) -> Column:
-        return F.regexp_extract_all(text, F.lit(self.regex), 1)
-
-    def find(self, text: Column) -> Column:
-        """The leftmost matches that do not overlap: structs of start, rank in KINDS, end and value.
+    def find(self, text: Column, test: Callable[[Column], Column] | None = None) -> Column:
+        """Of the leftmost matches that do not overlap, the ``_finding`` of each that passes.
 
         Spark tells what matched but not where. A match ends at the total length of the matches
-        and the stretches between them so far.
+        and the stretches between them so far, which is worked out only if one of them passes.
         """
 
+        def passes(value: Column) -> Column:
+            long_enough = F.length(value) >= self.min_length
+            return long_enough & test(value) if test else long_enough
+
+        def finding(value: Column, end: Column) -> Column:
+            return F.when(passes(value), _finding(self.kind, end - F.length(value), end))
+
         def located(values: Column) -> Column:
             matches = F.regexp_extract_all(text, F.lit(self.regex), 0)
             before = F.slice(F.split(text, self.regex), 1, F.size(values))
             steps = F.zip_with(before, matches, lambda gap, match: F.length(gap) + F.length(match))
-            ends = F.when(F.size(values) > 0, spans.running_totals(steps)).otherwise(F.array())
-            return F.zip_with(values, ends, lambda value, end: self._finding(value, end))
+            findings = F.array_compact(F.zip_with(values, spans.running_totals(steps), finding))
+            return F.when(F.exists(values, passes), findings).otherwise(F.array())
 
-        findings = spans.let(self.values(text), located)
-        return F.filter(findings, lambda found: spans.length_of(found) >= self.min_length)
-
-    def _finding(self, value: Column, end: Column) -> Column:
-        return F.struct(
-            (end - F.length(value)).alias("start"),
-            F.lit(KINDS.index(self.kind)).alias("rank"),
-            end.alias("end"),
-            value.alias("value"),
-        )
+        return spans.let(F.regexp_extract_all(text, F.lit(self.regex), 1), located)
 
 
 # Values assigned to a name that suggests a credential, cloud access key ids, and long hex strings.
+# The look-ahead changes no match; it spares trying five names at every character.
 KNOWN_SHAPES = (
     Pattern(
         "assign",
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:(?=[psta][aeop])(?:password|passwd|secret|token|api_?key))"
+        r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     Pattern("access", "(AKIA[A-Z0-9]{16,})", 20),
     Pattern("hex", "([0-9a-f]{24,})", 24),
 )
-LONG_TOKENS = Pattern("random", f"({_TOKEN}{{16,}})", 16)
+LONG_TOKENS = Pattern("random", f"(?<![{_IN_TOKEN}])([{_IN_TOKEN}]{{16,}})", 16)
 
 
 @dataclass(frozen=True)
@@ -94,7 +93,7 @@ class RandomnessModel:
         Rows with a null, and characters outside ``ALPHABET``, are skipped. Unless there are samples
         of both classes, no token is random. At most 8,844 counts leave the executors.
         """
-        token = F.regexp_replace("token", f"[^{_TOKEN[1:]}", "")
+        token = F.regexp_replace("token", f"[^{_IN_TOKEN}]", "")
         steps = samples.select("is_random", F.explode(_transitions(token)).alias("step"))
         found = steps.dropna().groupBy("is_random", "step").count().collect()
         counts, totals = Counter(), Counter()
@@ -171,14 +170,11 @@ def secrets_in(text: Column, model: RandomnessModel) -> Column:
         return F.transform(findings, lambda found: F.shiftleft(found["start"], 32) + found["end"])
 
     def random_at(place: Column) -> Column:
-        start, end = F.shiftright(place, 32), place.bitwiseAND(2**32 - 1)
-        rank = F.lit(KINDS.index(LONG_TOKENS.kind))
-        return F.struct(start.alias("start"), rank.alias("rank"), end.alias("end"))
+        return _finding(LONG_TOKENS.kind, F.shiftright(place, 32), place.bitwiseAND(2**32 - 1))
 
     def with_random(known: Column) -> Column:
-        random = F.filter(LONG_TOKENS.find(text), lambda found: model.is_random(found["value"]))
-        added = F.transform(F.array_except(places(random), places(known)), random_at)
-        return F.concat(F.transform(known, lambda found: found.dropFields("value")), added)
+        added = F.array_except(places(LONG_TOKENS.find(text, model.is_random)), places(known))
+        return F.concat(known, F.transform(added, random_at))
 
     def named(found: Column) -> Column:
         kind = F.lit(list(KINDS))[found["rank"]].alias("kind")
@@ -209,7 +205,7 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[SECRET
         def stretches(wide: Column) -> Column:
             def stretch(gap: Column) -> Column:
                 part = F.substring(wide, gap["start"] * 4 + 1, spans.length_of(gap) * 4)
-                return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), part), "UTF-32")
+                return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
             return F.transform(spans.between(runs, F.length(text)), stretch)
 
@@ -219,6 +215,11 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[SECRET
     return rewritten(keyed(docs), spans.let(spans.merged(secrets_in(text, model)), redacted))
 
 
+def _finding(kind: str, start: Column, end: Column) -> Column:
+    """A struct that sorts by start, and then by kind."""
+    return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
+
+
 def _transitions(token: Column) -> Column:
     """For each character, a number made of its place in ``ALPHABET`` and that of the one before."""
 

@@ -82,6 +82,19 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(apply, result)
 
 
+def map_buckets(
+    rows: DataFrame, buckets: int, function: Callable[[pa.RecordBatch], list], result: str
+) -> DataFrame:
+    """Apply ``function`` to the rows of each ``bucket``, a number below ``buckets``.
+
+    Buckets are dealt to the tasks in turn, because hashing so few would load them unevenly.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = rows.withColumn("bucket", F.col("bucket").cast("int"))
+    dealt = rows.repartitionById(min(partitions, buckets), "bucket")
+    return map_groups(dealt, ["bucket"], function, result)
+
+
 def bucket_count(spark: SparkSession, items: int, items_per_bucket: int) -> int:
     """Enough buckets to bound each one's size, and to give every core some work."""
     return max(math.ceil(items / items_per_bucket), spark.sparkContext.defaultParallelism)

@@ -22,7 +22,7 @@ from offermill.llm import arrays
 TEXT_SLICE_BYTES = 4 * 2**20
 
 _WORDS_PER_CALL = 8_192
-_PROBE = "It's  a\ttest of the cuts:\n\n1234 words , ÉTÉ  x　\n y \n"
+_PROBE = "It's  a\ttest of the cuts:\n\n1234 words , ÉTÉ\N{NO-BREAK SPACE} x \n y \n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
