@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from offermill.llm import arrays, chaining, spans, tasks, words
 from offermill.llm.documents import KEY, NO_ID, NON_SPACE, SPACE, keyed, rewritten, whole_text
+from offermill.llm.hot_keys import per_key
 from offermill.llm.staging import Scratch, keep
 
 _SOURCE = ["source_key", "source_hash"]
@@ -80,7 +81,7 @@ class PassageDedup:
         rows, text = keyed(docs), whole_text("row.text")
         with Scratch(docs.sparkSession, "passage-dedup") as scratch:
             codes = tasks.map_column(text, _word_codes, "binary").alias("codes")
-            coded = scratch.table(rows.select(*KEY, codes))
+            coded = scratch.table(rows.select(*KEY, codes).dropDuplicates(KEY))
             seeds = self._shared_seeds(coded, scratch)
             aligned = scratch.table(self._aligned(seeds, coded))
             found = aligned.select(*KEY, "n_words", F.inline("passages"))
@@ -94,9 +95,9 @@ class PassageDedup:
     def _shared_seeds(self, coded: DataFrame, scratch: Scratch) -> DataFrame:
         """Per document, its matches with first holders, and its seeds that occur three times."""
         seeds = scratch.table(tasks.map_batches(coded, self._seeds, _SEEDS))
-        counts = seeds.groupBy("seed").agg(F.count("*").alias("rows"), F.sum("times").alias("all"))
-        shared = scratch.table(seeds.join(counts.where(F.col("rows") > 1), "seed"))
-        firsts = shared.groupBy("seed").agg(F.min(F.struct(*KEY, "at")).alias("first"))
+        counts = per_key(seeds, "seed", holders=F.count("*"), all=F.sum("times"))
+        shared = scratch.table(seeds.join(counts.where(F.col("holders") > 1), "seed"))
+        firsts = per_key(shared, "seed", first=F.min(F.struct(*KEY, "at")))
         source = [F.col("first")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
         match = F.struct(*source, "at", F.col("first.at").alias("source_at"))
         is_later = F.col("first") < F.struct(*KEY, "at")
@@ -105,26 +106,25 @@ class PassageDedup:
             .where(is_later | (F.col("all") > 2))
             .groupBy(*KEY)
             .agg(
-                F.collect_set(F.when(is_later, match)).alias("matches"),
-                F.collect_set(F.when(F.col("all") > 2, F.col("seed"))).alias("common_seeds"),
+                F.collect_list(F.when(is_later, match)).alias("matches"),
+                F.collect_list(F.when(F.col("all") > 2, F.col("seed"))).alias("common_seeds"),
             )
         )
 
     def _aligned(self, seeds: DataFrame, coded: DataFrame) -> DataFrame:
         chains = tasks.map_rows(seeds.select(*KEY, "matches"), self._chain, _CHAINS)
-        distinct = coded.dropDuplicates(KEY)
         excerpt = F.substring("codes", 2 * F.col("excerpt_start") + 1, 2 * F.col("excerpt_words"))
         lead = F.struct("source_key", "chain", excerpt.alias("excerpt"))
-        leads = distinct.toDF(*_SOURCE, "codes").join(chains, _SOURCE).groupBy(*KEY)
+        leads = coded.toDF(*_SOURCE, "codes").join(chains, _SOURCE).groupBy(*KEY)
         leads = leads.agg(F.collect_list(lead).alias("leads"))
-        gathered = seeds.drop("matches").join(distinct, KEY).join(leads, KEY, "left")
+        gathered = seeds.drop("matches").join(coded, KEY).join(leads, KEY, "left")
         return tasks.map_rows(gathered, self._align, f"{_ALIGNED}, n_words long")
 
     def _exact_runs(self, aligned: DataFrame) -> DataFrame:
         """The uncut runs that an earlier document has uncut too."""
         runs = aligned.select(*KEY, "n_words", F.inline(F.arrays_zip("run_starts", "run_hashes")))
-        firsts = runs.groupBy("run_hashes").agg(F.min(F.struct(*KEY)).alias("first"), F.count("*"))
-        later = runs.join(firsts.where(F.col("count(1)") > 1), "run_hashes")
+        firsts = per_key(runs, "run_hashes", first=F.min(F.struct(*KEY)), times=F.count("*"))
+        later = runs.join(firsts.where(F.col("times") > 1), "run_hashes")
         return later.where(F.col("first") < F.struct(*KEY)).select(
             *KEY, "n_words", "run_starts", F.col("run_starts") + self.min_words, "first.doc_key"
         )

@@ -8,8 +8,12 @@ from offermill.folders import OwnFolder
 from offermill.session import default_settings
 from offermill.workspace import new_folder
 
-# Once a table is written, the shuffle files behind it are of no further use.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Once a table is written, the shuffle files behind it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A busy key is split over tasks even if that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 # Small row groups, checked often, bound the memory for rows that hold whole texts.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -21,7 +25,7 @@ _PARQUET_OPTIONS = {
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, and return it as read from there."""
     spark = rows.sparkSession
-    with default_settings(spark, _FREE_SHUFFLES):
+    with default_settings(spark, _SETTINGS):
         rows.write.options(**_PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
