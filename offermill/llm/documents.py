@@ -36,6 +36,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def with_results(rows: DataFrame, results: DataFrame, how: str = "left") -> DataFrame:
+    """Join rows that hold texts with small results, at most one for each ``KEY``.
+
+    The results grow with the corpus, so they are never broadcast. Each partition hashes its share
+    of them, and the texts stream past without being sorted.
+    """
+    return rows.join(results.hint("shuffle_hash"), KEY, how)
+
+
 def rewritten(rows: DataFrame, new_text: Column) -> DataFrame:
     """Unwrap ``keyed`` rows. Where ``new_text`` is not null it sets ``text`` and ``n_chars``."""
     fields = rows.schema["row"].dataType

@@ -20,7 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm import arrays, chaining, spans, tasks, words
-from offermill.llm.documents import KEY, NO_ID, NON_SPACE, SPACE, keyed, rewritten, whole_text
+from offermill.llm.documents import (
+    KEY,
+    NO_ID,
+    NON_SPACE,
+    SPACE,
+    keyed,
+    rewritten,
+    whole_text,
+    with_results,
+)
 from offermill.llm.hot_keys import per_key
 from offermill.llm.staging import Scratch, keep
 
@@ -90,7 +99,7 @@ class PassageDedup:
             removed = spans.merged(F.collect_set(F.struct("start", "end")))
             cuts = keep(cuts.agg(removed.alias("removed"), sources.alias("source_ids")), "passages")
         rest = F.when(F.col("removed").isNotNull(), _without_words(text, F.col("removed")))
-        return rows.join(cuts, KEY, "left").withColumn("rest", rest)
+        return with_results(rows, cuts).withColumn("rest", rest)
 
     def _shared_seeds(self, coded: DataFrame, scratch: Scratch) -> DataFrame:
         """Per document, its matches with first holders, and its seeds that occur three times."""
