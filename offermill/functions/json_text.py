@@ -1,5 +1,6 @@
 """Reading and writing JSON text by the letter of the standard."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 
 from offermill.schemas import ddl
 
-_ERROR, _WHOLE = "_error", "_whole"
+# The keys under which the parser reports back. They are drawn anew in each process, so that no
+# payload can hold them, by accident or on purpose.
+_ERROR, END_KEY = (f"_{uuid.uuid4().hex[-16:]}" for _ in range(2))
 _WHITE_SPACE = " \t\r\n"
 
 _STRICT = {
@@ -18,17 +21,22 @@ _STRICT = {
 _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
-def read_object(text: Column, fields: Mapping[str, str]) -> Column:
-    """Parse the named top-level fields into a struct, to be checked with ``is_flawless``.
+def with_end_key(text: Column) -> Column:
+    """The text with the member ``END_KEY`` put before its last character, if that is a brace.
 
-    Spark ignores whatever follows an object. So a marker goes in before the text's last brace, and
-    is only read if that brace is the one that closes the object.
+    Spark ignores whatever follows an object. It reads this key at the top level only if that brace
+    is the one that closes the object.
     """
     as_bytes = text.cast("binary")
     unclosed = F.substring(as_bytes, 1, F.length(as_bytes) - 1).cast("string")
-    marked = F.when(text.endswith("}"), F.concat(unclosed, F.lit(f',"{_WHOLE}":true}}')))
-    schema = ddl({**fields, _WHOLE: "boolean", _ERROR: "string"})
-    return F.from_json(marked.otherwise(text), schema, _STRICT)
+    marked = F.concat(unclosed, F.lit(f',"{END_KEY}":true}}'))
+    return F.when(text.endswith("}"), marked).otherwise(text)
+
+
+def read_object(text: Column, fields: Mapping[str, str]) -> Column:
+    """Parse the named top-level fields into a struct, to be checked with ``is_flawless``."""
+    schema = ddl({**fields, END_KEY: "boolean", _ERROR: "string"})
+    return F.from_json(with_end_key(text), schema, _STRICT)
 
 
 def is_flawless(parsed: Column) -> Column:
@@ -36,13 +44,21 @@ def is_flawless(parsed: Column) -> Column:
 
     An empty object or trailing white space also makes it false; see ``is_json_object``.
     """
-    return parsed[_WHOLE].isNotNull() & parsed[_ERROR].isNull()
+    return parsed[END_KEY].isNotNull() & parsed[_ERROR].isNull()
 
 
 def is_json_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object and nothing more."""
-    trimmed = F.btrim(text, F.lit(_WHITE_SPACE))
-    return trimmed.rlike(rf"\A\{{[{_WHITE_SPACE}]*\}}\z") | is_flawless(read_object(trimmed, {}))
+    return is_empty_object(text) | is_flawless(read_object(trimmed(text), {}))
+
+
+def is_empty_object(text: Column) -> Column:
+    return trimmed(text).rlike(rf"\A\{{[{_WHITE_SPACE}]*\}}\z")
+
+
+def trimmed(text: Column) -> Column:
+    """The text without the white space that JSON allows around a value."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def json_object(members: Mapping[str, Column], absent: Column | None = None) -> Column:

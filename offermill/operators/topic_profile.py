@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offermill.functions import json_text
 from offermill.functions.aggregates import sum_or_zero
-from offermill.functions.json_text import is_flawless, read_object
 from offermill.functions.times import MINUTE, micros_between, period_start
 from offermill.operators.ordering import Ordering, max_before
 from offermill.operators.parsing import timed_normal_offers
@@ -71,19 +71,23 @@ def _payload_shapes(messages: DataFrame) -> DataFrame:
     share a few shapes, so counting these first leaves little to take apart.
     """
     text = F.col("msg_value").cast("string")
-    marked = F.replace(text, F.lit('"'), F.lit('" '))
-    # A map cannot report flaws, but a struct around it can.
-    nested = F.concat(F.lit('{"payload":'), marked, F.lit("}"))
-    parsed = read_object(F.col("nested"), {"payload": "map<string, string>"})
+    spaced = F.replace(json_text.trimmed(text), F.lit('"'), F.lit('" '))
+    # A map cannot report flaws, but a struct around it can. The end key, found last in the map,
+    # shows that the payload's own last brace closed it.
+    ended = F.when(json_text.is_empty_object(F.col("spaced")), f'{{"{json_text.END_KEY}":true}}')
+    ended = ended.otherwise(json_text.with_end_key(F.col("spaced")))
+    parsed = json_text.read_object(F.col("nested"), {"payload": "map<string, string>"})
+    keys, values = F.map_keys("parsed.payload"), F.map_values("parsed.payload")
+    members = F.size(keys) - 1
     return (
         messages.where(F.is_valid_utf8(text))
-        .select(nested.alias("nested"))
+        .select(spaced.alias("spaced"))
+        .select(F.concat(F.lit('{"payload":'), ended, F.lit("}")).alias("nested"))
         .select(F.explode(F.array(parsed)).alias("parsed"))
-        .where(is_flawless(F.col("parsed")) & F.isnotnull("parsed.payload"))
-        .select("parsed.payload")
+        .where(json_text.is_flawless(F.col("parsed")) & (F.get(keys, members) == json_text.END_KEY))
         .groupBy(
-            F.map_keys("payload").alias("keys"),
-            F.expr("transform(map_values(payload), value -> left(value, 1))").alias("marks"),
+            F.slice(keys, 1, members).alias("keys"),
+            F.transform(F.slice(values, 1, members), lambda v: F.substring(v, 1, 1)).alias("marks"),
         )
         .agg(F.count("*").alias("objects"))
     )

@@ -2,6 +2,7 @@
 
 import json
 import random
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -25,6 +26,9 @@ PAYLOADS = [
     (b'{"data_quality": "normal",}', "not_json_object", {}),
     (b"{'data_quality': 'normal'}", "not_json_object", {}),
     (b'{"data_quality": "normal", "category": "x\n, "stock": 2}', "not_json_object", {}),
+    (b'{"a":1},"b":2', "not_json_object", {}),
+    (b'{"a":1},"b":{"c":1}', "not_json_object", {}),
+    (b'{"_whole":true} junk}', "not_json_object", {}),
     (b'{"data_quality": "normal"} junk', "not_json_object", {}),
     (b'{"data_quality": "normal"}{"data_quality": "normal"}', "not_json_object", {}),
     (b'{"data_quality": "normal", "inner": {"a": 1}', "not_json_object", {}),
@@ -149,3 +153,25 @@ def test_mutated_payloads_are_readable_exactly_if_python_reads_an_object(spark):
     parsed = parse_offers(frame_of(spark, [[text] for text in texts], "msg_value string"))
     readable = {row["msg_value"] for row in rows_of(parsed.where("defect IS NULL"))}
     assert readable == set(filter(is_object, texts))
+    profile = field_profile(frame_of(spark, [[text] for text in texts], "msg_value string"))
+    present = profile.where("json_type != 'absent'").groupBy("field_name").sum("messages")
+    assert dict(present.collect()) == Counter(key for text in readable for key in json.loads(text))
+
+
+def test_undeclared_keys_never_spoil_an_offer(spark):
+    texts = [
+        f'{{"{key}":{value},"data_quality":"normal","price_rub":5}}'
+        for key in ("_whole", "_error", "_corrupt_record", "defect", "payload")
+        for value in ('"x"', "false", "null", '{"a":[]}')
+    ]
+    parsed = parse_offers(frame_of(spark, [[text] for text in texts], "msg_value string"))
+    assert {(row["defect"], row["price_rub"]) for row in rows_of(parsed)} == {(None, 5)}
+
+
+def test_the_profile_counts_no_text_that_closes_its_object_early(spark):
+    texts = ['{"a":1},"b":2', '{"a":1},"b":{"c":1}', '{"a":1},"payload":{"a":1}']
+    texts += [" { } ", '{"a":1} ']
+    profile = field_profile(frame_of(spark, [[text] for text in texts], "msg_value string"))
+    assert [tuple(row) for row in profile.where("NOT declared").collect()] == [
+        ("a", "number", False, 1, 0.5)
+    ]
