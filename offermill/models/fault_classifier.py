@@ -11,11 +11,9 @@ from offermill.functions.literals import literal_rows
 from offermill.functions.times import HOUR
 from offermill.operators.validation import CHECKS, flag_offers
 from offermill.schemas import NORMAL, STORED_OFFER_FIELDS, ddl
+from offermill.sources.tables import read_settings
 from offermill.workspace import materialize
 
-# Only the most frequent labels become classes, so that free text in the label does no harm.
-MAX_LABELS = 100
-
 _MAX_DEPTH = 12
 _FIELDS = [name for name in STORED_OFFER_FIELDS if name != "data_quality"]
 _NULL_COUNT = " + ".join(f"int({name} IS NULL)" for name in _FIELDS)
@@ -43,8 +41,12 @@ class FaultClassifier:
     labels: list[str]
 
     @classmethod
-    def fit(cls, offers: DataFrame, catalog: DataFrame) -> "FaultClassifier":
-        """Learn from those of the offers that have a label.
+    def fit(
+        cls, offers: DataFrame, catalog: DataFrame, max_labels: int = 10_000
+    ) -> "FaultClassifier":
+        """Learn from all offers that have a label. Every label becomes a class.
+
+        More than ``max_labels`` of them suggest free text rather than labels, and are an error.
 
         Offers with the same symptoms and label become one weighted example. The tree is the same
         as from all rows, but the table is read once, not once for each level of the tree.
@@ -54,20 +56,20 @@ class FaultClassifier:
             .groupBy("symptoms", "data_quality")
             .agg(F.count("*").cast("double").alias("weight"))
         )
-        labels = _frequent_labels(examples) or [NORMAL]
+        labels = _labels_by_frequency(examples, max_labels) or [NORMAL]
         examples = examples.unionByName(_blank_examples(offers.sparkSession, labels[0]))
-        place = F.array_position(F.lit(labels), F.col("data_quality")) - 1.0
+        place = F.array_position(_as_array(labels), F.col("data_quality")) - 1.0
         classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(labels), 2)}}
         training = examples.select(_features(), place.alias("label", metadata=classes), "weight")
         learner = DecisionTreeClassifier(
             weightCol="weight", impurity="entropy", maxDepth=_MAX_DEPTH, seed=0
         )
-        return cls(learner.fit(training.where("label >= 0")), labels)
+        return cls(learner.fit(training), labels)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FaultClassifier":
         stored = spark.read.schema(ddl(_LABEL_COLUMNS)).parquet(f"{path}/labels")
-        labels = [label for _, label in sorted(stored.take(MAX_LABELS))]
+        labels = [label for _, label in sorted(read_settings(stored))]
         return cls(DecisionTreeClassificationModel.load(f"{path}/tree"), labels)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -79,7 +81,7 @@ class FaultClassifier:
         scored = self.tree.transform(_with_symptoms(offers, catalog).select("*", _features()))
         return scored.select(
             *offers.columns,
-            F.get(F.lit(self.labels), F.col("prediction").cast("int")).alias("predicted"),
+            F.get(_as_array(self.labels), F.col("prediction").cast("int")).alias("predicted"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
 
@@ -104,11 +106,9 @@ def precision_and_recall(predicted: DataFrame) -> DataFrame:
 
 
 def _with_symptoms(offers: DataFrame, catalog: DataFrame) -> DataFrame:
-    names = catalog.selectExpr("product_id", "product_name AS listed_name")
     answers = ", ".join(f"coalesce({symptom}, false)" for symptom in _SYMPTOMS)
     return (
-        flag_offers(offers, catalog)
-        .join(names, "product_id", "left")
+        flag_offers(offers, catalog, "product_name AS listed_name")
         .withColumn("null_count", F.expr(_NULL_COUNT))
         .withColumn("symptoms", F.expr(f"array({answers})"))
     )
@@ -122,9 +122,16 @@ def _features() -> Column:
     return vector.alias("features", metadata=metadata)
 
 
-def _frequent_labels(examples: DataFrame) -> list[str]:
+def _labels_by_frequency(examples: DataFrame, max_labels: int) -> list[str]:
     totals = examples.groupBy("data_quality").agg(F.sum("weight").alias("weight"))
-    return [row[0] for row in totals.orderBy(F.desc("weight"), "data_quality").take(MAX_LABELS)]
+    labels = totals.orderBy(F.desc("weight"), "data_quality").take(max_labels + 1)
+    if len(labels) > max_labels:
+        raise ValueError(f"the offers have more than {max_labels} different labels")
+    return [row.data_quality for row in labels]
+
+
+def _as_array(labels: list[str]) -> Column:
+    return literal_array(enumerate(labels), _LABEL_COLUMNS)["label"]
 
 
 def _blank_examples(spark: SparkSession, label: str) -> DataFrame:

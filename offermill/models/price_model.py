@@ -31,7 +31,7 @@ class PriceModel:
         bases = materialize(quartiles(good, F.ln("price_rub"), _base_levels()))
         residual = F.ln("price_rub") - F.col("base")
         effects = quartiles(_with_base(good, bases, catalog), residual, _effect_levels())
-        return cls(bases.unionByName(effects))
+        return cls(bases.unionByName(materialize(effects)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 SCHEMA = "level string, key string, rows bigint, low double, median double, high double"
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 _BIN_WIDTH = 0.005
+_BYTES_BESIDES_KEY = 80
 
 
 def quartiles(rows: DataFrame, value: Column, levels: Mapping[str, Column | None]) -> DataFrame:
@@ -46,9 +49,19 @@ def quartiles(rows: DataFrame, value: Column, levels: Mapping[str, Column | None
 
 
 def attach_quartiles(
-    rows: DataFrame, table: DataFrame, levels: Mapping[str, Column | None]
+    rows: DataFrame,
+    table: DataFrame,
+    levels: Mapping[str, Column | None],
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
-    """Add, under each level's name, the struct of the row's group; null if the table has none."""
+    """Add, under each level's name, the struct of the row's group; null if the table has none.
+
+    Spark takes a checkpointed table to be as large as its input, so each level of the stored
+    ``table`` is measured. A small one is broadcast, and the rows, with their busy keys, stay put. A
+    large one is joined by a shuffle, whose skewed partitions Spark splits.
+    """
+    size = F.sum(F.octet_length("key") + _BYTES_BESIDES_KEY)
+    sizes = dict(table.groupBy("level").agg(size).collect())
     for level, key in levels.items():
         found = table.where(F.col("level") == level).select(
             F.col("key").alias("_key"), F.struct("rows", "low", "median", "high").alias(level)
@@ -56,6 +69,8 @@ def attach_quartiles(
         if key is None:
             rows = rows.withColumn(level, found.select(level).scalar())
         else:
+            if sizes.get(level, 0) <= max_broadcast_bytes:
+                found = F.broadcast(found)
             rows = rows.withColumn("_key", _as_key(key)).join(found, "_key", "left").drop("_key")
     return rows
 

@@ -31,9 +31,12 @@ CHECKS = {
 }
 
 
-def flag_offers(offers: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add a flag for each of the ``CHECKS``, ``valid`` if none is raised, and ``top_price``."""
-    top_prices = catalog.selectExpr("product_id", "price_range[1] AS top_price")
+def flag_offers(offers: DataFrame, catalog: DataFrame, *listed: str) -> DataFrame:
+    """Add a flag for each of the ``CHECKS``, ``valid`` if none is raised, and ``top_price``.
+
+    ``listed`` are further SQL expressions over the catalogue, added by the same join.
+    """
+    top_prices = catalog.selectExpr("product_id", "price_range[1] AS top_price", *listed)
     flags = [f"coalesce({check}, false) AS {name}" for name, check in CHECKS.items()]
     flagged = offers.join(top_prices, "product_id", "left").selectExpr("*", *flags)
     return flagged.withColumn("valid", ~reduce(operator.or_, map(F.col, CHECKS)))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from offermill.functions.labels import has_damaged_price
 from offermill.functions.times import utc_date
-from offermill.models.fault_classifier import MAX_LABELS, FaultClassifier, precision_and_recall
+from offermill.models.fault_classifier import FaultClassifier, precision_and_recall
 from offermill.models.holdout import mark_held_out
 from offermill.models.price_bands import clipped_bands
 from offermill.models.price_factors import backfit_factors
@@ -56,31 +56,33 @@ def price_model(spark: SparkSession, data_dir: str, output: str | None = None) -
     Its error on the last two days, beside that of category medians, goes to ``<output>/report``.
     """
     path = output or new_folder(spark, "price-model")
-    predicted = _predict_prices(spark, data_dir, path)
+    offers = mark_held_out(read_table(spark, data_dir, "offer_archive"))
+    catalog = read_table(spark, data_dir, "product_catalog")
+    PriceModel.fit(offers.where("NOT held_out"), catalog).save(f"{path}/model")
+    labelled = offers.where(F.isnotnull("data_quality"))
+    predicted = PriceModel.load(spark, f"{path}/model").predict(labelled, catalog)
     _report(price_errors(predicted.where("held_out")), path)
     return predicted.select("row_id", "price_rub", "held_out", "predicted_price")
 
 
-def hidden_revenue(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate the revenue behind missing and damaged prices, per day of arrival and label."""
-    predicted = _predict_prices(spark, data_dir, output or new_folder(spark, "price-model"))
+def hidden_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the revenue behind missing and damaged prices, per day of arrival and label.
+
+    Prices are learnt from all good offers. Every offer without a usable price is accounted for;
+    those without a label form a group of their own.
+    """
+    offers = read_table(spark, data_dir, "offer_archive")
+    catalog = read_table(spark, data_dir, "product_catalog")
     return (
-        predicted.where(has_damaged_price())
+        PriceModel.fit(offers, catalog)
+        .predict(offers.where(has_damaged_price()), catalog)
         .groupBy(utc_date("received_at").alias("date"), "data_quality")
         .agg(F.count("*").alias("offers"), F.sum("predicted_price").alias("estimated_revenue"))
     )
 
 
-def _predict_prices(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
-    offers = mark_held_out(read_table(spark, data_dir, "offer_archive"))
-    catalog = read_table(spark, data_dir, "product_catalog")
-    PriceModel.fit(offers.where("NOT held_out"), catalog).save(f"{path}/model")
-    labelled = offers.where(F.isnotnull("data_quality"))
-    return PriceModel.load(spark, f"{path}/model").predict(labelled, catalog)
-
-
 def _report(figures: DataFrame, path: str) -> None:
     figures.write.json(f"{path}/report")
     if log.isEnabledFor(logging.INFO):
-        for (line,) in figures.sparkSession.read.text(f"{path}/report").take(MAX_LABELS):
+        for (line,) in figures.sparkSession.read.text(f"{path}/report").toLocalIterator():
             log.info("held out: %s", line)

@@ -16,6 +16,7 @@ from offermill.models.price_bands import clipped_bands
 from offermill.models.price_factors import backfit_factors
 from offermill.models.price_model import PriceModel
 from offermill.models.price_outliers import score_prices
+from offermill.models.quartiles import attach_quartiles, quartiles
 from offermill.operators.summaries import QUANTILES
 from offermill.plans import equivalent_sql, learning, reports
 from offermill.sources.tables import read_table
@@ -240,3 +241,39 @@ def test_hidden_revenue_recovers_negated_prices(spark, large_dir):
     days = rows_of(hidden.where("data_quality = 'negative_price'"))
     assert sum(day["offers"] for day in days) == len(negated)
     assert sum(day["estimated_revenue"] for day in days) == pytest.approx(-sum(negated), rel=0.05)
+
+
+def test_hidden_revenue_accounts_for_every_damaged_price_of_two_days(spark, typical_dir, tmp_path):
+    last_days = mark_held_out(read_table(spark, typical_dir, "offer_archive")).where("held_out")
+    last_days.write.parquet(f"{tmp_path}/offer_archive.parquet")
+    shutil.copyfile(f"{typical_dir}/product_catalog.parquet", f"{tmp_path}/product_catalog.parquet")
+    damaged = Counter(
+        (row["received_at"].date(), row["data_quality"])
+        for row in rows_of(last_days)
+        if row["price_rub"] is None or row["data_quality"] in ("negative_price", "huge_price")
+    )
+    found = rows_of(learning.hidden_revenue(spark, str(tmp_path)))
+    assert {(row["date"], row["data_quality"]): row["offers"] for row in found} == damaged
+    assert None in {label for _, label in damaged}
+    assert all(row["estimated_revenue"] > 0 for row in found)
+
+
+def test_the_classifier_learns_the_rarest_of_many_labels_or_fails_loudly(spark, typical_dir):
+    offers = read_table(spark, typical_dir, "offer_archive")
+    catalog = read_table(spark, typical_dir, "product_catalog")
+    numbered = F.concat(F.lit("label "), (F.monotonically_increasing_id() % 149).cast("string"))
+    common = offers.where("data_quality = 'normal'").withColumn("data_quality", numbered)
+    rare = offers.where("data_quality = 'huge_price'").join(catalog, "product_id", "semi").limit(9)
+    model = FaultClassifier.fit(common.unionByName(rare), catalog)
+    assert len(model.labels) == 150 and model.labels[-1] == "huge_price"
+    assert "huge_price" in {row["predicted"] for row in rows_of(model.predict(rare, catalog))}
+    with pytest.raises(ValueError, match="more than 100 different labels"):
+        FaultClassifier.fit(common, catalog, max_labels=100)
+
+
+def test_quartiles_too_large_to_broadcast_are_joined_alike(spark, small_dir):
+    offers = read_table(spark, small_dir, "offer_archive").select("row_id", "category", "price_rub")
+    levels = {"by_category": F.col("category")}
+    table = quartiles(offers.where("price_rub > 0"), F.ln("price_rub"), levels)
+    shuffled = attach_quartiles(offers, table, levels, max_broadcast_bytes=0)
+    assert_same_rows(rows_of(shuffled), rows_of(attach_quartiles(offers, table, levels)))

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from offermill.plans import all_jobs
+from offermill.session import default_settings
 
 JOBS = all_jobs()
 
@@ -70,3 +71,9 @@ def test_only_slice_summaries_meet_in_one_task(plan_of, name):
     gathered = [before for before, step in zip(steps, steps[1:]) if "SinglePartition" in step]
     assert gathered
     assert all(re.search(r"Keys \[1\]: \[_slice", step) for step in gathered)
+
+
+def test_a_small_price_model_moves_no_offer_however_large_spark_thinks_it_is(spark, plan_of):
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        steps = operators(plan_of("price_outlier_scores"))
+    assert steps.count("BroadcastHashJoin") == 2 and "Exchange" not in steps
