@@ -69,6 +69,8 @@ class FaultProfile:
     def from_table(cls, profiles: DataFrame, name: str) -> "FaultProfile":
         entries = profiles.where(F.col("profile_name") == name)
         rows = read_settings(entries.select("entry_id", "fault_name", "weight", "fault_rule"))
+        if not rows:
+            raise ValueError(f"there is no fault profile named {name!r}")
         return cls(tuple(Fault(*row[1:]) for row in sorted(rows)))
 
     @property

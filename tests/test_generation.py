@@ -222,3 +222,8 @@ def test_bad_export_settings_are_refused_before_writing(spark, small_dir, tmp_pa
     with pytest.raises(ValueError):
         producer.generate_files(slots, generator, str(tmp_path), formats, rate)
     assert not list(tmp_path.iterdir())
+
+
+def test_an_unknown_profile_is_an_error(spark, small_dir):
+    with pytest.raises(ValueError, match="defualt"):
+        generation.load_generator(spark, small_dir, "defualt")
