@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -45,20 +46,35 @@ class Folder:
         matching = file_system.listStatus(path, self._hadoop("GlobFilter")(pattern))
         return sorted(status.getPath().getName() for status in matching)
 
+    def data_files(self) -> list["Folder"]:
+        """The files that Spark has written at any depth below the folder."""
+        file_system, path = self._resolve()
+        files = []
+        for status in file_system.listStatus(path):
+            entry = Folder(self.spark, self.path) / (name := status.getPath().getName())
+            if name.startswith("part-"):
+                files.append(entry)
+            elif status.isDirectory():
+                files += entry.data_files()
+        return files
+
     def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
         file_system, path = (self / name)._resolve()
-        return file_system.getFileStatus(path).getLen()
+        return file_system.getContentSummary(path).getLength()
+
+    def read_text(self, name: str) -> str:
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
         file_system, path = (self / name)._resolve()
-        stream = file_system.create(path)
-        try:
+        with closing(file_system.create(path)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
 
     def move_to(self, target: "Folder") -> None:
         file_system, path = self._resolve()
@@ -80,6 +96,10 @@ class Folder:
         staged.move_to(target)
         return OwnFolder(self.spark, target.path)
 
+    def publish_text(self, name: str, text: str) -> "OwnFolder | None":
+        """Like ``publish``, for one small file."""
+        return self.publish(name, lambda staged: self.write_text(staged.rpartition("/")[2], text))
+
     def _resolve(self):
         path = self._hadoop("Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -89,7 +109,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run has published. No other kind can be removed."""
+    """A folder or file that this run has made. No other kind can be removed."""
 
     def remove(self) -> None:
         file_system, path = self._resolve()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.operators import cleaning, parsing, sales
+from offermill.operators.salvage import salvage_offers
 from offermill.schemas import MINUTE_STATS, OFFER_FIELDS, STORED_OFFER_FIELDS
 from offermill.sinks.split import write_split
 from offermill.sources.tables import read_table
@@ -54,6 +55,19 @@ def route_messages(spark: SparkSession, data_dir: str, output: str | None = None
     return reduce(DataFrame.unionByName, [table.select(*shown) for table in tables.values()])
 
 
+def salvage_broken_json(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Win back offers from broken JSON, and quarantine those that cannot be read to their end."""
+    read = salvage_offers(read_table(spark, data_dir, "topic_messages"))
+    columns = ["message_id", "whole", *OFFER_FIELDS]
+    tables = write_split(
+        read,
+        F.when(F.col("whole"), "salvaged").otherwise("quarantine"),
+        {"salvaged": columns, "quarantine": [*columns, "msg_value"]},
+        output or new_folder(spark, "salvage"),
+    )
+    return tables["salvaged"].unionByName(tables["quarantine"].select(*columns))
+
+
 def sanitize_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strip the characters that the store should not get from all text in the archive."""
     return cleaning.sanitize_strings(_archived_offers(spark, data_dir))

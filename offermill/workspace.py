@@ -1,12 +1,20 @@
 """Where intermediate results are kept."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from offermill.folders import Folder
+
+_contexts_with_library = WeakSet()
+
 
 def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -33,6 +41,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Let Python code on the executors import this library, even where it is not installed."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+    folder = Folder(spark, new_folder(spark, "code")).qualified()
+    name = f"{Path(folder.path).name}.zip"
+    folder.write_bytes(name, content.getvalue())
+    spark.sparkContext.addPyFile((folder / name).path)
+    _contexts_with_library.add(spark.sparkContext)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
