@@ -14,15 +14,17 @@ from offermill.functions.draws import DEFAULT_SEED
 from offermill.operators.synthesis import Market
 from offermill.plans import all_jobs
 from offermill.plans.generation import load_generator
+from offermill.schemas import RESULT_TABLES
 from offermill.session import build_session
 from offermill.sinks.exports import WRITERS
-from offermill.sinks.stores import JdbcStore, ParquetStore
+from offermill.sinks.jdbc import JdbcStore
+from offermill.sinks.stores import ParquetStore
 from offermill.sources.files import load_jsonl, load_summary
 from offermill.sources.slots import counted_slots, endless_slots
 from offermill.sources.topics import FolderTopic, KafkaTopic, Topic
 from offermill.streaming.analytics import run_analytics, summarize_store
-from offermill.streaming.generation import start_generating
-from offermill.streaming.runner import AT_ONCE, await_all
+from offermill.streaming.generation import SlotPublisher
+from offermill.streaming.runner import AT_ONCE, await_all, start
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -55,13 +57,16 @@ def produce(args: argparse.Namespace) -> None:
     """Publish faulty test offers to a topic: a given number, or without end."""
     spark = _session(args)
     generator, topic = _generator(spark, args), _topic(spark, args)
+    logs = producer.Logs(args.fault_log, args.delivery_log, args.run_id)
     if args.count is not None:
         slots = counted_slots(spark, args.count, datetime.now(UTC), args.per_second)
-        producer.generate_and_publish(slots, generator, topic, args.fault_log)
-    else:
-        slots = endless_slots(spark, args.per_second)
-        query = start_generating(slots, generator, topic, args.checkpoint, args.fault_log, AT_ONCE)
-        await_all(query)
+        print(producer.generate_and_publish(slots, generator, topic, logs))
+        return
+    publisher = SlotPublisher(spark, generator, topic, args.checkpoint, logs)
+    try:
+        await_all(start(endless_slots(spark, args.per_second), publisher, args.checkpoint, AT_ONCE))
+    finally:
+        print(publisher.totals)
 
 
 def export(args: argparse.Namespace) -> None:
@@ -76,15 +81,28 @@ def export(args: argparse.Namespace) -> None:
 def consume(args: argparse.Namespace) -> None:
     """Feed minute figures, hourly trends and anomalies from a topic into a store."""
     spark = _session(args)
+    rejects = args.rejects or f"{args.checkpoint}/rejects"
+    common = {"database": args.database, "rejects": rejects, "strict": args.strict}
     if args.store.startswith("jdbc:"):
-        store = JdbcStore(spark, args.store, args.table_options, rejects=args.rejects)
+        options = dict(args.jdbc_option)
+        store = JdbcStore(spark, args.store, args.table_options, options=options, **common)
     else:
-        store = ParquetStore(spark, args.store, args.database, rejects=args.rejects)
-    messages = _topic(spark, args).stream()
-    run_analytics(messages, store, args.checkpoint, live=not args.once, landing=args.landing)
+        store = ParquetStore(spark, args.store, **common)
+    topic = _topic(spark, args, startingOffsets="earliest" if args.once else "latest")
+    choices = {"live": not args.once, "landing": args.landing, "console_rows": args.console_rows}
+    run_analytics(topic.stream(), store, args.checkpoint, **choices)
     summarize_store(store).show(truncate=False)
 
 
+def maintain(args: argparse.Namespace) -> None:
+    """Merge the small files of a folder store's closed days, and expire old days."""
+    store = ParquetStore(_session(args), args.store, args.database)
+    store.set_up(RESULT_TABLES)
+    for table in RESULT_TABLES:
+        for path in store.maintain(table, args.keep_days):
+            print(f"no longer part of the store: {path}")
+
+
 def load(args: argparse.Namespace) -> None:
     """Load JSON lines into a typed table, and set broken lines aside."""
     load_summary(load_jsonl(_session(args), args.source, args.target)).show(truncate=False)
@@ -104,12 +122,17 @@ def _generator(spark: SparkSession, args: argparse.Namespace) -> producer.Genera
     return replace(generator, seed=args.seed).at_rate(args.fault_rate)
 
 
-def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
+def _topic(spark: SparkSession, args: argparse.Namespace, **defaults: str) -> Topic:
     if args.bootstrap:
-        return KafkaTopic(spark, args.bootstrap, args.topic)
+        return KafkaTopic(spark, args.bootstrap, args.topic, defaults | dict(args.kafka_option))
     return FolderTopic(spark, args.topic)
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offermill", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
@@ -121,9 +144,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
+    pairs = {"action": "append", "default": [], "type": _option, "metavar": "NAME=VALUE"}
+
     topic = argparse.ArgumentParser(add_help=False)
     topic.add_argument("--topic", required=True, help="a Kafka topic, or else a folder")
     topic.add_argument("--bootstrap", help="Kafka servers; without them the topic is a folder")
+    topic.add_argument("--kafka-option", help="passed on to the Kafka connector", **pairs)
 
     offers = argparse.ArgumentParser(add_help=False)
     offers.add_argument("--tables", help="your own product_catalog, pick_lists and fault_profiles")
@@ -142,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
 
     producing = command("produce", produce, offers, topic)
     producing.add_argument("--fault-log", help="a folder for the log of faults and gaps")
+    producing.add_argument("--delivery-log", help="a folder for the log of all sends")
+    producing.add_argument("--run-id", type=int, default=1, help="this run's number in that log")
     length = producing.add_mutually_exclusive_group(required=True)
     length.add_argument("--count", type=int, help="stop after this many records")
     length.add_argument("--checkpoint", help="run without end, resuming from this folder")
@@ -154,12 +182,20 @@ def _parser() -> argparse.ArgumentParser:
     consuming = command("consume", consume, topic)
     consuming.add_argument("--store", required=True, help="a JDBC URL, or else a folder")
     consuming.add_argument("--checkpoint", required=True, help="the folder to resume from")
-    consuming.add_argument("--database", help="the name of a folder store in Spark's catalog")
+    consuming.add_argument("--database", help="its name on the server, or in Spark's catalog")
     consuming.add_argument("--table-options", default="", help="ends each JDBC CREATE TABLE")
-    consuming.add_argument("--rejects", help="a folder for rows that a strict store would refuse")
+    consuming.add_argument("--jdbc-option", help="passed on to the JDBC connector", **pairs)
+    consuming.add_argument("--rejects", help="a folder for refused rows; else in the checkpoint")
+    consuming.add_argument("--strict", action="store_true", help="refuse nulls and far-off times")
+    consuming.add_argument("--console-rows", type=int, help="print at most so many per batch")
     consuming.add_argument("--landing", help="parse the topic only once, into this folder")
     consuming.add_argument("--once", action="store_true", help="end after the waiting messages")
 
+    maintaining = command("maintain", maintain)
+    maintaining.add_argument("store", help="a folder store that no consumer is writing to")
+    maintaining.add_argument("--database", help="its name in Spark's catalog")
+    maintaining.add_argument("--keep-days", type=int, help="expire the days before these")
+
     loading = command("load", load)
     loading.add_argument("source", help="a folder of JSON lines")
     loading.add_argument("target", help="a new folder for the table and the quarantine")

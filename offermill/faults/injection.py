@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.faults.profile import DUPLICATE_RULE, GAP, KEEP, FaultProfile
@@ -40,24 +40,35 @@ def assign_faults(
     return rows.withColumns({name: outcome[name] for name in ("fault", "fault_rule")})
 
 
+def is_original() -> Column:
+    """Whether a row drew no fault, so that a duplicate may copy it."""
+    return F.col("fault") == NORMAL
+
+
+def is_copy() -> Column:
+    return F.col("fault_rule") == DUPLICATE_RULE
+
+
 def copy_last_normal(
-    assigned: DataFrame, columns: Sequence[str], row_id: str = "counter"
+    assigned: DataFrame,
+    columns: Sequence[str],
+    row_id: str = "counter",
+    ordering: Ordering | None = None,
 ) -> DataFrame:
     """Give each duplicate the ``columns`` of the nearest normal row with a smaller id.
 
     ``source_<row_id>`` names that row, and is null where nothing was copied. A duplicate that has
     nothing to copy turns normal, and later duplicates may copy it.
     """
-    is_copy = F.col("fault_rule") == DUPLICATE_RULE
     values = F.struct(row_id, *columns)
-    linked = Ordering(assigned, [row_id]).running(
+    linked = (ordering or Ordering(assigned, [row_id])).running(
         assigned,
-        _last_normal=last_before(F.when(F.col("fault") == NORMAL, values)),
-        _first_copy=first_before(F.when(is_copy, values)),
+        _last_normal=last_before(F.when(is_original(), values)),
+        _first_copy=first_before(F.when(is_copy(), values)),
     )
     # With no normal row before it, a duplicate copies the first one, which has turned normal.
-    source = F.when(is_copy, F.coalesce("_last_normal", "_first_copy"))
-    orphan = is_copy & source.isNull()
+    source = F.when(is_copy(), F.coalesce("_last_normal", "_first_copy"))
+    orphan = is_copy() & source.isNull()
     changes = {
         "fault": F.when(orphan, NORMAL).otherwise(F.col("fault")),
         "fault_rule": F.when(orphan, KEEP).otherwise(F.col("fault_rule")),

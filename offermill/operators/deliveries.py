@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.times import SECOND, micros_between, period_number, seconds_between
-from offermill.operators.ordering import Ordering, count_before, first_before, last_before
+from offermill.operators.ordering import (
+    Ordering,
+    count_before,
+    first_before,
+    last_before,
+    max_before,
+)
 from offermill.workspace import materialize
 
 
@@ -48,6 +54,29 @@ def running_throughput(log: DataFrame, every: int = 100) -> DataFrame:
     )
 
 
+def with_running_totals(log: DataFrame, ordering: Ordering) -> DataFrame:
+    """Add the sent and failed records, the elapsed time and the rate, up to and with each entry.
+
+    The log must have no repeated entries.
+    """
+    ok, time = F.col("ok"), F.unix_micros("sent_at")
+    running = ordering.running(
+        log,
+        sent=count_before(ok),
+        failed=count_before(~ok),
+        latest=max_before(time),
+        minus_earliest=max_before(-time),
+    )
+    elapsed = (F.greatest("latest", time) + F.greatest("minus_earliest", -time)) / SECOND
+    totals = running.select(
+        *log.columns,
+        (F.col("sent") + ok.cast("long")).alias("total_sent"),
+        (F.col("failed") + (~ok).cast("long")).alias("total_failed"),
+        elapsed.alias("elapsed_seconds"),
+    )
+    return totals.withColumn("per_second", _rate("total_sent", F.col("elapsed_seconds")))
+
+
 def outages(log: DataFrame, min_seconds: float = 2) -> DataFrame:
     """Pauses between a run's delivered records, and the sends that failed strictly inside them.
 

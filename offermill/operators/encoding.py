@@ -37,10 +37,6 @@ def has_kind(*kinds: str) -> Column:
     return F.col("payload_kind").isin(*kinds)
 
 
-def is_sendable() -> Column:
-    return has_kind(RECORD, TEXT, BYTES)
-
-
 def with_envelope(rows: DataFrame, columns: Iterable[str] = PLAIN_ENVELOPE) -> DataFrame:
     """Add the envelope columns that the rows do not have yet."""
     missing = [name for name in columns if name not in rows.columns]

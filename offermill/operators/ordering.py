@@ -11,6 +11,7 @@ The cuts are constants in the plan, so a retried task puts every row into the sa
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -91,7 +92,8 @@ class Ordering:
     The cuts come from a sample of ``rows``. They only balance the work, so the ordering may be
     applied to any frame with the same sort columns: sample a cheap scan, and apply the result to
     a costly frame derived from it. Sort columns are integers, booleans, text or timestamps, and
-    should leave no ties.
+    should leave no ties. A caller that knows good ``cuts``, as rising tuples of sort keys, spares
+    the count and the sample.
     """
 
     def __init__(
@@ -100,6 +102,7 @@ class Ordering:
         order_by: Sequence[str],
         within: Sequence[str] = (),
         slices: int | None = None,
+        cuts: Sequence[tuple] | None = None,
     ):
         self._order_by, self._within = list(order_by), list(within)
         self._place = [*within, _SLICE]
@@ -107,10 +110,13 @@ class Ordering:
         parts = [F.xxhash64(*within)] if within else []
         parts += [F.unix_micros(c) if types[c] == "timestamp" else F.col(c) for c in order_by]
         self._key = [part.alias(f"key_{index}") for index, part in enumerate(parts)]
-        keys = rows.select(*self._key)
-        self._key_types = dict(keys.dtypes)
-        self.row_count = keys.count()
-        self._cuts = _sample_cuts(keys, self.row_count, slices)
+        self._keys = rows.select(*self._key)
+        self._key_types = dict(self._keys.dtypes)
+        self._cuts = _sample_cuts(self._keys, self.row_count, slices) if cuts is None else cuts
+
+    @cached_property
+    def row_count(self) -> int:
+        return self._keys.count()
 
     def sliced(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's slice number, from 0. It never falls along the order.

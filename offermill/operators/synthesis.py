@@ -7,8 +7,9 @@ Catalogue joins carry no hint: Spark broadcasts a catalogue that is under its si
 shuffles otherwise.
 """
 
+import copy
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from offermill.functions.times import SECOND, iso_text, utc_hour
 from offermill.operators.ordering import Ordering
 from offermill.schemas import CATALOG_FIELDS, NORMAL
 from offermill.sources.tables import read_settings
+from offermill.workspace import new_folder
 
 FORMAT_VERSION = "1.0"
 MAX_JITTER_SECONDS = 120
@@ -163,6 +165,14 @@ class Market:
         sellers = Sellers(DEFAULT_MARKETPLACES, DEFAULT_REGIONS)
         return cls(Assortment(catalog), sellers, DEFAULT_FAST_CATEGORY)
 
+    def stored(self) -> "Market":
+        """The same market with its catalogue numbered once, for a stream to draw from."""
+        products, assortment = self.assortment.products, copy.copy(self.assortment)
+        path = new_folder(products.sparkSession, "assortment")
+        products.write.parquet(path)
+        assortment.products = products.sparkSession.read.schema(products.schema).parquet(path)
+        return replace(self, assortment=assortment)
+
 
 def synthesize_offers(slots: DataFrame, market: Market, draws: Draws = Draws()) -> DataFrame:
     """Add a complete offer, labelled ``normal``, to every slot."""

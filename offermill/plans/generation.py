@@ -1,5 +1,6 @@
 """Jobs that make seeded test offers."""
 
+import logging
 from dataclasses import astuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from offermill import producer
 from offermill.faults.ground_truth import read_fault_log
 from offermill.faults.profile import GAP, FaultProfile
 from offermill.functions.literals import literal_rows
+from offermill.functions.times import HOUR, MINUTE
 from offermill.operators import synthesis
+from offermill.operators.deliveries import with_running_totals
 from offermill.operators.ordering import Ordering
 from offermill.operators.synthesis import Assortment, Market, Sellers
 from offermill.schemas import OFFER_FIELDS
@@ -20,6 +23,8 @@ from offermill.streaming.generation import SlotPublisher
 from offermill.streaming.runner import play
 from offermill.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 FAST_CATEGORY = "Гаджеты"
 
 
@@ -90,13 +95,13 @@ def generate_and_publish(
 ) -> DataFrame:
     """Make faulty offers, publish them with a fault log, and tell what became of each slot."""
     path = output or new_folder(spark, "producer")
-    topic, log_path = FolderTopic(spark, f"{path}/topic"), f"{path}/fault_log"
+    topic, logs = FolderTopic(spark, f"{path}/topic"), producer.Logs(faults=f"{path}/fault_log")
     slots = read_table(spark, data_dir, "offer_slots")
-    producer.generate_and_publish(slots, load_generator(spark, data_dir), topic, log_path, count)
+    producer.generate_and_publish(slots, load_generator(spark, data_dir), topic, logs, count)
     sent = topic.read().selectExpr(
         "counter", "true AS published", "fault", "string(msg_key) AS msg_key", "msg_value"
     )
-    gaps = read_fault_log(spark, log_path).where(F.col("type") == GAP)
+    gaps = read_fault_log(spark, logs.faults).where(F.col("type") == GAP)
     unsent = gaps.selectExpr("counter", "false AS published", "type AS fault")
     return sent.unionByName(unsent, allowMissingColumns=True)
 
@@ -106,17 +111,31 @@ def stream_generate_offers(
 ) -> DataFrame:
     """Feed a topic with faulty test offers as slots arrive in counter order."""
     path = output or new_folder(spark, "streaming-producer")
-    topic, checkpoint = FolderTopic(spark, f"{path}/topic"), f"{path}/checkpoint"
-    slots = read_table(spark, data_dir, "offer_slots")
-    sliced = Ordering(slots, ["counter"], slices=batches).sliced(slots, "slice")
-    replay = Replay(sliced, F.col("slice"), f"{path}/slots")
-    publisher = SlotPublisher(spark, load_generator(spark, data_dir), topic, checkpoint)
-    play(replay, replay.stream(), publisher, checkpoint)
+    topic = FolderTopic(spark, f"{path}/topic")
+    _stream_slots(spark, data_dir, path, batches, topic, producer.Logs())
     return topic.read().selectExpr(
         "counter", "clock", "fault", "string(msg_key) AS msg_key", "msg_value"
     )
 
 
+def stream_delivery_log(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Feed a topic that is down for each hour's first minute; log every send, with running totals.
+
+    A failed send is logged and not repeated. ``received`` is counted from the topic itself.
+    """
+    path = output or new_folder(spark, "logging-producer")
+    is_down = F.pmod(F.unix_micros("clock"), HOUR) < MINUTE
+    topic = FolderTopic(spark, f"{path}/topic", refuses=is_down)
+    logs = producer.Logs(deliveries=f"{path}/delivery_log")
+    _stream_slots(spark, data_dir, path, batches, topic, logs)
+    entries = logs.read_deliveries(spark)
+    arrivals = topic.read().groupBy("counter").agg(F.count("*").alias("received"))
+    checked = entries.join(arrivals, "counter", "left").fillna({"received": 0})
+    return with_running_totals(checked, Ordering(entries, ["counter"], within=["run_id"]))
+
+
 def generate_export_files(
     spark: SparkSession,
     data_dir: str,
@@ -142,6 +161,22 @@ def generate_export_files(
     return literal_rows(spark, map(astuple, reports), columns)
 
 
+def _stream_slots(
+    spark: SparkSession,
+    data_dir: str,
+    path: str,
+    batches: int,
+    topic: FolderTopic,
+    logs: producer.Logs,
+) -> None:
+    slots, checkpoint = read_table(spark, data_dir, "offer_slots"), f"{path}/checkpoint"
+    sliced = Ordering(slots, ["counter"], slices=batches).sliced(slots, "slice")
+    replay = Replay(sliced, F.col("slice"), f"{path}/slots")
+    publisher = SlotPublisher(spark, load_generator(spark, data_dir), topic, checkpoint, logs)
+    play(replay, replay.stream(), publisher, checkpoint)
+    log.info("in all: %s", publisher.totals)
+
+
 def _offers_with_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = read_table(spark, data_dir, "base_offers").select("counter", "clock", "product_id")
     return offers.join(read_table(spark, data_dir, "product_catalog"), "product_id", "left")

@@ -7,21 +7,28 @@ from offermill.functions.times import DAY, period_number
 from offermill.operators import minute_store, sales
 from offermill.operators.cleaning import clean_for_store
 from offermill.schemas import ANOMALIES, HOURLY_TRENDS, MINUTE_STATS, RESULT_TABLES
-from offermill.sinks.sorted_files import read_with_positions, write_sorted
+from offermill.sinks.day_tables import DayTable
+from offermill.sinks.sorted_files import read_with_positions, with_positions, write_sorted
 from offermill.sinks.sql_dump import write_inserts
 from offermill.sinks.stores import ParquetStore
 from offermill.sinks.strict import load_strictly
 from offermill.sinks.upserts import UpsertTable
 from offermill.sources.tables import read_table
 from offermill.streaming.analytics import summarize_store
+from offermill.streaming.deliveries import ARRIVED_ANOMALIES, file_by_arrival
 from offermill.workspace import new_folder
 
 
-def sink_create_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Create the store's database and tables, seed them once from the archive, and list them."""
+def sink_create_tables(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Create the store and its tables, seed them once from the archive, and list them.
+
+    Given a ``database``, they are entered in Spark's catalog under that name.
+    """
     offers = read_table(spark, data_dir, "offer_archive")
     counted = sales.counted_offers(offers)
-    store = ParquetStore(spark, output or new_folder(spark, "store"))
+    store = ParquetStore(spark, output or new_folder(spark, "store"), database)
     store.set_up(RESULT_TABLES)
     store.append(MINUTE_STATS, sales.minute_stats(counted), commit_id="archive")
     store.append(HOURLY_TRENDS, sales.hourly_trends(counted), commit_id="archive")
@@ -81,6 +88,20 @@ def backfill_minute_stats(
     return table.read()
 
 
+def maintain_anomaly_store(
+    spark: SparkSession, data_dir: str, output: str | None = None, keep_days: int = 5
+) -> DataFrame:
+    """File anomalies by arrival day, merge the closed days' small files and expire old days.
+
+    Returns what the table then holds, and where each row lies. Running the job again on the same
+    ``output`` changes nothing.
+    """
+    table = DayTable(spark, output or new_folder(spark, "anomaly-days"), ARRIVED_ANOMALIES)
+    file_by_arrival(read_table(spark, data_dir, "offer_archive"), table)
+    table.maintain(keep_days, rows_per_file=100_000)
+    return with_positions(table.read())
+
+
 def _clean_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     offers = read_table(spark, data_dir, "offer_archive")
     return clean_for_store(sales.anomaly_feed(offers, keep=["row_id"]))

@@ -4,27 +4,25 @@ Each works off the messages that are waiting, and returns what it has stored. Gi
 ``output`` again, it resumes from its checkpoint and reads only files added since.
 """
 
-from dataclasses import astuple
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.functions.literals import literal_rows
 from offermill.functions.times import DAY, HOUR, period_number
 from offermill.operators.cleaning import fill_numeric_nulls
 from offermill.operators.parsing import parse_offers
 from offermill.schemas import ANOMALIES, HOURLY_TRENDS, MINUTE_STATS, OFFER_FIELDS, Table
 from offermill.sinks.appends import AppendTable
-from offermill.sinks.stores import JdbcStore, ParquetStore
-from offermill.sinks.upserts import UpsertTable
+from offermill.sinks.layers import LayeredTable
+from offermill.sinks.stores import ParquetStore
 from offermill.sources.replay import Replay, stream_in_batches
 from offermill.sources.tables import read_table, stream_table
-from offermill.sources.topics import KafkaTopic
 from offermill.streaming import analytics, runner, transforms
+from offermill.streaming.lateness import LatenessReport
+from offermill.streaming.service import ServiceSettings
 from offermill.workspace import cached, new_folder
 
-_LISTING_BUCKETS = 4
-
 
 def source_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the topic as a typed table, so that later jobs need not parse it again."""
@@ -51,7 +49,7 @@ def stream_anomaly_feed(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def sink_console(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Print the newest minutes to the console as they close, and keep all of them, uncleaned."""
+    """Print the minutes to the console as they close, and keep all of them, uncleaned."""
     path = output or new_folder(spark, "console")
     minutes = transforms.minute_stats(_messages(spark, data_dir))
     table = AppendTable(spark, f"{path}/table", minutes.schema)
@@ -79,24 +77,26 @@ def stream_live_to_store(
 ) -> DataFrame:
     """Run the analytics as a service, between the broker and database that the session names.
 
-    ``spark.offermill.kafka.servers`` and ``spark.offermill.kafka.topic`` name the source, and
-    ``spark.offermill.jdbc.url`` and ``spark.offermill.jdbc.tableOptions`` the store. With a broker
-    the job runs until it is stopped. Without one, it follows ``topic_messages`` and ends once it
-    has caught up; without a database, it stores Parquet.
+    ``streaming.service`` lists the settings. With a broker the job runs until it is stopped, and
+    needs a named store and an ``output`` for its checkpoints and refused rows. Without one, it
+    follows ``topic_messages`` and ends once it has caught up.
     """
+    settings = ServiceSettings(spark)
+    topic = settings.topic()
+    if topic and not (output and settings.names_store):
+        raise ValueError("a service that reads a broker needs a named store and an output folder")
     path = output or new_folder(spark, "live")
-    checkpoints = f"{path}/checkpoints"
-    if url := spark.conf.get("spark.offermill.jdbc.url", None):
-        store = JdbcStore(spark, url, spark.conf.get("spark.offermill.jdbc.tableOptions", ""))
-    else:
-        store = ParquetStore(spark, f"{path}/store")
-    if servers := spark.conf.get("spark.offermill.kafka.servers", None):
-        topic = KafkaTopic(spark, servers, spark.conf.get("spark.offermill.kafka.topic", "offers"))
-        analytics.run_analytics(topic.stream(), store, checkpoints, live=True)
-    else:
-        intervals = dict.fromkeys(analytics.OUTPUTS, runner.AT_ONCE)
-        messages = _messages(spark, data_dir)
-        runner.catch_up(*analytics.start_analytics(messages, store, checkpoints, intervals))
+    store = settings.store(path)
+    live = analytics.LIVE_INTERVALS
+    queries = analytics.start_analytics(
+        topic.stream() if topic else _messages(spark, data_dir),
+        store,
+        f"{path}/checkpoints",
+        live if topic else dict.fromkeys(live, runner.AT_ONCE),
+        landing=f"{path}/landed",
+    )
+    wait = runner.await_all if topic else runner.catch_up
+    wait(*queries)
     return analytics.summarize_store(store)
 
 
@@ -116,22 +116,29 @@ def stream_restart_recovery(
     return stored
 
 
-def stream_late_data(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_late_data(
+    spark: SparkSession, data_dir: str, output: str | None = None, delay_minutes: int = 5
+) -> DataFrame:
     """Replay the topic six hours at a time, to see the minutes as a live consumer stores them.
 
     Offers count while their minute is open, and are dropped once it has closed. Each micro-batch's
-    watermark and late drops are written to ``<output>/progress``.
+    watermark and dropped offers are written to ``<output>/progress`` as the batch ends.
     """
     path = output or new_folder(spark, "late-data")
     fields = ["timestamp", "data_quality", "price_rub"]
     parsed = parse_offers(read_table(spark, data_dir, "topic_messages"), fields)
     block = period_number("broker_ts", 6 * HOUR)
     replay = Replay(parsed.select("broker_ts", "defect", *fields), block, f"{path}/topic")
-    minutes = fill_numeric_nulls(transforms.minute_stats(replay.stream(), by=()).drop("avg_price"))
+    minutes = transforms.minute_stats(replay.stream(), by=(), delay=f"{delay_minutes} minutes")
+    minutes = fill_numeric_nulls(minutes.drop("avg_price"))
     table = AppendTable(spark, f"{path}/table", minutes.schema)
-    reports = runner.play(replay, minutes, runner.appending_to(table), f"{path}/checkpoint")
-    progress = literal_rows(spark, map(astuple, reports), runner.BatchReport.columns)
-    progress.write.mode("append").json(f"{path}/progress")
+    report = LatenessReport(spark, f"{path}/progress", delay_minutes)
+
+    def store_and_report(rows: DataFrame, batch: runner.Batch) -> None:
+        table.append(rows, batch.commit_id)
+        report.add(batch.number, replay.block(batch.number))
+
+    runner.play(replay, minutes, store_and_report, f"{path}/checkpoint")
     return table.read()
 
 
@@ -153,11 +160,19 @@ def stream_anomaly_rate_alerts(
 
 
 def stream_duplicate_origins(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, lanes: int | None = None
 ) -> DataFrame:
-    """Link each duplicate to the original that arrived within five minutes of it."""
-    pairs = transforms.duplicate_origins(_messages(spark, data_dir))
-    return runner.drain(pairs, output or new_folder(spark, "origins"), large_state=True)
+    """Link each duplicate to the original that arrived within five minutes of it.
+
+    A burst of one id is spread over ``lanes`` tasks, and each duplicate is repeated as often. The
+    default, the square root of the cluster's cores, balances the two. A restart keeps the number
+    that its checkpoint began with.
+    """
+    path = output or new_folder(spark, "origins")
+    lanes = lanes or max(8, math.isqrt(spark.sparkContext.defaultParallelism))
+    lanes = runner.pinned(spark, f"{path}/checkpoint", "lanes", lanes)
+    pairs = transforms.duplicate_origins(_messages(spark, data_dir), lanes=lanes)
+    return runner.drain(pairs, path, large_state=True)
 
 
 def stream_latest_offers(
@@ -167,13 +182,9 @@ def stream_latest_offers(
     path = output or new_folder(spark, "latest-offers")
     messages = stream_in_batches(spark, data_dir, "topic_messages", batches, f"{path}/topic")
     listings = transforms.listings(messages)
-    bucket = F.pmod(F.xxhash64(*transforms.LISTING_KEY), _LISTING_BUCKETS)
-    table = UpsertTable(spark, f"{path}/table", listings.schema, bucket)
-
-    def upsert(rows: DataFrame, batch: runner.Batch) -> None:
-        table.upsert(transforms.newest_listings(rows), transforms.merge_listings)
-
-    runner.await_all(runner.start(listings, upsert, f"{path}/checkpoint"))
+    table = LayeredTable(spark, f"{path}/table", listings.schema, transforms.newest_listings)
+    query = runner.start(listings, lambda rows, _: table.upsert(rows), f"{path}/checkpoint")
+    runner.await_all(query)
     return table.read()
 
 

@@ -6,21 +6,38 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.faults.ground_truth import fault_log_lines
-from offermill.faults.injection import apply_rules, assign_faults, copy_last_normal, drop_gaps
+from offermill.faults.injection import (
+    apply_rules,
+    assign_faults,
+    copy_last_normal,
+    drop_gaps,
+    is_copy,
+)
 from offermill.faults.profile import FaultProfile
 from offermill.faults.rules import Rule, offer_rules
 from offermill.folders import Folder
 from offermill.functions.draws import DEFAULT_SEED, Draws
-from offermill.functions.times import iso_text
-from offermill.operators.encoding import encode_messages, is_sendable, scrub_records, with_envelope
+from offermill.functions.labels import record_id_of
+from offermill.functions.times import SECOND, iso_text
+from offermill.operators.encoding import (
+    RECORD,
+    encode_messages,
+    has_kind,
+    scrub_records,
+    with_envelope,
+)
+from offermill.operators.ordering import Ordering
 from offermill.operators.synthesis import Market, first_emitted, synthesize_offers
+from offermill.schemas import COPY_SUFFIX
+from offermill.sinks.appends import AppendTable
 from offermill.sinks.exports import WRITERS
 from offermill.sources.files import count_exported
-from offermill.sources.topics import HEADERS, Topic
+from offermill.sources.tables import SCHEMAS
+from offermill.sources.topics import HEADERS, Receipt, Topic
 from offermill.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -28,12 +45,52 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class SendReport:
-    """``failed`` counts records that have no encoding. A failed write raises instead."""
+    """``failed`` counts records without an encoding and refused ones. A failed write raises."""
 
     sent: int
     failed: int
 
 
+@dataclass(frozen=True)
+class RunTotals:
+    """A run's sends so far, with the clock of its earliest and latest in microseconds."""
+
+    sent: int = 0
+    failed: int = 0
+    first_at: int | None = None
+    last_at: int | None = None
+
+    def __add__(self, more: "RunTotals") -> "RunTotals":
+        times = {self.first_at, self.last_at, more.first_at, more.last_at} - {None}
+        span = min(times, default=None), max(times, default=None)
+        return RunTotals(self.sent + more.sent, self.failed + more.failed, *span)
+
+    def __str__(self) -> str:
+        counts = f"{self.sent} sent and {self.failed} failed"
+        return f"{counts} in {self.elapsed_seconds:.1f} s, {self.per_second:.1f} per second"
+
+    @property
+    def elapsed_seconds(self) -> float:
+        return 0.0 if self.first_at is None else (self.last_at - self.first_at) / SECOND
+
+    @property
+    def per_second(self) -> float:
+        return self.sent / self.elapsed_seconds if self.elapsed_seconds else 0.0
+
+
+@dataclass(frozen=True)
+class Logs:
+    """The folders, if any, in which a run logs its faults and gaps, and its sends."""
+
+    faults: str | None = None
+    deliveries: str | None = None
+    run_id: int = 1
+
+    def read_deliveries(self, spark: SparkSession) -> DataFrame:
+        """The logged sends, in the columns of ``delivery_log``. ``sent_at`` is the slot's clock."""
+        return AppendTable(spark, self.deliveries, SCHEMAS["delivery_log"]).read()
+
+
 @dataclass(frozen=True)
 class ExportReport:
     """``written`` is counted from the files; ``skipped`` payloads have no form in the format."""
@@ -59,17 +116,19 @@ class Generator:
             return self
         return replace(self, profile=self.profile.at_rate(fault_rate))
 
-    def schedule(self, slots: DataFrame) -> DataFrame:
+    def draw_faults(self, slots: DataFrame) -> DataFrame:
+        return assign_faults(slots, self.profile, Draws(seed=self.seed), gaps=True)
+
+    def schedule(self, slots: DataFrame, ordering: Ordering | None = None) -> DataFrame:
         """Decide each slot's ``fault``, and the ``origin`` slot whose offer it will carry.
 
         An offer follows from its slot, so a duplicate needs only the slot that it copies. The one
         shuffle of a run thus moves a few numbers per row, not whole offers.
         """
-        assigned = assign_faults(slots, self.profile, Draws(seed=self.seed), gaps=True)
-        own_origin = assigned.withColumn("origin", F.struct("counter", "clock"))
+        own_origin = self.draw_faults(slots).withColumn("origin", F.struct("counter", "clock"))
         if not self.profile.has_duplicates:
             return own_origin
-        return copy_last_normal(own_origin, ["origin"]).drop("source_counter")
+        return copy_last_normal(own_origin, ["origin"], ordering=ordering).drop("source_counter")
 
     def records(self, schedule: DataFrame) -> DataFrame:
         """The damaged, scrubbed record of every scheduled slot, gaps included."""
@@ -87,6 +146,14 @@ class Generator:
         damaged = apply_rules(with_envelope(offers.drop("slot")), self.profile, self._rules, draws)
         return scrub_records(damaged)
 
+    def record_ids(self, schedule: DataFrame) -> DataFrame:
+        """Add ``record_id``. Unless a custom rule might change it, no offer is made for that."""
+        if self.custom_rules:
+            return self.records(schedule)
+        suffix = F.when(is_copy(), COPY_SUFFIX).otherwise("")
+        original = record_id_of(F.col("origin.counter"))
+        return schedule.withColumn("record_id", F.concat(original, suffix))
+
     @cached_property
     def _rules(self) -> dict[str, Rule]:
         """Rules that build their expressions once, since a stream needs them for every batch."""
@@ -95,41 +162,53 @@ class Generator:
 
 def publish(records: DataFrame, topic: Topic, commit_id: str | None = None) -> SendReport:
     """Key, encode and send scrubbed records, counting them on the way."""
-    tally = Observation()
-    counted = records.observe(
-        tally, F.count_if(is_sendable()).alias("sent"), F.count_if(~is_sendable()).alias("failed")
-    )
-    headers = [name for name in HEADERS if name in records.columns]
-    messages = encode_messages(counted.where(is_sendable()))
-    messages = messages.select("counter", "msg_key", "msg_value", *headers)
-    is_new = topic.publish(messages, commit_id or uuid.uuid4().hex)
-    report = SendReport(**tally.get) if is_new else SendReport(sent=0, failed=0)
-    log.info("%d records sent, %d failed", report.sent, report.failed)
-    return report
+    receipt = _send(records, topic, commit_id or uuid.uuid4().hex)
+    totals = RunTotals(**receipt.figures) if receipt.is_new else RunTotals()
+    log.info("%d records sent, %d failed", totals.sent, totals.failed)
+    return SendReport(totals.sent, totals.failed)
 
 
 def publish_schedule(
-    schedule: DataFrame, generator: Generator, topic: Topic, log_path: str | None, commit_id: str
-) -> SendReport:
-    """Send the scheduled records, and log their faults and gaps in ``<log_path>/<commit_id>``."""
-    records = generator.records(schedule)
-    if log_path is not None:
-        Folder(schedule.sparkSession, log_path).publish(
-            commit_id, fault_log_lines(records).write.text
+    schedule: DataFrame, generator: Generator, topic: Topic, logs: Logs, commit_id: str
+) -> RunTotals:
+    """Send the scheduled records, and add a folder ``commit_id`` to each log.
+
+    A repeat completes what is missing, and gives the same totals.
+    """
+    spark = schedule.sparkSession
+    if logs.faults is not None:
+        lines = fault_log_lines(generator.record_ids(schedule))
+        Folder(spark, logs.faults).publish(commit_id, lines.write.text)
+    records = generator.records(drop_gaps(schedule))
+    if logs.deliveries is None:
+        return RunTotals(**_send(records, topic, commit_id).figures)
+    with cached(records):
+        receipt = _send(records, topic, commit_id)
+        entries = receipt.outcomes.select(
+            "counter",
+            F.lit(logs.run_id).cast("long").alias("run_id"),
+            F.when(has_kind(RECORD), F.col("record_id")).alias("record_id"),
+            F.col("msg_key").cast("string").alias("routing_key"),
+            F.col("clock").alias("sent_at"),
+            F.isnull("error_text").alias("ok"),
+            "error_text",
         )
-    return publish(drop_gaps(records), topic, commit_id)
+        Folder(spark, logs.deliveries).publish(commit_id, entries.write.parquet)
+    return RunTotals(**receipt.figures)
 
 
 def generate_and_publish(
     slots: DataFrame,
     generator: Generator,
     topic: Topic,
-    log_path: str | None = None,
+    logs: Logs = Logs(),
     count: int | None = None,
-) -> SendReport:
+) -> RunTotals:
     """Publish a record for every slot but the gaps, or only the first ``count`` such records."""
     with cached(generator.schedule(_up_to(slots, count))) as schedule:
-        return publish_schedule(schedule, generator, topic, log_path, uuid.uuid4().hex)
+        totals = publish_schedule(schedule, generator, topic, logs, uuid.uuid4().hex)
+    log.info("%s", totals)
+    return totals
 
 
 def generate_files(
@@ -148,8 +227,9 @@ def generate_files(
         raise ValueError(f"unknown format: {', '.join(sorted(unknown))}")
     generator = generator.at_rate(fault_rate)
     reports = []
-    with cached(drop_gaps(generator.schedule(_up_to(slots, count)))) as schedule:
-        emitted, records = schedule.count(), generator.records(schedule)
+    schedule = drop_gaps(generator.schedule(_up_to(slots, count)))
+    with cached(generator.records(schedule)) as records:
+        emitted = records.count()
         for name in formats:
             WRITERS[name](records, f"{path}/{name}")
             written = count_exported(slots.sparkSession, name, f"{path}/{name}")
@@ -157,6 +237,16 @@ def generate_files(
     return reports
 
 
+def _send(records: DataFrame, topic: Topic, commit_id: str) -> Receipt:
+    known = [name for name in (*HEADERS, "record_id") if name in records.columns]
+    messages = encode_messages(records).select("counter", "msg_key", "msg_value", *known)
+    figures = {"sent": F.count_if(F.isnull("error_text")), "failed": F.count("error_text")}
+    if "clock" in known:
+        clock = F.unix_micros("clock")
+        figures |= {"first_at": F.min(clock), "last_at": F.max(clock)}
+    return topic.send(messages, commit_id, *[one.alias(name) for name, one in figures.items()])
+
+
 def _up_to(slots: DataFrame, count: int | None) -> DataFrame:
     """The slots as far as the ``count``-th emitted one, with the gaps among them."""
     if count is None:

@@ -67,11 +67,15 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True)
 class Table:
-    """A result table: its name, its columns with their types, and the order it is stored in."""
+    """A result table: its name, its columns with their types, and the order it is stored in.
+
+    Files are kept by the UTC day of the column ``filed_by``, or else by the day they are written.
+    """
 
     name: str
     columns: Mapping[str, str]
     sort_by: tuple[str, ...]
+    filed_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -90,6 +94,7 @@ MINUTE_STATS = Table(
         "anomalies_count": "bigint",
     },
     sort_by=("event_time", "category"),
+    filed_by="event_time",
 )
 
 HOURLY_TRENDS = Table(
@@ -104,8 +109,10 @@ HOURLY_TRENDS = Table(
         "unique_sessions": "bigint",
     },
     sort_by=("date", "hour", "category"),
+    filed_by="date",
 )
 
+# Filed by arrival, since the event times of anomalies span ten years.
 ANOMALIES = Table(
     "anomalies",
     {

@@ -1,9 +1,8 @@
 """Append-only Parquet tables that take a repeated append only once."""
 
-import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
@@ -12,6 +11,8 @@ from offermill.operators.cleaning import clean_for_store, conform
 from offermill.schemas import Table
 from offermill.workspace import cached
 
+DELIVERY_KEY = {"row_id": "bigint", "batch_id": "bigint"}
+
 
 class AppendTable:
     """A folder, created if absent, with one subfolder per commit."""
@@ -39,31 +40,35 @@ class AppendTable:
 
 
 class DeliveryTable:
-    """Cleaned rows that come in numbered deliveries, each row stored once.
+    """Cleaned rows that come in numbered deliveries, each row stored once under ``batch_id=<n>``.
 
     A row is known by its ``batch_id`` and ``row_id``, so a delivery may come in parts, or again,
-    in any micro-batch. Only stored rows in the range of the arriving deliveries are looked at.
+    in any micro-batch, and a write that stopped half-way is completed by its repeat. Only the
+    folders of the arriving deliveries are looked at.
     """
 
-    _KEY = {"row_id": "bigint", "batch_id": "bigint"}
-
     def __init__(self, spark: SparkSession, path: str, table: Table):
-        self._table = Table(table.name, {**self._KEY, **table.columns}, table.sort_by)
-        self._rows = AppendTable(spark, path, self._table.ddl)
+        self._table = Table(table.name, {**DELIVERY_KEY, **table.columns}, table.sort_by)
+        self._folder = Folder(spark, path)
+        self._folder.create()
 
     def deliver(self, rows: DataFrame) -> int:
         """Store the rows that are new, and return their number."""
         with cached(conform(clean_for_store(rows), self._table)) as arrived:
-            first, last = arrived.agg(F.min("batch_id"), F.max("batch_id")).first()
-            if first is None:
-                return 0
-            known = self.read().where(F.col("batch_id").between(first, last))
-            with cached(arrived.join(known, list(self._KEY), "left_anti")) as new:
+            known = self.read(n for (n,) in arrived.select("batch_id").distinct().collect())
+            with cached(arrived.join(known, list(DELIVERY_KEY), "left_anti")) as new:
                 count = new.count()
                 if count:
-                    in_order = new.sortWithinPartitions("batch_id", *self._table.sort_by)
-                    self._rows.append(in_order, uuid.uuid4().hex)
+                    gathered = new.hint("rebalance", "batch_id")
+                    in_order = gathered.sortWithinPartitions("batch_id", *self._table.sort_by)
+                    in_order.write.parquet(self._folder.path, "append", partitionBy="batch_id")
         return count
 
-    def read(self) -> DataFrame:
-        return self._rows.read()
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the given deliveries, or of all."""
+        folders = [self._folder]
+        if batch_ids is not None:
+            folders = filter(Folder.exists, (self._folder / f"batch_id={n}" for n in batch_ids))
+        reader = self._folder.spark.read.schema(self._table.ddl)
+        stored = reader.option("basePath", self._folder.path).parquet(*[f.path for f in folders])
+        return stored.select(*self._table.columns)

@@ -27,18 +27,30 @@ def range_sorted(rows: DataFrame, sort_by: Sequence[str], files: int | None = No
 
 
 def write_sorted(
-    rows: DataFrame, sort_by: Sequence[str], path: str, files: int | None = None
+    rows: DataFrame,
+    sort_by: Sequence[str],
+    path: str,
+    files: int | None = None,
+    folders: Sequence[str] = (),
 ) -> None:
-    """Write Parquet files whose names and rows are in key order. Spark sizes them by default."""
+    """Write Parquet files whose names and rows are in key order. Spark sizes them by default.
+
+    With ``folders``, that holds within a subfolder for each value of those columns.
+    """
+    in_order = range_sorted(rows, [*folders, *sort_by], files)
     with default_settings(rows.sparkSession, _SKIPPABLE_TIMES):
-        range_sorted(rows, sort_by, files).write.parquet(path)
+        in_order.write.parquet(path, partitionBy=list(folders) or None)
 
 
 def read_with_positions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows with ``file_no``, their file's place in the set, and ``row_no``, both from 1."""
-    rows = spark.read.schema(schema).parquet(path)
-    names = [uri.rsplit("/", 1)[1] for uri in rows.inputFiles()]
-    names.sort(key=lambda name: [int(number) for number in _FILE_NAME.match(name).groups()])
-    files = literal_rows(spark, enumerate(names, 1), {"file_no": "int", "file_name": "string"})
-    placed = rows.selectExpr("*", "_metadata.file_name", "_metadata.row_index + 1 AS row_no")
-    return placed.join(files, "file_name").select(*rows.columns, "file_no", "row_no")
+    return with_positions(spark.read.schema(schema).parquet(path))
+
+
+def with_positions(stored: DataFrame) -> DataFrame:
+    """Add ``file_no``, the place of a row's file in the set, and ``row_no``, both from 1."""
+    names = [uri.rsplit("/", 1)[1] for uri in stored.inputFiles()]
+    names.sort(key=lambda name: (*map(int, _FILE_NAME.match(name).groups()), name))
+    columns = {"file_no": "int", "file_name": "string"}
+    files = literal_rows(stored.sparkSession, enumerate(names, 1), columns)
+    placed = stored.selectExpr("*", "_metadata.file_name", "_metadata.row_index + 1 AS row_no")
+    return placed.join(files, "file_name").select(*stored.columns, "file_no", "row_no")

@@ -1,20 +1,23 @@
-"""Stores for the result tables: Parquet tables in Spark's catalog, or a database over JDBC."""
+"""Stores for the result tables. This module has the one in Parquet; ``jdbc`` has a database."""
 
-import hashlib
 import logging
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable
+from datetime import date
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from offermill.folders import Folder
-from offermill.functions.literals import literal_rows
+from offermill.functions.times import utc_date
 from offermill.operators.cleaning import clean_for_store, conform
 from offermill.schemas import Table, quoted
-from offermill.sinks.sorted_files import range_sorted, write_sorted
-from offermill.sinks.strict import INSERT_BATCH_ROWS, mark_refused
+from offermill.sinks.day_tables import DAY, DayTable
+from offermill.sinks.strict import mark_refused, write_with_fallback
 from offermill.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -25,34 +28,37 @@ _MIN_ROWS_PER_TASK, _MAX_ROWS_PER_TASK = 50_000, 5_000_000
 class Store(ABC):
     """A database of append-only result tables.
 
-    Given a folder for ``rejects``, the store is strict: a row with a null or an out-of-range time
-    goes to ``<rejects>/<table>/<commit>``, where it cannot fail the rows sent with it.
+    Given a folder for ``rejects``, a row that the store refuses goes to
+    ``<rejects>/<table>/<commit>/`` with its ``reason``, and the rows sent with it are stored. A
+    ``strict`` store is known to refuse all nulls and times out of range, which are then not tried.
     """
 
-    def __init__(self, spark: SparkSession, rejects: str | None = None):
+    def __init__(self, spark: SparkSession, rejects: str | None = None, strict: bool = False):
+        if strict and rejects is None:
+            raise ValueError("a strict store needs a folder for its rejects")
         self.spark = spark
-        self._rejects = rejects
+        self._rejects, self._strict = rejects, strict
 
     def set_up(self, tables: Iterable[Table]) -> None:
         """Create what is absent, and fail unless every table then exists with its columns."""
         for table in tables:
             self._create(table)
-            if missing := set(table.columns) - set(self._columns(table)):
+            if missing := self._missing_columns(table):
                 raise RuntimeError(f"table {table.name} lacks {', '.join(sorted(missing))}")
 
     def append(self, table: Table, rows: DataFrame, commit_id: str) -> int:
-        """Clean the rows, fit them to the table and add them in its order; return their number.
+        """Clean the rows, fit them to the table and add them in its order; return how many it took.
 
-        Nothing is written for no rows, and the number of writing tasks follows the row count, so
-        frequent small appends do not scatter tiny files. A failed write raises.
+        A repeated commit adds nothing. Nothing is written for no rows, and the number of writing
+        tasks follows the row count. A write that fails for any reason but a refusal raises.
         """
         with cached(conform(clean_for_store(rows), table)) as fitted:
-            accepted = self._set_refused_aside(table, fitted, commit_id)
-            count = accepted.count()
+            promising = self._reject_foreseeable(table, fitted, commit_id)
+            count = promising.count()
             if count:
-                self._write(table, accepted, self._tasks_for(count), commit_id)
+                count -= self._write_or_reject(table, promising, self._tasks_for(count), commit_id)
                 if log.isEnabledFor(logging.DEBUG):
-                    log.debug("first rows: %s", accepted.orderBy(*table.sort_by).take(2))
+                    log.debug("first rows: %s", promising.orderBy(*table.sort_by).take(2))
         log.info("%s: %d rows in commit %s", table.name, count, commit_id)
         return count
 
@@ -64,21 +70,44 @@ class Store(ABC):
     def _create(self, table: Table) -> None: ...
 
     @abstractmethod
-    def _columns(self, table: Table) -> list[str]: ...
+    def _missing_columns(self, table: Table) -> set[str]: ...
 
     @abstractmethod
-    def _write(self, table: Table, rows: DataFrame, tasks: int, commit_id: str) -> None: ...
+    def _write(self, table: Table, tasks: int, rows: DataFrame, commit_id: str) -> None:
+        """Store the rows once under this commit, or raise ``Refusal`` if some are at fault."""
 
-    def _set_refused_aside(self, table: Table, rows: DataFrame, commit_id: str) -> DataFrame:
-        if self._rejects is None:
+    def _undo(self, table: Table, commit_id: str) -> None:
+        """Take back what a refused write has left. A store with atomic writes has nothing to do."""
+
+    def _required_columns(self, table: Table) -> list[str]:
+        """The columns that the store declares never to be null."""
+        return []
+
+    def _reject_foreseeable(self, table: Table, rows: DataFrame, commit_id: str) -> DataFrame:
+        required = None if self._strict else self._required_columns(table)
+        if self._rejects is None or required == []:
             return rows
-        marked = mark_refused(rows, table)
+        marked = mark_refused(rows, table, required)
         refused = marked.where("refused_column IS NOT NULL")
         if not refused.isEmpty():
-            folder = Folder(self.spark, self._rejects) / table.name
-            folder.publish(commit_id, refused.write.parquet)
+            reason = F.concat("refused_column", F.lit(" is null or out of range"))
+            self._reject(table, refused.withColumn("reason", reason), commit_id, "foreseen")
         return marked.where("refused_column IS NULL").drop("refused_column")
 
+    def _write_or_reject(self, table: Table, rows: DataFrame, tasks: int, commit_id: str) -> int:
+        write, undo = partial(self._write, table, tasks), partial(self._undo, table)
+        if self._rejects is None:
+            write(rows, commit_id)
+        elif (refused := write_with_fallback(rows, commit_id, write, undo)) is not None:
+            self._reject(table, refused, commit_id, "tried")
+            return refused.count()
+        return 0
+
+    def _reject(self, table: Table, refused: DataFrame, commit_id: str, kind: str) -> None:
+        folder = Folder(self.spark, self._rejects) / table.name / commit_id
+        folder.publish(kind, refused.write.parquet)
+        log.warning("%s: refused rows are in %s", table.name, folder.path)
+
     def _tasks_for(self, count: int) -> int:
         available = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         worthwhile = math.ceil(count / _MIN_ROWS_PER_TASK)
@@ -86,9 +115,10 @@ class Store(ABC):
 
 
 class ParquetStore(Store):
-    """Tables under ``<path>/<table>/<commit>/``, known to Spark SQL as ``<database>.<table>``.
+    """A ``DayTable`` for each table under ``<path>/<table>``, in which rows land exactly once.
 
-    A commit that is stored already is skipped, so a stream's rows land exactly once.
+    When a writer moves on to a later day, it merges the small files of the days that it leaves.
+    Given a ``database``, Spark SQL knows the tables there too, partitioned by ``day``.
     """
 
     def __init__(
@@ -97,95 +127,74 @@ class ParquetStore(Store):
         path: str,
         database: str | None = None,
         rejects: str | None = None,
+        strict: bool = False,
     ):
-        super().__init__(spark, rejects)
-        self._folder = Folder(spark, path).qualified()
-        digest = hashlib.sha256(self._folder.path.encode()).hexdigest()
-        self.database = database or f"offers_{digest[:12]}"
+        super().__init__(spark, rejects, strict)
+        self._folder, self._database = Folder(spark, path).qualified(), database
+        self._tables: dict[str, DayTable] = {}
+        self._open_days: dict[str, set[str]] = defaultdict(set)
 
-    def read(self, table: Table) -> DataFrame:
-        self.spark.catalog.refreshTable(self._name(table))
-        return self.spark.table(self._name(table))
+    def read(self, table: Table, days: Iterable[date | str] | None = None) -> DataFrame:
+        return self._files(table).read(days)
+
+    def maintain(self, table: Table, keep_days: int | None = None) -> list[str]:
+        """Merge and expire the closed days. Return the folders that may now be deleted."""
+        files = self._files(table)
+        files.maintain(keep_days)
+        self._register(table, files.days())
+        return files.superseded()
 
     def _create(self, table: Table) -> None:
         folder = self._folder / table.name
-        folder.create()
+        folder.publish_text("_columns", " ".join(table.columns))
+        if strays := [name for name in folder.names() if not name.startswith(f"{DAY}=")]:
+            raise RuntimeError(f"{folder.path} is not filed by day: it holds {strays[0]}")
+        if self._database is None:
+            return
         self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :path",
+            f"CREATE DATABASE IF NOT EXISTS {quoted(self._database)} LOCATION :path",
             args={"path": self._folder.path},
         )
-        database = self.spark.catalog.getDatabase(quoted(self.database))
+        database = self.spark.catalog.getDatabase(quoted(self._database))
         location = Folder(self.spark, unquote(database.locationUri))
         if location.qualified() != self._folder:
-            raise RuntimeError(f"database {self.database} lies in {location.path}")
+            raise RuntimeError(f"database {self._database} lies in {location.path}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) USING parquet"
-            " OPTIONS (recursiveFileLookup = true) LOCATION :path",
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}, {DAY} date)"
+            f" USING parquet PARTITIONED BY ({DAY}) LOCATION :path",
             args={"path": folder.path},
         )
-
-    def _columns(self, table: Table) -> list[str]:
-        return self.spark.table(self._name(table)).columns
-
-    def _write(self, table: Table, rows: DataFrame, tasks: int, commit_id: str) -> None:
-        folder = self._folder / table.name
-        folder.publish(commit_id, lambda path: write_sorted(rows, table.sort_by, path, tasks))
+        self._register(table, self._files(table).days())
+
+    def _missing_columns(self, table: Table) -> set[str]:
+        return set(table.columns) - set((self._folder / table.name).read_text("_columns").split())
+
+    def _write(self, table: Table, tasks: int, rows: DataFrame, commit_id: str) -> None:
+        day = F.col(table.filed_by) if table.filed_by else F.current_timestamp()
+        day = day if table.columns.get(table.filed_by) == "date" else utc_date(day)
+        dated = rows.withColumn(DAY, F.coalesce(day, F.lit(date(1970, 1, 1))))
+        grown = self._files(table).append(dated, commit_id, tasks)
+        left = {day for day in self._open_days[table.name] if grown and day < min(grown)}
+        for day in left:
+            self._files(table).merge(day)
+        self._open_days[table.name] = self._open_days[table.name] - left | set(grown)
+        self._register(table, [*left, *grown])
+
+    def _register(self, table: Table, days: Iterable[str]) -> None:
+        """Point the catalog's partitions at the current generation of their days."""
+        if self._database is None:
+            return
+        name, partition = self._name(table), f"PARTITION ({DAY} = :day)"
+        for day in days:
+            if folder := self._files(table).location(day):
+                for change in (f"ADD IF NOT EXISTS {partition}", f"{partition} SET"):
+                    statement = f"ALTER TABLE {name} {change} LOCATION :path"
+                    self.spark.sql(statement, args={"day": day, "path": folder.path})
+        self.spark.catalog.refreshTable(name)
+
+    def _files(self, table: Table) -> DayTable:
+        fresh = DayTable(self.spark, (self._folder / table.name).path, table)
+        return self._tables.setdefault(table.name, fresh)
 
     def _name(self, table: Table) -> str:
-        return f"{quoted(self.database)}.{quoted(table.name)}"
-
-
-class JdbcStore(Store):
-    """Tables in an outside database, written from the executors in batches of 1000 rows.
-
-    JDBC has no transaction across tasks, so rows land at least once. ``table_options`` ends each
-    ``CREATE TABLE`` and may use the sort key, as in ``ENGINE = MergeTree ORDER BY ({sort_by})``.
-    ``options`` go to Spark's JDBC source, for example ``user`` and ``password``.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        table_options: str = "",
-        connections: int = 8,
-        options: Mapping[str, str] | None = None,
-        rejects: str | None = None,
-    ):
-        super().__init__(spark, rejects)
-        self._table_options = table_options
-        self._connections = connections
-        self._options = {"url": url, "batchsize": INSERT_BATCH_ROWS, **(options or {})}
-
-    def read(self, table: Table) -> DataFrame:
-        """The table, fetched over several connections in ranges of its first sort column."""
-        column = table.sort_by[0]
-        bounds = f'SELECT min("{column}") AS low, max("{column}") AS high FROM {table.name}'
-        low, high = self._load(query=bounds).selectExpr("string(low)", "string(high)").first()
-        if low is None:
-            return self._load(dbtable=table.name)
-        return self._load(
-            dbtable=table.name,
-            partitionColumn=column,
-            lowerBound=low,
-            upperBound=high,
-            numPartitions=self._connections,
-        )
-
-    def _create(self, table: Table) -> None:
-        no_rows = literal_rows(self.spark, [], table.columns)
-        ending = self._table_options.format(sort_by=", ".join(table.sort_by))
-        self._writer(table, no_rows).option("createTableOptions", ending).save(mode="ignore")
-
-    def _columns(self, table: Table) -> list[str]:
-        return self._load(dbtable=table.name).columns
-
-    def _write(self, table: Table, rows: DataFrame, tasks: int, commit_id: str) -> None:
-        in_order = range_sorted(rows, table.sort_by, min(tasks, self._connections))
-        self._writer(table, in_order).save(mode="append")
-
-    def _load(self, **options) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options, **options).load()
-
-    def _writer(self, table: Table, rows: DataFrame):
-        return rows.write.format("jdbc").options(**self._options, dbtable=table.name)
+        return f"{quoted(self._database)}.{quoted(table.name)}"

@@ -1,14 +1,15 @@
 """Loading a table that refuses some rows, without losing the rows sent along with them."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from offermill.functions.literals import literal_rows
 from offermill.functions.times import SECOND, period_number
 from offermill.schemas import Table
 from offermill.sinks.split import write_split
+from offermill.workspace import materialize
 
 INSERT_BATCH_ROWS = 1000
 
@@ -16,15 +17,22 @@ INSERT_BATCH_ROWS = 1000
 _LAST_SECOND = 2**32 - 1
 
 
-def mark_refused(rows: DataFrame, table: Table) -> DataFrame:
-    """Add ``refused_column``: the table's first column that is null or a time out of range."""
+class Refusal(Exception):
+    """The target blames some of the rows that it was sent, rather than being out of order."""
+
+
+def mark_refused(rows: DataFrame, table: Table, required: Sequence[str] | None = None) -> DataFrame:
+    """Add ``refused_column``: the table's first column that is null or a time out of range.
+
+    If only some columns are ``required``, it is the first of those that is null.
+    """
 
     def is_fit(name: str) -> Column:
-        if table.columns[name] == "timestamp":
+        if required is None and table.columns[name] == "timestamp":
             return F.isnotnull(name) & period_number(name, SECOND).between(0, _LAST_SECOND)
         return F.isnotnull(name)
 
-    failures = [F.when(~is_fit(name), name) for name in table.columns]
+    failures = [F.when(~is_fit(name), name) for name in required or table.columns]
     return rows.withColumn("refused_column", F.coalesce(*failures))
 
 
@@ -35,36 +43,42 @@ def load_strictly(rows: DataFrame, table: Table, path: str) -> dict[str, DataFra
     return write_split(marked, outcome, {"stored": rows.columns, "rejects": marked.columns}, path)
 
 
-def send_with_fallback(
+def write_with_fallback(
     rows: DataFrame,
-    send: Callable[[pa.RecordBatch], None],
-    refusal: type[Exception],
-    rejects_path: str,
-    chunk_rows: int = INSERT_BATCH_ROWS,
-) -> DataFrame:
-    """Load a target whose constraints are unknown; write and return the rows that it refuses.
-
-    ``send`` runs on the executors and must take a chunk whole or raise ``refusal``. A refused
-    chunk is halved until the bad rows stand alone, which takes about 20 calls for one bad row in
-    1000. Any other error fails the task, and a retried task sends its chunks again.
+    commit_id: str,
+    write: Callable[[DataFrame, str], None],
+    undo: Callable[[str], None],
+) -> DataFrame | None:
+    """Load a target whose constraints are unknown. Return the rows it refuses, with a ``reason``.
+
+    If ``write`` raises ``Refusal``, what it left is undone and the rows are tried in halves, under
+    the ids ``<commit_id>.0`` and ``<commit_id>.1``, until the bad ones stand alone. One bad row in
+    1000 takes about 20 small jobs, so refusals that can be foreseen should be filtered beforehand.
     """
-    schema = rows.withColumn("reason", F.lit("")).schema
-
-    def refused(chunk: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        try:
-            send(chunk)
-        except refusal as error:
-            if chunk.num_rows == 1:
-                yield chunk.append_column("reason", pa.array([str(error)]))
-            else:
-                half = chunk.num_rows // 2
-                yield from refused(chunk.slice(0, half))
-                yield from refused(chunk.slice(half))
-
-    def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, chunk_rows):
-                yield from refused(batch.slice(start, chunk_rows))
-
-    rows.mapInArrow(load, schema).write.parquet(rejects_path)
-    return rows.sparkSession.read.schema(schema).parquet(rejects_path)
+    try:
+        return write(rows, commit_id)
+    except Refusal as refusal:
+        first_reason = str(refusal)
+    numbered = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
+    reasons = {}
+
+    def retry(refused: DataFrame, name: str, reason: str) -> None:
+        undo(name)
+        low, high = refused.agg(F.min("_number"), F.max("_number")).first()
+        if low == high:
+            reasons[low] = reason
+            return
+        middle = (low + high) // 2
+        for side, bounds in enumerate([(low, middle), (middle + 1, high)]):
+            half = numbered.where(F.col("_number").between(*bounds))
+            try:
+                write(half.drop("_number"), f"{name}.{side}")
+            except Refusal as again:
+                retry(half, f"{name}.{side}", str(again))
+        # A task of the refused job may still have been finishing when it was first undone.
+        undo(name)
+
+    retry(numbered, commit_id, first_reason)
+    columns = {"_number": "long", "reason": "string"}
+    found = literal_rows(rows.sparkSession, reasons.items(), columns)
+    return numbered.join(found, "_number").drop("_number")

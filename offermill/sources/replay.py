@@ -25,13 +25,20 @@ class Replay:
         in_blocks = rows.withColumn("block", block)
         root.publish("waiting", partial(write_partitioned, in_blocks, "block"))
         self._arrived.create()
-        names = self._arrived.names() + self._waiting.names()
+        arrived = self._arrived.names()
+        names, self._released = arrived + self._waiting.names(), len(arrived)
         self._blocks = sorted(names, key=lambda name: int(name.removeprefix("block=")))
 
     def release(self, blocks: int) -> None:
         """Let the first ``blocks`` blocks arrive, as far as they have not yet."""
-        for name in set(self._blocks[:blocks]).intersection(self._waiting.names()):
+        for name in self._blocks[self._released : blocks]:
             (self._waiting / name).move_to(self._arrived / name)
+            self._released += 1
+
+    def block(self, number: int) -> DataFrame:
+        """The rows of the n-th block, which must have arrived; none past the last block."""
+        paths = [(self._arrived / name).path for name in self._blocks[number : number + 1]]
+        return self._arrived.spark.read.schema(self._schema).parquet(*paths)
 
     def stream(self) -> DataFrame:
         reader = self._arrived.spark.readStream.schema(self._schema)

@@ -4,12 +4,13 @@ Both take messages with a ``counter``, ``msg_key`` and ``msg_value``, and both a
 stream of ``message_id``, ``msg_key``, ``msg_value`` and ``broker_ts``.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from offermill.folders import Folder
@@ -20,17 +21,48 @@ from offermill.sinks.split import write_partitioned
 # What a producer may know about a message. Consumers do not see it, but tests of them can.
 HEADERS = {"payload_kind": "string", "clock": "timestamp", "fault": "string"}
 
+# At most so many bytes frame a message in a request to the broker.
+_RECORD_OVERHEAD = 100
 
-class Topic(Protocol):
+
+@dataclass(frozen=True)
+class Receipt:
+    """The messages with their ``error_text``, figures on them, and whether this was a first try."""
+
+    outcomes: DataFrame
+    figures: dict
+    is_new: bool
+
+
+class Topic(ABC):
+    def send(self, messages: DataFrame, commit_id: str, *figures: Column) -> Receipt:
+        """Try every message. One that is refused costs no other.
+
+        The aggregates ``figures`` are computed over the outcomes while the messages are written.
+        """
+        error = F.when(F.isnull("msg_value"), "the payload has no encoding")
+        outcomes = messages.withColumn("error_text", error.otherwise(self._refusal()))
+        tally = Observation()
+        taken = outcomes.observe(tally, *figures).where("error_text IS NULL").drop("error_text")
+        is_new = self.publish(taken, commit_id)
+        counted = tally.get if is_new else outcomes.agg(*figures).first().asDict()
+        return Receipt(outcomes, counted, is_new)
+
+    @abstractmethod
     def publish(self, messages: DataFrame, commit_id: str) -> bool:
-        """Send the messages. Return false if this commit is known to have been sent before."""
+        """Write the messages. Return false if this commit is known to have been sent before."""
 
+    @abstractmethod
     def stream(self) -> DataFrame:
         """Subscribe to the topic."""
 
+    @abstractmethod
+    def _refusal(self) -> Column:
+        """Why the topic does not take a message; null if it does."""
+
 
 @dataclass(frozen=True)
-class KafkaTopic:
+class KafkaTopic(Topic):
     """A topic on a broker. It needs Spark's Kafka connector, and delivers at least once.
 
     ``options`` go to the connector: ``maxOffsetsPerTrigger`` bounds a micro-batch, and
@@ -51,7 +83,9 @@ class KafkaTopic:
         return True
 
     def stream(self) -> DataFrame:
-        options = self._options(subscribe=self.name, startingOffsets="latest")
+        options = self._options(
+            subscribe=self.name, startingOffsets="latest", maxOffsetsPerTrigger="10000000"
+        )
         received = self.spark.readStream.format(self.connector).options(**options).load()
         return received.selectExpr(
             "shiftleft(bigint(`partition`), 48) + `offset` AS message_id",
@@ -60,17 +94,23 @@ class KafkaTopic:
             "timestamp AS broker_ts",
         )
 
+    def _refusal(self) -> Column:
+        limit = int(self.options.get("kafka.max.request.size", 2**20))
+        size = F.length("msg_value") + F.coalesce(F.length("msg_key"), F.lit(0)) + _RECORD_OVERHEAD
+        return F.when(size > limit, f"the message exceeds {limit} bytes")
+
     def _options(self, **defaults: str) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
 
 @dataclass(frozen=True)
-class FolderTopic:
+class FolderTopic(Topic):
     """A topic as Parquet files, ``<path>/<commit>/partition=<n>/``. Each commit lands once.
 
     Messages with one key share a partition. A partition is a folder to which every task adds its
     own file, so publishing needs no shuffle and a busy key holds up no task. Any ``HEADERS``
-    are kept beside the message.
+    are kept beside the message. To rehearse failed sends, ``refuses`` is a condition on a message
+    under which the topic turns it down.
     """
 
     schema: ClassVar[str] = (
@@ -80,6 +120,7 @@ class FolderTopic:
     spark: SparkSession
     path: str
     partitions: int = 3
+    refuses: Column | None = None
 
     def publish(self, messages: DataFrame, commit_id: str) -> bool:
         spread = F.when(F.isnull("msg_key"), F.xxhash64("counter")).otherwise(F.xxhash64("msg_key"))
@@ -96,3 +137,7 @@ class FolderTopic:
     def stream(self) -> DataFrame:
         published = AppendTable(self.spark, self.path, self.schema).stream()
         return published.selectExpr("counter AS message_id", "msg_key", "msg_value", "broker_ts")
+
+    def _refusal(self) -> Column:
+        refused = F.lit(False) if self.refuses is None else self.refuses
+        return F.when(refused, "refused by the topic")

@@ -1,23 +1,23 @@
 """The analytics application: one topic feeds three stored tables and a console."""
 
 from collections.abc import Collection, Mapping
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from offermill.functions.aggregates import sum_or_zero
-from offermill.functions.times import hour_start
+from offermill.functions.times import hour_start, second_text
 from offermill.operators.parsing import parse_offers
 from offermill.schemas import ANOMALIES, HOURLY_TRENDS, MINUTE_STATS, RESULT_TABLES, Table
-from offermill.sinks.appends import AppendTable
 from offermill.sinks.stores import Store
 from offermill.streaming import transforms
-from offermill.streaming.runner import Batch, Write, appending_to, await_all, start
+from offermill.streaming.landing import Landing
+from offermill.streaming.runner import Batch, Write, await_all, start
+from offermill.workspace import cached
 
 CONSOLE, LANDING = "console", "landing"
-CONSOLE_ROWS = 20
 
 OUTPUTS = {
     MINUTE_STATS.name: transforms.minute_stats,
@@ -54,13 +54,15 @@ def run_analytics(
     live: bool = False,
     outputs: Collection[str] = tuple(OUTPUTS),
     landing: str | None = None,
+    console_rows: int | None = None,
 ) -> None:
     """Feed the outputs without end if ``live``, else until the waiting messages are worked off.
 
     If any output fails, the others are stopped and the failure is raised.
     """
     intervals = LIVE_INTERVALS if live else {}
-    await_all(*start_analytics(messages, store, checkpoints, intervals, outputs, landing))
+    choices = intervals, outputs, landing, console_rows
+    await_all(*start_analytics(messages, store, checkpoints, *choices))
 
 
 def start_analytics(
@@ -70,30 +72,35 @@ def start_analytics(
     intervals: Mapping[str, str],
     outputs: Collection[str] = tuple(OUTPUTS),
     landing: str | None = None,
+    console_rows: int | None = None,
 ) -> list[StreamingQuery]:
     """Set up the store and, only if that succeeds, start one query for each output.
 
     Each has its own interval and its own checkpoint, so a slow output holds up no other, and each
     reads and parses the topic for itself. Given a ``landing`` folder, the topic is parsed only
-    once, into a table there that the outputs follow. That halves the work at the price of a table
-    that grows with the topic. The choice must stay the same for as long as the checkpoints live.
+    once, into a table there that the outputs follow. That halves the work. This choice and the
+    outputs must stay the same for as long as the checkpoints live. The console prints every closed
+    minute, unless ``console_rows`` limits it.
     """
     tables = [table for table in RESULT_TABLES if table.name in outputs]
     store.set_up(tables)
-    writes = {CONSOLE: print_minutes, **{table.name: _appender(store, table) for table in tables}}
+    writes = {table.name: _appender(store, table) for table in tables}
+    writes[CONSOLE] = partial(print_minutes, limit=console_rows)
     queries = []
     try:
         if landing is not None:
             parsed = parse_offers(messages, _LANDED_FIELDS).select("defect", *_LANDED_FIELDS)
-            landed = AppendTable(store.spark, landing, parsed.schema)
+            landed = Landing(store.spark, landing, parsed.schema)
             every = intervals.get(LANDING)
-            queries.append(start(parsed, appending_to(landed), f"{checkpoints}/{LANDING}", every))
+            queries.append(start(parsed, landed.append, f"{checkpoints}/{LANDING}", every))
             if every is None:
                 queries[0].awaitTermination()
             messages = landed.stream()
         for name in outputs:
             result, checkpoint = OUTPUTS[name](messages), f"{checkpoints}/{name}"
             queries.append(start(result, writes[name], checkpoint, intervals.get(name)))
+        if landing is not None:
+            landed.followers = queries[1:]
     except BaseException:
         for query in queries:
             query.stop()
@@ -101,14 +108,19 @@ def start_analytics(
     return queries
 
 
-def print_minutes(minutes: DataFrame, batch: Batch) -> None:
-    """Print the newest minutes that a micro-batch closed, with no cell cut short.
+def print_minutes(minutes: DataFrame, batch: Batch, limit: int | None = None) -> None:
+    """Print the minutes that a micro-batch closed, newest first, with no cell cut short.
 
-    Spark's console sink shows as few rows, but fetches the whole micro-batch to do so.
+    They are fetched a partition at a time, where Spark's console sink would fetch them all at once.
     """
-    print(f"Minutes closed in batch {batch.number}")
-    newest_first = minutes.orderBy(F.desc("event_time"), "category", "marketplace")
-    newest_first.show(CONSOLE_ROWS, truncate=False)
+    print(f"Minutes closed in batch {batch.number}\n|{'|'.join(minutes.columns)}|")
+    cells = [second_text(name) if name == "event_time" else name for name in minutes.columns]
+    line = F.format_string("|%s" * len(cells) + "|", *cells)
+    with cached(minutes):
+        in_order = minutes.orderBy(F.desc("event_time"), "category", "marketplace")
+        shown = in_order if limit is None else in_order.limit(limit)
+        for (text,) in shown.select(line).toLocalIterator():
+            print(text)
 
 
 def summarize_store(store: Store) -> DataFrame:

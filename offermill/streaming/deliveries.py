@@ -1,11 +1,22 @@
 """Storing the anomalies of numbered deliveries, any of which may be handed over twice."""
 
+import uuid
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from offermill.functions.times import utc_date
+from offermill.operators.cleaning import clean_for_store, conform
 from offermill.operators.sales import anomaly_feed
-from offermill.schemas import ANOMALIES
-from offermill.sinks.appends import DeliveryTable
+from offermill.schemas import ANOMALIES, Table
+from offermill.sinks.appends import DELIVERY_KEY, DeliveryTable
+from offermill.sinks.day_tables import DAY, DayTable
 from offermill.streaming.runner import await_all, start
+from offermill.workspace import cached
+
+ARRIVED_ANOMALIES = Table(
+    ANOMALIES.name, {**DELIVERY_KEY, "arrival_date": "date", **ANOMALIES.columns}, ANOMALIES.sort_by
+)
 
 
 def deliver_anomalies(offers: DataFrame, table: DeliveryTable) -> int:
@@ -19,3 +30,22 @@ def store_deliveries(offers: DataFrame, path: str) -> DeliveryTable:
     anomalies = anomaly_feed(offers, keep=["row_id", "batch_id"])
     await_all(start(anomalies, lambda rows, _: table.deliver(rows), f"{path}/checkpoint"))
     return table
+
+
+def file_by_arrival(offers: DataFrame, table: DayTable) -> int:
+    """Add the offers' anomalies to a table of ``ARRIVED_ANOMALIES``; return how many were new.
+
+    Each delivery gets files of its own. Rows that their day has already, or had before it expired,
+    are left out.
+    """
+    dated = offers.withColumn("arrival_date", utc_date("received_at"))
+    anomalies = anomaly_feed(dated, keep=[*DELIVERY_KEY, "arrival_date"])
+    days = [row.arrival_date for row in anomalies.select("arrival_date").distinct().collect()]
+    open_days = [day for day in days if not table.is_expired(day)]
+    arrived = conform(clean_for_store(anomalies), ARRIVED_ANOMALIES)
+    in_time = arrived.withColumn(DAY, F.col("arrival_date")).where(F.col(DAY).isin(open_days))
+    with cached(in_time.join(table.read(open_days), list(DELIVERY_KEY), "left_anti")) as new:
+        count = new.count()
+        if count:
+            table.append(new, uuid.uuid4().hex, apart=["batch_id"])
+    return count

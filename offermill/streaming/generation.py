@@ -1,28 +1,36 @@
 """The producer as a stream, to keep a topic fed with faulty test offers."""
 
+import json
+import logging
 from collections import deque
+from dataclasses import asdict, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from offermill.faults.injection import is_copy, is_original
 from offermill.folders import Folder, OwnFolder
-from offermill.producer import Generator, publish_schedule
-from offermill.schemas import NORMAL
+from offermill.functions.literals import literal_rows
+from offermill.operators.ordering import Ordering
+from offermill.producer import Generator, Logs, RunTotals, publish_schedule
 from offermill.sources.topics import Topic
 from offermill.streaming.runner import Batch, start
 from offermill.workspace import cached
 
+log = logging.getLogger(__name__)
+
 # A restart repeats the last micro-batch, which reads what the one before it left.
 _CARRIES_KEPT = 2
+_COUNTERS_PER_BUCKET = 2**16
 
 
 class SlotPublisher:
     """Publishes micro-batches of slots, whose counters must rise from one batch to the next.
 
-    A duplicate may copy an offer of an earlier batch. So each batch saves its last normal slot
-    in the checkpoint, and the next one schedules that slot again without sending it. The topic
-    then gets the same messages however the stream is cut, and across restarts.
+    A duplicate may copy an offer of an earlier batch. So each batch saves its last normal slot in
+    the checkpoint, with the run's ``totals``, and the next one schedules that slot again without
+    sending it. Messages and totals are then the same however the stream is cut or restarted.
     """
 
     def __init__(
@@ -31,27 +39,47 @@ class SlotPublisher:
         generator: Generator,
         topic: Topic,
         checkpoint: str,
-        log_path: str | None = None,
+        logs: Logs = Logs(),
     ):
-        self._generator, self._topic, self._log_path = generator, topic, log_path
-        self._carries = Folder(spark, checkpoint) / "last_normal"
+        self._generator = replace(generator, market=generator.market.stored())
+        self._topic, self._logs = topic, logs
+        self._carries = Folder(spark, checkpoint) / "carries"
         self._own_carries: deque[OwnFolder] = deque()
+        saved = self._carries.names()
+        self.totals = self._load(int(saved[-1]))[1] if saved else RunTotals()
 
     def __call__(self, slots: DataFrame, batch: Batch) -> None:
-        slots = slots.select("counter", "clock")
-        due = slots.withColumn("is_new", F.lit(True))
-        if batch.number > 0:
-            carry = self._carries / str(batch.number - 1)
-            carried = slots.sparkSession.read.schema(slots.schema).parquet(carry.path)
-            due = due.unionByName(carried.withColumn("is_new", F.lit(False)))
-        with cached(due), cached(self._generator.schedule(due)) as schedule:
-            new = schedule.where("is_new")
-            publish_schedule(new, self._generator, self._topic, self._log_path, batch.commit_id)
-            normal = schedule.where(F.col("fault") == NORMAL).select(*slots.columns)
-            self._save(normal.orderBy(F.desc("counter")).limit(1), str(batch.number))
-
-    def _save(self, last_normal: DataFrame, name: str) -> None:
-        if saved := self._carries.publish(name, last_normal.write.parquet):
+        source, totals = self._load(batch.number - 1) if batch.number else (None, RunTotals())
+        due = slots.select("counter", "clock", F.lit(True).alias("is_new"))
+        if source is not None:
+            carried = literal_rows(slots.sparkSession, [source], {"counter": "long", "at": "long"})
+            due = due.union(carried.select("counter", F.timestamp_micros("at"), F.lit(False)))
+        buckets = self._summarize(due)
+        ordering = Ordering(due, ["counter"], cuts=_cuts(buckets, slots.sparkSession))
+        with cached(self._generator.schedule(due, ordering).where("is_new")) as new:
+            sent = publish_schedule(new, self._generator, self._topic, self._logs, batch.commit_id)
+        self.totals = totals + sent
+        self._save(batch.number, _next_source(buckets))
+        log.info("so far: %s", self.totals)
+
+    def _summarize(self, slots: DataFrame) -> list[Row]:
+        """Per fixed range of counters: its first one, last normal slot and first duplicate."""
+        drawn = self._generator.draw_faults(slots)
+        slot = F.struct("counter", F.unix_micros("clock"))
+        ranges = drawn.groupBy(F.expr(f"counter div {_COUNTERS_PER_BUCKET}")).agg(
+            F.min("counter").alias("first"),
+            F.max(F.when(is_original(), slot)).alias("last_normal"),
+            F.min(F.when(is_copy(), slot)).alias("first_copy"),
+        )
+        return sorted(ranges.collect())
+
+    def _load(self, number: int) -> tuple[list | None, RunTotals]:
+        saved = json.loads(self._carries.read_text(f"{number:012d}"))
+        return saved["source"], RunTotals(**saved["totals"])
+
+    def _save(self, number: int, source: Row | None) -> None:
+        carry = json.dumps({"source": source, "totals": asdict(self.totals)})
+        if saved := self._carries.publish_text(f"{number:012d}", carry):
             self._own_carries.append(saved)
         if len(self._own_carries) > _CARRIES_KEPT:
             self._own_carries.popleft().remove()
@@ -62,9 +90,21 @@ def start_generating(
     generator: Generator,
     topic: Topic,
     checkpoint: str,
-    log_path: str | None = None,
+    logs: Logs = Logs(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Publish a record for every slot of a stream, gaps excepted."""
-    publisher = SlotPublisher(slots.sparkSession, generator, topic, checkpoint, log_path)
+    publisher = SlotPublisher(slots.sparkSession, generator, topic, checkpoint, logs)
     return start(slots, publisher, checkpoint, every)
+
+
+def _cuts(buckets: list[Row], spark: SparkSession) -> list[tuple]:
+    """Counters that cut the buckets into slices of as many each, at most one per partition."""
+    step = len(buckets) // int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    return [(bucket.first,) for bucket in buckets[step::step]]
+
+
+def _next_source(buckets: list[Row]) -> Row | None:
+    """The last normal slot or, if there is none, the first duplicate, which has turned normal."""
+    normal = [bucket.last_normal for bucket in reversed(buckets)]
+    return next(filter(None, normal + [bucket.first_copy for bucket in buckets]), None)

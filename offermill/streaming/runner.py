@@ -4,7 +4,6 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -53,24 +52,16 @@ class Batch:
 
 @dataclass(frozen=True)
 class BatchReport:
-    """What a micro-batch did.
+    """What a micro-batch did, for the log. ``lateness`` has the report that counts late offers.
 
-    Spark counts ``late_drops`` after each task has merged the rows of a group, and does not count
+    Spark counts ``late_groups`` after each task has merged the rows of a group, and does not count
     ``state_rows`` for a query with large state.
     """
 
-    columns: ClassVar[dict[str, str]] = {
-        "batch": "bigint",
-        "input_rows": "bigint",
-        "watermark": "string",
-        "late_drops": "bigint",
-        "state_rows": "bigint",
-    }
-
     batch: int
     input_rows: int
     watermark: str | None
-    late_drops: int
+    late_groups: int
     state_rows: int
 
 
@@ -151,7 +142,7 @@ def drain(
     return table.read()
 
 
-def play(replay: Replay, result: DataFrame, write: Write, checkpoint: str) -> list[BatchReport]:
+def play(replay: Replay, result: DataFrame, write: Write, checkpoint: str) -> None:
     """Run a query over a replay with exactly one micro-batch per block.
 
     The next block arrives while a micro-batch is being written. So Spark is never idle in between,
@@ -163,9 +154,14 @@ def play(replay: Replay, result: DataFrame, write: Write, checkpoint: str) -> li
         replay.release(batch.number + 2)
 
     replay.release(1)
-    query = start(result, write_and_release, checkpoint, every=AT_ONCE)
-    catch_up(query)
-    return batch_reports(query)
+    catch_up(start(result, write_and_release, checkpoint, every=AT_ONCE))
+
+
+def pinned(spark: SparkSession, checkpoint: str, name: str, value: int) -> int:
+    """A number that a query's state depends on: as saved with the checkpoint, else ``value``."""
+    settings = Folder(spark, checkpoint) / "settings"
+    settings.publish_text(name, str(value))
+    return int(settings.read_text(name))
 
 
 def batch_reports(query: StreamingQuery) -> list[BatchReport]:
@@ -175,7 +171,7 @@ def batch_reports(query: StreamingQuery) -> list[BatchReport]:
             batch=progress.batchId,
             input_rows=progress.numInputRows,
             watermark=progress.eventTime.get("watermark"),
-            late_drops=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
+            late_groups=sum(state.numRowsDroppedByWatermark for state in progress.stateOperators),
             state_rows=sum(state.numRowsTotal for state in progress.stateOperators),
         )
         for progress in query.recentProgress

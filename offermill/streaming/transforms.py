@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.labels import is_normal
@@ -89,12 +89,13 @@ def anomaly_rate_alerts(
     )
 
 
-def duplicate_origins(messages: DataFrame, max_minutes: int = 5, lanes: int = 4) -> DataFrame:
+def duplicate_origins(messages: DataFrame, max_minutes: int = 5, lanes: int = 8) -> DataFrame:
     """Pair each duplicate with the deliveries of its original that came within ``max_minutes``.
 
     The join key is the id, a period of arrival time and a lane, so an original that is delivered
     over and over is spread over many tasks. Copies are few, and each is repeated for every lane
     and for the two periods that its reach can touch. Watermarks drop what is too old to match.
+    The number of ``lanes`` must stay the same for as long as the query's checkpoint lives.
     """
     reach = max_minutes * MINUTE
     period = 2 * reach
@@ -145,17 +146,20 @@ def newest_listings(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*LISTING_KEY).agg(newest.alias("newest")).select(*LISTING_KEY, "newest.*")
 
 
-def merge_listings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return newest_listings(stored.unionByName(arrived))
+def stream_time() -> Column:
+    """The event time as watermarks follow it.
+
+    A watermark starts at 1970, so it runs on a copy of the time that lies after that. An offer from
+    a reset clock is then not late before anything has arrived.
+    """
+    return F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
 
 
 def _watermarked_offers(messages: DataFrame, fields: Iterable[str], delay: str) -> DataFrame:
     """The normal offers that have an event time, under a watermark that follows it.
 
     The watermark comes after the filter on the label: one faulty offer dated ten years ahead would
-    otherwise make all later ones late. It starts at 1970, so it runs on a copy of the time that
-    lies after that; an offer from a reset clock is then not late before anything has arrived.
+    otherwise make all later ones late.
     """
-    stream_time = F.greatest("timestamp", F.timestamp_seconds(F.lit(1)))
-    offers = timed_normal_offers(messages, fields).withColumn(_STREAM_TIME, stream_time)
+    offers = timed_normal_offers(messages, fields).withColumn(_STREAM_TIME, stream_time())
     return offers.withWatermark(_STREAM_TIME, delay)

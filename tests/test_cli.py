@@ -5,7 +5,11 @@ from pathlib import Path
 import pytest
 
 from offermill.cli import main
+from offermill.operators.deliveries import delivery_stats
+from offermill.operators.reconciliation import reconcile_deliveries
 from offermill.plans import all_jobs
+from offermill.producer import Logs
+from offermill.sources.topics import FolderTopic
 from tests.helpers import data_files, file_lines
 
 
@@ -37,6 +41,20 @@ def test_what_is_produced_can_be_consumed(spark, tmp_path):
     found = spark.table("consumed.anomalies").groupBy("anomaly_type").count()
     assert dict(found.collect()) == dict(planted.collect()) != {}
     assert not spark.table("consumed.minute_stats").isEmpty()
+    main(["maintain", f"{tmp_path}/store", "--database=consumed"])
+    assert spark.table("consumed.anomalies").count() == sum(dict(planted.collect()).values())
+
+
+def test_the_monitoring_jobs_read_the_log_of_the_producer(spark, tmp_path, capsys):
+    options = ["--count=1001", "--per-second=10", f"--delivery-log={tmp_path}/log", "--run-id=7"]
+    main(["produce", f"--topic={tmp_path}/topic", *options])
+    assert "1001 sent and 0 failed in 100.1 s, 10.0 per second" in capsys.readouterr().out
+    log = Logs(deliveries=f"{tmp_path}/log").read_deliveries(spark)
+    stats = delivery_stats(log).select("run_id", "sent", "failed", "elapsed_seconds")
+    assert [tuple(run) for run in stats.collect()] == [(7, 1001, 0, 100.1)]
+    messages = FolderTopic(spark, f"{tmp_path}/topic").read()
+    assert reconcile_deliveries(log, messages).isEmpty()
+    assert reconcile_deliveries(log, messages.where("counter > 5")).first().finding == "lost"
 
 
 def test_what_is_exported_can_be_loaded(spark, small_dir, tmp_path, capsys):

@@ -4,8 +4,13 @@ import json
 
 import pytest
 from pyspark.sql import datasource
+from pyspark.sql import functions as F
 
+from offermill import cli
+from offermill.plans.streams import stream_live_to_store
+from offermill.session import default_settings
 from offermill.sources.topics import KafkaTopic
+from offermill.streaming import analytics, runner
 from offermill.streaming.runner import drain
 from tests.helpers import frame_of, rows_of
 
@@ -78,3 +83,43 @@ def test_publishing_sends_only_key_and_value(spark, topic_type, tmp_path):
         "key": "01",
         "value": "ff",
     }
+
+
+def test_a_message_too_large_for_the_broker_costs_no_other(spark, topic_type, tmp_path):
+    options = {"notes": str(tmp_path / "notes.json"), "kafka.max.request.size": "200"}
+    rows = [(1, b"k", b"small"), (2, b"k", bytes(200))]
+    messages = frame_of(spark, rows, "counter bigint, msg_key binary, msg_value binary")
+    topic = topic_type(spark, "broker.invalid:9092", "offers", options)
+    receipt = topic.send(messages, "commit", F.count("error_text").alias("failed"))
+    assert receipt.figures == {"failed": 1}
+    assert json.loads((tmp_path / "notes.json").read_text())["value"] == b"small".hex()
+
+
+def test_the_service_passes_its_options_to_the_broker(spark, topic_type, tmp_path, monkeypatch):
+    """The stand-in sends its options as a message, so this option comes back as an anomaly."""
+    monkeypatch.setattr(KafkaTopic, "connector", topic_type.connector)
+    monkeypatch.setattr(runner, "await_all", runner.catch_up)
+    for output in analytics.LIVE_INTERVALS:
+        monkeypatch.setitem(analytics.LIVE_INTERVALS, output, runner.AT_ONCE)
+    settings = {
+        "spark.offermill.kafka.servers": "broker.invalid:9092",
+        "spark.offermill.kafka.option.data_quality": "passed on",
+        "spark.offermill.store.path": f"{tmp_path}/store",
+        "spark.offermill.store.database": "served",
+    }
+    with default_settings(spark, settings):
+        with pytest.raises(ValueError, match="output folder"):
+            stream_live_to_store(spark, "unused")
+        stream_live_to_store(spark, "unused", f"{tmp_path}/output")
+    assert [row.anomaly_type for row in spark.table("served.anomalies").collect()] == ["passed on"]
+
+
+def test_consuming_once_starts_at_the_earliest_message(spark, topic_type, tmp_path, monkeypatch):
+    received = []
+    monkeypatch.setattr(KafkaTopic, "connector", topic_type.connector)
+    monkeypatch.setattr(cli, "run_analytics", lambda messages, *_, **__: received.append(messages))
+    places = ["--bootstrap=broker.invalid", "--topic=t", f"--store={tmp_path}", "--checkpoint=c"]
+    cli.main(["consume", *places, "--once", "--kafka-option=minPartitions=64"])
+    (message,) = rows_of(drain(received[0], f"{tmp_path}/drained"))
+    options = json.loads(message["msg_value"])
+    assert (options["startingoffsets"], options["minpartitions"]) == ("earliest", "64")

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from offermill.folders import Folder
 from offermill.plans import equivalent_sql, storage
 from offermill.schemas import ANOMALIES, HOURLY_TRENDS, RESULT_TABLES, Table
+from offermill.sinks.appends import DeliveryTable
+from offermill.sinks.jdbc import JdbcStore
+from offermill.sinks.layers import LayeredTable
 from offermill.sinks.sorted_files import read_with_positions, write_sorted
 from offermill.sinks.sql_dump import write_inserts
-from offermill.sinks.stores import JdbcStore, ParquetStore
-from offermill.sinks.strict import send_with_fallback
+from offermill.sinks.stores import ParquetStore
+from offermill.sinks.strict import Refusal, write_with_fallback
 from offermill.sinks.upserts import UpsertTable
 from offermill.sources.tables import read_table, stream_table
 from offermill.streaming.deliveries import deliver_anomalies, store_deliveries
@@ -63,7 +66,7 @@ def test_a_parquet_store_skips_replays_and_empty_batches(spark, tmp_path):
     store.set_up(RESULT_TABLES)
     prices = spark.range(10).toDF("price")
     store.append(ANOMALIES, prices.limit(0), "0")
-    assert not list((tmp_path / "anomalies").iterdir())
+    assert not [entry for entry in (tmp_path / "anomalies").iterdir() if entry.is_dir()]
     store.append(ANOMALIES, prices, "1")
     store.append(ANOMALIES, prices, "1")
     assert len(data_files(tmp_path)) == 1
@@ -72,7 +75,7 @@ def test_a_parquet_store_skips_replays_and_empty_batches(spark, tmp_path):
 
 
 def test_a_strict_store_sets_refused_rows_aside(spark, jdbc_url, tmp_path):
-    store = JdbcStore(spark, jdbc_url, rejects=str(tmp_path))
+    store = JdbcStore(spark, jdbc_url, rejects=str(tmp_path), strict=True)
     store.set_up([ANOMALIES])
     rows = [
         (datetime(2025, 1, 1), "kept", "", None, "c"),
@@ -81,8 +84,45 @@ def test_a_strict_store_sets_refused_rows_aside(spark, jdbc_url, tmp_path):
     ]
     assert store.append(ANOMALIES, frame_of(spark, rows, ANOMALIES.ddl), "7") == 1
     assert [row["anomaly_type"] for row in rows_of(store.read(ANOMALIES))] == ["kept"]
-    rejects = spark.read.parquet(f"{tmp_path}/anomalies/7").select("anomaly_type", "refused_column")
-    assert dict(rejects.collect()) == {"nameless": "product_name", "far ahead": "timestamp"}
+    rejects = spark.read.parquet(f"{tmp_path}/anomalies/7/*")
+    found = dict(rejects.select("anomaly_type", "refused_column").collect())
+    assert found == {"nameless": "product_name", "far ahead": "timestamp"}
+
+
+def test_a_database_keeps_the_neighbours_of_refused_rows_once(spark, jdbc_url, tmp_path):
+    def opened() -> JdbcStore:
+        store = JdbcStore(spark, jdbc_url, rejects=str(tmp_path), database="shop")
+        store.set_up([ANOMALIES])
+        return store
+
+    store = opened()
+    store.execute('ALTER TABLE shop.anomalies ADD CHECK ("price" <> 13)')
+    store.execute('ALTER TABLE shop.anomalies ALTER COLUMN "timestamp" NOT NULL')
+    rows = spark.range(20).selectExpr("id AS price", "timestamp(nullif(id, 4)) AS timestamp")
+    assert store.append(ANOMALIES, rows, "1") == 18
+    assert store.append(ANOMALIES, rows.where("price = 0"), "10") == 1
+    assert opened().append(ANOMALIES, rows, "1") == 18
+    prices = sorted(row["price"] for row in rows_of(store.read(ANOMALIES)))
+    assert prices == [0, *(price for price in range(20) if price not in (4, 13))]
+    reasons = by("price", rows_of(spark.read.parquet(f"{tmp_path}/anomalies/1/*")))
+    assert reasons.keys() == {4, 13}
+    assert "timestamp is null" in reasons[4]["reason"] and "constraint" in reasons[13]["reason"]
+    store.execute('ALTER TABLE shop.anomalies DROP COLUMN "category"')
+    with pytest.raises(Exception, match="category"):
+        store.append(ANOMALIES, rows, "2")
+
+
+def test_a_replayed_commit_adds_nothing(spark, store):
+    store.set_up([ANOMALIES])
+    for commit_id in ("1", "2", "2"):
+        store.append(ANOMALIES, spark.range(5).toDF("price"), commit_id)
+    assert store.read(ANOMALIES).count() == 10
+
+
+def test_a_store_without_a_name_leaves_the_catalog_alone(spark, small_dir):
+    databases = spark.catalog.listDatabases()
+    storage.sink_create_tables(spark, small_dir)
+    assert spark.catalog.listDatabases() == databases
 
 
 def test_a_database_name_cannot_stand_for_two_folders(spark, tmp_path):
@@ -116,6 +156,36 @@ def test_deliveries_are_stored_once_however_they_arrive(
     assert_matches_sql(table.read(), awkward_dir, expected)
 
 
+def test_a_delivery_reads_no_file_of_another(spark, small_dir, tmp_path):
+    offers = read_table(spark, small_dir, "offer_archive")
+    offers = offers.withColumn("batch_id", F.col("row_id") % 2)
+    table = DeliveryTable(spark, str(tmp_path), ANOMALIES)
+    assert deliver_anomalies(offers.where("batch_id = 0"), table) > 0
+    for file in data_files(tmp_path):
+        file.write_text("corrupted for the test")
+    assert deliver_anomalies(offers.where("batch_id = 1"), table) > 0
+    assert deliver_anomalies(offers.where("batch_id = 1"), table) == 0
+
+
+def test_a_layered_upsert_writes_as_much_as_its_batch_not_as_its_table(spark, tmp_path):
+    def newest(rows):
+        return rows.groupBy("id").agg(F.max("value").alias("value"))
+
+    def batch(ids: int, value: int):
+        return spark.range(ids).select(F.xxhash64("id").alias("id"), F.lit(value).alias("value"))
+
+    table = LayeredTable(spark, str(tmp_path), batch(0, 0).schema, newest, fan_in=3)
+    table.upsert(batch(20_000, 0))
+    base, written = data_files(tmp_path), {}
+    for value in (1, 2, 3, 4, 5, 6, 7, 7, 2):
+        table.upsert(batch(10, value))
+        written |= {file: pq.read_metadata(file).num_rows for file in data_files(tmp_path)}
+    assert sum(rows for file, rows in written.items() if file not in base) <= 2 * 9 * 10
+    assert set(base) <= set(data_files(tmp_path)) and len(list(tmp_path.iterdir())) <= 7
+    reopened = LayeredTable(spark, str(tmp_path), batch(0, 0).schema, newest)
+    assert dict(reopened.read().groupBy("value").count().collect()) == {0: 19_990, 7: 10}
+
+
 def test_an_upsert_rewrites_only_touched_partitions_and_frees_only_its_own_files(spark, tmp_path):
     def replace(stored, changes):
         return stored.join(changes, "id", "left_anti").unionByName(changes)
@@ -208,20 +278,21 @@ def test_strict_loading_keeps_the_values_of_rejects(spark, awkward_dir, tmp_path
             assert row[name] == anomalies[row["row_id"]][name]
 
 
-def test_a_refused_row_costs_no_other_row_of_its_chunk(spark, tmp_path):
-    target = tmp_path / "target.txt"
+def test_a_refused_row_costs_no_other_row_of_its_chunk(spark):
+    target = {}
+
+    def write(rows, commit_id):
+        target[commit_id] = [row.id for row in rows.collect()]
+        if max(target[commit_id]) >= 300:
+            raise OverflowError("out of order")
+        if any(number % 97 == 0 for number in target[commit_id]):
+            raise Refusal("refused")
 
-    def send(chunk):
-        ids = chunk["id"].to_pylist()
-        if len(ids) > 100:
-            raise OverflowError("chunk too large")
-        if any(number % 97 == 0 for number in ids):
-            raise ValueError("refused")
-        with open(target, "a") as table:
-            table.write("".join(f"{number}\n" for number in ids))
+    def undo(commit_id):
+        target.pop(commit_id, None)
 
-    rejects = send_with_fallback(spark.range(1000), send, ValueError, f"{tmp_path}/rejects", 100)
-    assert dict(rejects.collect()) == dict.fromkeys(range(0, 1000, 97), "refused")
-    assert sorted(map(int, target.read_text().split())) == [n for n in range(1000) if n % 97]
-    with pytest.raises(Exception, match="chunk too large"):
-        send_with_fallback(spark.range(1000), send, ValueError, f"{tmp_path}/again", 200)
+    rejects = write_with_fallback(spark.range(300), "1", write, undo)
+    assert dict(rejects.collect()) == dict.fromkeys(range(0, 300, 97), "refused")
+    assert sorted(sum(target.values(), [])) == [n for n in range(300) if n % 97]
+    with pytest.raises(OverflowError):
+        write_with_fallback(spark.range(301), "2", write, undo)

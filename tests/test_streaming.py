@@ -4,7 +4,7 @@ import json
 import shutil
 import threading
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from offermill.operators.deliveries import delivery_stats
 from offermill.plans import equivalent_sql, generation, streams
+from offermill.producer import Logs
 from offermill.schemas import ANOMALIES, RESULT_TABLES, Table
 from offermill.session import default_settings
 from offermill.sinks.stores import ParquetStore
@@ -21,8 +23,17 @@ from offermill.sources.slots import endless_slots
 from offermill.sources.tables import read_table, stream_table
 from offermill.sources.topics import FolderTopic
 from offermill.streaming import analytics, runner, transforms
-from offermill.streaming.generation import start_generating
-from tests.helpers import assert_matches_sql, assert_same_rows, by, rows_of, run_sql
+from offermill.streaming.generation import SlotPublisher, start_generating
+from offermill.streaming.lateness import LatenessReport
+from tests.helpers import (
+    assert_matches_sql,
+    assert_same_rows,
+    by,
+    data_files,
+    rows_of,
+    run_sql,
+    table_rows,
+)
 
 
 class Inbox:
@@ -40,7 +51,7 @@ class Inbox:
             {
                 "message_id": self._sent + place,
                 "msg_value": json.dumps(offer).encode(),
-                "broker_ts": datetime.fromisoformat(offer["timestamp"]),
+                "broker_ts": datetime.fromisoformat(offer.get("arrival", offer["timestamp"])),
             }
             for place, offer in enumerate(offers)
         ]
@@ -78,6 +89,31 @@ def test_minutes_carry_over_restarts_and_late_offers_are_dropped(spark, inbox, t
     assert stored() == stored() == [("10:00", 1), ("10:01", 2)]
 
 
+def test_an_open_hour_carries_over_a_restart(spark, inbox, tmp_path):
+    def stored():
+        rows = rows_of(streams.stream_hourly_trends(spark, inbox.data_dir, inbox.output))
+        return [(row["hour"], row["total_revenue"], row["unique_sessions"]) for row in rows]
+
+    inbox.send(offer("10:10:00", session_id="a"), offer("10:20:00", session_id="b"))
+    assert stored() == []
+    forget_last_commit(tmp_path / "output" / "checkpoints" / "hourly_trends")
+    inbox.send(offer("10:30:00", session_id="a", price_rub=5), offer("13:00:00"))
+    assert stored() == stored() == [(10, 7, 2)]
+
+
+def test_an_alert_counts_messages_from_before_a_restart_and_is_raised_once(spark, inbox, tmp_path):
+    def alerts():
+        rows = rows_of(streams.stream_anomaly_rate_alerts(spark, inbox.data_dir, inbox.output))
+        return sorted((row["window_end"].minute, row["messages"], row["bad_share"]) for row in rows)
+
+    inbox.send(*[offer("10:00:30")] * 13)
+    assert alerts() == []
+    inbox.send(*[offer("10:01:30", data_quality="odd")] * 7, offer("10:20:00"))
+    assert alerts() == [(minute, 20, 0.35) for minute in (2, 3, 4, 5)]
+    forget_last_commit(tmp_path / "output" / "checkpoint")
+    assert len(alerts()) == 4
+
+
 def test_a_new_checkpoint_does_not_mistake_old_batches_for_its_own(spark, inbox, tmp_path):
     inbox.send(offer("10:00:00", data_quality="odd"))
     assert streams.stream_anomaly_feed(spark, inbox.data_dir, inbox.output).count() == 1
@@ -114,6 +150,18 @@ def test_copies_meet_originals_of_other_runs(spark, inbox):
     assert lags() == [("a", 300.0), ("b", -120.0)]
 
 
+def test_a_burst_of_one_id_spreads_over_lanes_that_a_restart_keeps(spark, inbox):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 8)
+    inbox.send(*[offer("10:00:00", record_id="hot")] * 400)
+    streams.stream_duplicate_origins(session, inbox.data_dir, inbox.output, lanes=32)
+    inbox.send(offer("10:00:01", record_id="hot_dup", data_quality="duplicate"))
+    pairs = streams.stream_duplicate_origins(session, inbox.data_dir, inbox.output, lanes=2)
+    assert sorted(row["original_message_id"] for row in rows_of(pairs)) == list(range(400))
+    per_task = [pq.read_metadata(file).num_rows for file in data_files(f"{inbox.output}/table")]
+    assert sum(rows > 0 for rows in per_task) > 4
+
+
 def test_an_older_offer_never_overwrites_a_newer_one(spark, inbox):
     def price():
         (row,) = rows_of(streams.stream_latest_offers(spark, inbox.data_dir, inbox.output))
@@ -175,16 +223,47 @@ def test_hourly_trends_are_exact_but_for_the_session_estimate(spark, data_dir):
 
 
 def test_late_data_reports_each_micro_batch(spark, typical_dir, tmp_path):
-    streams.stream_late_data(spark, typical_dir, str(tmp_path))
-    reports = by("batch", rows_of(spark.read.json(f"{tmp_path}/progress")))
+    minutes = rows_of(streams.stream_late_data(spark, typical_dir, str(tmp_path)))
+    reports = by("batch", rows_of(LatenessReport(spark, f"{tmp_path}/progress", 5).read()))
     blocks = """
         SELECT count(*) FROM topic_messages
         GROUP BY epoch_us(broker_ts) // 21600000000 ORDER BY min(broker_ts)"""
     sizes = run_sql(typical_dir, blocks).column(0).to_pylist()
     assert [reports[batch]["input_rows"] for batch in sorted(reports)] == [*sizes, 0]
     watermarks = [reports[batch]["watermark"] for batch in sorted(reports)]
-    assert watermarks == sorted(set(watermarks))
-    assert sum(report["late_drops"] for report in reports.values()) > 0
+    assert watermarks == [None, *sorted(set(watermarks[1:]))]
+    in_closed_minutes = f"""
+        SELECT count(*) FROM ({equivalent_sql("counted_messages")})
+        WHERE date_trunc('minute', timestamp) + INTERVAL 6 MINUTES <= newest"""
+    (offers,) = run_sql(typical_dir, in_closed_minutes).column(0).to_pylist()
+    dropped = sum(report["late_drops"] for report in reports.values())
+    assert dropped == offers - sum(minute["transactions"] for minute in minutes) > 0
+
+
+def test_late_offers_are_counted_in_every_one_of_many_batches_across_a_crash(
+    spark, inbox, monkeypatch
+):
+    times = [datetime(2025, 3, 1) + timedelta(hours=6 * block) for block in range(110)]
+    late = [block % 4 if block > 1 else 0 for block in range(110)]
+    offers = [offer("", timestamp=time.isoformat()) for time in times]
+    for time, count in zip(times, late):
+        offers += [offer("", timestamp="2025-02-01T00:00:00", arrival=time.isoformat())] * count
+    inbox.send(*offers)
+    add, session = LatenessReport.add, spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+
+    def crash_half_way(report, number, parsed):
+        if number == 50:
+            raise OSError("power cut")
+        add(report, number, parsed)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        patch.setattr(LatenessReport, "add", crash_half_way)
+        streams.stream_late_data(session, inbox.data_dir, inbox.output)
+    assert streams.stream_late_data(session, inbox.data_dir, inbox.output).count() == 109
+    lines = rows_of(LatenessReport(spark, f"{inbox.output}/progress", 5).read().orderBy("batch"))
+    assert [line["late_drops"] for line in lines] == [*late, 0]
+    assert [line["watermark"] for line in lines[1:]] == [t - timedelta(minutes=5) for t in times]
 
 
 def test_the_application_prints_minutes_and_a_restart_changes_nothing(spark, inbox, capsys):
@@ -202,8 +281,11 @@ def test_the_console_job_keeps_every_closed_minute(spark, small_dir, capsys):
     expected = f"""
         FROM ({equivalent_sql("topic_minute_stats")})
         WHERE event_time IN (SELECT event_time FROM ({equivalent_sql("stream_minute_stats")}))"""
-    assert_matches_sql(streams.sink_console(spark, small_dir), small_dir, expected)
-    assert capsys.readouterr().out.count("|2025-03-") == analytics.CONSOLE_ROWS
+    kept = streams.sink_console(spark, small_dir)
+    assert_matches_sql(kept, small_dir, expected)
+    assert capsys.readouterr().out.count("|2025-03-") == kept.count() > 100
+    analytics.print_minutes(kept, runner.Batch(0, "limited"), limit=7)
+    assert capsys.readouterr().out.count("|2025-03-") == 7
 
 
 def test_one_failing_output_stops_the_live_application(spark, small_dir, tmp_path):
@@ -231,6 +313,36 @@ def test_live_outputs_can_follow_a_landed_table(spark, small_dir, tmp_path):
     assert_matches_sql(analytics.summarize_store(store), small_dir, expected)
 
 
+def test_landed_batches_go_once_all_outputs_have_passed_them(spark, inbox, tmp_path):
+    def started():
+        messages = stream_table(spark, inbox.data_dir, "topic_messages")
+        intervals = dict.fromkeys(analytics.LIVE_INTERVALS, runner.AT_ONCE)
+        choices = intervals, [ANOMALIES.name, analytics.CONSOLE], f"{tmp_path}/landed"
+        return analytics.start_analytics(messages, store, f"{tmp_path}/checkpoints", *choices)
+
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    with runner.stopping(queries := started()):
+        for _ in range(4):
+            inbox.send(offer("10:00:00", data_quality="odd"))
+            for query in queries:
+                query.processAllAvailable()
+    assert sorted(int(path.name[:12]) for path in (tmp_path / "landed").iterdir()) == [2, 3]
+    inbox.send(offer("10:00:00", data_quality="odd"))
+    runner.catch_up(*started())
+    assert store.read(ANOMALIES).count() == 5
+
+
+@pytest.mark.parametrize(
+    "settings, complaint",
+    [({"kafka.servers": "broker.invalid"}, "named store"), ({"jbdc.url": "x"}, "unknown setting")],
+)
+def test_the_service_never_falls_back_silently(spark, small_dir, tmp_path, settings, complaint):
+    named = {f"spark.offermill.{name}": value for name, value in settings.items()}
+    with default_settings(spark, named), pytest.raises(ValueError, match=complaint):
+        streams.stream_live_to_store(spark, small_dir, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_nothing_starts_unless_all_tables_exist(spark, small_dir, tmp_path):
     store = ParquetStore(spark, f"{tmp_path}/store")
     store.set_up([Table(RESULT_TABLES[-1].name, {"other": "int"}, ("other",))])
@@ -269,6 +381,51 @@ def test_a_duplicate_copies_an_offer_from_before_a_crash(spark, small_dir, tmp_p
     assert sent == {counter: row["msg_value"] for counter, row in whole.items() if row["published"]}
 
 
+def test_every_send_is_logged_with_running_totals(spark, data_dir):
+    entries = rows_of(generation.stream_delivery_log(spark, data_dir).orderBy("counter"))
+    messages = by("counter", rows_of(generation.generate_and_publish(spark, data_dir)))
+    slots = by("counter", table_rows(data_dir, "offer_slots"))
+    assert [entry["counter"] for entry in entries] == sorted(n for n in slots if n % 1000)
+    outcomes, first, last = Counter(), datetime.max, datetime.min
+    for entry in entries:
+        clock, message = slots[entry["counter"]]["clock"], messages[entry["counter"]]
+        ok, is_json = clock.minute > 0, message["fault"] not in ("malformed_json", "binary_garbage")
+        outcomes[ok] += 1
+        first, last = min(first, clock), max(last, clock)
+        elapsed = (last - first).total_seconds()
+        assert (entry.pop("error_text") is None) == ok
+        assert entry == {
+            "counter": entry["counter"],
+            "run_id": 1,
+            "record_id": json.loads(message["msg_value"]).get("record_id") if is_json else None,
+            "routing_key": message["msg_key"],
+            "sent_at": clock,
+            "ok": ok,
+            "received": int(ok),
+            "total_sent": outcomes[True],
+            "total_failed": outcomes[False],
+            "elapsed_seconds": pytest.approx(elapsed),
+            "per_second": pytest.approx(outcomes[True] / elapsed if elapsed else 0),
+        }
+
+
+def test_the_totals_survive_crashes_and_equal_those_of_the_log(spark, small_dir, tmp_path):
+    slots = read_table(spark, small_dir, "offer_slots")
+    replay = Replay(slots, (F.col("counter") > 200).cast("int"), f"{tmp_path}/slots")
+    topic = FolderTopic(spark, f"{tmp_path}/topic", refuses=F.col("counter") % 7 == 0)
+    generator, logs = generation.load_generator(spark, small_dir), Logs(None, f"{tmp_path}/log")
+    for blocks in (1, 2):
+        replay.release(blocks)
+        publisher = SlotPublisher(spark, generator, topic, f"{tmp_path}/c", logs)
+        runner.await_all(runner.start(replay.stream(), publisher, f"{tmp_path}/c"))
+        forget_last_commit(tmp_path / "c")
+    (run,) = rows_of(delivery_stats(logs.read_deliveries(spark)))
+    for figure in ("sent", "failed", "elapsed_seconds", "per_second"):
+        assert getattr(publisher.totals, figure) == run[figure] > 0
+    assert topic.read().count() == run["sent"]
+    assert logs.read_deliveries(spark).count() == slots.where("counter % 1000 != 0").count()
+
+
 def test_endless_slots_count_from_one(spark, tmp_path):
     counters, enough = Counter(), threading.Event()
 
