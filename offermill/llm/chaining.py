@@ -59,7 +59,7 @@ def chains(seeds: Sequence[tuple[int, int]], seed_words: int) -> list[list[Match
 
 
 def align(
-    text: Sequence[int], source: Sequence[int], chain: Sequence[Match], edit_cost: int, patience: int
+    text: Sequence[int], source: Sequence[int], chain: list[Match], edit_cost: int, patience: int
 ) -> Iterator[Passage]:
     """The passages along a chain. Each has at most one edit for every ``edit_cost`` words.
 
@@ -73,8 +73,8 @@ def align(
             continue
         back, source_back, earlier = _extend(text, source, at, source_at, -1, edit_cost, patience)
         on, source_on, later = _extend(text, source, at, source_at, 1, edit_cost, patience)
-        reached = at + on
-        yield Passage(at - back, reached, source_at - source_back, source_at + source_on, earlier + later)
+        reached, edits = at + on, earlier + later
+        yield Passage(at - back, reached, source_at - source_back, source_at + source_on, edits)
 
 
 class _PrefixMaxima:

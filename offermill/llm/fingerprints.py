@@ -53,7 +53,8 @@ class MinHasher:
             shifted = [F.shiftrightunsigned(left.bitwiseXOR(right), n) for n in range(self.bits)]
             return F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(mask))
 
-        differing = F.aggregate(F.zip_with(one, other, differing_bins), F.lit(0), lambda a, b: a + b)
+        per_long = F.zip_with(one, other, differing_bins)
+        differing = F.aggregate(per_long, F.lit(0), lambda a, b: a + b)
         differing_by_chance = self.bins * (1 - 2**-self.bits)
         return F.greatest(1 - differing / differing_by_chance, F.lit(0.0))
 

@@ -111,7 +111,7 @@ def stored_token_ids(
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when all repeated strings of 400 bytes go, and a digest of the rest."""
+    """What each document loses with all repeated strings of 400 bytes, and a digest of the rest."""
     return (
         SuffixDedup()
         .deduplicate(read_documents(spark, data_dir))

@@ -25,6 +25,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 _IN_TOKEN = r"\w+/-"
 _START = len(ALPHABET)
+_MIN_DIFFERENT_CHARACTERS = 6
 
 
 @dataclass(frozen=True)
@@ -78,8 +79,8 @@ LONG_TOKENS = Pattern("random", f"(?<![{_IN_TOKEN}])([{_IN_TOKEN}]{{16,}})", 16)
 class RandomnessModel:
     """The log-likelihood ratio, random against ordinary, of each character after each other.
 
-    A token is random if it has a letter, its ratios add up to ``min_total`` and their mean is at
-    least ``min_mean``.
+    A token is random if its ratios add up to ``min_total`` and their mean is at least ``min_mean``.
+    Numbers and fillers, which have no letter or under six different characters, never are.
     """
 
     log_ratios: tuple[float, ...]
@@ -117,7 +118,8 @@ class RandomnessModel:
 
     def is_random(self, token: Column) -> Column:
         needed = F.greatest(F.lit(self.min_total), F.length(token) * self.min_mean)
-        return token.rlike("[A-Za-z]") & (self.log_ratio(token) >= needed)
+        is_varied = F.size(F.array_distinct(F.split(token, ""))) >= _MIN_DIFFERENT_CHARACTERS
+        return token.rlike("[A-Za-z]") & is_varied & (self.log_ratio(token) >= needed)
 
 
 def labelled_samples(docs: DataFrame, max_phrases: int = 20_000) -> DataFrame:

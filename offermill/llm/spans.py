@@ -64,7 +64,7 @@ def running_totals(numbers: Column) -> Column:
 
     def add_shifted(sums: Column, level: Column) -> Column:
         shift = F.pow(2, level).cast("int")
-        return F.transform(sums, lambda total, i: total + F.coalesce(F.get(sums, i - shift), F.lit(0)))
+        return F.transform(sums, lambda own, i: own + F.coalesce(F.get(sums, i - shift), F.lit(0)))
 
     def totals(given: Column) -> Column:
         levels = F.sequence(F.lit(0), F.log2(F.size(given) + 1).cast("int"))

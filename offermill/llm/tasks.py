@@ -1,11 +1,7 @@
 """Running numpy code in Spark's tasks, on slices small enough to bound a worker's memory."""
 
-import io
 import math
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
-from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
-from offermill.folders import Folder
 from offermill.llm import arrays
-from offermill.workspace import new_folder
+from offermill.workspace import ship_library
 
 SLICE_SIZE = 2**20
 
-_contexts_with_code = WeakSet()
-
 
 def slices_of(column: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
     """Runs of rows that hold about ``size`` bytes of a text column, or items of a list column."""
@@ -32,7 +25,7 @@ def map_column(
     column: Column, function: Callable[[pa.Array], pa.Array], result: str, size: int = SLICE_SIZE
 ) -> Column:
     """Apply ``function`` to slices of a text or list column without nulls."""
-    _ship_code(SparkSession.active())
+    ship_library(SparkSession.active())
     arrow_type = to_arrow_type(DataType.fromDDL(result))
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -47,7 +40,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[list]], result: str
 ) -> DataFrame:
     """Apply ``function`` to each task's batches. It yields lists of the result's columns."""
-    _ship_code(rows.sparkSession)
+    ship_library(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))
 
     def apply(batches):
@@ -73,7 +66,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[[pa.RecordBatch], list], result: str
 ) -> DataFrame:
     """Apply ``function`` to each group. The caller makes sure that groups are bounded."""
-    _ship_code(rows.sparkSession)
+    ship_library(rows.sparkSession)
     schema = to_arrow_schema(DataType.fromDDL(result))
 
     def apply(group: pa.Table) -> pa.Table:
@@ -98,18 +91,3 @@ def map_buckets(
 def bucket_count(spark: SparkSession, items: int, items_per_bucket: int) -> int:
     """Enough buckets to bound each one's size, and to give every core some work."""
     return max(math.ceil(items / items_per_bucket), spark.sparkContext.defaultParallelism)
-
-
-def _ship_code(spark: SparkSession) -> None:
-    """Let executors import the library even where it is not installed."""
-    if spark.sparkContext in _contexts_with_code:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = Folder(spark, new_folder(spark, "code")).qualified()
-    name = f"{Path(folder.path).name}.zip"
-    folder.write_bytes(name, content.getvalue())
-    spark.sparkContext.addPyFile((folder / name).path)
-    _contexts_with_code.add(spark.sparkContext)

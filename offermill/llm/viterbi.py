@@ -9,6 +9,8 @@ step is allowed only if merging would leave its piece apart from the one before.
 survives, and it is the BPE encoding.
 """
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -20,6 +22,7 @@ NO_PIECE = -1
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _UNKNOWN_PENALTY = 10.0
 _CHARACTERS_AT_ONCE = 2**16
+_LONGEST_IN_BATCH = 256
 
 
 class Segmenter:
@@ -39,7 +42,8 @@ class Segmenter:
         self._pairs = _SortedKeys(_pair_hashes(points)[inner], inner)
         scores = np.array(model.scores)
         self._scores = np.append(scores, scores[normal].min() - _UNKNOWN_PENALTY)
-        self._halves = _last_merges(model, normal) if model.is_bpe else None
+        self._ids = {model.pieces[piece]: piece for piece in normal.tolist()}
+        self._halves = _last_merges(model, self._ids) if model.is_bpe else None
         self._merge_times = np.where(self._lengths > 1, -self._scores, -np.inf)
         self._powers = _FACTOR ** self._lengths.astype(np.uint64)
 
@@ -57,9 +61,10 @@ class Segmenter:
         pieces, on_path = np.zeros(len(points), np.int32), np.zeros(len(points), bool)
         for length in np.unique(lengths).tolist():
             alike, step = starts[lengths == length], max(_CHARACTERS_AT_ONCE // length, 1)
+            search = self._backpointers if length <= _LONGEST_IN_BATCH else self._one_by_one
             for first in range(0, len(alike), step):
                 places = alike[first : first + step] + np.arange(length)[:, None]
-                pieces[places] = self._backpointers(points[places])
+                pieces[places] = search(points[places])
         places = edges[1:] - 1
         while len(places):
             on_path[places] = True
@@ -79,15 +84,42 @@ class Segmenter:
             found = self._pieces.probe(hashes[starts])
             allowed = found != NO_PIECE
             allowed[-1] = True
-            if self._halves is not None:
-                joined = (found != NO_PIECE) & (last[starts] != NO_PIECE)
-                allowed[joined] = self._stay_apart(last[starts][joined], found[joined])
-                allowed[:-1] &= self._halves[found[:-1], 0] != NO_PIECE
+            allowed[allowed] = self._may_follow(last[starts][allowed], found[allowed])
             totals = np.where(allowed, best[starts] + self._scores[found], -np.inf)
             winners = totals.argmax(axis=0)
             best[end], last[end] = totals[winners, words], found[winners, words]
         return last[1:]
 
+    def _one_by_one(self, points: np.ndarray) -> np.ndarray:
+        """``_backpointers`` for very long words, which are too few to fill a batch."""
+
+        @lru_cache(maxsize=2**16)
+        def may_follow(before: int, piece: int) -> bool:
+            return self._may_follow(np.array([before]), np.array([piece]))[0]
+
+        def walk(word: str) -> list[int]:
+            best, last = [0.0], [NO_PIECE]
+            for end in range(1, len(word) + 1):
+                top, winner = -np.inf, NO_PIECE
+                for start in range(max(end - self._longest, 0), end):
+                    piece = self._ids.get(word[start:end], NO_PIECE)
+                    if (piece != NO_PIECE or start == end - 1) and may_follow(last[start], piece):
+                        if (total := best[start] + self._scores[piece]) > top:
+                            top, winner = total, piece
+                best.append(top)
+                last.append(winner)
+            return last[1:]
+
+        return np.array([walk(word.tobytes().decode("utf-32-le")) for word in points.T]).T
+
+    def _may_follow(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        if self._halves is None:
+            return np.ones(len(pieces), bool)
+        allowed = (self._lengths[pieces] == 1) | (self._halves[pieces, 0] != NO_PIECE)
+        joined = allowed & (before != NO_PIECE) & (pieces != NO_PIECE)
+        allowed[joined] = self._stay_apart(before[joined], pieces[joined])
+        return allowed
+
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the characters of two pieces gives those two pieces.
 
@@ -140,9 +172,8 @@ def _pair_hashes(points: np.ndarray) -> np.ndarray:
     return _extend(arrays.mix(points[:-1] + 1), points[1:])
 
 
-def _last_merges(model: PieceModel, normal: np.ndarray) -> np.ndarray:
+def _last_merges(model: PieceModel, ids: dict[str, int]) -> np.ndarray:
     """The two pieces from which merging builds each piece; none if it never arrives at it."""
-    ids = {model.pieces[piece]: piece for piece in normal.tolist()}
     halves = np.full((len(model.pieces) + 1, 2), NO_PIECE)
     for text, piece in ids.items():
         parts = list(text)

@@ -77,7 +77,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (-(2**62), "Ünï\x00çødé 😀 a\N{NO-BREAK SPACE} b\N{IDEOGRAPHIC SPACE} 漢字  é \x1c \x85\n"),
         (2**62, prose("long", 60_000)),
         (12, "again " * 3_000),
-        (13, "x" * 2_500),
+        (13, "x" * 200_000),
     ]
 
 

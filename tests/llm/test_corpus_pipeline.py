@@ -11,7 +11,8 @@ def run(spark, texts, folder) -> dict[str, list[dict]]:
     docs = documents(spark, texts)
     docs.write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    tables = {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    names = [name for name, _ in corpus_pipeline.STAGES]
+    tables = {name: spark.read.parquet(f"{folder}/out/{name}") for name in names}
     assert all(table.dtypes == docs.dtypes for table in list(tables.values())[:-1])
     return {name: rows_of(table) for name, table in tables.items()}
 

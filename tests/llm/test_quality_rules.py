@@ -30,7 +30,8 @@ def base_counts(doc_id, text: str | None) -> dict:
 
 
 def test_counts_equal_plain_python(spark, texts):
-    edges = ["a " * 8, "a " * 9, "x\n \nx\n \nx\r\n", f"{prose(0, 15)} {prose(1, 70)} {prose(0, 15)}"]
+    edges = ["a " * 8, "a " * 9, "x\n \nx\n \nx\r\n"]
+    edges.append(f"{prose(0, 15)} {prose(1, 70)} {prose(0, 15)}")
     texts = texts and [*texts, *enumerate(edges, 5_000)]
     found = rows_of(assess_quality(documents(spark, texts)))
     assert not any(row["kept"] and row["base_failed"] for row in found)

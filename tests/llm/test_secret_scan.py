@@ -70,9 +70,9 @@ def test_the_query_adds_nothing_to_prose_and_runs_no_python(spark, typical_dir):
 
 
 def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
-    draw, letters, digits = random.Random(0), string.ascii_letters, string.digits
-    alphabets = [letters + digits + "+/", letters + digits, letters[26:] + "234567", "0123456789ABCDEF"]
-    keys = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(20, 44))) for _ in range(500)]
+    draw, base62 = random.Random(0), string.ascii_letters + string.digits
+    alphabets = [base62 + "+/", base62, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+    keys = ["".join(draw.choices(symbols, k=draw.randint(20, 44))) for symbols in alphabets * 125]
     phrases = [prose(n, 5) for n in range(500)]
     names = [p.title().replace(" ", "") for p in phrases] + [p.replace(" ", "_") for p in phrases]
     samples = [(key, True) for key in keys] + [(name, False) for name in names]
@@ -85,7 +85,7 @@ def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
 def test_redaction_replaces_secrets_and_nothing_else(spark, model):
     hexadecimal = "0123456789abcdef" * 2
     text = f"\N{BYTE ORDER MARK}😀 token = \"{hexadecimal}\" é {RANDOM_TOKEN}\N{BYTE ORDER MARK}."
-    docs = documents(spark, [*odd_texts()[:-1], (100, text), (101, RANDOM_TOKEN)])
+    docs = documents(spark, [*odd_texts(), (100, text), (101, RANDOM_TOKEN)])
     expected = rows_of(docs)
     for row in expected:
         if row["doc_id"] in (100, 101):

@@ -81,6 +81,7 @@ def test_every_piece_and_their_joins_are_encoded_like_the_library(model, codec,
     pieces = [piece.replace(SPACE_MARK, " ") for piece in model.pieces]
     made = pieces + ["".join(draw.choices(pieces, k=4)).replace(" ", "") for _ in range(20_000)]
     made += [f"x{run * n}{end}" for run in " -=*a" for n in range(70) for end in ("", "the")]
+    made += ["".join(draw.choices(letters, k=5_000)) for letters in ("ACGT", "aeinst", "a", " ")]
     assert codec.encode(pa.array(made)).to_pylist() == library.encode(made)
 
 
