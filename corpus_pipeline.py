@@ -1,9 +1,9 @@
 """From a table of raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its result
-is written as Parquet and read again, so a lost executor costs at most a part of one stage. All
-stages but the last return the columns that they were given, extra columns included. Null ids and
-other null values pass through, long texts are processed whole, and an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Its
+result is written as Parquet and read again, so a lost executor costs at most a part of one stage.
+All stages but the last return the columns that they were given, extra columns included. Null ids
+and other null values pass through, long texts are processed whole, and an empty table stays empty.
 
     spark-submit corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
