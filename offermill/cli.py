@@ -24,6 +24,7 @@ from offermill.sources.slots import counted_slots, endless_slots
 from offermill.sources.topics import FolderTopic, KafkaTopic, Topic
 from offermill.streaming.analytics import run_analytics, summarize_store
 from offermill.streaming.generation import SlotPublisher
+from offermill.streaming.landing import Landing
 from offermill.streaming.runner import AT_ONCE, await_all, start
 
 
@@ -89,7 +90,8 @@ def consume(args: argparse.Namespace) -> None:
     else:
         store = ParquetStore(spark, args.store, **common)
     topic = _topic(spark, args, startingOffsets="earliest" if args.once else "latest")
-    choices = {"live": not args.once, "landing": args.landing, "console_rows": args.console_rows}
+    landing = Landing(spark, args.landing) if args.landing else None
+    choices = {"live": not args.once, "landing": landing, "console_rows": args.console_rows}
     run_analytics(topic.stream(), store, args.checkpoint, **choices)
     summarize_store(store).show(truncate=False)
 

@@ -19,6 +19,7 @@ from offermill.sinks.stores import ParquetStore
 from offermill.sources.replay import Replay, stream_in_batches
 from offermill.sources.tables import read_table, stream_table
 from offermill.streaming import analytics, runner, transforms
+from offermill.streaming.landing import Landing
 from offermill.streaming.lateness import LatenessReport
 from offermill.streaming.service import ServiceSettings
 from offermill.workspace import cached, new_folder
@@ -67,8 +68,8 @@ def stream_fan_out(spark: SparkSession, data_dir: str, output: str | None = None
     """Feed all three result tables and the console from one topic; summarize the store."""
     path = output or new_folder(spark, "analytics")
     store = ParquetStore(spark, f"{path}/store")
-    messages = _messages(spark, data_dir)
-    analytics.run_analytics(messages, store, f"{path}/checkpoints", landing=f"{path}/landed")
+    messages, landing = _messages(spark, data_dir), Landing(spark, f"{path}/landed")
+    analytics.run_analytics(messages, store, f"{path}/checkpoints", landing=landing)
     return analytics.summarize_store(store)
 
 
@@ -86,17 +87,18 @@ def stream_live_to_store(
     if topic and not (output and settings.names_store):
         raise ValueError("a service that reads a broker needs a named store and an output folder")
     path = output or new_folder(spark, "live")
-    store = settings.store(path)
+    store, landing = settings.store(path), Landing(spark, f"{path}/landed")
     live = analytics.LIVE_INTERVALS
     queries = analytics.start_analytics(
         topic.stream() if topic else _messages(spark, data_dir),
         store,
         f"{path}/checkpoints",
         live if topic else dict.fromkeys(live, runner.AT_ONCE),
-        landing=f"{path}/landed",
+        landing=landing,
     )
     wait = runner.await_all if topic else runner.catch_up
     wait(*queries)
+    landing.remove_passed()
     return analytics.summarize_store(store)
 
 

@@ -53,7 +53,7 @@ def run_analytics(
     checkpoints: str,
     live: bool = False,
     outputs: Collection[str] = tuple(OUTPUTS),
-    landing: str | None = None,
+    landing: Landing | None = None,
     console_rows: int | None = None,
 ) -> None:
     """Feed the outputs without end if ``live``, else until the waiting messages are worked off.
@@ -63,6 +63,8 @@ def run_analytics(
     intervals = LIVE_INTERVALS if live else {}
     choices = intervals, outputs, landing, console_rows
     await_all(*start_analytics(messages, store, checkpoints, *choices))
+    if landing is not None:
+        landing.remove_passed()
 
 
 def start_analytics(
@@ -71,14 +73,14 @@ def start_analytics(
     checkpoints: str,
     intervals: Mapping[str, str],
     outputs: Collection[str] = tuple(OUTPUTS),
-    landing: str | None = None,
+    landing: Landing | None = None,
     console_rows: int | None = None,
 ) -> list[StreamingQuery]:
     """Set up the store and, only if that succeeds, start one query for each output.
 
     Each has its own interval and its own checkpoint, so a slow output holds up no other, and each
-    reads and parses the topic for itself. Given a ``landing`` folder, the topic is parsed only
-    once, into a table there that the outputs follow. That halves the work. This choice and the
+    reads and parses the topic for itself. Given a ``landing``, the topic is parsed only
+    once, into a table that the outputs follow. That halves the work. This choice and the
     outputs must stay the same for as long as the checkpoints live. The console prints every closed
     minute, unless ``console_rows`` limits it.
     """
@@ -90,17 +92,16 @@ def start_analytics(
     try:
         if landing is not None:
             parsed = parse_offers(messages, _LANDED_FIELDS).select("defect", *_LANDED_FIELDS)
-            landed = Landing(store.spark, landing, parsed.schema)
             every = intervals.get(LANDING)
-            queries.append(start(parsed, landed.append, f"{checkpoints}/{LANDING}", every))
+            queries.append(start(parsed, landing.append, f"{checkpoints}/{LANDING}", every))
             if every is None:
                 queries[0].awaitTermination()
-            messages = landed.stream()
+            messages = landing.stream(parsed.schema)
         for name in outputs:
             result, checkpoint = OUTPUTS[name](messages), f"{checkpoints}/{name}"
             queries.append(start(result, writes[name], checkpoint, intervals.get(name)))
         if landing is not None:
-            landed.followers = queries[1:]
+            landing.followers = queries[1:]
     except BaseException:
         for query in queries:
             query.stop()

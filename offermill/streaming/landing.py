@@ -20,9 +20,8 @@ class Landing:
     landed but not seen passed when it stopped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._schema = StructType([*schema, StructField(_BATCH, LongType())])
         self._own_commits: deque[tuple[int, OwnFolder]] = deque()
         self.followers: list[StreamingQuery] = []
 
@@ -30,15 +29,19 @@ class Landing:
         numbered = rows.withColumn(_BATCH, F.lit(batch.number).cast("long"))
         if commit := self._folder.publish(batch.commit_id, numbered.write.parquet):
             self._own_commits.append((batch.number, commit))
+        self.remove_passed()
+
+    def remove_passed(self) -> None:
         passed = min(map(_passed_by, self.followers), default=-1)
-        while self._own_commits and self._own_commits[0][0] < passed:
+        while self._own_commits and self._own_commits[0][0] <= passed:
             self._own_commits.popleft()[1].remove()
 
-    def stream(self) -> DataFrame:
+    def stream(self, schema: StructType) -> DataFrame:
         """The rows as they land. A query on them belongs among the ``followers``."""
+        numbered = StructType([*schema, StructField(_BATCH, LongType())])
         # Commits matched by a pattern may vanish while they are listed without failing the stream.
-        reader = self._folder.spark.readStream.schema(self._schema)
-        landed = reader.parquet((self._folder / "[0-9]*").path)
+        commits = (self._folder / "[0-9]*").path
+        landed = self._folder.spark.readStream.schema(numbered).parquet(commits)
         return landed.observe(_BATCH, F.max(_BATCH)).drop(_BATCH)
 
 

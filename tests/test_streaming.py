@@ -24,6 +24,7 @@ from offermill.sources.tables import read_table, stream_table
 from offermill.sources.topics import FolderTopic
 from offermill.streaming import analytics, runner, transforms
 from offermill.streaming.generation import SlotPublisher, start_generating
+from offermill.streaming.landing import Landing
 from offermill.streaming.lateness import LatenessReport
 from tests.helpers import (
     assert_matches_sql,
@@ -275,6 +276,10 @@ def test_the_application_prints_minutes_and_a_restart_changes_nothing(spark, inb
     assert long_name in capsys.readouterr().out
     assert rows_of(streams.stream_fan_out(spark, inbox.data_dir, inbox.output)) == first
     assert long_name not in capsys.readouterr().out
+    inbox.send(anomaly)
+    third = rows_of(streams.stream_fan_out(spark, inbox.data_dir, inbox.output))
+    assert [row["row_count"] for row in third] == [1, 1, 2]
+    assert not data_files(f"{inbox.output}/landed")
 
 
 def test_the_console_job_keeps_every_closed_minute(spark, small_dir, capsys):
@@ -306,7 +311,7 @@ def test_live_outputs_can_follow_a_landed_table(spark, small_dir, tmp_path):
     messages = stream_table(spark, small_dir, "topic_messages")
     store = ParquetStore(spark, f"{tmp_path}/store")
     intervals = dict.fromkeys(analytics.LIVE_INTERVALS, runner.AT_ONCE)
-    checkpoints, landing = f"{tmp_path}/checkpoints", f"{tmp_path}/landed"
+    checkpoints, landing = f"{tmp_path}/checkpoints", Landing(spark, f"{tmp_path}/landed")
     queries = analytics.start_analytics(messages, store, checkpoints, intervals, landing=landing)
     runner.catch_up(*queries)
     expected = equivalent_sql("stream_fan_out")
@@ -317,7 +322,8 @@ def test_landed_batches_go_once_all_outputs_have_passed_them(spark, inbox, tmp_p
     def started():
         messages = stream_table(spark, inbox.data_dir, "topic_messages")
         intervals = dict.fromkeys(analytics.LIVE_INTERVALS, runner.AT_ONCE)
-        choices = intervals, [ANOMALIES.name, analytics.CONSOLE], f"{tmp_path}/landed"
+        landing = Landing(spark, f"{tmp_path}/landed")
+        choices = intervals, [ANOMALIES.name, analytics.CONSOLE], landing
         return analytics.start_analytics(messages, store, f"{tmp_path}/checkpoints", *choices)
 
     store = ParquetStore(spark, f"{tmp_path}/store")
@@ -326,7 +332,7 @@ def test_landed_batches_go_once_all_outputs_have_passed_them(spark, inbox, tmp_p
             inbox.send(offer("10:00:00", data_quality="odd"))
             for query in queries:
                 query.processAllAvailable()
-    assert sorted(int(path.name[:12]) for path in (tmp_path / "landed").iterdir()) == [2, 3]
+    assert sorted(int(path.name[:12]) for path in (tmp_path / "landed").iterdir()) == [3]
     inbox.send(offer("10:00:00", data_quality="odd"))
     runner.catch_up(*started())
     assert store.read(ANOMALIES).count() == 5
