@@ -113,7 +113,7 @@ class Packer:
         )
 
     def _group_count(self, docs: DataFrame) -> int:
-        """Sized as if every byte were a token, which spares a second round of tokenizing."""
+        """Sized as if every byte were a token, which spares tokenizing the texts twice."""
         most_pieces = docs.agg(F.sum(F.octet_length(whole_text()) / self.capacity + 1)).first()[0]
         return math.ceil((most_pieces or 1) / self.group_size)
 
