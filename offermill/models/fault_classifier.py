@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offermill.functions.literals import literal_rows
+from offermill.functions.literals import literal_array, literal_rows
 from offermill.functions.times import HOUR
 from offermill.operators.validation import CHECKS, flag_offers
 from offermill.schemas import NORMAL, STORED_OFFER_FIELDS, ddl
