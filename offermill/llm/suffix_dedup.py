@@ -120,23 +120,26 @@ class SuffixDedup:
         strip = data[first : end + self.length - 1]
         hashes = words.gram_hashes(strip, self.length - reach + 1)
         anchors = words.minimizers(hashes, reach)
-        inside = offsets[np.searchsorted(offsets, first) : np.searchsorted(offsets, end + self.length)]
-        breaks = np.concatenate([inside, inside - self.length + 1]) - first
-        is_edge = np.append(arrays.changes(anchors), True)
-        is_edge[np.clip(breaks, 0, len(anchors))] = True
-        edges = np.flatnonzero(is_edge)
-        rows = np.searchsorted(offsets, first + edges[:-1], "right") - 1
-        fits = first + edges[:-1] + self.length <= offsets[rows + 1]
-        rows, starts, windows = rows[fits], edges[:-1][fits], np.diff(edges)[fits]
+        rows, starts, windows = self._runs_of_one_anchor(anchors, offsets - first)
         view, ends = memoryview(strip), starts + windows + self.length - 1
         pieces = map(view.__getitem__, map(slice, starts.tolist(), ends.tolist()))
         digests = np.fromiter(map(xxhash.xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
         runs = np.flatnonzero(arrays.changes(digests) | arrays.changes(rows))
         repeats = np.diff(runs, append=len(rows))
-        rows, starts, windows = rows[runs], starts[runs], windows[runs]
+        rows, starts, windows, digests = rows[runs], starts[runs], windows[runs], digests[runs]
         anchor_hashes = arrays.mix(hashes[anchors[starts]]).view(np.int64)
         at, lead = first + starts - offsets[rows], anchors[starts] - starts
-        return rows, at, anchor_hashes, digests[runs], windows, lead, repeats, (repeats - 1) * windows
+        return rows, at, anchor_hashes, digests, windows, lead, repeats, (repeats - 1) * windows
+
+    def _runs_of_one_anchor(self, anchors: np.ndarray, offsets: np.ndarray):
+        """The text, first window and number of windows of each run. None crosses a text's end."""
+        is_edge = np.append(arrays.changes(anchors), True)
+        for breaks in (offsets, offsets - self.length + 1):
+            is_edge[breaks[(breaks >= 0) & (breaks < len(anchors))]] = True
+        edges = np.flatnonzero(is_edge)
+        rows = np.searchsorted(offsets, edges[:-1], "right") - 1
+        fits = edges[:-1] + self.length <= offsets[rows + 1]
+        return rows[fits], edges[:-1][fits], np.diff(edges)[fits]
 
     def _fetch(self, occurrences: DataFrame, texts: DataFrame) -> DataFrame:
         """Each distinct segment once, with its bytes and the number of variants of its anchor."""

@@ -129,7 +129,8 @@ class Segmenter:
         apart, pending = np.ones(len(left), bool), np.arange(len(left))
         deadline = np.full(len(left), np.inf)
         while len(pending):
-            seam = self._pieces.probe(self._hashes[left] * self._powers[right] + self._hashes[right])
+            joined = self._hashes[left] * self._powers[right] + self._hashes[right]
+            seam = self._pieces.probe(joined)
             merges = (seam != NO_PIECE) & (self._merge_times[seam] < deadline)
             apart[pending[merges]] = False
             left_time, right_time = self._merge_times[left], self._merge_times[right]

@@ -11,7 +11,8 @@ from offermill.llm import arrays
 from offermill.llm.tokenizing import TextEncoder, WordCache, tokenizer_path
 from tests.llm.corpora import prose
 
-AWKWARD = [*" \n\t\r\x1c\x85\xa0  　", *"aZ9é.ßΣ́😀", "'s", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\N{EM SPACE}\N{LINE SEPARATOR}\N{IDEOGRAPHIC SPACE}"
+AWKWARD = [*SPACES, *"aZ9é.,ßΣ😀\N{COMBINING ACUTE ACCENT}", "'s", "<|endoftext|>"]
 
 
 def encoded(encoder: TextEncoder, texts: list[str]) -> list[list[int]]:
