@@ -8,15 +8,17 @@ explains it far better than the second. Scanning is one pass over the texts, wit
 import codecs
 import json
 import math
+import re
 import string
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from offermill.functions.literals import literal_rows
 from offermill.llm import spans
 from offermill.llm.documents import doc_id, keyed, rewritten, whole_text
 
@@ -26,6 +28,7 @@ KINDS = ("assign", "access", "hex", "random")
 _IN_TOKEN = r"\w+/-"
 _START = len(ALPHABET)
 _MIN_DIFFERENT_CHARACTERS = 6
+_TRAINING_TASKS = 8
 
 
 @dataclass(frozen=True)
@@ -88,11 +91,12 @@ class RandomnessModel:
     min_mean: float = 0.4
 
     @classmethod
-    def train(cls, samples: DataFrame, smoothing: float = 0.5) -> Self:
+    def train(cls, samples: DataFrame, smoothing: float = 0.05) -> Self:
         """Count the transitions in all rows of ``token`` and ``is_random``.
 
         Rows with a null, and characters outside ``ALPHABET``, are skipped. Unless there are samples
-        of both classes, no token is random. At most 8,844 counts leave the executors.
+        of both classes, no token is random. At most 8,844 counts leave the executors. The share
+        ``smoothing`` of each chain is uniform, so that no single unseen transition decides.
         """
         token = F.regexp_replace("token", f"[^{_IN_TOKEN}]", "")
         steps = samples.select("is_random", F.explode(_transitions(token)).alias("step"))
@@ -103,8 +107,9 @@ class RandomnessModel:
             totals[label, step // len(ALPHABET)] += count
 
         def log_chance(label: bool, step: int) -> float:
-            total = totals[label, step // len(ALPHABET)] + smoothing * len(ALPHABET)
-            return math.log((counts[label, step] + smoothing) / total)
+            total = totals[label, step // len(ALPHABET)] + len(ALPHABET)
+            seen = (counts[label, step] + 1) / total
+            return math.log((1 - smoothing) * seen + smoothing / len(ALPHABET))
 
         all_steps = range((_START + 1) * len(ALPHABET))
         if len({row.is_random for row in found}) < 2:
@@ -122,11 +127,12 @@ class RandomnessModel:
         return token.rlike("[A-Za-z]") & is_varied & (self.log_ratio(token) >= needed)
 
 
-def labelled_samples(docs: DataFrame, max_phrases: int = 20_000) -> DataFrame:
+def labelled_samples(docs: DataFrame, max_phrases: int = 5_000) -> DataFrame:
     """Rows of ``token`` and ``is_random`` to train on, for a corpus that comes with none.
 
-    Up to ``max_phrases`` distinct three-word phrases are drawn from documents chosen by hash. Each
-    is written in the usual styles of identifiers, and its digest in the usual encodings of keys.
+    Up to ``max_phrases`` distinct three-word phrases are drawn from documents chosen by hash, and
+    some more come from the vocabulary of program code. Each is written in the usual styles of
+    identifiers, and its digest in the usual encodings of keys.
     """
     text, words = whole_text(), F.col("words")
     share = max_phrases / 10 / max(docs.count(), 1)
@@ -137,6 +143,8 @@ def labelled_samples(docs: DataFrame, max_phrases: int = 20_000) -> DataFrame:
         .distinct()
         .orderBy(F.xxhash64("phrase"))
         .limit(max_phrases)
+        .union(literal_rows(docs.sparkSession, zip(_phrases_of_code()), {"phrase": "string"}))
+        .repartition(_TRAINING_TASKS, "phrase")
         .select(F.split(F.lower("phrase"), " ").alias("words"), F.sha1("phrase").alias("digest"))
     )
     capitalised = F.array_join(F.transform(words, lambda word: F.initcap(word)), "")
@@ -217,6 +225,13 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, mark: str = "[SECRET
     return rewritten(keyed(docs), spans.let(spans.merged(secrets_in(text, model)), redacted))
 
 
+def _phrases_of_code() -> list[str]:
+    """Three-word phrases from the names in PySpark's own interface, as words that prose lacks."""
+    names = " ".join(name for owner in (F, Column, DataFrame, SparkSession) for name in dir(owner))
+    words = re.findall("[A-Z]?[a-z]{2,}", names)
+    return [" ".join(three) for three in zip(words, words[1:], words[2:])]
+
+
 def _finding(kind: str, start: Column, end: Column) -> Column:
     """A struct that sorts by start, and then by kind."""
     return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))

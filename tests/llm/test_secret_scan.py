@@ -1,9 +1,12 @@
 """Every credential in these tests is made up."""
 
+import asyncio
 import hashlib
 import random
 import re
 import string
+import unittest
+from xml.dom import minidom
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +48,7 @@ def known_secrets(text: str | None) -> list[dict]:
 
 @pytest.fixture(scope="module")
 def model(spark, typical_dir):
-    return RandomnessModel.train(labelled_samples(read_documents(spark, typical_dir), 3_000))
+    return RandomnessModel.train(labelled_samples(read_documents(spark, typical_dir)))
 
 
 def test_known_shapes_equal_python_patterns(spark, model, texts):
@@ -82,6 +85,12 @@ def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     assert shares[True] > 0.97 and shares[False] < 0.005
 
 
+def test_real_identifiers_are_not_taken_for_secrets(spark, model):
+    names = dir(unittest.TestCase) + dir(minidom.Document) + dir(asyncio)
+    found = scan_secrets(documents(spark, [(1, " ".join(names))]), model)
+    assert rows_of(found) == [{"doc_id": 1, "secrets": []}]
+
+
 def test_redaction_replaces_secrets_and_nothing_else(spark, model):
     hexadecimal = "0123456789abcdef" * 2
     text = f"\N{BYTE ORDER MARK}😀 token = \"{hexadecimal}\" é {RANDOM_TOKEN}\N{BYTE ORDER MARK}."
@@ -96,7 +105,7 @@ def test_redaction_replaces_secrets_and_nothing_else(spark, model):
     assert_same_rows(rows_of(redacted), expected)
 
 
-def test_without_samples_no_token_is_random(spark):
-    untrained = RandomnessModel.train(labelled_samples(documents(spark, [(1, None)])))
+def test_without_samples_of_both_classes_no_token_is_random(spark):
+    untrained = RandomnessModel.train(labelled_samples(documents(spark, [])).where("is_random"))
     found = scan_secrets(documents(spark, [(1, RANDOM_TOKEN)]), untrained)
     assert rows_of(found) == [{"doc_id": 1, "secrets": []}]
