@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from offermill.llm import arrays, spans, tasks, words
 from offermill.llm.deep_shallow import sort_suffixes
 from offermill.llm.documents import KEY, keyed, whole_text
+from offermill.llm.hot_keys import per_key
 from offermill.llm.staging import Scratch, keep
 
 _SEGMENT = ["anchor", "digest"]
@@ -80,7 +81,7 @@ class SuffixDedup:
         reach, *finer = reaches
         cut = tasks.map_batches(texts, lambda batches: self._cut(batches, reach), _OCCURRENCES)
         occurrences = scratch.table(cut)
-        shared = occurrences.groupBy("anchor").sum("copies").where(F.col("sum(copies)") > 1)
+        shared = per_key(occurrences, "anchor", times=F.sum("copies")).where(F.col("times") > 1)
         occurrences = scratch.table(occurrences.join(shared, "anchor", "left_semi"))
         segments = scratch.table(self._fetch(occurrences, texts))
         is_crowded = (F.col("variants") > self.crowd) & F.lit(bool(finer))
@@ -145,7 +146,7 @@ class SuffixDedup:
         """Each distinct segment once, with its bytes and the number of variants of its anchor."""
         any_one = [F.first(name).alias(name) for name in (*KEY, "at", "windows", "lead")]
         distinct = occurrences.groupBy(*_SEGMENT).agg(F.sum("copies").alias("copies"), *any_one)
-        variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants"))
+        variants = per_key(distinct, "anchor", variants=F.count("*"))
         request = F.struct(*_SEGMENT, "copies", "variants", "at", "windows", "lead")
         wanted = distinct.join(variants, "anchor").groupBy(*KEY)
         wanted = wanted.agg(F.collect_list(request).alias("requests"))
