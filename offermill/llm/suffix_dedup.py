@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from offermill.llm import arrays, spans, tasks, words
 from offermill.llm.deep_shallow import sort_suffixes
-from offermill.llm.documents import KEY, keyed, whole_text
+from offermill.llm.documents import KEY, keyed, whole_text, with_results
 from offermill.llm.hot_keys import per_key
 from offermill.llm.staging import Scratch, keep
 
@@ -67,7 +67,7 @@ class SuffixDedup:
             removed = windows.groupBy(*KEY).agg(spans.merged(covering).alias("removed"))
             removed = keep(removed, "repeated-bytes")
         runs = spans.or_none(F.col("removed"))
-        return texts.join(removed, KEY, "left").select(
+        return with_results(texts, removed).select(
             "doc_id",
             F.length("data").cast("long").alias("n_bytes"),
             runs.alias("removed"),
@@ -158,7 +158,8 @@ class SuffixDedup:
 
             return F.transform("requests", filled)
 
-        return texts.join(wanted, KEY).select(F.inline(spans.let(F.col("data"), with_bytes)))
+        holders = with_results(texts, wanted, "inner")
+        return holders.select(F.inline(spans.let(F.col("data"), with_bytes)))
 
     def _sort(self, segments: pa.RecordBatch, reach: int) -> list:
         """The runs of repeated windows in each segment, counted from its first window."""
