@@ -252,6 +252,7 @@ def test_late_offers_are_counted_in_every_one_of_many_batches_across_a_crash(
     inbox.send(*offers)
     add, session = LatenessReport.add, spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 1)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", 1_000)
 
     def crash_half_way(report, number, parsed):
         if number == 50:
