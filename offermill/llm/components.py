@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offermill.llm.hot_keys import per_key
 from offermill.llm.staging import Scratch
 
 
@@ -30,14 +31,14 @@ def star_forest(edges: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its least neighbour."""
-    least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
+    least = per_key(edges, "node", least=F.min("root")).withColumnRenamed("node", "root")
     raised = edges.join(least, "root", "left")
     return raised.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the least of them."""
-    least = edges.groupBy("node").agg(F.min("root").alias("least"))
+    least = per_key(edges, "node", least=F.min("root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     rewired = edges.join(least, "node").select(moved.alias("node"), F.col("least").alias("root"))
     return rewired.distinct()

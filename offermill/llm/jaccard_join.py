@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offermill.llm import arrays, components, tasks, words
-from offermill.llm.documents import KEY, NO_ID, keyed
+from offermill.llm.documents import KEY, NO_ID, keyed, with_results
+from offermill.llm.hot_keys import per_key
 from offermill.llm.shingle_prefixes import PrefixFilter
 from offermill.llm.signature_tree import SignatureTree, bitmaps_of
 from offermill.llm.staging import Scratch, keep
@@ -60,37 +61,36 @@ class JaccardJoin:
         """
         linked = self._classified(docs).where(F.col("n_links") > 0)
         linked = linked.withColumn("doc_key", F.coalesce("doc_id", F.lit(NO_ID)))
-        firsts = linked.groupBy("component").agg(F.min(F.struct(*KEY)).alias("first"))
-        verdicts = linked.join(firsts, "component").groupBy(*KEY)
+        firsts = per_key(linked, "root", first=F.min(F.struct(*KEY)))
         stays = F.max(F.struct(*KEY) == F.col("first")).alias("stays")
-        judged = keyed(docs).join(keep(verdicts.agg(stays), "near-duplicates"), KEY, "left")
-        repeats = Window.partitionBy(*KEY).orderBy(F.xxhash64(F.col("row").cast("string")))
-        numbered = judged.where(F.col("stays").isNull() | F.col("stays")).withColumn(
-            "repeat", F.row_number().over(repeats)
-        )
-        return numbered.where(F.col("stays").isNull() | (F.col("repeat") == 1)).select("row.*")
+        verdicts = linked.join(firsts, "root").groupBy(*KEY).agg(stays, F.count("*").alias("rows"))
+        judged = with_results(keyed(docs), keep(verdicts, "near-duplicates"))
+        single = judged.where("stays IS NULL OR stays AND rows = 1")
+        least = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
+        repeated = judged.where("stays AND rows > 1").groupBy(*KEY).agg(least)
+        return single.select("row.*").union(repeated.select("row.*"))
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         prefixes = PrefixFilter(self.shingle_words, self.percent)
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             bundles = scratch.table(prefixes.bundles(docs))
-            alike = [F.first(name).alias(name) for name in ("n_shingles", "codes", "prefix")]
+            candidates = prefixes.candidates(bundles, scratch).groupBy("digest")
             sets = scratch.table(
-                prefixes.candidates(bundles, scratch)
-                .groupBy("digest")
-                .agg(F.min("member").alias("node"), F.count("*").alias("copies"), *alike)
+                candidates.agg(
+                    F.min("member").alias("node"),
+                    F.min("doc_id").alias("least_id"),
+                    F.count("*").alias("copies"),
+                    *[F.first(name).alias(name) for name in ("n_shingles", "codes", "prefix")],
+                )
             )
             tiles = self._visits(sets, scratch).join(sets.select("node", "copies", "codes"), "node")
             result = "node long, root long, partners long"
             met = scratch.table(tasks.map_groups(tiles, ["low", "high"], self._join_tile, result))
-            edges = met.where(F.col("root") < F.col("node")).select("node", "root")
-            links = (
-                sets.select("digest", "node")
-                .join(met.groupBy("node").agg(F.sum("partners").alias("partners")), "node")
-                .join(components.star_forest(edges, scratch), "node", "left")
-                .select("digest", "partners", F.coalesce("root", "node").alias("root"))
-            )
-            return keep(_spread_to_members(links, prefixes.members(bundles)), "jaccard-classes")
+            classes = _classes_of_sets(sets, met, scratch)
+            members = prefixes.members(bundles).join(classes, "digest", "left").drop("digest")
+            alone = {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
+            filled = {name: F.coalesce(name, value) for name, value in alone.items()}
+            return keep(members.withColumns(filled), "jaccard-classes")
 
     def _visits(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
         """The tiles, named by their low and high block, that each set takes part in.
@@ -99,15 +99,14 @@ class JaccardJoin:
         sets for one block is split by hash.
         """
         postings = sets.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
-        holders = postings.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node"))
-        shared = holders.where(F.col("first") < F.col("max(node)")).select("shingle", "first")
-        postings = scratch.table(postings.join(shared, "shingle"))
+        holders = per_key(postings, "shingle", first=F.min("node"), holders=F.count("*"))
+        postings = scratch.table(postings.join(holders.where(F.col("holders") > 1), "shingle"))
         homes = postings.groupBy("node", "n_shingles").agg(F.min("first").alias("home"))
         parts = F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / self.block_shingles)
-        split = homes.join(homes.groupBy("home").agg(parts.alias("parts")), "home")
+        split = homes.join(per_key(homes, "home", parts=parts), "home")
         block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
         placed = postings.join(split.select("node", block), "node")
-        reach = placed.groupBy("shingle").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        reach = per_key(placed, "shingle", blocks=F.sort_array(F.collect_set("block")))
         others = F.explode(F.array_distinct(F.flatten(F.collect_set("blocks")))).alias("other")
         return (
             placed.join(reach, "shingle")
@@ -144,19 +143,14 @@ class JaccardJoin:
         return [nodes[linked], nodes[roots[linked]], partners[linked]]
 
 
-def _spread_to_members(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Give each document the component and links of its set. A set without links is a component."""
-    worded = members.where(F.col("n_shingles") > 0).groupBy("digest")
-    sets = worded.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
-    sets = sets.join(links, "digest", "left")
-    named = sets.where(F.col("root").isNotNull()).groupBy("root").agg(F.min("least_id").alias("id"))
-    sets = sets.join(links.join(named, "root").select("digest", "id"), "digest", "left")
-    n_links = F.coalesce("partners", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))
-    return members.join(sets, "digest", "left").select(
-        "doc_id",
-        "text_hash",
-        "n_shingles",
-        F.coalesce("id", "least_id", "doc_id").alias("component_id"),
-        n_links.alias("n_links"),
-        F.coalesce(F.col("root").cast("string").cast("binary"), "digest").alias("component"),
+def _classes_of_sets(sets: DataFrame, met: DataFrame, scratch: Scratch) -> DataFrame:
+    """Merge what the tiles found into each set's root, component_id and n_links."""
+    edges = met.where(F.col("root") < F.col("node")).select("node", "root")
+    n_links = F.coalesce("partners", F.lit(0)) + F.col("copies") - 1
+    rooted = (
+        sets.join(met.groupBy("node").agg(F.sum("partners").alias("partners")), "node", "left")
+        .join(components.star_forest(edges, scratch), "node", "left")
+        .withColumns({"root": F.coalesce("root", "node"), "n_links": n_links})
     )
+    named = rooted.join(per_key(rooted, "root", component_id=F.min("least_id")), "root")
+    return named.select("digest", "root", "component_id", "n_links")

@@ -29,7 +29,9 @@ _BUNDLES = (
 )
 _MESSAGES = "bundle long, bucket long, keys binary, counts binary"
 _REPLIES = "bundle long, bucket long, classes binary"
-_CANDIDATES = "member long, digest binary, n_shingles long, codes binary, prefix array<long>"
+_CANDIDATES = (
+    "member long, doc_id long, digest binary, n_shingles long, codes binary, prefix array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class PrefixFilter:
         """The documents of stored bundles whose prefix has shingles that occur elsewhere too."""
         total = self.members(bundles).agg(F.sum("n_shingles")).first()[0] or 0
         buckets = tasks.bucket_count(bundles.sparkSession, total, _SHINGLES_PER_BUCKET)
-        coded = bundles.select("bundle", "digest", "codes", "offsets")
+        coded = bundles.select("bundle", "doc_id", "digest", "codes", "offsets")
         messages = tasks.map_batches(coded, lambda batches: self._ask(batches, buckets), _MESSAGES)
         replies = tasks.map_buckets(messages, buckets, _answer, _REPLIES)
         in_order = F.sort_array(F.collect_list(F.struct("bucket", "classes")))["classes"]
@@ -118,8 +120,8 @@ class PrefixFilter:
                 rarest = np.argsort(classes[own], kind="stable")[unshared[doc] : lengths[doc]]
                 prefixes.append(shingles[own][rarest].view(np.int64))
             members = bundle["bundle"][0].as_py() + chosen
-            digests = bundle["digest"].flatten().take(chosen)
-            yield [members, digests, sizes[chosen], coded.take(chosen), prefixes]
+            listed = [bundle[name].flatten().take(chosen) for name in ("doc_id", "digest")]
+            yield [members, *listed, sizes[chosen], coded.take(chosen), prefixes]
 
 
 def _answer(messages: pa.RecordBatch) -> list:
