@@ -19,6 +19,8 @@ WIDTHS = np.array([0, 0, 1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60])
 
 _LAYOUTS = list(enumerate(zip(COUNTS.tolist(), WIDTHS.tolist())))
 _BLOCKS_AT_ONCE = 512
+# The cost of a run of zeros that holds another id, since a slot without bits has no escape.
+_UNFIT = 4_000 << 4
 
 
 @dataclass(frozen=True)
@@ -82,24 +84,33 @@ def _encode_blocks(blocks: np.ndarray) -> tuple[np.ndarray, ...]:
 def _cheapest_selectors(blocks: np.ndarray) -> np.ndarray:
     """For a word that starts at each id, the selector with the fewest bits per id, escapes counted.
 
-    A word never reaches beyond its block. Costs are kept above the selector's four bits.
+    A word never reaches beyond its block. Costs are in fortieths of a bit, which leaves a 16-bit
+    integer four low bits for the selector.
     """
-    best = np.full(blocks.shape, np.iinfo(np.uint32).max, np.uint32)
-    misfits_before = np.zeros((len(blocks), blocks.shape[1] + 1), np.uint8)
+    best = np.full(blocks.shape, np.iinfo(np.uint16).max, np.uint16)
     for selector, (count, width) in _LAYOUTS:
         if count > blocks.shape[1]:
             continue
-        misfits = blocks >= max(2**width - 1, 1)
-        # These sums wrap around, but their differences over at most 240 ids are exact.
-        np.cumsum(misfits.view(np.uint8), axis=1, dtype=np.uint8, out=misfits_before[:, 1:])
-        cost = (misfits_before[:, count:] - misfits_before[:, :-count]).astype(np.uint32)
-        bit_cost = 1680 // count << 4
-        cost *= 8 * blocks.itemsize * bit_cost if width else 2**23
-        cost += 64 * bit_cost + selector
+        misfits = _window_sums((blocks >= max(2**width - 1, 1)).view(np.uint8), count)
+        if width:
+            cost = misfits * np.uint16(40 * 8 * blocks.itemsize // count << 4)
+        else:
+            cost = (misfits > 0) * np.uint16(_UNFIT)
+        cost += 40 * 64 // count << 4 | selector
         reachable = best[:, : cost.shape[1]]
         np.minimum(reachable, cost, out=reachable)
     return (best & 15).astype(np.uint8)
 
 
+def _window_sums(rows: np.ndarray, count: int) -> np.ndarray:
+    """The sum of every ``count`` neighbours in each row, from the sums of half as many."""
+    if count == 1:
+        return rows
+    if count % 2:
+        return _window_sums(rows, count - 1)[:, :-1] + rows[:, count - 1 :]
+    halves = _window_sums(rows, count // 2)
+    return halves[:, : -count // 2] + halves[:, count // 2 :]
+
+
 def _shifts(count: int, width: int) -> np.ndarray:
     return (np.arange(count, dtype=np.uint64) * width)[:, None]

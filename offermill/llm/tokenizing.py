@@ -22,7 +22,7 @@ from offermill.llm import arrays
 TEXT_SLICE_BYTES = 4 * 2**20
 
 _WORDS_PER_CALL = 8_192
-_PROBE = "It's  a\ttest of the cuts:\n\n1234 words , ÉTÉ\N{NO-BREAK SPACE} x \n y \n"
+_PROBE = "It's  a\ttest, e.g. of the cuts:\n\n1234 words , ÉTÉ\N{NO-BREAK SPACE} x \n y \n"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
@@ -108,7 +108,10 @@ def _loaded(definition: str, specials_as_text: bool) -> Callable[[pa.Array], pa.
     def by_words(texts: pa.Array) -> pa.Array:
         data, offsets = arrays.from_binary(texts)
         spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-        return cache.encode(data, offsets, spaces[~ends_space[data[spaces - 2], data[spaces - 1]]])
+        after_word = spaces[~ends_space[data[spaces - 2], data[spaces - 1]]]
+        stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+        after_letter = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+        return cache.encode(data, offsets, np.concatenate([after_word, after_letter]))
 
     # Spark gives a task one core, which the library's own threads would only compete for.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
