@@ -46,6 +46,8 @@ class WordCache:
         edges = np.flatnonzero(is_edge)
         words = arrays.to_binary(data, edges).dictionary_encode()
         ids, word_offsets = arrays.from_lists(self._look_up(words.dictionary).take(words.indices))
+        # Arrow would hold on to the memory of its hash tables for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         return arrays.to_lists(ids, word_offsets[np.searchsorted(edges, offsets)])
 
     def _look_up(self, distinct: pa.Array) -> pa.Array:
