@@ -121,7 +121,10 @@ class PassageDedup:
         )
 
     def _aligned(self, seeds: DataFrame, coded: DataFrame) -> DataFrame:
-        chains = tasks.map_rows(seeds.select(*KEY, "matches"), self._chain, _CHAINS)
+        # Stored matches are so small that Spark would leave all the chaining to a few tasks.
+        partitions = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        matches = seeds.select(*KEY, "matches").repartition(partitions, *KEY)
+        chains = tasks.map_rows(matches, self._chain, _CHAINS)
         excerpt = F.substring("codes", 2 * F.col("excerpt_start") + 1, 2 * F.col("excerpt_words"))
         lead = F.struct("source_key", "chain", excerpt.alias("excerpt"))
         leads = coded.toDF(*_SOURCE, "codes").join(chains, _SOURCE).groupBy(*KEY)
