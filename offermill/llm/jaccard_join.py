@@ -5,6 +5,7 @@
    to land together. How they are gathered changes the work, never the result.
 3. Two blocks meet in a tile only if their prefixes share a shingle (see ``shingle_prefixes``), and
    only with the sets that have such a shingle. Each pair of sets belongs to at most one tile.
+   Very close copies that fill many blocks need no tiles among themselves (see ``tiling``).
 4. A tile builds a signature tree per side and descends both together. It passes on a count of links
    per set and a spanning forest, never the pairs.
 5. The forests are merged into components.
@@ -23,9 +24,7 @@ from offermill.llm.hot_keys import per_key
 from offermill.llm.shingle_prefixes import PrefixFilter
 from offermill.llm.signature_tree import SignatureTree, bitmaps_of
 from offermill.llm.staging import Scratch, keep
-
-# What a set weighs in a block besides its shingles. It bounds the number of tiny sets there.
-_SET_OVERHEAD = 128
+from offermill.llm.tiling import Tiling
 
 
 @dataclass(frozen=True)
@@ -72,6 +71,7 @@ class JaccardJoin:
 
     def _classified(self, docs: DataFrame) -> DataFrame:
         prefixes = PrefixFilter(self.shingle_words, self.percent)
+        tiling = Tiling(self.shingle_words, self.percent, self.block_shingles)
         with Scratch(docs.sparkSession, "jaccard-join") as scratch:
             bundles = scratch.table(prefixes.bundles(docs))
             candidates = prefixes.candidates(bundles, scratch).groupBy("digest")
@@ -83,46 +83,24 @@ class JaccardJoin:
                     *[F.first(name).alias(name) for name in ("n_shingles", "codes", "prefix")],
                 )
             )
-            tiles = self._visits(sets, scratch).join(sets.select("node", "copies", "codes"), "node")
+            visits, inner_links = tiling.plan(sets, scratch)
+            tiles = visits.join(sets.select("node", "copies", "codes"), "node")
             result = "node long, root long, partners long"
-            met = scratch.table(tasks.map_groups(tiles, ["low", "high"], self._join_tile, result))
-            classes = _classes_of_sets(sets, met, scratch)
+            met = tasks.map_groups(tiles, ["low", "high"], self._join_tile, result)
+            classes = _classes_of_sets(sets, scratch.table(met.union(inner_links)), scratch)
             members = prefixes.members(bundles).join(classes, "digest", "left").drop("digest")
             alone = {"component_id": F.col("doc_id"), "n_links": F.lit(0)}
             filled = {name: F.coalesce(name, value) for name, value in alone.items()}
             return keep(members.withColumns(filled), "jaccard-classes")
 
-    def _visits(self, sets: DataFrame, scratch: Scratch) -> DataFrame:
-        """The tiles, named by their low and high block, that each set takes part in.
-
-        A set's home is the first set that it shares a prefix shingle with. A home with too many
-        sets for one block is split by hash.
-        """
-        postings = sets.select("node", "n_shingles", F.explode("prefix").alias("shingle"))
-        holders = per_key(postings, "shingle", first=F.min("node"), holders=F.count("*"))
-        postings = scratch.table(postings.join(holders.where(F.col("holders") > 1), "shingle"))
-        homes = postings.groupBy("node", "n_shingles").agg(F.min("first").alias("home"))
-        parts = F.ceil(F.sum(F.col("n_shingles") + _SET_OVERHEAD) / self.block_shingles)
-        split = homes.join(per_key(homes, "home", parts=parts), "home")
-        block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-        placed = postings.join(split.select("node", block), "node")
-        reach = per_key(placed, "shingle", blocks=F.sort_array(F.collect_set("block")))
-        others = F.explode(F.array_distinct(F.flatten(F.collect_set("blocks")))).alias("other")
-        return (
-            placed.join(reach, "shingle")
-            .groupBy("node", "block")
-            .agg(others)
-            .select(
-                "node",
-                F.least("block", "other").alias("low"),
-                F.greatest("block", "other").alias("high"),
-                (F.col("block") > F.col("other")).alias("is_high"),
-            )
-        )
-
     def _join_tile(self, tile: pa.RecordBatch) -> list:
         """For each linked set of a tile, its root there and the documents it is linked with."""
         tile = tile.sort_by("node")
+        is_high = tile["is_high"].to_numpy(zero_copy_only=False)
+        sides = [np.flatnonzero(side) for side in (~is_high, is_high) if side.any()]
+        if len(sides) == 1 and tile["low"][0] != tile["high"][0]:
+            # Outsiders visit all blocks of a core, also those where nobody shares their prefix.
+            return [[], [], []]
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         codes, offsets = arrays.from_binary(tile["codes"], np.uint32)
         shingles, offsets = words.shingle_sets(codes, offsets, self.shingle_words)
@@ -130,8 +108,6 @@ class JaccardJoin:
         shared = (holders > 1)[which]
         bits = (np.cumsum(holders > 1) - 1)[which[shared]]
         bitmaps = bitmaps_of(arrays.owners_of(offsets)[shared], bits, len(tile))
-        is_high = tile["is_high"].to_numpy(zero_copy_only=False)
-        sides = [np.flatnonzero(side) for side in (~is_high, is_high) if side.any()]
         trees = [SignatureTree(bitmaps[side], np.diff(offsets)[side]) for side in sides]
         roots, partners = np.arange(len(tile)), np.zeros(len(tile), np.int64)
         for ones, others in trees[0].join(trees[-1], self.percent):

@@ -4,12 +4,15 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from offermill.llm import queries
 from offermill.llm.components import star_forest
 from offermill.llm.jaccard_join import JaccardJoin
 from offermill.llm.signature_tree import SignatureTree, bitmaps_of
 from offermill.llm.staging import Scratch
+from offermill.llm.tiling import Tiling, surely_link
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import documents, edited, odd_texts, prose, shingles_of, stored_texts
 
@@ -60,6 +63,33 @@ def test_no_link_is_lost_between_blocks(spark, percent):
     assert_same_rows(rows_of(found), brute_force(texts, percent))
 
 
+def test_a_crowd_of_close_copies_visits_tiles_only_to_meet_outsiders(spark, monkeypatch):
+    """The crowd fills some thirty blocks, so tiles for all their pairs would take 9,000 visits."""
+    base, plan, visits = prose(0, 150), Tiling.plan, []
+
+    def counted_plan(*arguments):
+        planned = plan(*arguments)
+        visits.append(planned[0].count())
+        return planned
+
+    monkeypatch.setattr(Tiling, "plan", counted_plan)
+    made = [edited(base, 150, n) for n in range(300)] + [edited(base, 60, n) for n in range(4)]
+    texts = list(enumerate(made + made[:20] + [base] * 5))
+    found = JaccardJoin(block_shingles=3_000).classes(documents(spark, texts))
+    assert_same_rows(rows_of(found), brute_force(texts))
+    assert visits[0] < 5 * len(made)
+
+
+@given(st.lists(st.sets(st.integers(0, 49), max_size=9), min_size=2), st.integers(1, 100))
+def test_sets_picked_by_a_pivot_all_link(changes, percent):
+    pivot = set(range(40))
+    sets = [pivot ^ changed for changed in changes]
+    shared, sizes = np.array([(len(one & pivot), len(one)) for one in sets]).T
+    picked = np.flatnonzero(surely_link(shared, sizes, len(pivot), percent))
+    for one, other in combinations([sets[n] for n in picked], 2):
+        assert 100 * len(one & other) >= percent * len(one | other)
+
+
 def test_one_row_of_each_group_stays_unchanged(spark):
     docs = documents(spark, odd_texts())
     expected = [row for row in rows_of(docs) if row["doc_id"] not in (5, 10)]
