@@ -12,6 +12,7 @@ from offermill.faults.rules import Rule
 from offermill.functions.draws import Draws
 from offermill.functions.labels import is_gap
 from offermill.functions.literals import literal_array
+from offermill.functions.reuse import built_once
 from offermill.operators.encoding import PLAIN_ENVELOPE, blank_absent, with_envelope
 from offermill.operators.ordering import Ordering, first_before, last_before
 from offermill.schemas import NORMAL
@@ -26,18 +27,7 @@ def assign_faults(
     rows: DataFrame, profile: FaultProfile, draws: Draws = Draws(), gaps: bool = False
 ) -> DataFrame:
     """Draw each row's ``fault`` and ``fault_rule``. With ``gaps``, planned gaps are marked too."""
-    outcomes = [(entry.name, entry.rule) for entry in profile.entries]
-    normal, gap = len(outcomes), len(outcomes) + 1
-    # Naming the faults in the draw keeps different profiles from hitting the same rows.
-    lot = draws.fraction("fault among " + ",".join(name for name, _ in outcomes))
-    place = F.when(is_gap(draws.row_id) if gaps else F.lit(False), gap)
-    for index, limit in enumerate(accumulate(entry.weight for entry in profile.entries)):
-        place = place.when(lot < limit, index)
-    table = literal_array(
-        [*outcomes, (NORMAL, KEEP), (GAP, KEEP)], {"fault": "string", "fault_rule": "string"}
-    )
-    outcome = F.get(table, place.otherwise(normal))
-    return rows.withColumns({name: outcome[name] for name in ("fault", "fault_rule")})
+    return rows.withColumns(_drawn_faults(profile, draws, gaps))
 
 
 def is_original() -> Column:
@@ -127,3 +117,19 @@ def inject_faults(
         copied = [name for name in rows.columns if name not in (draws.row_id, *uncopied)]
         assigned = copy_last_normal(assigned, copied, draws.row_id)
     return apply_rules(assigned, profile, rules, draws).drop("fault_rule")
+
+
+@built_once
+def _drawn_faults(profile: FaultProfile, draws: Draws, gaps: bool) -> dict[str, Column]:
+    outcomes = [(entry.name, entry.rule) for entry in profile.entries]
+    normal, gap = len(outcomes), len(outcomes) + 1
+    # Naming the faults in the draw keeps different profiles from hitting the same rows.
+    lot = draws.fraction("fault among " + ",".join(name for name, _ in outcomes))
+    place = F.when(is_gap(draws.row_id) if gaps else F.lit(False), gap)
+    for index, limit in enumerate(accumulate(entry.weight for entry in profile.entries)):
+        place = place.when(lot < limit, index)
+    table = literal_array(
+        [*outcomes, (NORMAL, KEEP), (GAP, KEEP)], {"fault": "string", "fault_rule": "string"}
+    )
+    outcome = F.get(table, place.otherwise(normal))
+    return {name: outcome[name] for name in ("fault", "fault_rule")}

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offermill.functions.json_text import finite, json_object, json_string
+from offermill.functions.reuse import built_once
 from offermill.functions.text import scrub_utf8
 from offermill.functions.times import iso_text
 from offermill.operators.cleaning import scrub_text
@@ -39,16 +40,13 @@ def has_kind(*kinds: str) -> Column:
 
 def with_envelope(rows: DataFrame, columns: Iterable[str] = PLAIN_ENVELOPE) -> DataFrame:
     """Add the envelope columns that the rows do not have yet."""
-    missing = [name for name in columns if name not in rows.columns]
-    return rows.withColumns({name: F.expr(PLAIN_ENVELOPE[name]) for name in missing})
+    missing = {name: F.expr(PLAIN_ENVELOPE[name]) for name in columns if name not in rows.columns}
+    return rows.withColumns(missing) if missing else rows
 
 
 def blank_absent(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Null each of the columns in the rows whose ``absent_fields`` name it."""
-    absent = F.col("absent_fields")
-    return rows.withColumns(
-        {name: F.when(~F.array_contains(absent, name), F.col(quoted(name))) for name in columns}
-    )
+    return rows.withColumns(_blanked(tuple(columns)))
 
 
 def unpack_outbox(outbox: DataFrame) -> DataFrame:
@@ -65,9 +63,7 @@ def unpack_outbox(outbox: DataFrame) -> DataFrame:
 
 def scrub_records(records: DataFrame, fields: Iterable[str] = ("product_name",)) -> DataFrame:
     """Delete ill-formed UTF-8 from the fields that may hold any, and from text payloads."""
-    raw = F.col("raw_bytes")
-    scrubbed_raw = F.when(has_kind(TEXT), scrub_utf8(raw).cast("binary")).otherwise(raw)
-    return scrub_text(records, fields).withColumn("raw_bytes", scrubbed_raw)
+    return scrub_text(records, fields).withColumn("raw_bytes", _scrubbed_payload())
 
 
 def scrub_losses(records: DataFrame) -> DataFrame:
@@ -95,10 +91,7 @@ def routing_key() -> Column:
 
 def encode_messages(records: DataFrame) -> DataFrame:
     """Add ``msg_key`` and ``msg_value`` as bytes. The value is null for a kind that is unknown."""
-    value = F.when(has_kind(RECORD), _record_json(records).cast("binary")).when(
-        has_kind(TEXT, BYTES), F.col("raw_bytes")
-    )
-    return records.withColumns({"msg_key": routing_key().cast("binary"), "msg_value": value})
+    return records.withColumns(_message(_fields_of(records)))
 
 
 def json_lines(records: DataFrame) -> DataFrame:
@@ -151,12 +144,36 @@ def typed_rows(records: DataFrame) -> DataFrame:
 
 
 def _as_text(records: DataFrame, name: str, text_form: Column) -> DataFrame:
-    form = F.when(has_kind(RECORD), _record_json(records)).otherwise(text_form)
+    form = F.when(has_kind(RECORD), _record_json(_fields_of(records))).otherwise(text_form)
     return records.where(has_kind(RECORD, TEXT)).select("counter", form.alias(name))
 
 
-def _record_json(records: DataFrame) -> Column:
-    members = {name: F.col(name) for name in RECORD_FIELDS if name in records.columns}
+def _fields_of(records: DataFrame) -> tuple[str, ...]:
+    return tuple(name for name in RECORD_FIELDS if name in records.columns)
+
+
+@built_once
+def _blanked(columns: tuple[str, ...]) -> dict[str, Column]:
+    absent = F.col("absent_fields")
+    return {name: F.when(~F.array_contains(absent, name), F.col(quoted(name))) for name in columns}
+
+
+@built_once
+def _scrubbed_payload() -> Column:
+    raw = F.col("raw_bytes")
+    return F.when(has_kind(TEXT), scrub_utf8(raw).cast("binary")).otherwise(raw)
+
+
+@built_once
+def _message(fields: tuple[str, ...]) -> dict[str, Column]:
+    value = F.when(has_kind(RECORD), _record_json(fields).cast("binary")).when(
+        has_kind(TEXT, BYTES), F.col("raw_bytes")
+    )
+    return {"msg_key": routing_key().cast("binary"), "msg_value": value}
+
+
+def _record_json(fields: tuple[str, ...]) -> Column:
+    members = {name: F.col(name) for name in fields}
     members["seller_rating"] = finite(members["seller_rating"])
     return json_object(members, absent=F.col("absent_fields"))
 

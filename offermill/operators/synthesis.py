@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from offermill.functions.draws import Draws
 from offermill.functions.labels import is_gap, record_id_of
 from offermill.functions.literals import literal_rows
+from offermill.functions.reuse import built_once
 from offermill.functions.times import SECOND, iso_text, utc_hour
 from offermill.operators.ordering import Ordering
 from offermill.schemas import CATALOG_FIELDS, NORMAL
@@ -90,14 +91,7 @@ def metadata(clock: str = "clock") -> Column:
 
 def stamp_metadata(slots: DataFrame, draws: Draws = Draws()) -> DataFrame:
     """Add ``record_id``, ``_metadata`` and a ``timestamp`` within two minutes of the clock."""
-    jitter = draws.integer("jitter", -MAX_JITTER_SECONDS, MAX_JITTER_SECONDS)
-    return slots.withColumns(
-        {
-            "record_id": record_id_of(F.col(draws.row_id)),
-            "timestamp": F.timestamp_micros(F.unix_micros("clock") + jitter * SECOND),
-            "_metadata": metadata(),
-        }
-    )
+    return slots.withColumns(_stamps(draws))
 
 
 def attach_product(slots: DataFrame, assortment: Assortment, draws: Draws = Draws()) -> DataFrame:
@@ -111,44 +105,17 @@ def draw_price(rows: DataFrame, draws: Draws = Draws()) -> DataFrame:
 
     The range of the factor is added as ``factor_low`` and ``factor_high``.
     """
-    hour = utc_hour("clock")
-    night, evening = hour.between(*NIGHT_HOURS), hour.between(*EVENING_HOURS)
-    bounds = {
-        name: F.when(night, NIGHT_FACTORS[end])
-        .when(evening, EVENING_FACTORS[end])
-        .otherwise(DAYTIME_FACTORS[end])
-        for end, name in enumerate(["factor_low", "factor_high"])
-    }
-    listed = draws.integer("price", F.get("price_range", 0), F.get("price_range", 1))
-    factor = draws.real("price factor", F.col("factor_low"), F.col("factor_high"))
-    return rows.withColumns(bounds).withColumn("price_rub", F.floor(listed * factor))
+    return rows.withColumns(_factor_bounds()).withColumn("price_rub", _price(draws))
 
 
 def draw_stock(rows: DataFrame, fast_category: str | None, draws: Draws = Draws()) -> DataFrame:
     """Draw ``stock`` from ``stock_range``; the ``fast_selling`` category has less, but never 0."""
-    fast = F.col("category").isNotNull() & F.col("category").eqNullSafe(fast_category)
-    stocked = draws.integer("stock", F.get("stock_range", 0), F.get("stock_range", 1))
-    left = F.greatest(stocked - draws.integer("units sold", 0, MAX_UNITS_SOLD), F.lit(1))
-    return rows.withColumns(
-        {"fast_selling": fast, "stock": F.when(fast, left).otherwise(stocked).cast("int")}
-    )
+    return rows.withColumns(_stock(fast_category, draws))
 
 
 def attach_seller(slots: DataFrame, sellers: Sellers, draws: Draws = Draws()) -> DataFrame:
     """Add ``marketplace``, ``user_region``, ``session_id`` and ``seller_rating``."""
-    poor = draws.chance("poor seller", POOR_SELLER_SHARE)
-    rating = F.when(poor, draws.real("rating", *POOR_RATINGS)).otherwise(
-        draws.real("rating", *GOOD_RATINGS)
-    )
-    session = draws.integer("session", *SESSION_NUMBERS).cast("string")
-    return slots.withColumns(
-        {
-            "marketplace": draws.choice("marketplace", sellers.marketplaces),
-            "user_region": draws.choice("region", sellers.regions),
-            "session_id": F.concat(F.lit("sess_"), session),
-            "seller_rating": F.rint(rating * 10) / 10,
-        }
-    )
+    return slots.withColumns(_seller(tuple(sellers.marketplaces), tuple(sellers.regions), draws))
 
 
 @dataclass(frozen=True)
@@ -193,3 +160,54 @@ def first_emitted(slots: DataFrame, count: int) -> DataFrame:
         raise ValueError(f"cannot emit {count} records")
     emitted = slots.where(~is_gap())
     return Ordering(emitted, ["counter"]).numbered(emitted, "emitted_no", first=count)
+
+
+@built_once
+def _stamps(draws: Draws) -> dict[str, Column]:
+    jitter = draws.integer("jitter", -MAX_JITTER_SECONDS, MAX_JITTER_SECONDS)
+    return {
+        "record_id": record_id_of(F.col(draws.row_id)),
+        "timestamp": F.timestamp_micros(F.unix_micros("clock") + jitter * SECOND),
+        "_metadata": metadata(),
+    }
+
+
+@built_once
+def _factor_bounds() -> dict[str, Column]:
+    hour = utc_hour("clock")
+    night, evening = hour.between(*NIGHT_HOURS), hour.between(*EVENING_HOURS)
+    return {
+        name: F.when(night, NIGHT_FACTORS[end])
+        .when(evening, EVENING_FACTORS[end])
+        .otherwise(DAYTIME_FACTORS[end])
+        for end, name in enumerate(["factor_low", "factor_high"])
+    }
+
+
+@built_once
+def _price(draws: Draws) -> Column:
+    listed = draws.integer("price", F.get("price_range", 0), F.get("price_range", 1))
+    return F.floor(listed * draws.real("price factor", F.col("factor_low"), F.col("factor_high")))
+
+
+@built_once
+def _stock(fast_category: str | None, draws: Draws) -> dict[str, Column]:
+    fast = F.col("category").isNotNull() & F.col("category").eqNullSafe(fast_category)
+    stocked = draws.integer("stock", F.get("stock_range", 0), F.get("stock_range", 1))
+    left = F.greatest(stocked - draws.integer("units sold", 0, MAX_UNITS_SOLD), F.lit(1))
+    return {"fast_selling": fast, "stock": F.when(fast, left).otherwise(stocked).cast("int")}
+
+
+@built_once
+def _seller(marketplaces: tuple, regions: tuple, draws: Draws) -> dict[str, Column]:
+    poor = draws.chance("poor seller", POOR_SELLER_SHARE)
+    rating = F.when(poor, draws.real("rating", *POOR_RATINGS)).otherwise(
+        draws.real("rating", *GOOD_RATINGS)
+    )
+    session = draws.integer("session", *SESSION_NUMBERS).cast("string")
+    return {
+        "marketplace": draws.choice("marketplace", marketplaces),
+        "user_region": draws.choice("region", regions),
+        "session_id": F.concat(F.lit("sess_"), session),
+        "seller_rating": F.rint(rating * 10) / 10,
+    }

@@ -175,26 +175,12 @@ def publish_schedule(
 
     A repeat completes what is missing, and gives the same totals.
     """
-    spark = schedule.sparkSession
-    if logs.faults is not None:
+    if logs.faults is None:
+        return _send_and_log(generator.records(drop_gaps(schedule)), topic, logs, commit_id)
+    with cached(schedule):
         lines = fault_log_lines(generator.record_ids(schedule))
-        Folder(spark, logs.faults).publish(commit_id, lines.write.text)
-    records = generator.records(drop_gaps(schedule))
-    if logs.deliveries is None:
-        return RunTotals(**_send(records, topic, commit_id).figures)
-    with cached(records):
-        receipt = _send(records, topic, commit_id)
-        entries = receipt.outcomes.select(
-            "counter",
-            F.lit(logs.run_id).cast("long").alias("run_id"),
-            F.when(has_kind(RECORD), F.col("record_id")).alias("record_id"),
-            F.col("msg_key").cast("string").alias("routing_key"),
-            F.col("clock").alias("sent_at"),
-            F.isnull("error_text").alias("ok"),
-            "error_text",
-        )
-        Folder(spark, logs.deliveries).publish(commit_id, entries.write.parquet)
-    return RunTotals(**receipt.figures)
+        Folder(schedule.sparkSession, logs.faults).publish(commit_id, lines.write.text)
+        return _send_and_log(generator.records(drop_gaps(schedule)), topic, logs, commit_id)
 
 
 def generate_and_publish(
@@ -205,8 +191,8 @@ def generate_and_publish(
     count: int | None = None,
 ) -> RunTotals:
     """Publish a record for every slot but the gaps, or only the first ``count`` such records."""
-    with cached(generator.schedule(_up_to(slots, count))) as schedule:
-        totals = publish_schedule(schedule, generator, topic, logs, uuid.uuid4().hex)
+    schedule = generator.schedule(_up_to(slots, count))
+    totals = publish_schedule(schedule, generator, topic, logs, uuid.uuid4().hex)
     log.info("%s", totals)
     return totals
 
@@ -237,6 +223,24 @@ def generate_files(
     return reports
 
 
+def _send_and_log(records: DataFrame, topic: Topic, logs: Logs, commit_id: str) -> RunTotals:
+    if logs.deliveries is None:
+        return RunTotals(**_send(records, topic, commit_id).figures)
+    with cached(records):
+        receipt = _send(records, topic, commit_id)
+        entries = receipt.outcomes.select(
+            "counter",
+            F.lit(logs.run_id).cast("long").alias("run_id"),
+            F.when(has_kind(RECORD), F.col("record_id")).alias("record_id"),
+            F.col("msg_key").cast("string").alias("routing_key"),
+            F.col("clock").alias("sent_at"),
+            F.isnull("error_text").alias("ok"),
+            "error_text",
+        )
+        Folder(records.sparkSession, logs.deliveries).publish(commit_id, entries.write.parquet)
+    return RunTotals(**receipt.figures)
+
+
 def _send(records: DataFrame, topic: Topic, commit_id: str) -> Receipt:
     known = [name for name in (*HEADERS, "record_id") if name in records.columns]
     messages = encode_messages(records).select("counter", "msg_key", "msg_value", *known)

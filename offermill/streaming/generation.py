@@ -14,15 +14,17 @@ from offermill.folders import Folder, OwnFolder
 from offermill.functions.literals import literal_rows
 from offermill.operators.ordering import Ordering
 from offermill.producer import Generator, Logs, RunTotals, publish_schedule
+from offermill.session import default_settings
 from offermill.sources.topics import Topic
 from offermill.streaming.runner import Batch, start
-from offermill.workspace import cached
 
 log = logging.getLogger(__name__)
 
 # A restart repeats the last micro-batch, which reads what the one before it left.
 _CARRIES_KEPT = 2
 _COUNTERS_PER_BUCKET = 2**16
+# Slices and drawn products are even by design, so planning again after each shuffle gains nothing.
+_PLAN_ONCE = {"spark.sql.adaptive.enabled": "false"}
 
 
 class SlotPublisher:
@@ -54,9 +56,10 @@ class SlotPublisher:
         if source is not None:
             carried = literal_rows(slots.sparkSession, [source], {"counter": "long", "at": "long"})
             due = due.union(carried.select("counter", F.timestamp_micros("at"), F.lit(False)))
-        buckets = self._summarize(due)
-        ordering = Ordering(due, ["counter"], cuts=_cuts(buckets, slots.sparkSession))
-        with cached(self._generator.schedule(due, ordering).where("is_new")) as new:
+        with default_settings(slots.sparkSession, _PLAN_ONCE):
+            buckets = self._summarize(due)
+            ordering = Ordering(due, ["counter"], cuts=_cuts(buckets, slots.sparkSession))
+            new = self._generator.schedule(due, ordering).where("is_new")
             sent = publish_schedule(new, self._generator, self._topic, self._logs, batch.commit_id)
         self.totals = totals + sent
         self._save(batch.number, _next_source(buckets))

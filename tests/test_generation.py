@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from offermill import producer
 from offermill.faults.ground_truth import read_fault_log
 from offermill.faults.profile import DEFAULT_WEIGHTS, UNLABELLED_FAULTS, Fault, FaultProfile
 from offermill.faults.rules import set_columns
+from offermill.functions.draws import Draws
 from offermill.operators import synthesis
 from offermill.plans import generation
 from offermill.sources.slots import counted_slots
@@ -187,6 +189,22 @@ def test_producer_sends_each_offer_with_its_fault(spark, data_dir, tmp_path):
             assert log[counter]["record_id"] == sent["record_id"]
 
 
+def test_reused_expressions_keep_seeds_and_sellers_apart(spark):
+    market = synthesis.Market.default(spark)
+    slots = counted_slots(spark, 200, datetime(2025, 1, 1, tzinfo=UTC))
+
+    def offers(market, seed):
+        made = synthesis.synthesize_offers(slots, market, Draws(seed=seed))
+        return made.orderBy("counter").toArrow().to_pydict()
+
+    first, reseeded = offers(market, 1), offers(market, 2)
+    elsewhere = offers(replace(market, sellers=synthesis.Sellers(["Bazaar"], ["North"])), 1)
+    assert offers(market, 1) == first
+    assert set(elsewhere["marketplace"]) == {"Bazaar"}
+    for name in ("timestamp", "price_rub", "stock", "session_id"):
+        assert reseeded[name] != first[name] == elsewhere[name]
+
+
 def test_a_generator_takes_custom_rules(spark):
     profile = FaultProfile((Fault("sold_out", 1.0, "zero_stock"),))
     rules = {"zero_stock": set_columns(stock="0")}

@@ -372,6 +372,13 @@ def test_a_streaming_producer_equals_the_batch_producer(spark, data_dir):
     assert_same_rows(rows_of(streamed), rows_of(batch))
 
 
+def test_micro_batches_of_several_slices_give_the_same_messages(spark, typical_dir, monkeypatch):
+    monkeypatch.setattr("offermill.streaming.generation._COUNTERS_PER_BUCKET", 64)
+    streamed = generation.stream_generate_offers(spark, typical_dir, batches=2).drop("clock")
+    at_once = generation.generate_and_publish(spark, typical_dir).where("published")
+    assert_same_rows(rows_of(streamed), rows_of(at_once.select(*streamed.columns)))
+
+
 def test_a_duplicate_copies_an_offer_from_before_a_crash(spark, small_dir, tmp_path):
     whole = by("counter", rows_of(generation.generate_and_publish(spark, small_dir)))
     duplicate = min(counter for counter, row in whole.items() if row["fault"] == "duplicate")
