@@ -8,6 +8,8 @@ from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 GAP_COST = 0.05
 
 
@@ -59,24 +61,52 @@ def chains(seeds: Sequence[tuple[int, int]], seed_words: int) -> list[list[Match
 
 
 def align(
-    text: Sequence[int], source: Sequence[int], chain: list[Match], edit_cost: int, patience: int
+    text: Sequence[int],
+    source: Sequence[int],
+    chain: list[Match],
+    edit_cost: int,
+    patience: int,
+    min_words: int = 0,
 ) -> Iterator[Passage]:
     """The passages along a chain. Each has at most one edit for every ``edit_cost`` words.
 
     A passage grows from a match to the left, and to the right across the gaps of the chain, as far
-    as that raises its score: its words, less ``edit_cost`` for each edit. The search gives up after
+    as its score is best: its words, less ``edit_cost`` for each edit. The search gives up after
     ``patience`` edits without gain, and a new passage starts at the next match not yet reached.
+    Where that leaves a passage under twice ``min_words``, so that a part of it could be lost for
+    being too short, the search is repeated across as many edits as that many words may have.
     """
     reached = 0
     for at, source_at, length in chain:
         if at + length <= reached:
             continue
-        back, source_back, earlier = _extend(text, source, at, source_at, -1, edit_cost, patience)
-        on, source_on, later = _extend(text, source, at, source_at, 1, edit_cost, patience)
+        for tries in patience, max(patience, 2 * min_words // edit_cost):
+            back, source_back, earlier = _extend(text, source, at, source_at, -1, edit_cost, tries)
+            on, source_on, later = _extend(text, source, at, source_at, 1, edit_cost, tries)
+            if back + on >= 2 * min_words:
+                break
         reached, edits = at + on, earlier + later
         yield Passage(at - back, reached, source_at - source_back, source_at + source_on, edits)
 
 
+def reaches(text: np.ndarray, source: np.ndarray, edit_cost: int) -> tuple[np.ndarray, np.ndarray]:
+    """From every pair of places, the text's words in the best alignment to the left and right.
+
+    These are the full tables of Smith and Waterman. A cell holds a score and, below it, a length.
+    Each column is raised by the cost of skipping to it, so a running maximum skips source words.
+    """
+    unit, equal = len(text) + 1, text[:, None] == source
+    gap = edit_cost * unit
+    gains = np.stack([equal, equal[::-1, ::-1]], 1) * gap + (unit + 1)
+    raised = np.arange(len(source) + 1) * gap
+    table = np.tile(raised, (unit, 2, 1))
+    for corner, top, row, gain in zip(table[:, :, :-1], table[:, :, 1:], table[1:, :, 1:], gains):
+        np.maximum(row, np.maximum(corner + gain, top + (1 - gap)), out=row)
+        np.maximum.accumulate(row, 1, out=row)
+    lengths = table % unit
+    return lengths[:, 0], lengths[::-1, 1, ::-1]
+
+
 class _PrefixMaxima:
     """A Fenwick tree over places from 1, for the greatest value offered up to a place."""
 
@@ -136,9 +166,9 @@ def _extend(
             while used < limit and text[at + step * used] == source[there + step * used]:
                 used += 1
             score = used + min(shift, 0) - edit_cost * edits
-            if score > best_score:
+            if score >= best_score:
                 best, best_score = (used, used + shift, edits), score
-            if score > best_score - patience * (edit_cost - 1):
+            if score >= best_score - patience * (edit_cost - 1):
                 for moved, further in (shift, used + 1), (shift - 1, used + 1), (shift + 1, used):
                     if following.get(moved, -1) < further:
                         following[moved] = further

@@ -6,20 +6,24 @@
    thus makes a million matches, not their pairs.
 3. The matches of a document with one source are chained, and each chain is aligned with an excerpt
    of that source; see ``chaining``.
-4. A seed's first holder may have only a scrap of a passage that two later documents share whole.
-   So where seeds occur three times or more and nothing was cut, all runs of the minimum length are
-   checked exactly. No such run is then left untouched in two documents.
+4. That cuts most copies cheaply, but edits may spoil all of these seeds, and a first holder may
+   have only a scrap of a passage. So the rest is searched with seeds so short and dense that no
+   passage avoids them; see ``dense_seeds``. They are joined with ever more of their earlier
+   holders, until their words are cut or no holder is left.
 """
 
+import itertools
 from collections import defaultdict
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offermill.llm import arrays, chaining, spans, tasks, words
+from offermill.llm.dense_seeds import PASSAGES, DenseSeeds, as_tuples
 from offermill.llm.documents import (
     KEY,
     NO_ID,
@@ -34,15 +38,15 @@ from offermill.llm.hot_keys import per_key
 from offermill.llm.staging import Scratch, keep
 
 _SOURCE = ["source_key", "source_hash"]
-_SEEDS = "doc_key long, text_hash long, seed long, at int, times int"
+_SEEDS = "doc_key long, text_hash long, seed long, at int"
 _CHAINS = (
     "doc_key long, text_hash long, source_key long, source_hash long,"
     " excerpt_start int, excerpt_words int, chain array<array<int>>"
 )
-_ALIGNED = (
-    "doc_key long, text_hash long, passages array<struct<start: long, end: long, source: long>>,"
-    " run_starts array<long>, run_hashes array<long>"
-)
+_ALIGNED = f"doc_key long, text_hash long, n_words long, passages {PASSAGES}"
+_SEARCHED = f"{_ALIGNED}, probes array<long>, codes binary, earlier binary"
+_FIRST_HOLDERS, _HOLDER_GROWTH = 16, 32
+_TABLE_CELLS = 2**19
 
 
 @dataclass(frozen=True)
@@ -54,6 +58,8 @@ class PassageDedup:
     texts under one id are ordered by hash. Rows with the same id and text are one document, and
     all get its result. What a text repeats only within itself stays. Null and empty texts are left
     as they are, and long ones are searched whole. An empty table gives no rows.
+
+    A passage is a best local alignment: an end with more edits than that is not part of it.
     """
 
     min_words: int = 50
@@ -65,6 +71,8 @@ class PassageDedup:
     def __post_init__(self):
         if self.seed_words + self.seed_reach - 1 > self.min_words:
             raise ValueError("a passage of min_words must be long enough to hold a seed")
+        if self.edit_cost < 2:
+            raise ValueError("edit_cost must leave some words unedited")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """For each row: doc_id, removed (spans of words), source_ids and the remaining text.
@@ -91,62 +99,63 @@ class PassageDedup:
         with Scratch(docs.sparkSession, "passage-dedup") as scratch:
             codes = tasks.map_column(text, _word_codes, "binary").alias("codes")
             coded = scratch.table(rows.select(*KEY, codes).dropDuplicates(KEY))
-            seeds = self._shared_seeds(coded, scratch)
-            aligned = scratch.table(self._aligned(seeds, coded))
-            found = aligned.select(*KEY, "n_words", F.inline("passages"))
-            cuts = found.union(self._exact_runs(aligned)).groupBy(*KEY, "n_words")
+            aligned = scratch.table(self._aligned(self._first_matches(coded, scratch), coded))
+            found = aligned
+            for more in self._search_rest(coded, aligned, scratch):
+                found = found.union(more.select(aligned.columns))
+            cuts = found.select(*KEY, "n_words", F.inline("passages")).groupBy(*KEY, "n_words")
             sources = F.array_remove(F.sort_array(F.collect_set("source")), NO_ID)
             removed = spans.merged(F.collect_set(F.struct("start", "end")))
             cuts = keep(cuts.agg(removed.alias("removed"), sources.alias("source_ids")), "passages")
         rest = F.when(F.col("removed").isNotNull(), _without_words(text, F.col("removed")))
         return with_results(rows, cuts).withColumn("rest", rest)
 
-    def _shared_seeds(self, coded: DataFrame, scratch: Scratch) -> DataFrame:
-        """Per document, its matches with first holders, and its seeds that occur three times."""
-        seeds = scratch.table(tasks.map_batches(coded, self._seeds, _SEEDS))
-        counts = per_key(seeds, "seed", holders=F.count("*"), all=F.sum("times"))
-        shared = scratch.table(seeds.join(counts.where(F.col("holders") > 1), "seed"))
-        firsts = per_key(shared, "seed", first=F.min(F.struct(*KEY, "at")))
-        source = [F.col("first")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
-        match = F.struct(*source, "at", F.col("first.at").alias("source_at"))
-        is_later = F.col("first") < F.struct(*KEY, "at")
-        return scratch.table(
-            shared.join(firsts, "seed")
-            .where(is_later | (F.col("all") > 2))
-            .groupBy(*KEY)
-            .agg(
-                F.collect_list(F.when(is_later, match)).alias("matches"),
-                F.collect_list(F.when(F.col("all") > 2, F.col("seed"))).alias("common_seeds"),
-            )
-        )
+    @property
+    def _dense(self) -> DenseSeeds:
+        return DenseSeeds(min(self.edit_cost - 1, self.min_words), self.min_words)
 
-    def _aligned(self, seeds: DataFrame, coded: DataFrame) -> DataFrame:
-        # Stored matches are so small that Spark would leave all the chaining to a few tasks.
-        partitions = int(seeds.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        matches = seeds.select(*KEY, "matches").repartition(partitions, *KEY)
-        chains = tasks.map_rows(matches, self._chain, _CHAINS)
-        excerpt = F.substring("codes", 2 * F.col("excerpt_start") + 1, 2 * F.col("excerpt_words"))
-        lead = F.struct("source_key", "chain", excerpt.alias("excerpt"))
-        leads = coded.toDF(*_SOURCE, "codes").join(chains, _SOURCE).groupBy(*KEY)
-        leads = leads.agg(F.collect_list(lead).alias("leads"))
-        gathered = seeds.drop("matches").join(coded, KEY).join(leads, KEY, "left")
-        return tasks.map_rows(gathered, self._align, f"{_ALIGNED}, n_words long")
-
-    def _exact_runs(self, aligned: DataFrame) -> DataFrame:
-        """The uncut runs that an earlier document has uncut too."""
-        runs = aligned.select(*KEY, "n_words", F.inline(F.arrays_zip("run_starts", "run_hashes")))
-        firsts = per_key(runs, "run_hashes", first=F.min(F.struct(*KEY)), times=F.count("*"))
-        later = runs.join(firsts.where(F.col("times") > 1), "run_hashes")
-        return later.where(F.col("first") < F.struct(*KEY)).select(
-            *KEY, "n_words", "run_starts", F.col("run_starts") + self.min_words, "first.doc_key"
-        )
+    def _first_matches(self, coded: DataFrame, scratch: Scratch) -> DataFrame:
+        """Per document, the matches of its sparse seeds with their first holders."""
+        with Scratch(coded.sparkSession, "sparse-seeds") as steps:
+            seeds = steps.table(tasks.map_batches(coded, self._seeds, _SEEDS))
+            counts = per_key(seeds, "seed", times=F.count("*"))
+            shared = steps.table(seeds.join(counts.where(F.col("times") > 1), "seed"))
+            firsts = per_key(shared, "seed", first=F.min(F.struct(*KEY, "at")))
+            source = [F.col("first")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
+            match = F.struct(*source, "at", F.col("first.at").alias("source_at"))
+            later = shared.join(firsts, "seed").where(F.col("first") < F.struct(*KEY, "at"))
+            return scratch.table(later.groupBy(*KEY).agg(F.collect_list(match).alias("matches")))
+
+    def _aligned(self, matches: DataFrame, coded: DataFrame) -> DataFrame:
+        chains = tasks.map_rows(_spread(matches, coded), self._chain, _CHAINS)
+        gathered = _spread(coded, coded).join(_leads(chains, coded, "chain"), KEY)
+        return tasks.map_rows(gathered, self._align, _ALIGNED)
+
+    def _search_rest(self, coded: DataFrame, aligned: DataFrame, scratch: Scratch):
+        """Tables of further passages, from ever more holders until no document has a probe left."""
+        with Scratch(coded.sparkSession, "dense-seeds") as steps:
+            lookups = scratch.table(self._dense.lookups(coded, aligned.drop("n_words"), steps))
+        held = lookups.select(*KEY, F.inline("held"))
+        rank = F.dense_rank().over(Window.partitionBy("seed").orderBy(*KEY))
+        searched, n_holders = lookups, _FIRST_HOLDERS
+        while not (asking := searched.where(F.size("probes") > 0)).isEmpty():
+            probes = asking.select(*KEY, F.explode("probes").alias("seed"))
+            asked = per_key(probes, "seed", last=F.max(F.struct(*KEY)))
+            holders = held.join(asked, "seed").where(F.struct(*KEY) < F.col("last"))
+            holders = holders.withColumn("rank", rank).where(F.col("rank") <= n_holders)
+            texts = _spread(asking.select(*KEY, "codes", "earlier", "passages"), coded)
+            gathered = texts.join(_leads(_excerpts(probes, holders), coded), KEY, "left")
+            search = partial(self._search, n_holders)
+            searched = scratch.table(tasks.map_rows(gathered, search, _SEARCHED))
+            yield searched
+            n_holders *= _HOLDER_GROWTH
 
     def _seeds(self, batches):
-        """Each text's distinct seeds, with the first place of each and how often it is chosen."""
+        """Each text's distinct seeds, with the first place of each."""
         span = self.seed_words + self.seed_reach - 1
         for batch in batches:
             for part in tasks.slices_of(batch["codes"], tasks.SLICE_SIZE // 4):
-                codes, offsets = arrays.from_binary(batch["codes"][part], np.uint16)
+                codes, offsets = arrays.from_binary(batch["codes"][part], np.uint32)
                 hashes, lengths = words.gram_hashes(codes, self.seed_words), np.diff(offsets)
                 windows = np.where(lengths >= self.min_words, lengths - span + 1, 0)
                 places = words.minimizers(hashes, self.seed_reach)
@@ -154,12 +163,10 @@ class PassageDedup:
                 places = places[np.argsort(hashes[places], kind="stable")]
                 rows = np.searchsorted(offsets, places, "right") - 1
                 firsts = np.flatnonzero(arrays.changes(hashes[places]) | arrays.changes(rows))
-                times = np.diff(firsts, append=len(places))
-                in_text_order = np.argsort(places[firsts])
-                firsts, times = firsts[in_text_order], times[in_text_order]
+                firsts = firsts[np.argsort(places[firsts])]
                 places, rows = places[firsts], rows[firsts]
                 keys = [batch[name][part].take(rows) for name in KEY]
-                yield [*keys, hashes[places].view(np.int64), places - offsets[rows], times]
+                yield [*keys, hashes[places].view(np.int64), places - offsets[rows]]
 
     def _chain(self, doc_key: int, text_hash: int, matches: list[dict]):
         """A document's chains, each with the excerpt of its source that aligning may reach."""
@@ -174,35 +181,112 @@ class PassageDedup:
                 relative = [(at, source_at - start, size) for at, source_at, size in chain]
                 yield doc_key, text_hash, *source, start, length, relative
 
-    def _align(self, doc_key: int, text_hash: int, codes: bytes, common_seeds: list, leads: list):
-        text, passages = memoryview(codes).cast("H"), []
-        for lead in leads or ():
-            source = memoryview(lead["excerpt"]).cast("H")
+    def _align(self, doc_key: int, text_hash: int, codes: bytes, leads: list):
+        text, passages = memoryview(codes).cast("I"), []
+        for lead in leads:
+            source = memoryview(lead["excerpt"]).cast("I")
             for found in chaining.align(text, source, lead["chain"], self.edit_cost, self.patience):
                 if found.end - found.start >= self.min_words:
                     passages.append((found.start, found.end, lead["source_key"]))
-        runs = self._runs_in_doubt(np.frombuffer(codes, np.uint16), common_seeds, passages)
-        if passages or len(runs[0]):
-            yield doc_key, text_hash, passages, *runs, len(text)
-
-    def _runs_in_doubt(self, codes: np.ndarray, common_seeds: list, passages: list):
-        """The starts and hashes of uncut runs of ``min_words`` whose seeds are all common."""
-        hashes = words.gram_hashes(codes, self.seed_words)
-        chosen, times = arrays.count_sorted(words.minimizers(hashes, self.seed_reach))
-        is_rare = np.repeat(~np.isin(hashes[chosen].view(np.int64), common_seeds), times)
-        rare_before = arrays.offsets_of(is_rare)
-        choices = self.min_words - self.seed_words - self.seed_reach + 2
-        in_doubt = rare_before[choices:] == rare_before[:-choices]
+        if passages:
+            yield doc_key, text_hash, len(text), passages
+
+    def _search(self, n_holders: int, doc_key, text_hash, codes, earlier, passages, leads):
+        """Add the passages of the leads, and choose new probes unless all holders have been met."""
+        dense, passages = self._dense, as_tuples(passages)
+        text, counts = np.frombuffer(codes, np.uint32), np.frombuffer(earlier, np.uint8)
+        unmet = 2 ** int(counts[dense.probes(counts, passages)].max()) > n_holders
+        hashes, is_cut = dense.hashes(text), np.zeros(len(text), bool)
         for start, end, _ in passages:
-            in_doubt[max(start - self.min_words + 1, 0) : end] = False
-        if not len(starts := np.flatnonzero(in_doubt)):
-            return starts, starts
-        return starts, words.gram_hashes(codes, self.min_words)[starts].view(np.int64)
+            is_cut[start:end] = True
+        order = np.argsort(hashes)
+        distinct, times = arrays.count_sorted(hashes[order])
+        firsts = arrays.offsets_of(times)
+        for source_key, excerpt in sorted(as_tuples(leads)):
+            source = np.frombuffer(excerpt, np.uint32)
+            theirs = dense.hashes(source)
+            shared = distinct.searchsorted(theirs) % len(distinct)
+            shared, _ = arrays.count_sorted(np.sort(shared[distinct[shared] == theirs]))
+            places = np.sort(order[arrays.ranges(firsts[shared], times[shared])])
+            for own in dense.stretches(places):
+                here = slice(int(own[0]), int(own[-1]) + dense.width)
+                if is_cut[here].all():
+                    continue
+                others = np.flatnonzero(np.isin(theirs, hashes[own]))
+                for other in dense.stretches(others, in_source=True):
+                    there = source[other[0] : other[-1] + dense.width]
+                    is_small = len(text[here]) * len(there) <= _TABLE_CELLS
+                    cut = self._cut_by_table if is_small else self._cut_by_seeds
+                    for start, end in cut(text[here], there, is_cut[here]):
+                        passages.append((here.start + start, here.start + end, source_key))
+        probes = np.unique(hashes[dense.probes(counts, passages)]).tolist() if unmet else []
+        state = (codes, earlier) if probes else (None, None)
+        yield doc_key, text_hash, len(text), passages, probes, *state
+
+    def _cut_by_table(self, text: np.ndarray, source: np.ndarray, is_cut: np.ndarray):
+        """Align all matches at once, which costs no more where words repeat. Marks ``is_cut``."""
+        at, source_at = np.nonzero(self._dense.hashes(text)[:, None] == self._dense.hashes(source))
+        back, on = (side[at, source_at] for side in chaining.reaches(text, source, self.edit_cost))
+        is_long, ends = back + on >= self.min_words, np.zeros(len(text), np.int64)
+        np.maximum.at(ends, (at - back)[is_long], (at + on)[is_long])
+        for start in np.flatnonzero(ends).tolist():
+            if not is_cut[start : (end := int(ends[start]))].all():
+                is_cut[start:end] = True
+                yield start, end
+
+    def _cut_by_seeds(self, text: np.ndarray, source: np.ndarray, is_cut: np.ndarray):
+        """Align each uncut seed with its places in the source, and mark passages in ``is_cut``."""
+        dense, places = self._dense, defaultdict(lambda: defaultdict(list))
+        own, theirs = dense.hashes(text).tolist(), dense.hashes(source).tolist()
+        text, source, tried = text.tolist(), source.tolist(), None
+        for source_at, (seed, before) in enumerate(zip(theirs, [None, *source])):
+            places[seed][before].append(source_at)
+        rules = self.edit_cost, self.patience, self.min_words
+        for at, seed in enumerate(own):
+            if seed not in places or (seed_cut := is_cut[at : at + dense.width]).all():
+                continue
+            # A match that continues one just tried would give the same passage.
+            known = text[tried] if tried == at - 1 else -1
+            fresh = (some for before, some in places[seed].items() if before != known)
+            for source_at in itertools.chain.from_iterable(fresh):
+                (found,) = chaining.align(text, source, [(at, source_at, dense.width)], *rules)
+                if found.end - found.start >= self.min_words:
+                    is_cut[found.start : found.end] = True
+                    yield found.start, found.end
+                    if seed_cut.all():
+                        break
+            else:
+                tried = at
+
+
+def _spread(rows: DataFrame, coded: DataFrame) -> DataFrame:
+    """Deal rows out by document. They may be so small that Spark would leave them to few tasks."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(len(coded.inputFiles()), 2 * cores), *KEY)
+
+
+def _excerpts(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    """For a document and each earlier holder of its probes, the part of that holder to compare."""
+    sources = holders.select("seed", "start", "end", F.struct(*KEY).alias("source"))
+    pairs = probes.join(sources, "seed").where(F.col("source") < F.struct(*KEY))
+    source = [F.col("source")[name].alias(alias) for name, alias in zip(KEY, _SOURCE)]
+    start, length = F.min("start"), F.max("end") - F.min("start")
+    return pairs.groupBy(*KEY, *source).agg(
+        start.alias("excerpt_start"), length.alias("excerpt_words")
+    )
+
+
+def _leads(excerpts: DataFrame, coded: DataFrame, *carried: str) -> DataFrame:
+    """Per document, the word codes of its excerpts."""
+    excerpt = F.substring("codes", 4 * F.col("excerpt_start") + 1, 4 * F.col("excerpt_words"))
+    lead = F.struct("source_key", *carried, excerpt.alias("excerpt")).alias("lead")
+    leads = _spread(coded, coded).toDF(*_SOURCE, "codes").join(excerpts, _SOURCE).select(*KEY, lead)
+    return _spread(leads, coded).groupBy(*KEY).agg(F.collect_list("lead").alias("leads"))
 
 
 def _word_codes(texts: pa.Array) -> pa.Array:
     hashes, offsets = words.word_hashes(texts)
-    return arrays.to_binary(hashes.astype(np.uint16), offsets)
+    return arrays.to_binary(hashes.astype(np.uint32), offsets)
 
 
 def _without_words(text: Column, runs: Column) -> Column:

@@ -1,5 +1,6 @@
 import random
 from collections import defaultdict
+from itertools import product
 
 import pytest
 
@@ -74,6 +75,43 @@ def test_fuzzy_short_moved_and_widely_shared_passages(spark):
     assert all(gone[n] == set(range(101, 181)) for n in range(100, 400))
 
 
+def changed(text: str, places) -> str:
+    """The text with made-up words at the given places."""
+    return " ".join(f"{word}#" if at in places else word for at, word in enumerate(text.split()))
+
+
+def best_alignment(text: list[str], source: list[str]) -> range:
+    """The text's words in its best local alignment, by the full table of Smith and Waterman."""
+    best, above = (0, 0, 0), [(0, 0)] * (len(source) + 1)
+    for end, word in enumerate(text, 1):
+        row = [(0, 0)]
+        for other, corner, top in zip(source, above, above[1:]):
+            paired = corner[0] + (1 if word == other else -4), corner[1] + 1
+            row.append(max((0, 0), paired, (top[0] - 5, top[1] + 1), (row[-1][0] - 5, row[-1][1])))
+        best, above = max(best, (*max(row), end)), row
+    return range(best[2] - best[1], best[2])
+
+
+def test_edited_passages_are_found_as_by_brute_force(spark):
+    draw, texts, expected = random.Random(0), {}, {}
+    for n, (length, every, trial) in enumerate(product((50, 60, 100), (20, 10, 7, 5), range(30))):
+        source = prose(f"source {n}", length)
+        copy = [
+            edited(source, every, n),
+            changed(source, draw.sample(range(length), length // every)),
+            changed(source, range(4, length, every)),
+        ][trial % 3]
+        texts[2 * n] = f"{prose(f'a{n}', 30)} < {source} > {prose(f'b{n}', 30)}"
+        texts[2 * n + 1] = f"{prose(f'c{n}', 30)} [ {copy} ] {prose(f'd{n}', 30)}"
+        if len(best := best_alignment(copy.split(), source.split())) >= 50:
+            expected[2 * n + 1] = {31 + at for at in best}
+    found = by("doc_id", rows_of(PassageDedup().report(documents(spark, texts.items()))))
+    missed = [n for n, places in expected.items() if not places <= removed_words(found[n])]
+    assert len(expected) > 200
+    assert not missed, f"{len(missed)} of {len(expected)}"
+    assert not any(row["removed"] for n, row in found.items() if n % 2 == 0)
+
+
 def test_cutting_odd_rows_changes_nothing_else(spark):
     docs, shared = documents(spark, odd_texts()), prose("shared", 120)
     expected = [row for row in rows_of(docs) if row["doc_id"] != 10]
