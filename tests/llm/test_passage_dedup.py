@@ -112,6 +112,30 @@ def test_edited_passages_are_found_as_by_brute_force(spark):
     assert not any(row["removed"] for n, row in found.items() if n % 2 == 0)
 
 
+def test_edited_copies_go_behind_scraps_and_each_time_in_one_text(spark):
+    passage, other = prose("quoted", 60), prose("repeated", 80)
+    scraps = [" ".join(part) for part in (passage.split()[:49], passage.split()[11:])]
+    copy = changed(other, (20, 40, 60))
+    texts = {
+        **{n: f"<{n} {scraps[n % 2]} {n}> {prose(n, 30)}" for n in range(60)},
+        60: passage,
+        61: changed(passage, [30]),
+        70: other,
+        71: f"{copy} {prose('between', 300)} {copy}",
+    }
+    found = rows_of(PassageDedup().report(documents(spark, texts.items())))
+    found = [row for row in found if row["removed"]]
+    cut = {row["doc_id"]: (removed_words(row), row["source_ids"]) for row in found}
+    assert cut == {61: (set(range(60)), [60]), 71: ({*range(80), *range(380, 460)}, [70])}
+
+
+def test_a_long_copy_with_every_fifth_word_changed_goes_whole(spark):
+    source = prose("long source", 1_504)
+    texts = [(1, source), (2, changed(source, range(4, 1_504, 5)))]
+    found = by("doc_id", rows_of(PassageDedup().report(documents(spark, texts))))
+    assert (found[1]["text"], found[2]["text"]) == (source, "")
+
+
 def test_cutting_odd_rows_changes_nothing_else(spark):
     docs, shared = documents(spark, odd_texts()), prose("shared", 120)
     expected = [row for row in rows_of(docs) if row["doc_id"] != 10]
