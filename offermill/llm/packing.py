@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
@@ -61,11 +61,10 @@ class Packer:
     group_size: int = 8192
     seed: int = 0
 
-    def pack(self, docs: DataFrame, **carried: Column) -> DataFrame:
+    def pack(self, docs: DataFrame) -> DataFrame:
         """One row per piece: doc_id, start, length, doc_tokens, ids, sequence_id and offset.
 
-        ``ids`` holds little-endian unsigned 32-bit integers. A caller that needs something else
-        names expressions over ``ids`` to be ``carried`` through the shuffle in its place.
+        ``ids`` holds little-endian unsigned 32-bit integers.
         """
         texts = docs.select(
             doc_id(),
@@ -78,7 +77,7 @@ class Packer:
             "start",
             "length",
             "doc_tokens",
-            *[value.alias(name) for name, value in (carried or {"ids": F.col("ids")}).items()],
+            "ids",
             "draw",
             F.pmod("draw", F.lit(groups)).alias("group"),
         )

@@ -70,8 +70,8 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with its checksum."""
     encoder = TextEncoder.from_file(tokenizer_path("byte_bpe_50k.json", tokenizer_dir), end_id=1)
-    pieces = Packer(encoder).pack(read_documents(spark, data_dir), ids_crc32=F.crc32("ids"))
-    return pieces.select(
+    pieces = Packer(encoder).pack(read_documents(spark, data_dir))
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 

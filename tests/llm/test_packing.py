@@ -56,6 +56,20 @@ def test_the_query_leaves_little_padding(spark, encoder, typical_dir):
     assert_same_rows(pieces, expected)
 
 
+def test_the_checksums_are_of_the_ids_that_the_packer_returns(spark, small_dir, monkeypatch):
+    pack, returned = Packer.pack, []
+
+    def recording(*args, **options):
+        returned.append(pack(*args, **options))
+        return returned[-1]
+
+    monkeypatch.setattr(Packer, "pack", recording)
+    pieces, expected = rows_of(queries.packed_pieces(spark, small_dir)), rows_of(*returned)
+    for piece in expected:
+        piece["ids_crc32"] = zlib.crc32(piece.pop("ids"))
+    assert_same_rows(pieces, expected)
+
+
 def test_the_packing_does_not_depend_on_the_partitioning(spark, encoder):
     docs = documents(spark, [(n, prose(n % 20, 5 + n % 20)) for n in range(300)])
     packer = Packer(encoder, capacity=128, group_size=100)
