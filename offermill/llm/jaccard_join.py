@@ -102,7 +102,7 @@ class JaccardJoin:
             # Outsiders visit all blocks of a core, also those where nobody shares their prefix.
             return [[], [], []]
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        codes, offsets = arrays.from_binary(tile["codes"], np.uint32)
+        codes, offsets = arrays.from_binary(tile["codes"], np.uint64)
         shingles, offsets = words.shingle_sets(codes, offsets, self.shingle_words)
         _, which, holders = np.unique(shingles, return_inverse=True, return_counts=True)
         shared = (holders > 1)[which]

@@ -42,7 +42,7 @@ class PrefixFilter:
     percent: int
 
     def bundles(self, docs: DataFrame) -> DataFrame:
-        """The documents as 32-bit word codes, with the size and digest of each one's set."""
+        """The documents as 64-bit word codes, with the size and digest of each one's set."""
         texts = keyed(docs).select(
             F.monotonically_increasing_id().alias("member"),
             F.col("row.doc_id").cast("long").alias("doc_id"),
@@ -71,8 +71,7 @@ class PrefixFilter:
         for batch in batches:
             for part in tasks.slices_of(batch["text"], _BUNDLE_BYTES):
                 some = batch[part]
-                hashes, offsets = words.word_hashes(some["text"])
-                codes = hashes.astype(np.uint32)
+                codes, offsets = words.word_hashes(some["text"])
                 shingles, set_offsets = words.shingle_sets(codes, offsets, self.width)
                 digests = map(xxhash.xxh3_128_digest, np.split(shingles, set_offsets[1:-1]))
                 lists = some["doc_id"], some["text_hash"], np.diff(set_offsets), pa.array(digests)
@@ -87,7 +86,7 @@ class PrefixFilter:
         for batch in batches:
             for row in range(len(batch)):
                 bundle = batch.slice(row, 1)
-                codes, _ = arrays.from_binary(bundle["codes"], np.uint32)
+                codes, _ = arrays.from_binary(bundle["codes"], np.uint64)
                 offsets, _ = arrays.from_binary(bundle["offsets"], np.int64)
                 coded = arrays.to_binary(codes, offsets)
                 yield bundle, coded, *words.shingle_sets(codes, offsets, self.width)

@@ -68,7 +68,7 @@ class Tiling:
 
     def _pivot(self, part: pa.RecordBatch) -> list:
         """The shingles that most sets have: for edited copies, those of the unedited text."""
-        shingles, _ = words.shingle_sets(*arrays.from_binary(part["codes"], np.uint32), self.width)
+        shingles, _ = words.shingle_sets(*arrays.from_binary(part["codes"], np.uint64), self.width)
         distinct, holders = arrays.count_sorted(np.sort(shingles))
         return [part["home"][:1], part["parts"][:1], [distinct[2 * holders > len(part)].tobytes()]]
 
@@ -77,7 +77,7 @@ class Tiling:
         pivot = np.frombuffer(b"".join(part["pivot"].drop_null().to_pylist()), np.uint64)
         members = part.filter(part["node"].is_valid())
         if len(members):
-            codes, offsets = arrays.from_binary(members["codes"], np.uint32)
+            codes, offsets = arrays.from_binary(members["codes"], np.uint64)
             shingles, offsets = words.shingle_sets(codes, offsets, self.width)
             shared = np.diff(arrays.offsets_of(np.isin(shingles, pivot))[offsets])
             is_near = surely_link(shared, np.diff(offsets), len(pivot), self.percent)

@@ -44,6 +44,17 @@ def test_classes_equal_brute_force(spark, texts):
     assert_same_rows(rows_of(JaccardJoin().classes(documents(spark, texts))), brute_force(texts))
 
 
+def test_words_whose_hashes_agree_in_the_lower_half_are_different_words(spark):
+    # Made-up ids, picked because the lower 32 bits of their hashes are equal.
+    ids, longer = ("item-152730", "item-199346"), prose("longer", 14)
+    texts = [f"see {one}" for one in ids]
+    texts += [f"{longer} {one} a b c d {n}" for n, one in enumerate(ids)]
+    texts = list(enumerate(texts))
+    found = rows_of(JaccardJoin().classes(documents(spark, texts)))
+    assert not any(row["n_links"] for row in found)
+    assert_same_rows(found, brute_force(texts))
+
+
 def test_the_query_equals_brute_force(spark, typical_dir):
     found = rows_of(queries.near_duplicate_classes(spark, typical_dir))
     assert_same_rows(found, brute_force(stored_texts(typical_dir)))
