@@ -36,9 +36,9 @@ TRICKY = [
 ]
 
 
-def known_secrets(text: str | None) -> list[dict]:
+def known_secrets(text: str | None, group: int = 1) -> list[dict]:
     found = [
-        {"kind": kind, "start": match.start(1), "end": match.end(1)}
+        {"kind": kind, "start": match.start(group), "end": match.end(group)}
         for kind, (pattern, least) in SHAPES.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -62,7 +62,7 @@ def test_known_shapes_equal_python_patterns(spark, model, texts):
 def test_the_query_adds_nothing_to_prose_and_runs_no_python(spark, typical_dir):
     expected = []
     for doc_id, text in stored_texts(typical_dir):
-        secrets = known_secrets(text)
+        secrets = known_secrets(text, group=0)
         listed = ",".join("{kind}:{start}:{end}".format(**secret) for secret in secrets)
         counts = {f"n_{kind}": sum(s["kind"] == kind for s in secrets) for kind in SHAPES}
         digest = hashlib.sha256(listed.encode()).hexdigest()
@@ -72,6 +72,16 @@ def test_the_query_adds_nothing_to_prose_and_runs_no_python(spark, typical_dir):
     assert not re.search("Python|Arrow|Exchange", found._jdf.queryExecution().simpleString())
 
 
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = [(1, f"😀 Token = '{'a1' * 12}' token=short"), (2, f"api_key:AKIA{'X7' * 8}"), (3, None)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {1: "assign:2:35,hex:11:35", 2: "assign:0:28,access:8:28", 3: ""}
+    found = rows_of(queries.secret_spans(spark, str(tmp_path)))
+    assert {row["doc_id"]: row["spans"] for row in found} == expected
+    for row in found:
+        assert row["base_sha256"] == hashlib.sha256(row["spans"].encode()).hexdigest()
+
+
 def test_held_out_keys_and_identifiers_are_told_apart(spark, model):
     draw, base62 = random.Random(0), string.ascii_letters + string.digits
     alphabets = [base62 + "+/", base62, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
