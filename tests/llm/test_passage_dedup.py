@@ -2,11 +2,14 @@ import random
 from collections import defaultdict
 from itertools import product
 
+import numpy as np
 import pytest
 
-from offermill.llm import queries
+from offermill.llm import passage_dedup, queries
 from offermill.llm.chaining import GAP_COST, Match, align, chains
+from offermill.llm.dense_seeds import DenseSeeds
 from offermill.llm.passage_dedup import PassageDedup
+from offermill.llm.screening import Excerpts
 from tests.helpers import assert_same_rows, by, rows_of
 from tests.llm.corpora import (
     documents,
@@ -129,6 +132,61 @@ def test_edited_copies_go_behind_scraps_and_each_time_in_one_text(spark):
     assert cut == {61: (set(range(60)), [60]), 71: ({*range(80), *range(380, 460)}, [70])}
 
 
+def test_texts_that_share_only_a_line_are_not_all_compared(spark, monkeypatch):
+    line, fetch, n_fetched = prose("line", 13), passage_dedup._leads, []
+
+    def counted(excerpts, *others):
+        n_fetched.append(excerpts.count())
+        return fetch(excerpts, *others)
+
+    monkeypatch.setattr(passage_dedup, "_leads", counted)
+    texts = [(n, prose(n, 60)) for n in range(300)]
+    texts += [(300 + n, f"{line} {text}") for n, text in texts]
+    found = rows_of(PassageDedup().report(documents(spark, texts)))
+    expected = {n: text if n < 300 else f"{line} " for n, text in texts}
+    assert {row["doc_id"]: row["text"] for row in found} == expected
+    assert sum(n_fetched) < 20 * 300
+
+
+@pytest.mark.parametrize("tile_words", [2**20, 2**12])
+def test_a_source_is_found_behind_hundreds_of_scraps(spark, monkeypatch, tile_words):
+    monkeypatch.setattr(passage_dedup, "_TILE_WORDS", tile_words)
+    # Made-up junk: runs of one word, each too short to be a passage.
+    scraps = ["spam " * 40, "eggs " * 40]
+    texts = {n: f"{scraps[n % 2]}{prose(n, 30)}" for n in range(1_200)}
+    texts[2_000] = "spam " * 30 + "eggs " * 30
+    texts |= {n: "spam " * 29 + f"edit{n} " + "eggs " * 30 for n in range(2_001, 2_101)}
+    found = rows_of(PassageDedup().report(documents(spark, texts.items())))
+    cut = {row["doc_id"]: (row["text"], row["source_ids"]) for row in found if row["removed"]}
+    assert cut == {n: ("", [2_000]) for n in range(2_001, 2_101)}
+
+
+def test_screening_keeps_every_excerpt_that_aligns():
+    draw, n_aligned, n_dropped = random.Random(0), 0, 0
+
+    def junk() -> list[int]:
+        runs = [[draw.randrange(12)] * draw.choice([1, 1, 3, 10, 30]) for _ in range(12)]
+        return [word for run in runs for word in run]
+
+    def copy_of(text: list[int], rate: float) -> list[int]:
+        edits = [draw.choice([[], [99], [99, word]]) for word in text]
+        parts = [edit if draw.random() < rate else [word] for word, edit in zip(text, edits)]
+        return [word for part in parts for word in part]
+
+    for _ in range(60):
+        text = junk()
+        sources = [junk(), junk(), *[copy_of(text, rate) for rate in (0.05, 0.15, 0.2, 0.3)]]
+        excerpts = Excerpts([np.uint32(one).tobytes() for one in sources], DenseSeeds(4, 50), 5)
+        prospects = excerpts.prospects(np.uint32(text), np.ones(len(text), bool), len(sources))
+        n_dropped += len(sources) - len(prospects)
+        for number, source in enumerate(sources):
+            if len(best := best_alignment(text, source)) >= 50:
+                n_aligned += 1
+                reached = {at for part in prospects[number] for at in range(len(text))[part]}
+                assert set(best) <= reached
+    assert n_aligned > 50 and n_dropped > 50
+
+
 def test_a_long_copy_with_every_fifth_word_changed_goes_whole(spark):
     source = prose("long source", 1_504)
     texts = [(1, source), (2, changed(source, range(4, 1_504, 5)))]
