@@ -2,6 +2,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from offermill.llm import passage_dedup
 from offermill.llm.tokenizing import tokenizer_path
 from tests.helpers import by, rows_of
 from tests.llm.corpora import documents, edited, odd_texts, prose
@@ -38,5 +39,21 @@ def test_the_decisions_of_every_stage_reach_the_packed_ids(spark, tmp_path):
     assert [kept_ids.count(n) for n in (None, 1, 2, 9, 10, 11, 2**62)] == [2, 0, 0, 1, 0, 2, 1]
 
 
+def test_cutting_passages_moves_text_in_proportion_to_the_corpus(spark, monkeypatch):
+    fetch, n_moved = passage_dedup._leads, []
+
+    def counted(excerpts, *others):
+        n_moved.append(excerpts.groupBy().sum("excerpt_words").first()[0] or 0)
+        return fetch(excerpts, *others)
+
+    monkeypatch.setattr(passage_dedup, "_leads", counted)
+    # Made-up junk: a run that half of the texts have, beside a run that only two have.
+    texts = [(n, f"word{n} " * 45) for n in range(300)]
+    texts += [(300 + n, "spam " * 30 + f"word{n} " * 15 + "eggs " * 30) for n in range(300)]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "")
+    assert {row["doc_id"]: row["text"] for row in rows_of(kept)} == dict(texts)
+    assert sum(n_moved) < 16 * sum(len(text.split()) for _, text in texts)
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert not any(run(spark, [], tmp_path).values())
