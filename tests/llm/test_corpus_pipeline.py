@@ -1,8 +1,10 @@
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from offermill.llm import passage_dedup
+from offermill.llm import passage_dedup, tasks
 from offermill.llm.tokenizing import tokenizer_path
 from tests.helpers import by, rows_of
 from tests.llm.corpora import documents, edited, odd_texts, prose
@@ -55,5 +57,49 @@ def test_cutting_passages_moves_text_in_proportion_to_the_corpus(spark, monkeypa
     assert sum(n_moved) < 16 * sum(len(text.split()) for _, text in texts)
 
 
+@pytest.fixture
+def screened_words(monkeypatch) -> list[int]:
+    """The words of text in each shuffle that brings holders and asking texts together."""
+    apply, sizes = tasks.map_groups, []
+
+    def counted(rows, *others):
+        if "excerpt" in rows.columns:
+            sizes.append((rows.agg(F.sum(F.length("excerpt"))).first()[0] or 0) // 4)
+        return apply(rows, *others)
+
+    monkeypatch.setattr(tasks, "map_groups", counted)
+    return sizes
+
+
+def cut_copies_behind_a_line(spark, line: str) -> int:
+    """Check that copies go while the line before each stays, and return the corpus's words."""
+    texts = [(n, prose(n, 60)) for n in range(100)]
+    texts += [(100 + n, f"{line} <{n}> {text}") for n, text in texts]
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), "")
+    expected = {n: text if n < 100 else f"{line} <{n - 100}> " for n, text in texts}
+    assert {row["doc_id"]: row["text"] for row in rows_of(kept)} == expected
+    return sum(len(text.split()) for _, text in texts)
+
+
+def test_the_text_around_a_common_line_is_not_moved_for_each_of_its_seeds(spark, screened_words):
+    n_words = cut_copies_behind_a_line(spark, prose("line", 40))
+    assert 0 < sum(screened_words) < 2 * n_words
+
+
+def test_excerpts_that_outgrow_the_corpus_are_moved_in_waves(spark, monkeypatch, screened_words):
+    fetch, fetched_words = passage_dedup._leads, []
+
+    def counted(excerpts, *others):
+        fetched_words.append(excerpts.groupBy().sum("excerpt_words").first()[0] or 0)
+        return fetch(excerpts, *others)
+
+    monkeypatch.setattr(passage_dedup, "_leads", counted)
+    monkeypatch.setattr(passage_dedup, "_TILE_WORDS", 2**11)
+    monkeypatch.setattr(passage_dedup, "_LEAST_WAVE_WORDS", 1, raising=False)
+    n_words = cut_copies_behind_a_line(spark, prose("line", 13))
+    for moved in fetched_words, screened_words:
+        assert max(moved) < 2 * n_words < sum(moved)
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert not any(run(spark, [], tmp_path).values())
