@@ -4,6 +4,7 @@ from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from offermill.llm import passage_dedup, queries
 from offermill.llm.chaining import GAP_COST, Match, align, chains
@@ -161,6 +162,33 @@ def test_a_source_is_found_behind_hundreds_of_scraps(spark, monkeypatch, tile_wo
     assert cut == {n: ("", [2_000]) for n in range(2_001, 2_101)}
 
 
+def test_the_search_carries_on_only_text_that_may_be_asked_for(spark, monkeypatch):
+    fetch, n_carried = passage_dedup._leads, []
+
+    def counted(excerpts, sources, *others):
+        n_carried.append(sources.agg(F.sum(F.length("codes"))).first()[0] // 4)
+        return fetch(excerpts, sources, *others)
+
+    monkeypatch.setattr(passage_dedup, "_leads", counted)
+    # Made-up texts: passages and their scraps, between filler that no two texts share.
+    middles, expected = [], {}
+    for n, n_scraps in enumerate([80, *[2] * 100]):
+        passage = prose(f"passage {n}", 60)
+        scraps = [" ".join(part) for part in (passage.split()[:49], passage.split()[11:])]
+        middles += [*scraps * (n_scraps // 2), passage, changed(passage, [30])]
+        expected[len(middles) - 1] = set(range(301, 361)), [len(middles) - 2]
+    texts = [
+        (n, " ".join([*[f"<{n}-{at}" for at in range(301)], middle, *[f"{n}>"] * 30]))
+        for n, middle in enumerate(middles)
+    ]
+    found = rows_of(PassageDedup().report(documents(spark, texts)))
+    found = [row for row in found if row["removed"]]
+    assert {row["doc_id"]: (removed_words(row), row["source_ids"]) for row in found} == expected
+    _, at_first, *later = n_carried
+    assert at_first <= 60 * len(texts)
+    assert later and max(later) <= 60 * 82
+
+
 def test_screening_keeps_every_excerpt_that_aligns():
     draw, n_aligned, n_dropped = random.Random(0), 0, 0
 
