@@ -1,3 +1,6 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -101,5 +104,37 @@ def test_excerpts_that_outgrow_the_corpus_are_moved_in_waves(spark, monkeypatch,
         assert max(moved) < 2 * n_words < sum(moved)
 
 
+def test_the_seeds_beside_the_excerpts_count_towards_a_wave(spark, monkeypatch):
+    apply, n_bytes = tasks.map_groups, []
+
+    def counted(rows, *others):
+        if "excerpt" in rows.columns:
+            size = F.length("excerpt") + 16 * F.size("seeds")
+            n_bytes.append(rows.agg(F.sum(size)).first()[0] or 0)
+        return apply(rows, *others)
+
+    monkeypatch.setattr(tasks, "map_groups", counted)
+    monkeypatch.setattr(passage_dedup, "_LEAST_WAVE_WORDS", 1)
+    originals = {n: prose(n, 60) for n in range(400)}
+    lines = {400 + n: f"{prose(f'line {n % 10}', 40)} <{n}> " for n in originals}
+    texts = originals | {n: line + originals[n - 400] for n, line in lines.items()}
+    kept = corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts.items()), "")
+    assert {row["doc_id"]: row["text"] for row in rows_of(kept)} == originals | lines
+    assert 0 < max(n_bytes) // 4 < 2 * sum(len(text.split()) for text in texts.values())
+
+
+def test_the_sources_of_a_search_are_removed_before_the_next(spark, monkeypatch):
+    fetch, files, n_left = passage_dedup._leads, [], []
+
+    def counted(excerpts, sources, *others):
+        n_left.append(sum(file.exists() for file in files))
+        files.extend(Path(urlparse(name).path) for name in sources.inputFiles())
+        return fetch(excerpts, sources, *others)
+
+    monkeypatch.setattr(passage_dedup, "_leads", counted)
+    cut_copies_behind_a_line(spark, prose("line", 13))
+    assert files and n_left == [0, 0, 0]
+
+
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert not any(run(spark, [], tmp_path).values())
