@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from offermill.llm import passage_dedup, queries
+from offermill.llm import arrays, dense_seeds, passage_dedup, queries
 from offermill.llm.chaining import GAP_COST, Match, align, chains
 from offermill.llm.dense_seeds import DenseSeeds
 from offermill.llm.passage_dedup import PassageDedup
@@ -215,6 +215,33 @@ def test_screening_keeps_every_excerpt_that_aligns():
     assert n_aligned > 50 and n_dropped > 50
 
 
+def test_only_texts_with_close_seeds_are_searched_for_stretches():
+    draw, dense = np.random.default_rng(0), DenseSeeds(4, 50)
+
+    def has_close_seeds(text: np.ndarray) -> bool:
+        places = np.flatnonzero(text)
+        scores = np.cumsum([0, *[4 if step == 1 else min(5 - step, 0) for step in np.diff(places)]])
+        return ((places - places[:, None] >= 36) & (scores >= scores[:, None])).any()
+
+    sizes = product([0, 1, 37, 60, 400] * 30, [0, 0.03, 0.1, 0.2, 1])
+    texts = [draw.random(n_words) < share for n_words, share in sizes]
+    expected = [n for n, text in enumerate(texts) if has_close_seeds(text)]
+    holding = {n for n, text in enumerate(texts) if dense.stretches(np.flatnonzero(text), True)}
+    shared, offsets = np.concatenate(texts), arrays.offsets_of([len(text) for text in texts])
+    assert dense._may_hold(shared, offsets).tolist() == expected
+    assert holding <= set(expected) and 100 < len(holding) <= len(expected) < 200
+    assert dense._may_hold(np.zeros_like(shared), offsets).tolist() == []
+
+
+@pytest.mark.parametrize("hash_bits", [3, 14, 64])
+def test_seeds_are_ordered_by_their_whole_hash_and_then_by_place(hash_bits):
+    draw = np.random.default_rng(0)
+    hashes = draw.choice(draw.integers(2**hash_bits, size=300, dtype=np.uint64), 1_024)
+    places = np.flatnonzero(draw.random(len(hashes)) < 0.9)
+    found, ordered = dense_seeds._by_hash(hashes, places)
+    assert list(zip(ordered, found)) == sorted(zip(hashes[places], places))
+
+
 def test_a_long_copy_with_every_fifth_word_changed_goes_whole(spark):
     source = prose("long source", 1_504)
     texts = [(1, source), (2, changed(source, range(4, 1_504, 5)))]
